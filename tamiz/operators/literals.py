@@ -1,0 +1,16 @@
+"""A handful of Python values as a DataFrame."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: Mapping[str, str]
+) -> DataFrame:
+    """Like ``createDataFrame``, but the rows are part of the plan, so no Python worker starts."""
+    structs = [F.struct(*(F.lit(row[name]).alias(name) for name in columns)) for row in rows]
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    table = F.array(*structs).cast(f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
