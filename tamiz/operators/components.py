@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.scratch import materialize
 
 
@@ -13,20 +13,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each linked ``node`` of the edges (``a``, ``b``) with a member of its ``component``.
 
     In every pass each node moves to the neighbour, or stays at itself, that comes first in a
-    fresh pseudo-random order. The graph shrinks by a constant factor per pass whatever its shape,
-    so even one long chain takes a logarithmic number of passes, and finished components drop out.
+    pseudo-random order. A fresh order shrinks any graph by a constant factor, so even one long
+    chain takes a logarithmic number of passes; using each order twice finishes off every star.
     """
+    passes = []
     edges = _simplified(edges)
-    moves = []
-    for seed in count():
-        if moves and edges.isEmpty():
+    for number in count():
+        moves = materialize(_first_neighbours(edges, seed=number // 2))
+        size = memory_bytes(moves)
+        passes.append((moves, size))
+        edges = _simplified(_follow(_follow(edges, "a", moves, size), "b", moves, size))
+        if edges.isEmpty():
             break
-        moves.append(materialize(_first_neighbours(edges, seed)))
-        edges = _simplified(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
 
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        labels = _follow(earlier, "component", labels)
+    # Working backwards joins each pass only to the smaller ones after it.
+    labels, size = passes.pop()
+    for moves, moves_size in reversed(passes):
+        labels, size = _follow(moves, "component", labels, size), moves_size
     return labels
 
 
@@ -36,16 +39,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
+
+    first = F.least(ranked("a"), ranked("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         .groupBy("node")
         .agg(F.min_by("first.id", "first.rank").alias("component"))
     )
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
     targets = moves.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    moved = lookup_join(rows, targets, [column], "left")
+    moved = lookup_join(rows, targets, [column], "left", size)
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")

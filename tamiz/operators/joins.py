@@ -1,8 +1,8 @@
-"""Joins from many rows to one row per key, safe for any lookup size and any skew."""
+"""Joins from many rows to a few rows per key, safe for any lookup size and any skew."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -18,22 +18,29 @@ _FIXED_WIDTH = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``, with null matching null.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once and measured.
-    A small one is broadcast, so that ``rows`` is not shuffled at all. With a large one, each hot
-    key of ``rows`` is dealt out over several tasks, and only its lookup rows are copied.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once and measured;
+    for one that is stored already, pass its ``memory_bytes`` as ``size``. A small lookup is
+    broadcast, so that ``rows`` is not shuffled at all. With a large one, each hot key of ``rows``
+    is dealt out over several tasks, and only the lookup rows of those keys are copied.
     """
-    lookup = materialize(lookup)
-    if _memory_bytes(lookup) <= _setting(rows, BROADCAST_BYTES_SETTING):
+    if size is None:
+        lookup = materialize(lookup)
+        size = memory_bytes(lookup)
+    if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
     hot = F.broadcast(_hot_keys(rows, keys))
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         tagged = side.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
         return tagged.withColumn("_salt", salt).drop("_hot", "_ways")
 
@@ -64,12 +71,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: st
     return lookup_join(rows, answers, [*keys, day])
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _memory_bytes(rows: DataFrame) -> int:
-    """A generous measure of the memory that the rows would take in a hash table."""
+def memory_bytes(rows: DataFrame) -> int:
+    """A generous measure of the memory that the rows would take in a hash table; 0 if none."""
     size = F.lit(32 + 16 * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
@@ -77,6 +80,10 @@ def _memory_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys too frequent for one task, with the number of tasks each needs."""
     per_task = _setting(rows, HOT_KEY_ROWS_SETTING)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import name_key
-from tamiz.operators.joins import lookup_join
 
 
 def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
@@ -12,15 +11,16 @@ def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: name_key(column) for column in columns})
 
 
-def show_names(folded: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
-    """Undo ``fold_names``: replace each key by its least spelling in ``source``, by code point."""
+def shown_spellings(source: DataFrame, column: str) -> DataFrame:
+    """Each name key in ``column`` with its least spelling by code point, as ``shown``."""
+    spellings = source.select(F.col(column).alias("shown")).distinct()
+    return spellings.groupBy(name_key("shown").alias(column)).agg(F.min("shown").alias("shown"))
+
+
+def show_names(report: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
+    """Undo ``fold_names`` in an aggregated report, with the spellings that ``source`` has."""
+    named = report
     for column in columns:
-        spellings = (
-            source.select(F.col(column).alias("_shown"))
-            .distinct()
-            .groupBy(name_key("_shown").alias(column))
-            .agg(F.min("_shown").alias("_shown"))
-        )
-        named = lookup_join(folded, spellings, [column], "left")
-        folded = named.withColumn(column, F.col("_shown")).drop("_shown")
-    return folded
+        named = named.join(shown_spellings(source, column), column, "left")
+        named = named.drop(column).withColumnRenamed("shown", column)
+    return named.select(*report.columns)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tamiz.scratch import materialize
 
-# Blocks of 2^16 positions, grouped by 2^24, leave at most 2^24 groups of a 64-bit position.
-_BIGINT_LEVELS = (16, 24)
+# Blocks of 2^14 positions, grouped by 2^25, leave at most 2^25 groups of a 64-bit position.
+_BIGINT_LEVELS = (14, 25)
 # A decimal of up to twelve digits has at most 2^41 values, which one level of blocks covers.
 _DECIMAL_LEVELS = (20,)
 

@@ -1,5 +1,7 @@
 """What makes a cleaned sale invalid, and what keeps a valid one out of the sales table."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tamiz.operators.validation import Rules
 from tamiz.schema import SALE_FIELDS, STORED_TYPES, TEXT_LIMITS
 
 
+@cache
 def sale_rules() -> Rules:
     """A sale needs a date, a positive quantity, a positive price and a product."""
     return {
@@ -18,6 +21,7 @@ def sale_rules() -> Rules:
     }
 
 
+@cache
 def stored_value(name: str) -> Column:
     """A cleaned field in the table's type: rounded half up, and null if it does not fit."""
     value = F.col(name)
@@ -27,6 +31,7 @@ def stored_value(name: str) -> Column:
     return value.try_cast(STORED_TYPES[name])
 
 
+@cache
 def limit_rules() -> Rules:
     """The table's null, length and range limits, none of which Parquet enforces by itself."""
     rules = {}

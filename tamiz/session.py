@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     # The streams remember every sale they have seen, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job runs many small plans: keep their compiled code, and build them without call tracing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import WHITE_SPACE_CLASS
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.scratch import materialize
 
+# A block holds at most 2^BLOCK_BITS consecutive lines of one file.
 BLOCK_BITS = 16
 
 # A quote is special only at the start of a field. Text after the closing quote is kept.
@@ -26,38 +27,42 @@ def ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, with their quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def field_count(record: Column) -> Column:
+    """The number of fields in a record; null for a blank line, which is no record."""
+    quoted = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted).when(~record.rlike(_BLANK), commas + 1)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field."""
-    inside = F.replace(F.regexp_extract(field, rf'\A"({_BODY})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, rf'\A"{_BODY}"?', "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def parse_fields(record: Column) -> Column:
+    """The fields of a record as an array of text. A carriage return at its end is ignored."""
+    fields = F.regexp_extract_all(
+        F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", "")), F.lit(f",({_FIELD})"), 1
+    )
+    is_plain = ~record.contains('"') & ~record.endswith("\r")
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, _unquote))
 
 
-def assemble_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """One row per record, headers included, at the ``position`` of its first line.
+def join_broken_lines(lines: DataFrame) -> DataFrame:
+    """Turn the lines of whole files into records, each at the ``position`` of its first line.
 
-    ``lines`` come from ``order_lines``, with ``ends_in_quotes`` as column ``unclosed``. In the
-    result that column marks a record whose quote is never closed; only its first line is kept.
+    ``lines`` has ``ends_in_quotes`` as column ``unclosed``. In the result that column marks a
+    record whose quote is never closed, of which only the first line is kept.
     """
-    records = lines.select("file_id", "position", "text", "unclosed")
-    if lines.agg(F.bool_or("unclosed")).first()[0]:
-        records = _join_lines(materialize(_mark_records(records, block_bits)))
-    text = F.col("text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(~text.rlike(_BLANK)).withColumn("text", bare)
+    return _join_lines(materialize(_mark_records(lines)))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_BODY})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf'\A"{_BODY}"?', "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def _mark_records(lines: DataFrame, block_bits: int) -> DataFrame:
+def _mark_records(lines: DataFrame) -> DataFrame:
     """Tell each line whether it starts and ends in quotes, and how many records end before it."""
     blocked = lines.select(
         "file_id",
-        F.shiftright("position", block_bits).alias("block"),
+        F.shiftright("position", BLOCK_BITS).alias("block"),
         "position",
         "text",
         F.col("unclosed").alias("from_outside"),
@@ -132,7 +137,7 @@ def _join_lines(marked: DataFrame) -> DataFrame:
     )
     texts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     joined = (
-        lookup_join(pieces, cut_off.select(*record), record, "anti")
+        lookup_join(pieces, cut_off.select(*record), record, "anti", memory_bytes(cut_off))
         .groupBy(*record)
         .agg(F.min("position").alias("position"), F.array_join(texts, "\n").alias("text"))
         .withColumn("unclosed", F.lit(False))

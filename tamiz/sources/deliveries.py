@@ -1,7 +1,6 @@
 """Delivered sales files: what each holds, whether it is usable, and its records."""
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 from tamiz.errors import FeedError
 from tamiz.functions.numbers import sum_counts
 from tamiz.functions.text import null_if_marker
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.ordered import running_count
 from tamiz.schema import EXTRAS, FEED_FIELDS, ROW_ORDER, SALE_FIELDS
 from tamiz.scratch import materialize
-from tamiz.sources.csv_records import assemble_records, ends_in_quotes, split_fields, unquote
-from tamiz.sources.text_lines import FileNumbering, order_lines, scan_lines
+from tamiz.sources.csv_records import ends_in_quotes, field_count, join_broken_lines, parse_fields
+from tamiz.sources.text_lines import FileNumbering, TextLines, scan_lines
 
 logger = logging.getLogger(__name__)
 
@@ -25,12 +24,30 @@ MISSING_COLUMNS = "missing_columns"
 
 
 class Deliveries:
-    """A set of UTF-8 CSV files, each with a header of its own and of any size."""
+    """A set of UTF-8 CSV files, each with a header of its own and of any size.
+
+    ``files`` has a row for each, with its header, ``status``, record count and any ``cause`` for
+    refusing it.
+    """
 
     def __init__(self, tagged_lines: DataFrame, numbering: FileNumbering | None = None):
-        probed = tagged_lines.withColumn("unclosed", ends_in_quotes(F.col("text")))
-        self.lines = order_lines(probed, numbering)
-        self._records = assemble_records(self.lines)
+        text = F.col("text")
+        shaped = tagged_lines.withColumns({"unclosed": ends_in_quotes(text), "width": field_count(text)})
+        self.lines = TextLines(shaped, numbering, _outline())
+
+        # In most files every line is a record, and the outlines of the splits say all there is.
+        records = self.lines.rows.drop("line_no")
+        outlines = self.lines.splits.withColumn("first_position", F.expr("first_position + shift"))
+        broken = outlines.where("unclosed").select("file_id")
+        if size := memory_bytes(broken):
+            joined = join_broken_lines(lookup_join(records, broken, ["file_id"], "semi", size))
+            joined = joined.withColumn("width", field_count(text))
+            records = lookup_join(records, broken, ["file_id"], "anti", size).unionByName(joined)
+            outlines = lookup_join(outlines, broken, ["file_id"], "anti", size).unionByName(
+                joined.groupBy("file_id").agg(*_outline()), allowMissingColumns=True
+            )
+        self._records = records.where(F.isnotnull("width"))
+        self.files = materialize(_judge_files(self.lines.files(), outlines))
 
     @classmethod
     def read(
@@ -39,40 +56,6 @@ class Deliveries:
         """The file at ``path``, or all files below it. Raises ``FeedError`` if it is missing."""
         return cls(scan_lines(spark, path), numbering)
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """One row per file with its header, ``status``, record count and any ``cause`` of refusal."""
-        sizes = self.lines.where(F.col("line_no") == 1).select("file_id", "path", "size_bytes")
-        contents = self._records.groupBy("file_id").agg(
-            F.min("position").alias("header_position"),
-            F.transform(split_fields(F.min_by("text", "position")), unquote).alias("header"),
-            F.max(F.size(split_fields(F.col("text")))).alias("widest"),
-            F.bool_or("unclosed").alias("unclosed"),
-            (F.count("*") - 1).alias("record_count"),
-        )
-        lacking = F.col("missing_columns") != ""
-        cause = (
-            F.when(lacking, F.concat(F.lit("missing required columns: "), "missing_columns"))
-            .when(F.col("unclosed"), "a quote is never closed")
-            .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
-        )
-        status = (
-            F.when(lacking, MISSING_COLUMNS)
-            .when(F.col("cause").isNotNull(), MALFORMED)
-            .when(F.col("record_count") == 0, EMPTY)
-            .otherwise(OK)
-        )
-        absent = F.array_except(F.lit(list(FEED_FIELDS)), "header")
-        return materialize(
-            sizes.join(contents, "file_id", "left")
-            .withColumn("header", F.coalesce("header", F.array()))
-            .withColumn("missing_columns", F.array_join(absent, ","))
-            .withColumn("cause", cause)
-            .withColumn("status", status)
-            .withColumn("record_count", F.when(F.col("cause").isNull(), F.col("record_count")))
-            .drop("widest", "unclosed")
-        )
-
     def profile(self) -> DataFrame:
         """Each file's size, columns, header drift and status."""
         return self.files.select(
@@ -86,14 +69,16 @@ class Deliveries:
             "record_count",
         )
 
-    def count_records(self, skip_refused: bool = False) -> int:
-        """The records of the usable files. A refused file raises unless ``skip_refused``."""
+    def require_records(self, skip_refused: bool = False, allow_empty: bool = False) -> int:
+        """Count the usable files' records; raise ``FeedError`` on a refused file or on none."""
         refusal = F.concat("path", F.lit(": "), "cause")
         records, refused, example = self.files.agg(
             sum_counts("record_count"), F.count("cause"), F.min(refusal)
         ).first()
         if refused and not skip_refused:
             raise FeedError(f"{refused} unusable file(s), such as {example}")
+        if not records and not allow_empty:
+            raise FeedError("the feed has no records")
         return records
 
     def log_refusals(self) -> None:
@@ -104,7 +89,7 @@ class Deliveries:
 
     def feed(self) -> DataFrame:
         """The usable files as one raw feed, in ``row_order``, with unknown columns in ``extras``."""
-        cells = F.transform_values("extra_slots", lambda _, slot: _value(_field(slot)))
+        cells = F.transform_values("extra_slots", lambda _, slot: _value(slot))
         return self._bind(
             self._records, F.col("position").alias(ROW_ORDER), "file_id", cells.alias(EXTRAS)
         )
@@ -126,14 +111,57 @@ class Deliveries:
             *(_slot(header, name).alias(name) for name in SALE_FIELDS),
         )
         return (
-            lookup_join(records, layouts, ["file_id"])
+            lookup_join(records, layouts, ["file_id"], size=memory_bytes(layouts))
             .where(F.col("position") > F.col("header_position"))
-            .withColumn("fields", split_fields(F.col("text")))
-            .select(*further, *(_field(F.col(name)).alias(name) for name in SALE_FIELDS))
-            .withColumns({name: _value(F.col(name)) for name in SALE_FIELDS})
+            .withColumn("fields", parse_fields(F.col("text")))
+            .select(*further, *(_value(F.col(name)).alias(name) for name in SALE_FIELDS))
         )
 
 
+def _outline() -> list[Column]:
+    """Aggregates that sum up a stretch of records well enough to judge their file."""
+    position = F.when(F.isnotnull("width"), F.col("position"))
+    return [
+        F.min(position).alias("first_position"),
+        F.min_by("text", position).alias("first_text"),
+        F.collect_set("width").alias("widths"),
+        F.bool_or("unclosed").alias("unclosed"),
+        F.count("width").alias("records"),
+    ]
+
+
+def _judge_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
+    header = F.coalesce(parse_fields(F.min_by("first_text", "first_position")), F.array())
+    contents = outlines.groupBy("file_id").agg(
+        header.alias("header"),
+        F.min("first_position").alias("header_position"),
+        F.max(F.array_max("widths")).alias("widest"),
+        F.bool_or("unclosed").alias("unclosed"),
+        (F.sum("records") - 1).alias("record_count"),
+    )
+    absent = F.array_except(F.lit(list(FEED_FIELDS)), "header")
+    lacking = F.col("missing_columns") != ""
+    cause = (
+        F.when(lacking, F.concat(F.lit("missing required columns: "), "missing_columns"))
+        .when(F.col("unclosed"), "a quote is never closed")
+        .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
+    )
+    status = (
+        F.when(lacking, MISSING_COLUMNS)
+        .when(F.isnotnull("cause"), MALFORMED)
+        .when(F.col("record_count") == 0, EMPTY)
+        .otherwise(OK)
+    )
+    return (
+        files.join(contents, "file_id")
+        .withColumn("missing_columns", F.array_join(absent, ","))
+        .withColumn("cause", cause)
+        .withColumn("status", status)
+        .withColumn("record_count", F.when(F.isnull("cause"), F.col("record_count")))
+        .drop("widest", "unclosed")
+    )
+
+
 def _is_extra(name: Column) -> Column:
     return ~name.isin(*SALE_FIELDS)
 
@@ -142,9 +170,5 @@ def _slot(header: Column, name: Column | str) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def _field(slot: Column) -> Column:
-    return F.get("fields", slot)
-
-
-def _value(field: Column) -> Column:
-    return null_if_marker(unquote(field))
+def _value(slot: Column) -> Column:
+    return null_if_marker(F.get("fields", slot))

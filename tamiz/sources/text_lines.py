@@ -1,6 +1,6 @@
 """The lines of many text files, read in splits and put back in order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tamiz.errors import FeedError
 from tamiz.functions.text import natural_sort_key
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.scratch import materialize
 
 # Derives a file's number from its path. Paths with the same number are the consecutive parts of
@@ -48,52 +48,68 @@ def tag_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(tagged: DataFrame, numbering: FileNumbering | None = None) -> DataFrame:
-    """Give tagged lines their ``file_id``, ``size_bytes``, ``line_no`` and overall ``position``.
+class TextLines:
+    """Tagged lines, stored once and put in order without being shuffled.
 
-    Without a ``numbering``, files count from 1 in the natural order of their paths. Spark keeps
-    the order of lines only inside a split, and may cut other splits on a second scan. So the files
-    are read once, and positions follow from the line counts of the splits, without any shuffle of
-    the lines. The windows below see one row per split: no more than Spark's own file listing.
+    Spark keeps the order of lines only inside a split, and may cut other splits on a second scan.
+    So the files are read once, and every line's place follows from the line counts of the splits.
+
+    ``rows`` has each line with its ``file_id``, its ``line_no`` in that file and its ``position``
+    among all lines. Without a ``numbering``, files count from 1 in the natural order of their
+    paths. ``splits`` has a row for each split with the given aggregates of its lines. These see
+    positions that count only within the split, to which the split's ``shift`` must be added.
     """
-    lines = materialize(tagged.withColumn("_seq", F.monotonically_increasing_id()))
 
-    by_name = [natural_sort_key(F.col("path")), "path"]
-    rank = F.dense_rank().over(Window.orderBy(*by_name)).cast("bigint")
-    file = Window.partitionBy("file_id")
-    splits = (
-        lines.groupBy("path", "offset", "part_bytes")
-        .agg(F.max("_seq").alias("_last"), F.count("*").alias("_lines"))
-        .withColumn("file_id", numbering(F.col("path")) if numbering else rank)
-        .withColumns(
-            {
-                "size_bytes": F.sum(F.when(F.col("offset") == 0, F.col("part_bytes"))).over(file),
-                "_in_file": F.sum("_lines").over(file.orderBy(*by_name, "offset")),
-                "_overall": F.sum("_lines").over(Window.orderBy("file_id", *by_name, "offset")),
-            }
+    def __init__(
+        self,
+        tagged: DataFrame,
+        numbering: FileNumbering | None = None,
+        aggregates: Sequence[Column] = (),
+    ):
+        lines = materialize(tagged.withColumn("position", F.monotonically_increasing_id()))
+        self.splits = materialize(_splits(lines, numbering, aggregates))
+        shifts = self.splits.select("path", "offset", "file_id", "shift", "line_shift")
+        position = F.col("position")
+        self.rows = lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts)).select(
+            "file_id",
+            (position + F.col("line_shift")).alias("line_no"),
+            (position + F.col("shift")).alias("position"),
+            *tagged.drop("path", "offset", "part_bytes").columns,
         )
-    )
-
-    from_end = F.col("_last") - F.col("_seq")
-    return lookup_join(lines, splits.drop("part_bytes"), ["path", "offset"]).select(
-        "file_id",
-        "size_bytes",
-        (F.col("_in_file") - from_end).alias("line_no"),
-        (F.col("_overall") - from_end).alias("position"),
-        *tagged.drop("offset", "part_bytes").columns,
-    )
 
+    def files(self) -> DataFrame:
+        """Each file's ``path``, or that of its first part, and its ``size_bytes``."""
+        parts = self.splits.where(F.col("offset") == 0).groupBy("file_id")
+        return parts.agg(F.min("path").alias("path"), F.sum("part_bytes").alias("size_bytes"))
+
+    def digests(self) -> DataFrame:
+        """A ``digest`` of each file's bytes that does not depend on how the file was split.
+
+        It is the size with the exclusive or of 120 bits of SHA-256 over every numbered line.
+        """
+        numbered = F.concat(F.col("line_no").cast("string"), F.lit(":"), "text")
+        halves = [F.conv(F.substring("sha", at, 15), 16, 10).cast("bigint") for at in (1, 16)]
+        return (
+            self.rows.withColumn("sha", F.sha2(numbered, 256))
+            .groupBy("file_id")
+            .agg(F.array(*(F.hex(F.bit_xor(half)) for half in halves)).alias("bits"))
+            .join(self.files(), "file_id")
+            .select("file_id", F.concat_ws("-", F.hex("size_bytes"), "bits").alias("digest"))
+        )
 
-def content_digests(lines: DataFrame) -> DataFrame:
-    """A ``digest`` of each file's bytes that does not depend on how the file was split.
 
-    It joins the size and the exclusive or of 120 bits of SHA-256 over every numbered line.
-    """
-    numbered = F.concat(F.col("line_no").cast("string"), F.lit(":"), "text")
-    halves = [F.conv(F.substring("_sha", at, 15), 16, 10).cast("bigint") for at in (1, 16)]
-    parts = [F.max("size_bytes"), *map(F.bit_xor, halves)]
+def _splits(
+    lines: DataFrame, numbering: FileNumbering | None, aggregates: Sequence[Column]
+) -> DataFrame:
+    """The windows here see one row per split, which is no more than Spark's own list of tasks."""
+    by_name = [natural_sort_key(F.col("path")), "path"]
+    rank = F.dense_rank().over(Window.orderBy(*by_name)).cast("bigint")
+    in_file = Window.partitionBy("file_id").orderBy(*by_name, "offset")
+    overall = Window.orderBy("file_id", *by_name, "offset")
     return (
-        lines.withColumn("_sha", F.sha2(numbered, 256))
-        .groupBy("file_id")
-        .agg(F.concat_ws("-", *map(F.hex, parts)).alias("digest"))
+        lines.groupBy("path", "offset", "part_bytes")
+        .agg(F.max("position").alias("last"), F.count("*").alias("lines"), *aggregates)
+        .withColumn("file_id", numbering(F.col("path")) if numbering else rank)
+        .withColumn("shift", F.sum("lines").over(overall) - F.col("last"))
+        .withColumn("line_shift", F.sum("lines").over(in_file) - F.col("last"))
     )

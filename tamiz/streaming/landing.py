@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tamiz.operators.joins import lookup_join
 from tamiz.scratch import materialize
 from tamiz.sources.deliveries import OK, Deliveries
-from tamiz.sources.text_lines import TEXT_OPTIONS, FileNumbering, content_digests, tag_lines
+from tamiz.sources.text_lines import TEXT_OPTIONS, FileNumbering, tag_lines
 from tamiz.streaming.inbox import Inbox, append_batch
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
@@ -38,7 +38,7 @@ def start_csv_landing(warehouse: Warehouse, inbox: Inbox, numbering: FileNumberi
 
 def _ledger_entries(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> DataFrame:
     is_ok = F.col("status") == OK
-    digests = content_digests(deliveries.lines)
+    digests = deliveries.lines.digests()
     files = materialize(deliveries.files.join(digests, "file_id"), warehouse.spark)
 
     contents = files.where(is_ok).select("digest", "file_id", F.lit(True).alias("is_new"))

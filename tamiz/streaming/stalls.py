@@ -41,7 +41,8 @@ def start_stall_alerts(
 
 
 def _slot(moment: str, patience: timedelta) -> Column:
-    return F.floor(F.unix_micros(moment).cast("decimal(20,0)") / (patience // timedelta.resolution))
+    micros = F.unix_micros(moment).cast("decimal(20,0)")
+    return F.floor(micros / (patience // timedelta.resolution)).cast("bigint")
 
 
 def _ends_by_slot(log: DataFrame, patience: timedelta) -> DataFrame:
