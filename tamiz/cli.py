@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -104,7 +104,7 @@ def _preview(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFr
 
 
 def _cleaning(args: argparse.Namespace) -> CleaningOptions:
-    return CleaningOptions(args.null_as_text, args.day_first, args.free_form_dates)
+    return CleaningOptions(*(getattr(args, option.name) for option in fields(CleaningOptions)))
 
 
 def _cleaned_feed(warehouse: Warehouse, args: argparse.Namespace) -> CleanedFeed:
@@ -128,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("source", help="a CSV file, or a folder of them")
     feed.add_argument("--day-first", action="store_true", help="read 03/04/2024 as 3 April")
     feed.add_argument("--free-form-dates", action="store_true", help="accept month names and more")
+    feed.add_argument("--free-form-numbers", action="store_true", help="accept 1.234,50 and $5")
     feed.add_argument("--null-as-text", action="store_true", help="store missing text as nan")
 
     def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tamiz.functions.binding import let
 from tamiz.functions.dates import within_sale_dates
 from tamiz.functions.text import strip
 
@@ -22,7 +23,7 @@ _MONTHS = {
 # Two-digit years below this belong to the 21st century, as in POSIX.
 _CENTURY_PIVOT = 69
 
-_WEEKDAY = r"\A(?:(?:mon|tue|wed|thu|fri|sat|sun|lun|mi[eé]|jue|vie|s[aá]b|dom)\p{L}*|martes)\.?,? *"
+_WEEKDAY = r"\A(?:mon|tue|wed|thu|fri|sat|sun|lun|martes|mi[eé]|jue|vie|s[aá]b|dom)\p{L}*\.?,? *"
 _FILLER = r"(?<=\d)(?:st|nd|rd|th|º|°)|\b(?:of|del|de)\b"
 _CLOCK = (
     r"(?:t|,? +(?:at |a las )?)(\d\d?):(\d\d(?::\d\d(?:\.\d+)?)?) ?(?:([ap])\.? ?m\.?)?"
@@ -45,8 +46,7 @@ def parse_free_form_time(text: Column, day_first: bool = False) -> Column:
         (F.lit(day_first) | lowered.rlike(r"\A\d+\.")).alias("day_first"),
         _clock(lowered).alias("clock"),
     )
-    # The lambda names the parts, so that they are extracted once however often they are used.
-    return within_sale_dates(F.transform(F.array(parts), _assemble)[0])
+    return within_sale_dates(let(parts, _assemble))
 
 
 def _assemble(parts: Column) -> Column:
@@ -74,4 +74,5 @@ def _clock(lowered: Column) -> Column:
     hour = hour.try_cast("int")
     afternoon = F.when(half == "p", 12).otherwise(0)
     hour = F.when(half == "", hour).when(hour <= 12, hour % 12 + afternoon)
-    return F.when(rest == "", "").otherwise(F.concat(F.lit(" "), hour.cast("string"), F.lit(":"), rest))
+    clock = F.concat(F.lit(" "), hour.cast("string"), F.lit(":"), rest)
+    return F.when(rest == "", "").otherwise(clock)

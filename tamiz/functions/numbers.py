@@ -7,6 +7,11 @@ from tamiz.schema import REVENUE_TYPE
 
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
 
+# A currency before a number or a unit after it, and the two ways of grouping digits.
+_DECORATION = r"(?i)\A\s*+(?:[$€£]|s/\.?|usd|eur)?\s*+|\s*+(?:[$€£]|c/u|uds?\.?|unidades)?\s*+\z"
+_DECIMAL_COMMA = r"\A[+-]?(?:\d+,\d\d?|\d{1,3}(?:\.\d{3})++,\d+)\z"
+_DECIMAL_POINT = r"\A[+-]?\d{1,3}(?:,\d{3})++\.\d+\z"
+
 
 def parse_number(text: Column) -> Column:
     """The double that the text spells in decimal notation, else null.
@@ -16,6 +21,20 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def parse_free_form_number(text: Column) -> Column:
+    """Like ``parse_number``, but also ``1.234,50``, ``1,234.50``, ``$5`` and ``3 uds``.
+
+    ``1,234`` stays null, because its comma could as well group thousands as start the decimals.
+    """
+    bare = F.regexp_replace(text, _DECORATION, "")
+    plain = (
+        F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",.", "."))
+        .when(bare.rlike(_DECIMAL_POINT), F.translate(bare, ",", ""))
+        .otherwise(bare)
+    )
+    return F.coalesce(parse_number(text), parse_number(plain))
+
+
 def line_total(quantity: Column, price: Column) -> Column:
     """Quantity times price in cents, halves to even in double arithmetic; never NaN."""
     return F.nanvl(F.rint(quantity * price * 100) / 100, F.lit(None))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tamiz.functions.binding import let
 from tamiz.functions.dates import FIRST_SALE_DATE, LAST_SALE_DATE, utc_instant
 from tamiz.functions.numbers import finite
 from tamiz.schema import NUMBER_FIELDS, SALE_FIELDS
@@ -44,8 +45,8 @@ def read_payload(text: Column) -> Column:
     fields = ", ".join(f"{name}: variant" for name in SALE_FIELDS)
     seal = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STRICT_JSON)
-    return F.when(F.get(elements, 1)["_seal"] == seal, F.get(elements, 0))
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STRICT_JSON)
+    return let(parsed, lambda both: F.when(F.get(both, 1)["_seal"] == seal, F.get(both, 0)))
 
 
 def payload_field(payload: Column, name: str) -> Column:

@@ -21,7 +21,8 @@ _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 def _base_letters() -> dict[str, str]:
     """Map each accented lower-case Latin, Greek or Cyrillic letter to its bare letter."""
     letters = (char for char in map(chr, range(0x00C0, 0x2000)) if char.islower())
-    bare = {char: unicodedata.normalize("NFD", char.casefold()).rstrip(_ACCENTS) for char in letters}
+    decomposed = {char: unicodedata.normalize("NFD", char.casefold()) for char in letters}
+    bare = {char: parts.rstrip(_ACCENTS) for char, parts in decomposed.items()}
     return {char: base for char, base in bare.items() if len(base) == 1 and base != char}
 
 
@@ -50,8 +51,8 @@ def title_case(text: Column) -> Column:
 
 def name_key_sql(column: str) -> str:
     """``name_key`` as SQL text, for use in view definitions."""
-    accented = "".join(_BASE_LETTERS) + _ACCENTS
-    bare = "".join(_BASE_LETTERS.values())
+    accented = _sql_escapes("".join(_BASE_LETTERS) + _ACCENTS)
+    bare = _sql_escapes("".join(_BASE_LETTERS.values()))
     name = f"`{column}`"
     return (
         f"rtrim(if(octet_length({name}) = length({name}), lower({name}), "
@@ -59,6 +60,11 @@ def name_key_sql(column: str) -> str:
     )
 
 
+def _sql_escapes(letters: str) -> str:
+    """Spell letters in ASCII, since a metastore need not keep other characters of a view intact."""
+    return "".join(char if char.isascii() else f"\\u{ord(char):04x}" for char in letters)
+
+
 def name_key(column: str) -> Column:
     """Equal for names that differ only in case, accents (composed or not) or trailing spaces.
 

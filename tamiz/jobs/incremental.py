@@ -61,7 +61,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
 
 
 def set_changes_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
-    """Store the unusable ones among ``changes`` with their cause, unless they are stored already."""
+    """Store the unusable ones among ``changes`` with their cause, unless they already are."""
     unusable = unusable_changes(changes).withColumn("execution_id", F.lit(run.execution_id))
     if warehouse.has(UNUSABLE_CHANGES):
         unusable = unusable.join(warehouse.table(UNUSABLE_CHANGES), "change_id", "anti")

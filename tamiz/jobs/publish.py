@@ -1,6 +1,6 @@
 """Storing reports and histories as tables, for readers who should not pay to compute them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def publish_reports(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
         labelled(REGION_REPORT, "region", "region"),
         labelled(MONTH_REPORT, "mes", PERIOD),
     ]
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), reports).select(
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports).select(
         "report",
         "label",
         "total_transacciones",

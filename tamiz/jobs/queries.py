@@ -192,7 +192,14 @@ def repair_rejected_prices(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sales rejected only for their price, with the price found for them, if any."""
     rejects, sales = read_table(spark, snapshot, QUARANTINE), read_sales(spark, snapshot)
     return repair_prices(new_sandbox(spark), rejects, sales).select(
-        "id", "fecha", "producto", "cantidad", "price_source_id", "precio_unitario", "total", "repaired"
+        "id",
+        "fecha",
+        "producto",
+        "cantidad",
+        "price_source_id",
+        "precio_unitario",
+        "total",
+        "repaired",
     )
 
 

@@ -20,7 +20,7 @@ REPAIRED = "ventas_repaired"
 
 
 def price_repairs(rejects: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each distinct such reject with its product's last price on or before the sale date, if any."""
+    """Each distinct such reject with its product's last price up to the sale date, if any."""
     payloads = rejects.where(F.col(REASON) == "precio_invalido").groupBy("raw_data")
     candidates = (
         unpack(payloads.agg(F.min("id").alias("id")))

@@ -62,7 +62,7 @@ def archive_expired(
     writer.mode("append").partitionBy(PERIOD).csv(folder)
 
     archived = _matching(read_archive(spark, folder), expired, "semi")
-    found, wanted = (tuple(rows.agg(F.count("*"), sum_revenue()).first()) for rows in (archived, expired))
+    found, wanted = _rows_and_revenue(archived), _rows_and_revenue(expired)
     if found != wanted:
         raise VerificationError(f"the archive has rows and revenue {found}, not {wanted}")
     return purge_expired(warehouse, today, years)
@@ -85,6 +85,10 @@ def _months_up_to(warehouse: Warehouse, cutoff: date) -> list[str]:
     return [month for month in warehouse.months() if month <= f"{cutoff:%Y-%m}"]
 
 
+def _rows_and_revenue(sales: DataFrame) -> tuple:
+    return tuple(sales.agg(F.count("*"), sum_revenue()).first())
+
+
 def _matching(sales: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """Compare all twelve columns, because ids start again from 1 at every full refresh."""
     return sales.join(others, [sales[name].eqNullSafe(others[name]) for name in SALES_COLUMNS], how)

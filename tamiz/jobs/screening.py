@@ -58,7 +58,8 @@ def gate_by_day(warehouse: Warehouse, raw: DataFrame, run: Run, max_percent: int
         warehouse.replace(HELD, sales.where(F.col("held")).drop("held"))
         warehouse.replace(PUBLISHED, sales.where(~F.col("held")).drop("held"))
 
-        published = warehouse.table(PUBLISHED).groupBy("received_on").agg(F.count("*").alias("published"))
+        by_day = warehouse.table(PUBLISHED).groupBy("received_on")
+        published = by_day.agg(F.count("*").alias("published"))
         warehouse.replace(GATE_VERDICTS, verdicts.join(published, "received_on", "left").fillna(0))
     return warehouse.table(GATE_VERDICTS)
 

@@ -4,7 +4,8 @@ WITH incoming AS (
     QUALIFY row_order = min(row_order)
         OVER (PARTITION BY fecha, producto, cantidad, precio_unitario, cliente_id)
 )
-SELECT * FROM ventas ANTI JOIN incoming USING (fecha, producto, cantidad, precio_unitario, cliente_id)
+SELECT *
+FROM ventas ANTI JOIN incoming USING (fecha, producto, cantidad, precio_unitario, cliente_id)
 UNION ALL
 SELECT v.id, fecha, producto, i.categoria, cantidad, precio_unitario, i.total, cliente_id, i.region,
        i.vendedor, v.created_at,

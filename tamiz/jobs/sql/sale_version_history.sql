@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT *, lead(changed_at) OVER line AS valid_to, count(*) FILTER (op = 'U') OVER line AS versions
+    SELECT *, lead(changed_at) OVER line AS valid_to,
+           count(*) FILTER (op = 'U') OVER line AS versions
     FROM (SELECT *, 'U' AS op FROM ventas
           UNION ALL BY NAME SELECT *, venta_id AS id FROM ${usable_changes})
     WINDOW line AS (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.names import fold_names
 from tamiz.operators.ordered import running_totals
 from tamiz.schema import ROW_ORDER, TEXT_FIELDS
@@ -12,6 +12,9 @@ from tamiz.scratch import materialize
 # Each conditional frequency starts from this many imagined sales that follow the overall one.
 _PRIOR_SALES = 5
 
+_AMOUNTS = ("cantidad", "precio_unitario")
+_CASE = ("aspect", "given", "value")
+
 
 def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each clean feed row its ``anomaly_score``, ``main_cause`` and ``anomaly_rank``.
@@ -22,60 +25,68 @@ def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     ``sales``. The main cause is the aspect that most exceeds its usual surprise.
     """
     feed = materialize(feed)
-    sales = materialize(fold_names(sales, *TEXT_FIELDS).select(*TEXT_FIELDS, "cantidad", "precio_unitario"))
-    usual_prices = materialize(
-        sales.groupBy("producto").agg(F.percentile_approx("precio_unitario", 0.5, 100).alias("usual"))
-    )
-    seen = materialize(_aspects(sales, usual_prices).groupBy("aspect", "given", "value").count())
+    known = materialize(fold_names(sales, *TEXT_FIELDS).select(*TEXT_FIELDS, *_AMOUNTS))
+    median_price = F.percentile_approx("precio_unitario", 0.5, 100).alias("usual")
+    usual_prices = materialize(known.groupBy("producto").agg(median_price))
+    seen = materialize(_aspects(known, usual_prices).groupBy(*_CASE).count())
 
     observed = _aspects(fold_names(feed, *TEXT_FIELDS), usual_prices, ROW_ORDER)
-    scores = _with_surprise(observed, seen).groupBy(ROW_ORDER).agg(
-        F.sum("bits").cast("double").alias("anomaly_score"),
-        F.max_by("aspect", F.struct(F.col("bits") - F.col("entropy"), "aspect")).alias("main_cause"),
+    excess = F.struct(F.col("bits") - F.col("entropy"), "aspect")
+    scores = materialize(
+        _with_surprise(observed, seen)
+        .groupBy(ROW_ORDER)
+        .agg(F.sum("bits").alias("bits"), F.max_by("aspect", excess).alias("main_cause"))
     )
-    scored = feed.join(scores, ROW_ORDER).withColumn("normality", -F.col("anomaly_score"))
-    ranked = running_totals(scored, [], ["normality", ROW_ORDER], {"anomaly_rank": F.lit(1)})
-    return ranked.drop("normality")
+    ranked = running_totals(
+        scores.withColumn("normality", -F.col("bits")),
+        keys=[],
+        order=["normality", ROW_ORDER],
+        sums={"anomaly_rank": F.lit(1)},
+    )
+    score = F.col("bits").cast("double").alias("anomaly_score")
+    return feed.join(ranked.select(ROW_ORDER, score, "main_cause", "anomaly_rank"), ROW_ORDER)
 
 
 def _aspects(rows: DataFrame, usual_prices: DataFrame, *keep: str) -> DataFrame:
+    """One row per sale and aspect. A product never seen has no usual price to be judged by."""
+
     def doublings(amount: Column) -> Column:
-        return F.round(F.log2(amount)) + 0.0
+        return F.round(F.log2(amount)).try_cast("int").cast("string")
 
-    nothing = F.lit("")
     relative_price = F.try_divide(F.col("precio_unitario").cast("double"), "usual")
     aspects = {
-        "producto": (nothing, F.col("producto")),
-        "precio_unitario": (nothing, doublings(relative_price)),
-        "categoria": (F.col("producto"), F.col("categoria")),
-        "cantidad": (F.col("cliente_id"), doublings(F.col("cantidad"))),
-        "region": (F.col("cliente_id"), F.col("region")),
-        "vendedor": (F.col("region"), F.col("vendedor")),
+        "producto": (F.lit(None), "producto"),
+        "precio_unitario": (F.lit(None), doublings(relative_price)),
+        "categoria": ("producto", "categoria"),
+        "cantidad": ("cliente_id", doublings(F.col("cantidad"))),
+        "region": ("cliente_id", "region"),
+        "vendedor": ("region", "vendedor"),
     }
-    structs = [
-        F.struct(F.lit(name).alias("aspect"), given.alias("given"), value.cast("string").alias("value"))
-        for name, (given, value) in aspects.items()
-    ]
-    return lookup_join(rows, usual_prices, ["producto"], "left").select(*keep, F.inline(F.array(*structs)))
+    cases = F.array(*(F.array(F.lit(name), *pair) for name, pair in aspects.items()))
+    return (
+        lookup_join(rows, usual_prices, ["producto"], "left", memory_bytes(usual_prices))
+        .select(*keep, "usual", F.explode(cases).alias("case"))
+        .withColumns({name: F.col("case")[at] for at, name in enumerate(_CASE)})
+        .where(F.isnotnull("usual") | (F.col("aspect") != "precio_unitario"))
+        .select(*keep, *_CASE)
+    )
 
 
 def _with_surprise(observed: DataFrame, seen: DataFrame) -> DataFrame:
     """Add each aspect's surprise in ``bits``, as a decimal so that sums do not depend on order."""
+    conditional = seen.where(F.isnotnull("given"))
+    contexts = conditional.groupBy("aspect", "given").agg(F.sum("count").alias("with_given"))
     values = seen.groupBy("aspect", "value").agg(F.sum("count").alias("with_value"))
-    contexts = seen.groupBy("aspect", "given").agg(F.sum("count").alias("with_given"))
+    for counts in (conditional, contexts, values):
+        keys = [name for name in _CASE if name in counts.columns]
+        observed = lookup_join(observed, counts, keys, "left")
+
     with_value = F.col("with_value")
-    aspects = values.groupBy("aspect").agg(
-        F.sum(with_value).alias("sales"),
-        (F.log2(F.sum(with_value)) - F.sum(with_value * F.log2(with_value)) / F.sum(with_value)).alias("entropy"),
-    )
-    for table, keys in [
-        (seen, ["aspect", "given", "value"]),
-        (contexts, ["aspect", "given"]),
-        (values, ["aspect", "value"]),
-    ]:
-        observed = lookup_join(observed, table, keys, "left")
+    sales = F.sum(with_value)
+    entropy = F.log2(sales) - F.sum(with_value * F.log2(with_value)) / sales
+    six_aspects = values.groupBy("aspect").agg(sales.alias("sales"), entropy.alias("entropy"))
+    counted = observed.join(F.broadcast(six_aspects), "aspect", "left").fillna(0)
+
     overall = (with_value + 0.5) / (F.col("sales") + 1)
     chance = (F.col("count") + _PRIOR_SALES * overall) / (F.col("with_given") + _PRIOR_SALES)
-    # One row per aspect.
-    counted = observed.join(F.broadcast(aspects), "aspect", "left")
-    return counted.fillna(0).withColumn("bits", (-F.log2(chance)).cast("decimal(8,4)"))
+    return counted.withColumn("bits", (-F.log2(chance)).cast("decimal(8,4)"))

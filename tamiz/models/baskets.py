@@ -17,15 +17,14 @@ _TICKET = ["cliente_id", "fecha", "vendedor"]
 def frequent_sets(
     sales: DataFrame, min_tickets: int = 3, one_in: int = 1000, max_size: int = 4
 ) -> DataFrame:
-    """The sets of 2 to ``max_size`` products on at least ``min_tickets`` and one in ``one_in`` tickets.
+    """The sets of 2 to ``max_size`` products on ``min_tickets`` and one in ``one_in`` tickets.
 
     A ticket is what a known customer bought from one seller on one day. Each is mined as a
     sequence of a single itemset: unlike FP-growth, PrefixSpan stops at a given size, so that large
     tickets cannot blow up, and it splits the work of a very common product over several tasks.
     """
-    lines = materialize(
-        fold_names(customer_sales(sales), "producto", "vendedor").select(*_TICKET, "producto").distinct()
-    )
+    folded = fold_names(customer_sales(sales), "producto", "vendedor")
+    lines = materialize(folded.select(*_TICKET, "producto").distinct())
     all_tickets = max(lines.select(*_TICKET).distinct().count(), 1)
     threshold = max(min_tickets, math.ceil(all_tickets / one_in))
 
@@ -55,5 +54,6 @@ def frequent_sets(
             F.array_join(F.sort_array(F.collect_list("producto")), " | ").alias("productos"),
             (support / F.product(F.col("count") / all_tickets)).alias("lift"),
         )
-        .select("productos", F.size("set").alias("set_size"), "tickets", support.alias("support"), "lift")
+        .withColumns({"set_size": F.size("set"), "support": support})
+        .select("productos", "set_size", "tickets", "support", "lift")
     )

@@ -18,7 +18,7 @@ _ITEM = ["producto", "price_band"]
 
 
 def learn_category_clues(sales: DataFrame) -> DataFrame:
-    """Each ``clue`` with its usual ``categoria`` and the smoothed share of sales that bear it out."""
+    """Each ``clue`` with its usual ``categoria``, and the smoothed share of sales that agree."""
     examples = fold_names(_with_price_band(sales).groupBy(*_ITEM, "categoria").count(), "categoria")
     votes = F.col("votes")
     clues = (

@@ -27,7 +27,7 @@ def segments(sales: DataFrame, today: date, count: int = 5, seed: int = 1) -> Da
 
 
 def repurchase_chances(sales: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
-    """Each customer's ``probability`` of buying within ``horizon`` days of ``cutoff``, and if they did.
+    """Each customer's ``probability`` of buying in the ``horizon`` days after ``cutoff``.
 
     A logistic regression learns from earlier days whose outcomes were known by the cutoff: one and
     two horizons back, and a year back for the same season.
@@ -35,7 +35,8 @@ def repurchase_chances(sales: DataFrame, cutoff: date, horizon: int = 90) -> Dat
     looks_back = sorted({0, horizon, 2 * horizon, max(365, horizon)})
     states = materialize(_customer_states(sales, cutoff, looks_back, horizon))
     described = states.withColumn("features", array_to_vector("features"))
-    examples = described.where(F.col("back") > 0).withColumn("label", F.col("bought_again").cast("int"))
+    label = F.col("bought_again").cast("int")
+    examples = described.where(F.col("back") > 0).withColumn("label", label)
     current = described.where(F.col("back") == 0)
 
     outcomes, positives = examples.agg(F.count("*"), F.count_if("bought_again")).first()
@@ -50,8 +51,10 @@ def repurchase_chances(sales: DataFrame, cutoff: date, horizon: int = 90) -> Dat
     return show_names(chances, sales, "cliente_id")
 
 
-def _customer_states(sales: DataFrame, cutoff: date, looks_back: list[int], horizon: int) -> DataFrame:
-    """How each customer stood ``back`` days before the cutoff, and whether they then bought again."""
+def _customer_states(
+    sales: DataFrame, cutoff: date, looks_back: list[int], horizon: int
+) -> DataFrame:
+    """How each customer stood ``back`` days before the cutoff, and whether they bought again."""
     age = F.col("age")
     past = F.when(age >= 0, age)
 

@@ -11,52 +11,68 @@ from tamiz.scratch import materialize
 
 # Whole weeks, so that a day and the day a year before it fall on the same weekday.
 _YEAR = 364
+# With this many sales behind it, a category's own season weighs as much as the common one.
+_SALES_FOR_OWN_SEASON = 300
 
 
 def forecast_units(sales: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """The ``days`` after ``cutoff`` per category: units forecast from earlier sales, and sold.
 
-    The level is the category's mean over the last year. Weekday and season are estimated from all
-    categories together, since a single one sells too little per day to show them.
+    The level is the category's mean over the last year, and the weekday pattern is that of all
+    categories. The season is how the same days went a year ago against the year before them, which
+    takes in growth too. It is the category's own as far as it has the sales to show one.
     """
-    spelled = sales.groupBy("categoria", "fecha").agg(F.sum("cantidad").alias("units"))
-    daily = materialize(
-        fold_names(spelled, "categoria").groupBy("categoria", "fecha").agg(F.sum("units").alias("units"))
+    sums = [F.sum("units").alias("units"), F.sum("sales").alias("sales")]
+    spelled = (
+        sales.withColumns({"units": F.col("cantidad"), "sales": F.lit(1)})
+        .groupBy("categoria", "fecha")
+        .agg(*sums)
     )
-    history = daily.withColumn("age", F.datediff(F.lit(cutoff), "fecha")).where(F.col("age") >= 0)
+    daily = materialize(fold_names(spelled, "categoria").groupBy("categoria", "fecha").agg(*sums))
+    age, ahead = F.col("age"), F.col("ahead")
+    history = daily.withColumn("age", F.datediff(F.lit(cutoff), "fecha")).where(age >= 0)
 
-    ahead = F.col("ahead")
-    day_share = _day_shares(history, days).scalar()[F.pmod(-ahead, 7)]
+    same_days = age.between(_YEAR - days, _YEAR - 1)
+    year_before = age.between(_YEAR, 2 * _YEAR - 1)
+    season = ratio(_total("units", same_days) / days, _total("units", year_before) / _YEAR)
+    weekdays = [7 * ratio(_total("units", age % 7 == day), F.sum("units")) for day in range(7)]
+    common = history.where(age < 2 * _YEAR).agg(
+        F.struct(
+            (F.max(age) + 1).alias("span"),
+            season.alias("season"),
+            F.array(*weekdays).alias("weekdays"),
+        )
+    )
+    evidence = _total("sales", same_days)
+    categories = history.groupBy("categoria").agg(
+        _total("units", age < _YEAR).alias("last_year"),
+        F.when(F.max(age) >= 2 * _YEAR - days, season).alias("own_season"),
+        (evidence / (evidence + _SALES_FOR_OWN_SEASON)).alias("trust"),
+    )
     forecast = (
-        history.groupBy("categoria")
-        .agg(_units(F.col("age") < _YEAR).alias("last_year"))
+        categories.withColumn("common", common.scalar())
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("fecha", F.date_add(F.lit(cutoff), ahead))
+        .join(daily, ["categoria", "fecha"], "left")
         .select(
             "categoria",
-            F.date_add(F.lit(cutoff), ahead).alias("fecha"),
-            F.greatest(F.col("last_year") * day_share, F.lit(0.0)).alias("forecast_units"),
+            "fecha",
+            F.coalesce("units", F.lit(0)).alias("actual_units"),
+            _expected_units(days).alias("forecast_units"),
         )
     )
-    compared = forecast.join(daily, ["categoria", "fecha"], "left").select(
-        "categoria", "fecha", F.coalesce("units", F.lit(0)).alias("actual_units"), "forecast_units"
-    )
-    return show_names(compared, sales, "categoria")
-
+    return show_names(forecast, sales, "categoria")
 
-def _day_shares(history: DataFrame, days: int) -> DataFrame:
-    """One array: by ``age`` modulo 7, the share of last year's units that a coming day will sell.
 
-    The season is how the same days went a year ago against the year before them, which takes in
-    growth as well. With less than two years of history it is left at 1.
-    """
-    age = F.col("age")
-    span = F.max(age) + 1
-    same_days = _units(age.between(_YEAR - days, _YEAR - 1)) / min(days, _YEAR)
-    season = F.when(span > 2 * _YEAR - days, ratio(same_days, _units(age >= _YEAR) / _YEAR))
-    per_day = F.coalesce(season, F.lit(1.0)) / F.least(span, F.lit(_YEAR))
-    weekdays = [7 * ratio(_units(age % 7 == weekday), F.sum("units")) for weekday in range(7)]
-    return history.where(age < 2 * _YEAR).agg(F.array(*(per_day * weight for weight in weekdays)))
+def _expected_units(days: int) -> Column:
+    """With less than about two years of history there is no season."""
+    common = F.col("common")
+    level = F.col("last_year") / F.least(common["span"], F.lit(_YEAR))
+    weekday = common["weekdays"][F.pmod(-F.col("ahead"), 7)]
+    blend = common["season"] + F.col("trust") * (F.col("own_season") - common["season"])
+    season = F.when(common["span"] > 2 * _YEAR - days, F.coalesce(blend, common["season"]))
+    return F.greatest(level * weekday * F.coalesce(season, F.lit(1.0)), F.lit(0.0))
 
 
-def _units(condition: Column) -> Column:
-    return sum_counts(F.when(condition, F.col("units")))
+def _total(column: str, condition: Column) -> Column:
+    return sum_counts(F.when(condition, F.col(column)))

@@ -55,7 +55,8 @@ class _MonthEquations:
     def __init__(self, products: DataFrame):
         self.products = products
         n = F.col("n")
-        sums = self._per_month(products, n, F.col("y") - n * F.col("mean"), n * (1 - n / F.col("sales")))
+        centred = F.col("y") - n * F.col("mean")
+        sums = self._per_month(products, n, centred, n * (1 - n / F.col("sales")))
         self.first = min(sums)
         self.size = max(sums) - self.first + 1
         self.rows, self.target, self.diagonal = self._dense(sums)
@@ -99,9 +100,11 @@ class _MonthEquations:
 
     def _through_products(self, vector: np.ndarray) -> np.ndarray:
         """Average the vector over each product's sales, then sum the averages over each month's."""
-        weighted = F.aggregate(
-            "cells", F.lit(0.0), lambda total, cell: total + cell.n * self._entry(vector, cell.month)
-        )
+
+        def add_cell(total: Column, cell: Column) -> Column:
+            return total + cell["n"] * self._entry(vector, cell["month"])
+
+        weighted = F.aggregate("cells", F.lit(0.0), add_cell)
         averaged = self.products.withColumn("average", weighted / F.col("sales"))
         return self._dense(self._per_month(averaged, F.col("n") * F.col("average")))[0]
 

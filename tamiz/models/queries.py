@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamiz.models.anomalies import anomaly_scores
 from tamiz.models.baskets import frequent_sets
@@ -30,8 +31,9 @@ def frequent_product_sets(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def predict_category(spark: SparkSession, snapshot: str) -> DataFrame:
     """The category that each clean feed row probably has, beside the one it states."""
-    feed = clean(read_feed(spark, snapshot)).valid().withColumnRenamed("categoria", "stated_category")
-    rows = feed.select(ROW_ORDER, "stated_category", "producto", "precio_unitario")
+    feed = clean(read_feed(spark, snapshot)).valid()
+    stated = F.col("categoria").alias("stated_category")
+    rows = feed.select(ROW_ORDER, stated, "producto", "precio_unitario")
     clues = learn_category_clues(read_sales(spark, snapshot))
     return predict_categories(rows, clues).drop("producto", "precio_unitario")
 
@@ -69,5 +71,5 @@ def score_sale_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def suggest_validation_rules(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rules that the stored sales obey, and how all the feed's records fare under each."""
-    feed = normalize(read_feed(spark, snapshot))
-    return suggest_rules(read_sales(spark, snapshot), feed.withColumn("fecha", feed.fecha.cast("date")))
+    feed = normalize(read_feed(spark, snapshot)).withColumn("fecha", F.col("fecha").cast("date"))
+    return suggest_rules(read_sales(spark, snapshot), feed)

@@ -1,18 +1,16 @@
 """Learning validation rules from the stored sales, and trying them on a new feed."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.numbers import ratio, sum_counts
 from tamiz.functions.text import value_pattern
-from tamiz.operators.joins import lookup_join
-from tamiz.operators.literals import literal_rows
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.names import fold_names
 from tamiz.schema import NUMBER_FIELDS, TEXT_FIELDS
 from tamiz.scratch import materialize
 
+_RULE = ["kind", "column_name", "description"]
 _RANGED_FIELDS = ("fecha", *NUMBER_FIELDS)
 _RANGE_QUANTILES = [0.001, 0.999]
 _DEPENDENCIES = [
@@ -22,109 +20,107 @@ _DEPENDENCIES = [
     ("cliente_id", "vendedor"),
 ]
 
-# A value is taken as allowed once this many sales, and this share of all, have it.
+# A value counts as common once this many sales, and this share of all, have it.
 _MIN_SALES = 3
 _MIN_SHARE = 0.0001
 
 
-@dataclass(frozen=True)
-class _Candidate:
-    """A rule that ``value`` is a common one or, with ``given``, the usual one; null never is."""
-
-    kind: str
-    column_name: str
-    description: str
-    value: Column
-    given: Column | None = None
-
-
 def suggest_rules(sales: DataFrame, feed: DataFrame, min_pass_rate: float = 0.95) -> DataFrame:
     """The rules that ``min_pass_rate`` of the stored sales obey, and how the feed fares under each.
 
-    Candidates cover completeness, ranges, formats, value sets and dependencies between fields. A
-    dependency judges only rows whose determining value it has seen often enough.
+    Candidates cover completeness, ranges, formats, value sets and dependencies between fields. All
+    have one form: a ``value`` read off the row must be a common one or, in a dependency, the usual
+    one for what is ``given``. A dependency judges only rows whose given value it has seen enough.
     """
-    candidates = _candidates(sales)
-    stored = materialize(_observations(sales, candidates))
-    allowed = materialize(_allowed(stored, max(_MIN_SALES, _MIN_SHARE * sales.count())))
-    rules = literal_rows(
-        sales.sparkSession,
-        [{"rule": number, **vars(candidate)} for number, candidate in enumerate(candidates)],
-        {"rule": "int", "kind": "string", "column_name": "string", "description": "string"},
-    )
+    quantiles = (F.percentile_approx(name, _RANGE_QUANTILES) for name in _RANGED_FIELDS)
+    rows, *bounds = sales.agg(F.count("*"), *quantiles).first()
+    ranges = {name: found for name, found in zip(_RANGED_FIELDS, bounds) if found}
+
+    stored = materialize(_observations(sales, ranges))
+    allowed = materialize(_allowed(stored, max(_MIN_SALES, _MIN_SHARE * rows)))
     return (
-        rules.join(_results(stored, allowed, "stored"), "rule")
+        _results(stored, allowed, "stored")
         .where(F.col("stored_pass_rate") >= min_pass_rate)
-        .join(_results(_observations(feed, candidates), allowed, "feed"), "rule", "left")
-        .drop("rule", "stored_example")
+        .drop("stored_example")
+        .join(_results(_observations(feed, ranges), allowed, "feed"), _RULE, "left")
     )
 
 
-def _candidates(sales: DataFrame) -> list[_Candidate]:
-    candidates = []
-    for name in TEXT_FIELDS:
-        text = F.col(name)
-        candidates += [
-            _Candidate("complete", name, f"{name} is not blank", F.when(text != "", "filled")),
-            _Candidate("format", name, f"{name} has a common shape", value_pattern(text)),
-            _Candidate("value_set", name, f"{name} is a common value", text),
-        ]
-    bounds = sales.agg(*(F.percentile_approx(name, _RANGE_QUANTILES) for name in _RANGED_FIELDS))
-    for name, found in zip(_RANGED_FIELDS, bounds.first()):
-        if found:
-            low, high = found
-            inside = F.when(F.col(name).between(low, high), "inside")
-            candidates.append(_Candidate("range", name, f"{low} <= {name} <= {high}", inside))
+def _observations(rows: DataFrame, ranges: dict[str, list]) -> DataFrame:
+    """How often each rule meets each value. Text is counted first, and looked into only then."""
+    nothing, value = F.lit(None), F.col("value")
+    readings = [_reading("value_set", name, nothing, F.col(name)) for name in TEXT_FIELDS]
+    for name, (low, high) in ranges.items():
+        verdict = F.when(F.col(name).between(low, high), "inside")
+        readings.append(_reading("range", name, f"{low} <= {name} <= {high}", verdict))
     for cause, name in _DEPENDENCIES:
         description = f"{cause} determines {name}"
-        candidates.append(_Candidate("dependency", name, description, F.col(name), F.col(cause)))
-    return candidates
+        readings.append(_reading("dependency", name, description, F.col(name), F.col(cause)))
+    counted = rows.select(F.inline(F.array(*readings))).groupBy(*_RULE, "given", "value").count()
 
+    def of_text(kind: str, claim: str, reading: Column) -> Column:
+        name = F.col("column_name")
+        return _reading(kind, name, F.concat_ws(" ", name, F.lit(claim)), reading)
 
-def _observations(rows: DataFrame, candidates: list[_Candidate]) -> DataFrame:
-    """How often each rule meets each value; ``given`` is null unless the rule is a dependency."""
-    structs = [
-        F.struct(
-            F.lit(number).alias("rule"),
-            (F.lit(None) if rule.given is None else F.coalesce(rule.given, F.lit(""))).alias("given"),
-            rule.value.alias("value"),
-        )
-        for number, rule in enumerate(candidates)
-    ]
-    seen = fold_names(rows, *TEXT_FIELDS).select(F.inline(F.array(*structs)))
-    return seen.groupBy("rule", "given", "value").count()
+    text_rules = F.array(
+        of_text("value_set", "is a common value", value),
+        of_text("format", "has a common shape", value_pattern(value)),
+        of_text("complete", "is not blank", F.when(value != "", "filled")),
+    )
+    other_rule = F.array(F.struct(*_RULE, "given", "value"))
+    rules = F.when(F.col("kind") == "value_set", text_rules).otherwise(other_rule)
+    return fold_names(counted, "given", "value").select(F.inline(rules), "count")
+
+
+def _reading(
+    kind: str,
+    column_name: Column | str,
+    description: Column | str,
+    value: Column,
+    given: Column | None = None,
+) -> Column:
+    parts = zip([*_RULE, "given", "value"], [kind, column_name, description, given, value])
+    return F.struct(*(F.lit(part).alias(name) for name, part in parts))
 
 
 def _allowed(stored: DataFrame, common: float) -> DataFrame:
-    present, is_dependency = stored.where(F.isnotnull("value")), F.isnotnull("given")
-    frequent = present.where(~is_dependency & (F.col("count") >= common))
-    usual = (
-        present.where(is_dependency & (F.col("count") >= _MIN_SALES))
-        .groupBy("rule", "given")
-        .agg(F.max_by("value", F.struct("count", "value")).alias("value"))
+    """The ``expected`` value of each subject that a rule knows."""
+    enough = F.when(_is_dependency(), _MIN_SALES).otherwise(common)
+    return (
+        stored.groupBy(*_RULE, _subject(), "value")
+        .agg(F.sum("count").alias("count"))
+        .dropna()
+        .where(F.col("count") >= enough)
+        .groupBy("description", "subject")
+        .agg(F.max_by("value", F.struct("count", "value")).alias("expected"))
     )
-    both = frequent.drop("count").unionByName(usual)
-    return both.select("rule", _subject().alias("subject"), F.col("value").alias("expected"))
 
 
 def _results(observations: DataFrame, allowed: DataFrame, side: str) -> DataFrame:
-    """Per rule: the rows it judges, those that fail, their pass rate and the commonest offender."""
-    matched = lookup_join(observations.withColumn("subject", _subject()), allowed, ["rule", "subject"], "left")
-    passes = F.coalesce(F.col("value") == F.col("expected"), F.lit(False))
-    rows, failing = F.sum("count"), sum_counts(F.when(~passes, F.col("count")))
-    offender = F.when(~passes, F.struct("count", F.concat_ws(" -> ", "given", "value").alias("text")))
+    """Per rule: the rows it judges, those that fail, their pass rate and a frequent offender."""
+    subjects = observations.select("*", _subject())
+    keys = ["description", "subject"]
+    fails = ~F.coalesce(F.col("value") == F.col("expected"), F.lit(False))
+    rows, failing = F.sum("count"), sum_counts(F.when(fails, F.col("count")))
+    offence = F.concat_ws(" -> ", "given", "value")
+    weight = F.when(fails & F.isnotnull("value"), F.struct("count", offence))
     return (
-        matched.where(F.isnull("given") | F.isnotnull("expected"))
-        .groupBy("rule")
+        lookup_join(subjects, allowed, keys, "left", memory_bytes(allowed))
+        .where(~_is_dependency() | F.isnotnull("expected"))
+        .groupBy(*_RULE)
         .agg(
             rows.alias(f"{side}_rows"),
             failing.alias(f"{side}_failures"),
             ratio(rows - failing, rows).alias(f"{side}_pass_rate"),
-            F.nullif(F.max(offender)["text"], F.lit("")).alias(f"{side}_example"),
+            F.max_by(offence, weight).alias(f"{side}_example"),
         )
     )
 
 
+def _is_dependency() -> Column:
+    return F.col("kind") == "dependency"
+
+
 def _subject() -> Column:
-    """What a rule looks up: the determining value of a dependency, or else the value itself."""
-    return F.coalesce("given", "value")
+    """What a rule looks up: the given value of a dependency, or else the value itself."""
+    return F.when(_is_dependency(), F.col("given")).otherwise(F.col("value")).alias("subject")

@@ -1,6 +1,8 @@
 """Corrections and deletions of stored sales, which arrive late, twice or out of order."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.joins import lookup_join
@@ -37,6 +39,12 @@ def latest_changes(changes: DataFrame, *also_by: str) -> DataFrame:
     return changes.groupBy("venta_id", *also_by).agg(latest.alias("latest")).select("latest.*")
 
 
+def in_force_at(moment: datetime) -> Column:
+    """Over ``version_history``: the versions that made up the sales table at ``moment``."""
+    begun = F.coalesce(F.col("valid_from") <= moment, F.lit(True))
+    return begun & (F.col("is_current") | (F.col("valid_to") > moment))
+
+
 def version_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every sale with the time it was valid: the stored row, then each update."""
     is_update = F.col("op") == UPSERT

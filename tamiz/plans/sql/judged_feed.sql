@@ -1,4 +1,4 @@
--- Every cleaned record with its duplicate group, its verdict and its values as they would be stored.
+-- Every cleaned record with its duplicate group, its verdict and its values as stored.
 WITH defaulted AS (
     SELECT * REPLACE (coalesce(cliente_id, 'CLI-00000') AS cliente_id,
                       coalesce(vendedor, 'Sin asignar') AS vendedor),

@@ -26,7 +26,7 @@ dates AS (
                 ELSE try_strptime(day_text,
                     ['%Y-%m-%d', '%Y/%m/%d', '%m/%d/%Y', '%d/%m/%Y', '%m-%d-%Y', '%d-%m-%Y'])
            END AS midnight,
-           ('0' || h)::bigint AS hours, ('0' || m)::bigint AS minutes, ('0' || s)::bigint AS seconds,
+           ('0' || h)::bigint AS hours, ('0' || m)::int AS minutes, ('0' || s)::int AS seconds,
            CASE WHEN midnight BETWEEN '1677-09-22' AND '2262-04-11'
                  AND hours < 24 AND minutes < 60 AND seconds < 60
                 THEN midnight + to_microseconds(((hours * 60 + minutes) * 60 + seconds) * 1000000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.dates import parse_sale_time
 from tamiz.functions.free_dates import parse_free_form_time
-from tamiz.functions.numbers import line_total, parse_number
+from tamiz.functions.numbers import line_total, parse_free_form_number, parse_number
 from tamiz.functions.text import null_if_marker, strip, title_case
 from tamiz.operators.validation import require_columns
 from tamiz.schema import DEFAULTS, FEED_FIELDS, NULL_WORD, SALE_FIELDS, TEXT_FIELDS
@@ -19,12 +19,14 @@ class CleaningOptions:
 
     ``null_as_text`` turns missing text into the word ``nan``, to match tables that legacy loads
     filled. ``day_first`` reads ``03/04/2024`` as 3 April. ``free_form_dates`` also accepts month
-    names, two-digit years, dots and zone offsets.
+    names, two-digit years, dots and zone offsets, and ``free_form_numbers`` decimal commas,
+    currency signs and units.
     """
 
     null_as_text: bool = False
     day_first: bool = False
     free_form_dates: bool = False
+    free_form_numbers: bool = False
 
 
 def clean_text(rows: DataFrame, null_as_text: bool = False) -> DataFrame:
@@ -55,11 +57,12 @@ def parse_dates(rows: DataFrame, day_first: bool = False, free_form: bool = Fals
     return parsed.withColumn("date_failed", failed).drop("_fecha")
 
 
-def fix_numbers(rows: DataFrame) -> DataFrame:
+def fix_numbers(rows: DataFrame, free_form: bool = False) -> DataFrame:
     """Read quantity and price, drop the quantity's sign into ``was_negative``, redo the total."""
     quantity, price = F.col("cantidad"), F.col("precio_unitario")
+    parse = parse_free_form_number if free_form else parse_number
     return (
-        rows.withColumns({"cantidad": parse_number(quantity), "precio_unitario": parse_number(price)})
+        rows.withColumns({"cantidad": parse(quantity), "precio_unitario": parse(price)})
         .withColumn("was_negative", F.coalesce(quantity < 0, F.lit(False)))
         .withColumn("cantidad", F.abs(quantity))
         .withColumn("total", line_total(quantity, price))
@@ -78,7 +81,7 @@ def normalize(raw: DataFrame, options: CleaningOptions = CleaningOptions()) -> D
         raw.withColumns({name: F.col(name).cast("string") for name in FEED_FIELDS})
         .transform(clean_text, options.null_as_text)
         .transform(parse_dates, options.day_first, options.free_form_dates)
-        .transform(fix_numbers)
+        .transform(fix_numbers, options.free_form_numbers)
         .withColumn("null_cells", _count_true([F.isnull(name) for name in SALE_FIELDS]))
         .transform(fill_defaults)
     )

@@ -4,18 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.dates import month_of, parse_sale_time, period, utc_date
-from tamiz.functions.numbers import finite, parse_number, sum_counts
+from tamiz.functions.numbers import finite, parse_free_form_number, parse_number
+from tamiz.functions.text import name_key
 from tamiz.operators.dedup import keep_first
 from tamiz.operators.joins import lookup_join
 from tamiz.operators.ordered import exact_percentile, rank_histogram
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.cleaning import clean
-from tamiz.plans.steps import clean_text, normalize
-from tamiz.schema import PERIOD, ROW_ORDER, SALE_KEY
+from tamiz.plans.steps import clean_text, fix_numbers, normalize
+from tamiz.schema import NUMBER_FIELDS, PERIOD, ROW_ORDER, SALE_KEY
 from tamiz.scratch import materialize
 
 _COMPARED_FIELDS = ("categoria", "region", "vendedor")
 _TOTAL_TOLERANCE = 0.005
+# Only a date that starts with one or two digits can have its day and month swapped.
+_YEAR_LAST = r"\A\D*+(\d\d?)[-/]"
 
 
 def dropped_duplicates(raw: DataFrame) -> DataFrame:
@@ -53,9 +56,8 @@ def ambiguous_dates(raw: DataFrame) -> DataFrame:
         return F.abs(F.datediff(reading, utc_date("received_at")))
 
     misread = days_off(day_first) < days_off(month_first)
-    # A date that starts with its year has one reading, so most rows need no parsing at all.
     return (
-        clean_text(raw.where(~F.col("fecha").rlike(r"\A\d{4}")))
+        clean_text(raw.where(F.col("fecha").rlike(_YEAR_LAST)))
         .withColumns(readings)
         .where(month_first != day_first)
         .select(
@@ -69,6 +71,59 @@ def ambiguous_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_conventions(raw: DataFrame) -> DataFrame:
+    """Whether each region writes the day or the month first, going by its unambiguous dates.
+
+    Of the dates that end in their year, those with a day above 12 show their order, and those whose
+    day and month could be swapped are ``ambiguous``: they are misread if the order is taken wrong.
+    """
+    moment, leading = F.col("moment"), F.col("leading")
+    day = F.day(moment)
+    day_first = F.count_if((day > 12) & (leading == day))
+    month_first = F.count_if((day > 12) & (leading != day))
+    convention = F.when(day_first > month_first, "day_first").when(month_first > 0, "month_first")
+    return (
+        clean_text(raw.where(F.col("fecha").rlike(_YEAR_LAST)))
+        .withColumn("moment", parse_sale_time(F.col("fecha")))
+        .withColumn("leading", F.regexp_extract("fecha", _YEAR_LAST, 1).try_cast("int"))
+        .where(moment.isNotNull())
+        .groupBy(name_key("region").alias("key"))
+        .agg(
+            F.min("region").alias("region"),
+            day_first.alias("day_first_dates"),
+            month_first.alias("month_first_dates"),
+            F.count_if((day <= 12) & (day != F.month(moment))).alias("ambiguous_dates"),
+            convention.otherwise("unknown").alias("convention"),
+        )
+        .drop("key")
+    )
+
+
+def recoverable_numbers(raw: DataFrame) -> DataFrame:
+    """The records whose quantity or price only ``free_form_numbers`` can read.
+
+    ``confirmed`` says that the recovered numbers multiply to the total that the record states.
+    """
+    unread = F.isnull(parse_number(F.col("cantidad")) * parse_number(F.col("precio_unitario")))
+    as_written = {
+        "cantidad_texto": F.col("cantidad"),
+        "precio_texto": F.col("precio_unitario"),
+        "stated_total": F.abs(parse_free_form_number(F.col("total"))),
+    }
+    agrees = F.abs(F.col("stated_total") - F.col("total")) <= _TOTAL_TOLERANCE
+    return (
+        fix_numbers(raw.where(unread).withColumns(as_written), free_form=True)
+        .where(F.isnotnull("total"))
+        .select(
+            ROW_ORDER,
+            "cantidad_texto",
+            "precio_texto",
+            *NUMBER_FIELDS,
+            F.coalesce(agrees, F.lit(False)).alias("confirmed"),
+        )
+    )
+
+
 def misstated_totals(raw: DataFrame) -> DataFrame:
     """The valid sales whose stated total is missing or is not the total that replaces it."""
     stated = F.col("stated_total")
@@ -88,7 +143,7 @@ def misstated_totals(raw: DataFrame) -> DataFrame:
 
 def arrival_delays(raw: DataFrame) -> DataFrame:
     """How many days after the sale each month's valid sales arrive, in classes and percentiles."""
-    delay = F.col("delay")
+    delay, rows = F.col("delay"), F.col("count")
     classes = {
         "early": delay < 0,
         "on_time": delay.between(0, 1),
@@ -107,8 +162,8 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
         rank_histogram(histogram, ["month"], "delay")
         .groupBy(period("month").alias(PERIOD))
         .agg(
-            F.sum("count").alias("row_count"),
-            *(sum_counts(F.when(fits, F.col("count"))).alias(name) for name, fits in classes.items()),
+            F.sum(rows).alias("row_count"),
+            *(F.sum(fits.cast("int") * rows).alias(name) for name, fits in classes.items()),
             exact_percentile("delay", 95).alias("p95_delay"),
             F.max(delay).alias("max_delay"),
         )

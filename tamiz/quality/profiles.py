@@ -27,7 +27,9 @@ def null_counts(raw: DataFrame) -> DataFrame:
         for name in SALE_FIELDS
     }
     before["ALL"], after["ALL"] = sum(before.values()), sum(after.values())
-    lines = [_line(name, nulls_as_read=before[name], nulls_after_parsing=after[name]) for name in before]
+    lines = [
+        _line(name, nulls_as_read=before[name], nulls_after_parsing=after[name]) for name in before
+    ]
     return _report(parsed, lines).withColumn("has_nulls", F.col("nulls_after_parsing") > 0)
 
 

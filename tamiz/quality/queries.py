@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.plans.cleaning import clean
 from tamiz.quality import audits, comparison, matching, profiles, rejects, runs, stored
-from tamiz.sources.snapshot import SNAPSHOT_DATE, read_feed, read_sales, read_table
+from tamiz.sources.snapshot import SNAPSHOT_DATE, read_feed, read_rejects, read_sales, read_table
 from tamiz.warehouse.catalog import QUARANTINE, RUN_LOG
 
 
@@ -40,6 +40,16 @@ def ambiguous_date_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     return audits.ambiguous_dates(read_feed(spark, snapshot))
 
 
+def date_order_by_region(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which regions write the day first, and so need their deliveries cleaned that way."""
+    return audits.date_conventions(read_feed(spark, snapshot))
+
+
+def recover_feed_numbers(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The quantities and prices lost only to a decimal comma, a currency sign or a unit."""
+    return audits.recoverable_numbers(read_feed(spark, snapshot))
+
+
 def stated_total_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The valid sales whose stated total is missing or disagrees with the recomputed one."""
     return audits.misstated_totals(read_feed(spark, snapshot))
@@ -62,7 +72,9 @@ def feed_drift(spark: SparkSession, snapshot: str) -> DataFrame:
     return comparison.mix_drift(read_sales(spark, snapshot), incoming)
 
 
-def check_stored_sales(spark: SparkSession, snapshot: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+def check_stored_sales(
+    spark: SparkSession, snapshot: str, today: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The flaws that got through cleaning into the sales table, and the revenue they touch."""
     return stored.flaw_counts(read_sales(spark, snapshot), today)
 
@@ -95,7 +107,7 @@ def near_duplicate_sales(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def unpack_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """The quarantine's JSON payloads as typed columns."""
-    return rejects.unpack(read_table(spark, snapshot, QUARANTINE))
+    return rejects.unpack(read_rejects(spark, snapshot))
 
 
 def reject_reason_summary(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -22,7 +22,7 @@ def unpack(rejects: DataFrame) -> DataFrame:
 
 
 def reasons_by_month(rejects: DataFrame) -> DataFrame:
-    """How often each reason code sent rows to the quarantine in each month, and in how many runs."""
+    """How often each reason code sent rows to the quarantine per month, and in how many runs."""
     month = F.coalesce(period(utc_date("rejected_at")), F.lit("unknown")).alias(PERIOD)
     batches = rejects.groupBy(month, "execution_id", REASON).count()
     monthly = batches.groupBy(PERIOD).agg(F.sum("count").alias("all_rejects"))

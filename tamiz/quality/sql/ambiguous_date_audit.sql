@@ -4,7 +4,7 @@ SELECT row_order, p.region, fecha_hora::date AS month_first,
             ELSE month_first END AS likely_date,
        likely_date = day_first AS misread
 FROM ${parsed_feed} p
-JOIN (SELECT row_order, fecha, make_timestamp(epoch_us(received_at))::date AS arrival FROM ventas_raw)
-    USING (row_order)
+JOIN (SELECT row_order, fecha, make_timestamp(epoch_us(received_at))::date AS arrival
+      FROM ventas_raw) USING (row_order)
 WHERE regexp_matches(fecha, '^\D*\d\d?[-/]')
   AND day(fecha_hora) <= 12 AND day(fecha_hora) <> month(fecha_hora)

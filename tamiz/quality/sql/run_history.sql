@@ -1,13 +1,16 @@
 WITH marked AS (
-    SELECT *, CASE WHEN id = max(id) OVER (PARTITION BY execution_id, stage) THEN status END AS ending
+    SELECT *,
+           CASE WHEN id = max(id) OVER (PARTITION BY execution_id, stage) THEN status END AS ending
     FROM etl_log
 ),
 runs AS (
     SELECT execution_id,
            CASE WHEN bool_or(stage = 'LOAD' AND ending = 'COMPLETED') THEN 'COMPLETED'
                 WHEN bool_or(ending = 'FAILED') THEN 'FAILED' ELSE 'UNFINISHED' END AS verdict,
-           max(records_processed) FILTER (stage = 'EXTRACT' AND ending = 'COMPLETED') AS records_read,
-           max(records_processed) FILTER (stage = 'LOAD' AND ending = 'COMPLETED') AS records_loaded,
+           max(records_processed) FILTER (stage = 'EXTRACT' AND ending = 'COMPLETED')
+               AS records_read,
+           max(records_processed) FILTER (stage = 'LOAD' AND ending = 'COMPLETED')
+               AS records_loaded,
            sum(records_rejected) FILTER (ending = 'COMPLETED') AS logged,
            min(started_at) AS started_at, max(completed_at) AS completed_at
     FROM marked

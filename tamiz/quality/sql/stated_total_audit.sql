@@ -1,5 +1,5 @@
-SELECT row_order, vendedor, CASE WHEN isfinite(j.stated_total) THEN j.stated_total END AS stated_total,
-       total,
+SELECT row_order, vendedor,
+       CASE WHEN isfinite(j.stated_total) THEN j.stated_total END AS stated_total, total,
        CASE WHEN isfinite(j.stated_total) IS NOT TRUE THEN 'missing'
             WHEN j.stated_total > total THEN 'overstated' ELSE 'understated' END AS finding
 FROM ${judged_feed} j

@@ -19,13 +19,14 @@ _LOT_SHIFT = 48
 def flaw_counts(sales: DataFrame, today: date) -> DataFrame:
     """For each of six checks: the rows that fail it, their revenue and their share of the table."""
     total = F.col("total")
-    placeholders = F.lit(["", NULL_WORD, NULL_WORD.title()])
+    names = F.array("producto", "categoria", "region")
+    customer = F.coalesce("cliente_id", F.lit(""))
     row_checks = {
         "total_mismatch": total != F.col("cantidad") * F.col("precio_unitario"),
         "zero_quantity": F.col("cantidad") <= 0,
         "future_date": F.col("fecha") > today,
-        "placeholder_name": F.arrays_overlap(F.array("producto", "categoria", "region"), placeholders),
-        "unknown_customer": F.coalesce("cliente_id", F.lit("")).isin("", NULL_WORD, UNKNOWN_CUSTOMER),
+        "placeholder_name": F.arrays_overlap(names, F.lit(["", NULL_WORD, NULL_WORD.title()])),
+        "unknown_customer": customer.isin("", NULL_WORD, UNKNOWN_CUSTOMER),
     }
 
     def line(name: str, failing: Column, amount: Column, rows: Column) -> Column:
@@ -43,7 +44,8 @@ def flaw_counts(sales: DataFrame, today: date) -> DataFrame:
     groups = sales.groupBy(*SALE_KEY).agg(
         F.count("*").alias("copies"), (F.sum(total) - F.min_by(total, "id")).alias("repeated")
     )
-    repeats = line("repeated_sale", sum_counts(F.col("copies") - 1), F.col("repeated"), F.sum("copies"))
+    copies = F.col("copies")
+    repeats = line("repeated_sale", sum_counts(copies - 1), F.col("repeated"), F.sum(copies))
     both = sales.agg(F.array(*lines).alias("lines")).union(groups.agg(F.array(repeats)))
     return both.select(F.inline("lines"))
 
@@ -83,9 +85,8 @@ def monthly_sample(sales: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
     leading bits shows which lots hold those, so only about the sample itself is ever shuffled.
     """
     ticket = F.xxhash64(F.lit(seed), "id")
-    entries = sales.select(
-        "id", "total", month_of("fecha").alias("month"), F.shiftright(ticket, _LOT_SHIFT).alias("lot")
-    )
+    lot = F.shiftright(ticket, _LOT_SHIFT).alias("lot")
+    entries = sales.select("id", "total", month_of("fecha").alias("month"), lot)
     month = Window.partitionBy("month")
     rows = F.sum("count").over(month)
     quota = F.ceil(rows / one_in)

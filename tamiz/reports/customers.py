@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.dates import month_number, month_of, period
 from tamiz.functions.numbers import as_revenue, ratio, sum_revenue
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.names import fold_names, show_names, shown_spellings
 from tamiz.operators.ordered import running_totals
 from tamiz.schema import UNKNOWN_CUSTOMER
@@ -64,15 +64,17 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
         "f_score": as_revenue(F.col("frequency")),
         "m_score": F.col("monetary"),
     }
-    scored = customers.withColumns(merits)
-    histogram = scored.unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
+    values = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    histogram = values.groupBy("measure", "merit").count()
     ranked = running_totals(histogram, ["measure"], ["merit"], {"through": F.col("count")})
     score = F.expr(f"int(1 + 5 * (through - count) div {max(customers.count(), 1)})")
     scales = materialize(ranked.select("measure", "merit", score.alias("score")))
-    for measure in merits:
-        scale = scales.where(F.col("measure") == measure).select(F.col("merit").alias(measure), "score")
-        scored = lookup_join(scored, scale, [measure]).withColumn(measure, F.col("score")).drop("score")
-    return scored
+
+    scored, size = customers, memory_bytes(scales)
+    for name, merit in merits.items():
+        scale = scales.where(F.col("measure") == name).select("merit", F.col("score").alias(name))
+        scored = lookup_join(scored.withColumn("merit", merit), scale, ["merit"], size=size)
+    return scored.drop("merit")
 
 
 def cohorts(sales: DataFrame) -> DataFrame:

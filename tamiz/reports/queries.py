@@ -1,11 +1,12 @@
 """The reports as queries on a snapshot's stored sales."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.plans.changes import version_history
 from tamiz.reports import customers, rankings, rollups, standard, trends
-from tamiz.sources.snapshot import SNAPSHOT_DATE, read_sales
+from tamiz.sources.snapshot import SNAPSHOT_DATE, SNAPSHOT_TIME, read_sales, read_table
 from tamiz.warehouse.sandbox import new_sandbox
 
 
@@ -66,6 +67,14 @@ def monthly_growth(spark: SparkSession, snapshot: str) -> DataFrame:
     return trends.category_growth(read_sales(spark, snapshot))
 
 
+def restated_months(
+    spark: SparkSession, snapshot: str, reported_at: datetime = SNAPSHOT_TIME - timedelta(weeks=1)
+) -> DataFrame:
+    """The monthly report as it stood at ``reported_at``, and how corrections have moved it."""
+    changes = read_table(spark, snapshot, "ventas_changes")
+    return trends.restatements(version_history(read_sales(spark, snapshot), changes), reported_at)
+
+
 def rolling_region_sales(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each region's revenue and distinct customers over the trailing 7 and 28 days."""
     return trends.rolling_by_region(read_sales(spark, snapshot))

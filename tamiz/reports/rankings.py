@@ -80,7 +80,8 @@ def seller_ranks(sales: DataFrame) -> DataFrame:
         F.count("*").alias("sales"), F.sum("total").alias("total")
     )
     in_month = Window.partitionBy("month").orderBy(F.desc("total_ventas"))
-    month_before = Window.partitionBy("vendedor").orderBy(month_number("month")).rangeBetween(-1, -1)
+    career = Window.partitionBy("vendedor").orderBy(month_number("month"))
+    month_before = career.rangeBetween(-1, -1)
     ranks = (
         fold_names(spelled, "vendedor")
         .where(~F.col("vendedor").isin("", UNKNOWN_SELLER.lower()))

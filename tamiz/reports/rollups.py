@@ -18,7 +18,8 @@ def cube(sales: DataFrame) -> DataFrame:
     Rows are summed per customer and cell before the eightfold expansion. The distinct count then
     shuffles by customer as well, so even the grand total is spread over all tasks.
     """
-    per_customer = sales.groupBy("categoria", "region", month_of("fecha").alias(PERIOD), "cliente_id").agg(
+    month = month_of("fecha").alias(PERIOD)
+    per_customer = sales.groupBy("categoria", "region", month, "cliente_id").agg(
         F.count("*").alias("sales"), F.sum("cantidad").alias("units"), F.sum("total").alias("total")
     )
     cells = (

@@ -1,5 +1,7 @@
 """Revenue over time. Every window here runs over days or months, so the calendar bounds it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tamiz.functions.dates import month_number, month_of, period
 from tamiz.functions.numbers import as_revenue, ratio, sum_revenue
 from tamiz.functions.text import name_key
 from tamiz.operators.names import fold_names, show_names
+from tamiz.plans.changes import in_force_at
 from tamiz.schema import PERIOD, REVENUE_TYPE
 
 _CUSTOMER_SPAN_DAYS = 28
@@ -43,6 +46,24 @@ def category_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def restatements(history: DataFrame, reported_at: datetime) -> DataFrame:
+    """Each month's sales and revenue as a report made at ``reported_at`` had them, and now."""
+    then, now = in_force_at(reported_at), F.col("is_current")
+    reported, current = (sum_revenue(F.when(valid, F.col("total"))) for valid in (then, now))
+    return (
+        history.where(then | now)
+        .groupBy(month_of("fecha").alias(PERIOD))
+        .agg(
+            F.count_if(then).alias("reported_sales"),
+            F.count_if(now).alias("current_sales"),
+            reported.alias("reported_total"),
+            current.alias("current_total"),
+            as_revenue(current - reported).alias("restatement"),
+        )
+        .withColumn(PERIOD, period(PERIOD))
+    )
+
+
 def rolling_by_region(sales: DataFrame) -> DataFrame:
     """Each region's daily revenue, its trailing 7 and 28 days, and its customers of those 28."""
     daily = sales.groupBy("region", "fecha").agg(F.sum("total").alias("total"))

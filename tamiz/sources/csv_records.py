@@ -46,8 +46,8 @@ def parse_fields(record: Column) -> Column:
 def join_broken_lines(lines: DataFrame) -> DataFrame:
     """Turn the lines of whole files into records, each at the ``position`` of its first line.
 
-    ``lines`` has ``ends_in_quotes`` as column ``unclosed``. In the result that column marks a
-    record whose quote is never closed, of which only the first line is kept.
+    Lines and records alike have ``field_count`` as ``width`` and ``ends_in_quotes`` as
+    ``unclosed``. Of a record whose quote is never closed, only the first line is kept.
     """
     return _join_lines(materialize(_mark_records(lines)))
 
@@ -65,6 +65,7 @@ def _mark_records(lines: DataFrame) -> DataFrame:
         F.shiftright("position", BLOCK_BITS).alias("block"),
         "position",
         "text",
+        "width",
         F.col("unclosed").alias("from_outside"),
         ends_in_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
     )
@@ -91,6 +92,7 @@ def _mark_records(lines: DataFrame) -> DataFrame:
         "file_id",
         "position",
         "text",
+        "width",
         F.coalesce(F.lag(inside).over(in_block), entered).alias("continued"),
         inside.alias("unclosed"),
         (F.col("earlier") + _before((~inside).cast("int"), in_block)).alias("record"),
@@ -142,5 +144,5 @@ def _join_lines(marked: DataFrame) -> DataFrame:
         .agg(F.min("position").alias("position"), F.array_join(texts, "\n").alias("text"))
         .withColumn("unclosed", F.lit(False))
     )
-    whole = marked.where(~is_piece).drop("continued")
-    return whole.unionByName(joined).unionByName(cut_off).drop("record")
+    assembled = joined.unionByName(cut_off).withColumn("width", field_count(F.col("text")))
+    return marked.where(~is_piece).drop("continued").unionByName(assembled).drop("record")

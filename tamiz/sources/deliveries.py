@@ -32,8 +32,8 @@ class Deliveries:
 
     def __init__(self, tagged_lines: DataFrame, numbering: FileNumbering | None = None):
         text = F.col("text")
-        shaped = tagged_lines.withColumns({"unclosed": ends_in_quotes(text), "width": field_count(text)})
-        self.lines = TextLines(shaped, numbering, _outline())
+        shape = {"unclosed": ends_in_quotes(text), "width": field_count(text)}
+        self.lines = TextLines(tagged_lines.withColumns(shape), numbering, _outline())
 
         # In most files every line is a record, and the outlines of the splits say all there is.
         records = self.lines.rows.drop("line_no")
@@ -41,7 +41,6 @@ class Deliveries:
         broken = outlines.where("unclosed").select("file_id")
         if size := memory_bytes(broken):
             joined = join_broken_lines(lookup_join(records, broken, ["file_id"], "semi", size))
-            joined = joined.withColumn("width", field_count(text))
             records = lookup_join(records, broken, ["file_id"], "anti", size).unionByName(joined)
             outlines = lookup_join(outlines, broken, ["file_id"], "anti", size).unionByName(
                 joined.groupBy("file_id").agg(*_outline()), allowMissingColumns=True
@@ -88,7 +87,7 @@ class Deliveries:
             logger.warning("refused %s: %s", path, cause)
 
     def feed(self) -> DataFrame:
-        """The usable files as one raw feed, in ``row_order``, with unknown columns in ``extras``."""
+        """The usable files as one raw feed in ``row_order``, with other columns in ``extras``."""
         cells = F.transform_values("extra_slots", lambda _, slot: _value(slot))
         return self._bind(
             self._records, F.col("position").alias(ROW_ORDER), "file_id", cells.alias(EXTRAS)
@@ -100,7 +99,7 @@ class Deliveries:
         return self._bind(counted, "file_id", (F.col("through") - 1).alias("record_no"))
 
     def _bind(self, records: DataFrame, *further: Column | str) -> DataFrame:
-        """Pick the nine fields out of each data record by the slots its file's header gives them."""
+        """Pick the nine fields out of each data record by their slots in its file's header."""
         header = F.col("header")
         extra_names = F.array_distinct(F.filter(header, _is_extra))
         extra_slots = F.transform(extra_names, lambda name: _slot(header, name))

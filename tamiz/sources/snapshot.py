@@ -26,6 +26,11 @@ def read_feed(spark: SparkSession, snapshot: str) -> DataFrame:
     return spread(read_table(spark, snapshot, "ventas_raw"), ROW_ORDER)
 
 
+def read_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The quarantine of a snapshot, spread for parsing its payloads."""
+    return spread(read_table(spark, snapshot, "ventas_rejected"), "id")
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out by a unique key if it has so few splits that most cores would sit idle.
 

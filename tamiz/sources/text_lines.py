@@ -70,7 +70,8 @@ class TextLines:
         self.splits = materialize(_splits(lines, numbering, aggregates))
         shifts = self.splits.select("path", "offset", "file_id", "shift", "line_shift")
         position = F.col("position")
-        self.rows = lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts)).select(
+        placed = lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts))
+        self.rows = placed.select(
             "file_id",
             (position + F.col("line_shift")).alias("line_no"),
             (position + F.col("shift")).alias("position"),

@@ -46,5 +46,6 @@ def start_category_report(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         publish(category_subtotals(warehouse.sales()))
     # An unusable change forms a group of its own, so it comes through without displacing any.
     unusable_id = F.when(failed_codes(change_rules()) != "", F.col("change_id"))
-    changes = inbox.read_parquet(warehouse.spark, CHANGE_COLUMNS).withColumn("unusable", unusable_id)
-    return inbox.start(latest_changes(changes, "unusable"), store, "update")
+    arrivals = inbox.read_parquet(warehouse.spark, CHANGE_COLUMNS)
+    latest = latest_changes(arrivals.withColumn("unusable", unusable_id), "unusable")
+    return inbox.start(latest, store, "update")

@@ -65,7 +65,8 @@ def start_daily_close(
         for kind, applies in {"on_time": ~late, "late": late}.items():
             figures.append(sum_counts(F.when(applies, F.col("sales"))).alias(f"{kind}_sales"))
             figures.append(sum_revenue(F.when(applies, F.col("total"))).alias(f"{kind}_total"))
-        warehouse.replace(DAILY_CLOSE, warehouse.table(DAILY_POSTINGS).groupBy("fecha").agg(*figures))
+        days = warehouse.table(DAILY_POSTINGS).groupBy("fecha")
+        warehouse.replace(DAILY_CLOSE, days.agg(*figures))
 
     warehouse.provision()
     return inbox.start(_first_sightings(warehouse.spark, inbox, cleaning), store, "update")

@@ -16,8 +16,21 @@ LANDING = "ventas_landing"
 LEDGER = "landing_ledger"
 REPEAT = "repeat"
 
+_LEDGER_COLUMNS = {
+    "file_id": "bigint",
+    "status": "string",
+    "repeat_of": "bigint",
+    "records_landed": "bigint",
+    "path": "string",
+    "cause": "string",
+    "digest": "string",
+    "execution_id": "string",
+}
 
-def start_csv_landing(warehouse: Warehouse, inbox: Inbox, numbering: FileNumbering) -> StreamingQuery:
+
+def start_csv_landing(
+    warehouse: Warehouse, inbox: Inbox, numbering: FileNumbering
+) -> StreamingQuery:
     """Append each new, usable file's records to ``ventas_landing``, and list it in the ledger.
 
     A file with the same bytes as one already landed is listed as a ``repeat`` and lands nothing.
@@ -32,6 +45,7 @@ def start_csv_landing(warehouse: Warehouse, inbox: Inbox, numbering: FileNumberi
         append_batch(warehouse, LEDGER, entries, run)
 
     warehouse.provision()
+    warehouse.create(LEDGER, _LEDGER_COLUMNS, "execution_id")
     lines = warehouse.spark.readStream.options(**TEXT_OPTIONS).text(inbox.folder)
     return inbox.start(tag_lines(lines), store)
 
@@ -41,10 +55,9 @@ def _ledger_entries(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> D
     digests = deliveries.lines.digests()
     files = materialize(deliveries.files.join(digests, "file_id"), warehouse.spark)
 
-    contents = files.where(is_ok).select("digest", "file_id", F.lit(True).alias("is_new"))
-    if warehouse.has(LEDGER):
-        earlier = warehouse.table(LEDGER).where(is_ok & (F.col("execution_id") != run.execution_id))
-        contents = contents.union(earlier.select("digest", "file_id", F.lit(False)))
+    earlier = warehouse.table(LEDGER).where(is_ok & (F.col("execution_id") != run.execution_id))
+    arrived = files.where(is_ok).select("digest", "file_id", F.lit(True).alias("is_new"))
+    contents = arrived.union(earlier.select("digest", "file_id", F.lit(False)))
     first = F.min_by("file_id", F.struct("is_new", "file_id"))
     originals = contents.groupBy("digest").agg(first.alias("original"))
 

@@ -15,7 +15,7 @@ from tamiz.sources.replay import REPLAYED_FILES, cut_into_batches, write_deliver
 from tamiz.sources.snapshot import read_feed, read_table
 from tamiz.streaming import corrections, feed, landing, stalls
 from tamiz.streaming.inbox import Inbox
-from tamiz.warehouse.catalog import RUN_LOG, SALES, Warehouse
+from tamiz.warehouse.catalog import RUN_LOG, SALES
 from tamiz.warehouse.sandbox import new_sandbox, sandbox_of
 
 DELIVERIES = 3
@@ -53,7 +53,8 @@ def stream_category_report(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_stalled_stages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stages in the run log that started and did not end within 30 minutes."""
     warehouse = new_sandbox(spark)
-    _replay(read_table(spark, snapshot, RUN_LOG), "id", partial(stalls.start_stall_alerts, warehouse))
+    log = read_table(spark, snapshot, RUN_LOG)
+    _replay(log, "id", partial(stalls.start_stall_alerts, warehouse))
     return warehouse.table(stalls.OPEN_ALERTS)
 
 
@@ -62,7 +63,8 @@ def stream_csv_landing(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse = new_sandbox(spark)
     start = partial(landing.start_csv_landing, warehouse, numbering=REPLAYED_FILES)
     _replay(read_table(spark, snapshot, "ventas_csv"), "file_id", start, write_delivered_files)
-    return warehouse.table(landing.LEDGER).select("file_id", "status", "repeat_of", "records_landed")
+    ledger = warehouse.table(landing.LEDGER)
+    return ledger.select("file_id", "status", "repeat_of", "records_landed")
 
 
 def _append_parquet(rows: DataFrame, folder: str) -> None:

@@ -17,6 +17,12 @@ OPEN_ALERTS = "stalled_stages"
 STAGE_ENDS = "stage_ends"
 
 _STAGE = ["execution_id", "stage"]
+_ALERT_COLUMNS = {
+    "execution_id": "string",
+    "stage": "string",
+    "started_at": "timestamp",
+    "deadline": "timestamp",
+}
 
 
 def start_stall_alerts(
@@ -31,12 +37,11 @@ def start_stall_alerts(
         log = materialize(batch.drop("error_message"), warehouse.spark)
         append_batch(warehouse, STAGE_ENDS, _ends_by_slot(log, patience), run)
         starts = log.where(F.col("status") == STARTED).select(*_STAGE, "started_at").dropna()
-        if warehouse.has(OPEN_ALERTS):
-            starts = starts.union(warehouse.table(OPEN_ALERTS).drop("deadline"))
-        ends = warehouse.table(STAGE_ENDS)
-        warehouse.replace(OPEN_ALERTS, _unanswered(starts.distinct(), ends, patience))
+        waiting = starts.union(warehouse.table(OPEN_ALERTS).drop("deadline")).distinct()
+        warehouse.replace(OPEN_ALERTS, _unanswered(waiting, warehouse.table(STAGE_ENDS), patience))
 
     warehouse.provision()
+    warehouse.create(OPEN_ALERTS, _ALERT_COLUMNS)
     return inbox.start(inbox.read_parquet(warehouse.spark, LOG_COLUMNS), store)
 
 

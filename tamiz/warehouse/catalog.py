@@ -4,7 +4,7 @@ Stored rows are only ever removed through Spark's own table commands. One job at
 to a warehouse.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ QUARANTINE = "ventas_rejected"
 RUN_LOG = "etl_log"
 
 _CORE_TABLES = {
-    SALES: (ddl({**SALES_COLUMNS, PERIOD: "string"}), PERIOD),
-    QUARANTINE: (ddl(QUARANTINE_COLUMNS), None),
-    RUN_LOG: (ddl(LOG_COLUMNS), None),
+    SALES: ({**SALES_COLUMNS, PERIOD: "string"}, PERIOD),
+    QUARANTINE: (QUARANTINE_COLUMNS, None),
+    RUN_LOG: (LOG_COLUMNS, None),
 }
 _NEXT, _OLD = "__next", "__old"
 _PATCH = f"{SALES}__patch"
@@ -49,7 +49,7 @@ class Warehouse:
                 self._drop(name)
         present = self._names("TABLES")
         for name in _CORE_TABLES.keys() - present:
-            self._create(name, *_CORE_TABLES[name])
+            self.create(name, *_CORE_TABLES[name])
         for name in VIEWS.keys() if reset else VIEWS.keys() - present:
             definition = VIEWS[name].format(sales=self.qualified(SALES))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {definition}")
@@ -98,12 +98,20 @@ class Warehouse:
             inventory = entry if inventory is None else inventory.union(entry)
         return inventory
 
+    def create(self, name: str, columns: Mapping[str, str], partition: str | None = None) -> None:
+        """Create an empty table unless it exists."""
+        layout = f"PARTITIONED BY ({_identifier(partition)})" if partition else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(columns)}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
+        )
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it is missing."""
         self._insert(name, _by_month(rows) if name == SALES else rows)
 
     def put_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that ``rows`` fall into, so that writing twice stores them once."""
+        """Replace the partitions that ``rows`` fall into, so writing twice stores them once."""
         self._insert(name, rows, column, overwrite=True)
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -170,17 +178,10 @@ class Warehouse:
     def _insert(
         self, name: str, rows: DataFrame, partition: str | None = None, overwrite: bool = False
     ) -> None:
-        self._create(name, ddl(dict(rows.dtypes)), partition)
+        self.create(name, dict(rows.dtypes), partition)
         target = self.qualified(name)
         rows.select(*self.spark.table(target).columns).write.insertInto(target, overwrite)
 
-    def _create(self, name: str, columns: str, partition: str | None) -> None:
-        layout = f"PARTITIONED BY ({_identifier(partition)})" if partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
-        )
-
     def _names(self, kind: str) -> set[str]:
         listing = self.spark.sql(f"SHOW {kind} IN {_identifier(self.database)}").collect()
         return {name for _, name, temporary in listing if not temporary}

@@ -37,8 +37,8 @@ def parse_file(text: str) -> ParsedFile:
     sales = []
     for row in rows:
         cells = dict(reversed(list(zip(header, row))))
-        values = {name: cells.get(name) for name in SALE_FIELDS}
-        sales.append({name: None if cell in NULL_MARKERS else cell for name, cell in values.items()})
+        filled = {name: cell for name, cell in cells.items() if cell not in NULL_MARKERS}
+        sales.append({name: filled.get(name) for name in SALE_FIELDS})
     return ParsedFile(text, header, "ok" if sales else "empty", sales)
 
 

@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # Far from UTC and with daylight saving at midnight, to expose any reliance on the zone.

@@ -26,7 +26,7 @@ ARROW_TYPES = {
 }
 
 MISSING = [None, "", "N/A", "nan", "NULL", " ", " N/A", "\u3000\t"]
-AWKWARD_TEXT = ['Tele 15"', '"a", b', "dos\nlíneas", "fin\r", "a\r\nb", "\\", "#1", "\x1fx\xa0", "🎁" * 20]
+AWKWARD_TEXT = ['Tele 15"', '"a", b', "a\nb", "fin\r", "a\r\nb", "\\", "#1", "\x1fx\xa0", "🎁" * 20]
 
 # Each raw field's everyday values, and its odd ones.
 RAW_VALUES = {
@@ -44,7 +44,10 @@ RAW_VALUES = {
     "cantidad": (["1", "2"], ["-2", "2.5", "0.4", "-0", " 5.\t", ".5", "5E-1", "inf", "5d", "3e9"]),
     "precio_unitario": (
         ["10.00", "1.015"],
-        ["0", "-0", "-1", "1,5", "$5", "+Infinity", "99999999.994", "99999999.995", "0.004", "1e400"],
+        [
+            "0", "-0", "-1", "1,5", "$5", "+Infinity", "99999999.994", "99999999.995", "0.004",
+            "1e400",
+        ],
     ),
     "total": (["10", "20"], ["10.004", "10.006", "-10", "inf", "diez"]),
     "cliente_id": (["CLI-1", "CLI-1", "CLI-2"], ["cli-1", "CLI-00000", "007", "C" * 21]),
@@ -62,7 +65,9 @@ STORED_VALUES = {
     "cantidad": [1, 1, 2, 0, -1, 2_000_000_000],
     "precio_unitario": [Decimal(price) for price in ("10", "10", "1.02", "30.01", "0", "-5")],
     "total": [Decimal(total) for total in ("10", "20", "0", "-10", "0.01", "9999999999.99")],
-    "cliente_id": ["CLI-1"] * 5 + ["clí-1 ", "CLI-2", "CLI-3", "CLI-4", "CLI-00000", "", "nan", None],
+    "cliente_id": [
+        *["CLI-1"] * 5, "clí-1 ", "CLI-2", "CLI-3", "CLI-4", "CLI-00000", "", "nan", None,
+    ],
     "region": ["Norte", "NORTE ", "Sur", "Ñuble", "nuble", "", "Nan"],
     "vendedor": ["Ana", "ana ", "Luis", "SIN ASIGNAR", "", None, *AWKWARD_TEXT],
 }
@@ -82,7 +87,8 @@ NOON = datetime(2024, 1, 31, 12, tzinfo=UTC)
 def write_table(folder: Path, name: str, columns: dict[str, str], rows: list[dict]) -> None:
     """Write rows as one table of a snapshot; a column that a row lacks is null."""
     fields = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
-    pq.write_table(pa.Table.from_pylist(rows, fields), folder / f"{name}.parquet", row_group_size=50)
+    table = pa.Table.from_pylist(rows, fields)
+    pq.write_table(table, folder / f"{name}.parquet", row_group_size=50)
 
 
 def raw_sale(random: Random) -> dict:
@@ -140,14 +146,16 @@ def write_odd_snapshot(folder: Path, seed: int = 7) -> str:
     write_table(folder, "ventas_raw", schema.RAW_COLUMNS, raw)
 
     sales = [
-        {"id": key, **stored(), "created_at": pick([NOON, None]), "updated_at": pick([moment(), None])}
+        {"id": key, **stored()}
+        | {"created_at": pick([NOON, None]), "updated_at": pick([moment(), None])}
         for key in ids(400)
     ]
     write_table(folder, "ventas", schema.SALES_COLUMNS, sales)
 
     targets = [sales[0]["id"]] * 20 + [sale["id"] for sale in sales[:30]] + [*range(9000, 9010)]
     changes = [
-        {"change_id": key, "venta_id": pick(targets), "op": pick("UUUUDDux"), "changed_at": moment()}
+        {"change_id": key, "venta_id": pick(targets)}
+        | {"op": pick("UUUUDDux"), "changed_at": moment()}
         | stored()
         | pick([{}] * 5 + [{"region": None}])
         for key in ids(150)
@@ -199,7 +207,11 @@ def write_odd_snapshot(folder: Path, seed: int = 7) -> str:
     line_columns = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
     write_table(folder, "ventas_csv", line_columns, numbered)
 
-    approved = {"producto": ["Ratón", "Cable", "cable"], "region": ["Sur"], "vendedor": ["Ana", "x"]}
+    approved = {
+        "producto": ["Ratón", "Cable", "cable"],
+        "region": ["Sur"],
+        "vendedor": ["Ana", "x"],
+    }
     catalog = [{"campo": field, "valor": name} for field in approved for name in approved[field]]
     write_table(folder, "catalogo", {"campo": "string", "valor": "string"}, catalog)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tamiz import CleaningOptions, FeedError, LimitError, clean
 from tamiz.plans import queries
+from tamiz.quality.queries import recover_feed_numbers
 from tamiz.reports.standard import by_category, by_region
 from tamiz.sources.snapshot import read_table
 from tests.compare import records, tuples
@@ -119,3 +120,10 @@ def test_recovered_dates_lie_near_their_arrival(spark, medium_snapshot):
     assert sum(0 <= delay <= 7 for delay in delays) > 0.8 * len(delays)
     strict = queries.parse_sale_dates(spark, medium_snapshot)
     assert loose.where(~is_recovered).exceptAll(strict).isEmpty()
+
+
+def test_recovered_numbers_mostly_give_the_stated_total(spark, medium_snapshot):
+    recovered = records(recover_feed_numbers(spark, medium_snapshot))
+    prices = [row["confirmed"] for row in recovered if "," in row["precio_texto"]]
+    assert len(prices) > 50
+    assert sum(prices) > 0.8 * len(prices)

@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tamiz.quality import queries as quality
 from tamiz.quality.stored import monthly_sample
@@ -30,8 +30,9 @@ def test_unique_customers(spark, snapshot):
 
 
 def test_ticket_quantiles(spark, snapshot):
-    sql = f"SELECT categoria, list(total ORDER BY total) AS t FROM ({SQL['named_sales']}) GROUP BY 1"
-    totals = {row["categoria"]: row["t"] for row in duck(snapshot, sql)}
+    totals = defaultdict(list)
+    for sale in duck(snapshot, f"FROM ({SQL['named_sales']}) ORDER BY total"):
+        totals[sale["categoria"]].append(sale["total"])
     estimates = tuples(reports.approx_ticket_quantiles(spark, snapshot))
     assert [row[:2] for row in estimates] == [(name, len(totals[name])) for name in sorted(totals)]
     for name, count, *values in estimates:

@@ -3,18 +3,16 @@
 import json
 import math
 from collections import Counter
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tamiz import FeedError, LimitError, Run, SalesDatabase, VerificationError, clean, run_etl
+from tamiz import FeedError, LimitError, SalesDatabase, clean, run_etl
 from tamiz.jobs import queries
 from tamiz.jobs.etl import FILE_ACCOUNTS, load
 from tamiz.schema import RAW_COLUMNS, SALE_FIELDS
-from tamiz.scratch import SHARED_FOLDER_SETTING
 from tamiz.sql_checks import check_sql
 from tamiz.warehouse.catalog import QUARANTINE, RUN_LOG, SALES
 from tamiz.warehouse.sales import new_sales
@@ -34,7 +32,8 @@ def logged(warehouse) -> list[tuple]:
 
 @pytest.fixture
 def database() -> SalesDatabase:
-    return SalesDatabase(f"jdbc:derby:memory:{uuid4().hex};create=true", batch_size=2, connections=1)
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    return SalesDatabase(url, batch_size=2, connections=1)
 
 
 def test_a_run_replaces_the_sales_and_accounts_for_itself(stocked, example_file, database):
@@ -144,7 +143,8 @@ def test_quarantined_payloads(spark, snapshot):
         f"""
         SELECT (SELECT max(id) FROM ventas_rejected) + row_number() OVER (ORDER BY row_order) AS id,
                if(fate = 'rejected', rejection_reason, violations) AS reason,
-               epoch_ms(date_trunc('millisecond', fecha_hora)) AS fecha, {", ".join(SALE_FIELDS[1:])}
+               epoch_ms(date_trunc('millisecond', fecha_hora)) AS fecha,
+               {", ".join(SALE_FIELDS[1:])}
         FROM {JUDGED_FEED} WHERE fate IN ('rejected', 'over_limit') ORDER BY id
         """,
     )

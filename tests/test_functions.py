@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.dates import parse_sale_time
 from tamiz.functions.free_dates import parse_free_form_time
-from tamiz.functions.numbers import line_total, parse_number
+from tamiz.functions.numbers import line_total, parse_free_form_number, parse_number
 from tamiz.functions.payload import payload_field, read_payload
 from tamiz.functions.text import name_key, natural_sort_key, strip, title_case, value_pattern
 from tests.compare import tuples
@@ -53,10 +53,20 @@ def test_numbers(spark):
     assert evaluate(spark, parse_number, expected) == expected
 
 
+def test_free_form_numbers(spark):
+    expected = {"1,5": 1.5, "1.234,50": 1234.5, "1,234.50": 1234.5, " $ 5": 5.0, "S/. 7.5": 7.5}
+    expected |= {"3 uds": 3.0, "-144,90 c/u": -144.9, "1.234": 1.234}
+    expected |= dict.fromkeys(["1,234", "1,2,3", "1.0.0", "$", "dos", "5 5"])
+    assert evaluate(spark, parse_free_form_number, expected) == expected
+
+
 def test_line_total_rounds_in_double_arithmetic(spark):
+    def totals(quantity, prices):
+        return evaluate(spark, lambda text: line_total(F.lit(quantity), parse_number(text)), prices)
+
     expected = {"1.015": 1.01, "0.125": 0.12, "0.375": 0.38, "x": None}
-    assert evaluate(spark, lambda text: line_total(F.lit(1), parse_number(text)), expected) == expected
-    assert evaluate(spark, lambda text: line_total(F.lit(0), parse_number(text)), ["inf"]) == {"inf": None}
+    assert totals(1, expected) == expected
+    assert totals(0, ["inf"]) == {"inf": None}
 
 
 def test_day_first_only_changes_ambiguous_dates(spark):
@@ -72,8 +82,8 @@ def test_day_first_only_changes_ambiguous_dates(spark):
 def test_free_form_dates(spark):
     fourth_of_march = [
         "March 4, 2024", "4 Mar 2024", "04-MAR-24", "4mar2024", "Mar. 4th '24", "03/04/24",
-        "04.03.2024", "2024.3.4", "2024 March 4", "Monday, 4th of March 2024", " 4 de marzo del 2024",
-        "lunes 4 de marzo de 2024",
+        "04.03.2024", "2024.3.4", "2024 March 4", "Monday, 4th of March 2024",
+        " 4 de marzo del 2024", "lunes 4 de marzo de 2024",
     ]
     expected = dict.fromkeys(fourth_of_march, datetime(2024, 3, 4)) | {
         "2024-03-04T23:25:17-05:00": datetime(2024, 3, 4, 23, 25, 17),

@@ -70,7 +70,8 @@ def test_price_index_follows_chains_and_skips_unconnected_months(spark):
         FROM VALUES (1, 'a', 10), (1, 'a', 10), (2, 'A', 20), (2, 'b', 4), (3, 'b', 6), (5, 'c', 1),
                     (6, 'c', 2) t(mes, producto, precio_unitario)
     """)
-    assert [row[2] for row in tuples(price_index(sales))] == pytest.approx([100, 200, 300, None, None])
+    indexes = [index for *_, index in tuples(price_index(sales))]
+    assert indexes == pytest.approx([100, 200, 300, None, None])
 
 
 def test_frequent_sets(spark, snapshot):
@@ -79,7 +80,8 @@ def test_frequent_sets(spark, snapshot):
         tickets[sale["cliente_id"], sale["fecha"], sale["vendedor"]].add(sale["producto"])
     counts = Counter()
     for products in tickets.values():
-        counts.update(found for size in (1, 2, 3, 4) for found in combinations(sorted(products), size))
+        for size in (1, 2, 3, 4):
+            counts.update(combinations(sorted(products), size))
     support = {found: count / len(tickets) for found, count in counts.items()}
     expected = [
         {
@@ -127,7 +129,9 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_snapshot):
     units = named_sales(medium_snapshot).groupby(["categoria", "fecha"]).cantidad.sum()
     days = pd.DataFrame(records(queries.forecast_category_units(spark, medium_snapshot)))
     cells = list(zip(days.categoria, days.fecha))
-    last_week = [units.get((name, day - timedelta(weeks=(day.day + 6) // 7)), 0) for name, day in cells]
+    last_week = [
+        units.get((name, day - timedelta(weeks=math.ceil(day.day / 7))), 0) for name, day in cells
+    ]
 
     assert set(days.groupby("categoria").fecha.nunique()) == {28}
     assert list(days.actual_units) == [units.get(cell, 0) for cell in cells]
@@ -138,7 +142,8 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_snapshot):
 
 @pytest.mark.parametrize("size", ["small_snapshot", "medium_snapshot"])
 def test_segments_are_compact(spark, request, size):
-    customers = pd.DataFrame(records(queries.segment_customers(spark, request.getfixturevalue(size))))
+    folder = request.getfixturevalue(size)
+    customers = pd.DataFrame(records(queries.segment_customers(spark, folder)))
     logs = np.log1p(customers[["recency_days", "frequency", "monetary"]].astype(float))
     places = (logs - logs.mean()) / logs.std(ddof=0)
     centres = places.groupby(customers.segment).mean()
@@ -152,24 +157,28 @@ def test_segments_are_compact(spark, request, size):
 def test_repurchase_chances_beat_simple_guesses(spark, medium_snapshot):
     customers = pd.DataFrame(records(queries.predict_repurchase(spark, medium_snapshot)))
     chance, bought = customers.probability, customers.bought_again
-    assert area_under_curve(chance, bought) >= area_under_curve(-customers.recency_days, bought) - 0.03
+    by_recency = area_under_curve(-customers.recency_days, bought)
+    assert area_under_curve(chance, bought) >= by_recency - 0.03
     assert ((chance - bought) ** 2).mean() < bought.var(ddof=0)
 
 
 def test_recommendations_beat_the_best_sellers(spark, medium_snapshot):
     sales = named_sales(medium_snapshot).query("has_customer == True")
     is_past = sales.fecha <= date(2025, 6, 30)
-    owned, later = (part.groupby("cliente_id").producto.agg(set) for part in (sales[is_past], sales[~is_past]))
+    owned = sales[is_past].groupby("cliente_id").producto.agg(set)
+    later = sales[~is_past].groupby("cliente_id").producto.agg(set)
     buyers = sales[is_past].groupby("producto").cliente_id.nunique()
     best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
     suggestions = pd.DataFrame(records(queries.recommend_products(spark, medium_snapshot)))
     suggested = suggestions.groupby("cliente_id").producto.agg(set)
 
     def hits(offers: dict) -> int:
-        return sum(bool(later.get(customer, set()) & set(offers[customer])) for customer in owned.index)
+        return sum(not later.get(key, set()).isdisjoint(offers[key]) for key in owned.index)
 
     assert all(len(suggested[customer] - own) == 5 for customer, own in owned.items())
-    popular = {key: [name for name in best_sellers if name not in own][:5] for key, own in owned.items()}
+    popular = {
+        key: [name for name in best_sellers if name not in own][:5] for key, own in owned.items()
+    }
     assert hits(suggested) > 1.5 * hits(popular)
 
 
@@ -205,7 +214,8 @@ def test_learned_rules_pass_held_out_sales_and_catch_a_broken_field(spark, mediu
     feed = sales.where("id % 10 = 0").withColumn("categoria", F.lit("?"))
     rules = records(suggest_rules(sales.where("id % 10 > 0"), feed))
 
-    assert {rule["kind"] for rule in rules} == {"complete", "format", "value_set", "range", "dependency"}
+    kinds = {rule["kind"] for rule in rules}
+    assert kinds == {"complete", "format", "value_set", "range", "dependency"}
     assert {rule["description"] for rule in rules if rule["feed_pass_rate"] < 0.9} == {
         "categoria has a common shape",
         "categoria is a common value",

@@ -77,14 +77,14 @@ def test_running_totals_equal_a_window(skewed, configure, keys):
     configure({"spark.sql.shuffle.partitions": 16})
     rows = skewed.withColumn("note", F.when(F.col("id") % 3 > 0, F.col("id")))
     window = Window.partitionBy(*keys).orderBy("n", "id")
-    plain = rows.withColumns({"sum": F.sum("id").over(window), "before": F.lag("note").over(window)})
+    plain = rows.select("*", F.sum("id").over(window), F.lag("note").over(window))
     split = running_totals(rows, keys, ["n", "id"], {"sum": F.col("id")}, {"before": "note"})
     assert tuples(split) == tuples(plain)
 
 
 def test_exact_quantiles(spark):
-    counts = [("odd", "-3.00", 1), ("odd", "99999999.99", 2), ("even", "0.01", 2), ("even", "0.02", 2)]
-    rows = [(group, Decimal(value), count) for group, value, count in counts]
+    counts = {"odd": {"-3.00": 1, "99999999.99": 2}, "even": {"0.01": 2, "0.02": 2}}
+    rows = [(group, Decimal(value), n) for group in counts for value, n in counts[group].items()]
     histogram = spark.createDataFrame(rows, "g string, v decimal(10,2), count bigint")
     ranked = rank_histogram(histogram, ["g"], "v").groupBy("g")
     assert tuples(ranked.agg(exact_median("v"), exact_percentile("v", 33))) == [
@@ -132,5 +132,5 @@ def test_nearest_misses_nothing_within_two_edits(spark):
         for text in texts
     }
     expected = [(text, target, edits) for text, (edits, target) in nearest.items() if edits <= 2]
-    frames = [spark.createDataFrame([(w,) for w in words], "w string") for words in (texts, targets)]
-    assert tuples(nearest_within_two_edits(*frames, [], "w")) == sorted(expected)
+    frames = [spark.createDataFrame(zip(words), "word string") for words in (texts, targets)]
+    assert tuples(nearest_within_two_edits(*frames, [], "word")) == sorted(expected)

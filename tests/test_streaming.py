@@ -118,7 +118,8 @@ def test_csv_landing(spark, warehouse, odd_snapshot, stream_with_crash):
 
     ledger, files = expected_ledger(odd_snapshot), delivered_files(odd_snapshot)
     assert [row[:4] for row in tuples(warehouse.table(landing.LEDGER))] == ledger
-    assert tuples(warehouse.table(landing.LANDING).select("file_id", "record_no", *SALE_FIELDS)) == [
+    landed = warehouse.table(landing.LANDING).select("file_id", "record_no", *SALE_FIELDS)
+    assert tuples(landed) == [
         (file_id, number, *sale.values())
         for file_id, status, *_ in ledger
         if status == "ok"
@@ -127,7 +128,8 @@ def test_csv_landing(spark, warehouse, odd_snapshot, stream_with_crash):
 
 
 def test_landing_rehearsal(spark, small_snapshot):
-    assert tuples(queries.stream_csv_landing(spark, small_snapshot)) == expected_ledger(small_snapshot)
+    ledger = queries.stream_csv_landing(spark, small_snapshot)
+    assert tuples(ledger) == expected_ledger(small_snapshot)
 
 
 def test_a_watching_stream_picks_up_new_deliveries(spark, warehouse, odd_snapshot, tmp_path):

@@ -16,7 +16,7 @@ from tamiz.sources.snapshot import read_sales, read_table
 from tamiz.sql_checks import check_sql
 from tamiz.warehouse.catalog import QUARANTINE, SALES
 from tamiz.warehouse.quarantine import quarantine
-from tests.compare import duck, records, tuples
+from tests.compare import duck, tuples
 from tests.worked_example import RUN
 
 TODAY = RUN.clock.date()
@@ -123,9 +123,9 @@ def test_changes_applied_again_rewrite_nothing(spark, stocked, odd_snapshot):
     assert stored_files(stocked) == files
 
     unusable = duck(odd_snapshot, f"FROM ventas_changes EXCEPT ({check_sql()['usable_changes']})")
-    set_aside = records(stocked.table(UNUSABLE_CHANGES))
-    assert sorted(row["change_id"] for row in set_aside) == sorted(row["change_id"] for row in unusable)
-    assert {row["rejection_reason"] for row in set_aside} == {"operacion_desconocida", "valor_nulo:region"}
+    ids, causes = zip(*tuples(stocked.table(UNUSABLE_CHANGES)["change_id", "rejection_reason"]))
+    assert list(ids) == sorted(row["change_id"] for row in unusable)
+    assert set(causes) == {"operacion_desconocida", "valor_nulo:region"}
 
 
 def test_backfill_touches_only_its_months(stocked, example_feed):
@@ -146,7 +146,8 @@ def test_backfill_touches_only_its_months(stocked, example_feed):
 
 def test_gate_routes_every_row(warehouse, example_feed):
     second_day = (F.col("row_order") > 6).cast("int") * 86400
-    gate_by_day(warehouse, example_feed.withColumn("received_at", F.timestamp_seconds(second_day)), RUN)
+    raw = example_feed.withColumn("received_at", F.timestamp_seconds(second_day))
+    gate_by_day(warehouse, raw, RUN)
     assert [warehouse.table(name).count() for name in (PUBLISHED, HELD, QUARANTINE)] == [4, 3, 6]
 
 
