@@ -46,8 +46,9 @@ def running_count(
         *keys, block, (F.col("through") - F.col("_size")).alias("_offset"), "overall"
     )
     within = F.sum(weight).over(_so_far([*keys, block], [position]))
+    # The join and the window share one shuffle of the rows.
     return (
-        blocked.join(offsets, [*keys, block])
+        blocked.join(offsets.hint("shuffle_hash"), [*keys, block])
         .withColumn("through", F.col("_offset") + within)
         .select(*rows.columns, "through", "overall")
     )

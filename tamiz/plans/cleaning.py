@@ -93,17 +93,21 @@ class CleanedFeed:
             raise LimitError(f"{count} row(s) break a table limit, first row {first}: {codes}")
 
 
-def clean(raw: DataFrame, options: CleaningOptions = CleaningOptions()) -> CleanedFeed:
+def clean(
+    raw: DataFrame, options: CleaningOptions = CleaningOptions(), **over_copies: Column
+) -> CleanedFeed:
     """Clean, deduplicate and validate a raw feed whose unique ``row_order`` says what came first.
 
-    The feed may be a stream; the deduplication then keeps its groups in the state store.
+    ``over_copies`` names further aggregates over all records of a sale. The feed may be a stream;
+    the deduplication then keeps its groups in the state store.
     """
     require_columns(raw, [ROW_ORDER, *FEED_FIELDS])
     # The rules look only at the sale key, so judging before deduplication changes no verdict. It
     # keeps filters on the verdict from being pushed down, where they would repeat the parsing.
     judged = validate(normalize(raw, options), sale_rules())
-    measures = {name: F.sum(F.col(flag).cast("int")) for name, flag in _COUNTED_FLAGS.items()}
-    firsts = keep_first(judged, SALE_KEY, ROW_ORDER, {"copies": F.count("*"), **measures})
+    counters = {name: F.sum(F.col(flag).cast("int")) for name, flag in _COUNTED_FLAGS.items()}
+    measures = {"copies": F.count("*"), **counters, **over_copies}
+    firsts = keep_first(judged, SALE_KEY, ROW_ORDER, measures)
     violations = F.when(_is_valid(), failed_codes(limit_rules()))
     return CleanedFeed(firsts.drop(*_COUNTED_FLAGS.values()).withColumn("violations", violations))
 

@@ -88,7 +88,7 @@ def _mark_records(lines: DataFrame) -> DataFrame:
     )
 
     inside = F.when(entered, F.col("from_inside")).otherwise(F.col("from_outside"))
-    return scanned.join(entries, ["file_id", "block"]).select(
+    return scanned.join(entries.hint("shuffle_hash"), ["file_id", "block"]).select(
         "file_id",
         "position",
         "text",

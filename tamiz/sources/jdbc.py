@@ -1,10 +1,11 @@
 """The sales table of a relational database."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tamiz.errors import VerificationError
@@ -72,25 +73,21 @@ class SalesDatabase:
         return tuple(self._reader(spark).option("query", query).load().first())
 
     def _empty_table(self, spark: SparkSession) -> None:
-        with self._statement(spark) as statement:
-            try:
-                statement.execute(f"SELECT 1 FROM {self.table} WHERE 1 = 0")
-            except Py4JJavaError:
-                statement.execute(f"CREATE TABLE {self.table} ({_column_definitions()})")
-            else:
-                statement.execute(f"TRUNCATE TABLE {self.table}")
-
-    @contextmanager
-    def _statement(self, spark: SparkSession) -> Iterator:
-        """A plain JDBC statement, since Spark's writer cannot declare a primary key."""
+        try:
+            self._reader(spark).option("dbtable", self.table).load()
+        except (Py4JJavaError, PySparkException):
+            self._execute(spark, f"CREATE TABLE {self.table} ({_column_definitions()})")
+        else:
+            self._execute(spark, f"TRUNCATE TABLE {self.table}")
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement over plain JDBC, since Spark's writer cannot declare a primary key."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection.createStatement()
-        finally:
-            connection.close()
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
 
 def _column_definitions() -> str:

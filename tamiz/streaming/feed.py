@@ -1,4 +1,4 @@
-"""Streams over the raw feed, whose deliveries arrive in rising ``row_order``."""
+"""Streams over the raw feed. Of a sale's records, the first of the earliest delivery counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,6 @@ def start_quality_monitor(
     """Keep the rule failures of 24-hour windows, one starting every 6, in ``quality_windows``.
 
     A window of at least ``min_records`` with over ``max_percent`` invalid ones carries an alert.
-    Deliveries may arrive in any order.
     """
     rules = sale_rules()
     records, invalid = F.col("records"), F.col("invalid")
@@ -107,10 +106,9 @@ def start_quality_monitor(
 def _first_sightings(spark: SparkSession, inbox: Inbox, cleaning: CleaningOptions) -> DataFrame:
     """In update mode: the cleaned sales that no earlier batch has seen.
 
-    The state store keeps each sale's first record with the time of the batch that brought it. A
-    repeat makes Spark emit that record again, and the old time gives it away. A replayed batch is
-    given its original time, so it selects the same rows.
+    A repeat makes Spark emit its sale's first record again. The sale is new only if all its
+    records carry the same batch time, which a replayed batch is given again.
     """
     raw = inbox.read_parquet(spark, RAW_COLUMNS).withColumn("batch_time", F.current_timestamp())
-    firsts = clean(raw, cleaning).rows.where(F.col("batch_time") == F.current_timestamp())
-    return firsts.select(*RAW_COLUMNS, REASON, "violations")
+    feed = clean(raw, cleaning, is_new=F.min("batch_time") == F.max("batch_time"))
+    return feed.rows.where("is_new").select(*RAW_COLUMNS, REASON, "violations")

@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.errors import VerificationError
+from tamiz.errors import TamizError, VerificationError
 from tamiz.functions.dates import period
 from tamiz.reports.standard import VIEWS
 from tamiz.schema import LOG_COLUMNS, PERIOD, QUARANTINE_COLUMNS, SALES_COLUMNS, ddl
@@ -132,7 +132,7 @@ class Warehouse:
                 raise VerificationError(f"{name} would hold {stored} rows, not {expected_rows}")
 
     def promote(self, name: str) -> None:
-        """Swap the prepared contents in. Readers get the old rows or the new ones, never a mix."""
+        """Swap the prepared contents in by two renames, so old and new rows never mix."""
         if self.has(name):
             self._rename(name, name + _OLD)
         self._rename(name + _NEXT, name)
@@ -147,7 +147,8 @@ class Warehouse:
         """
         if not months:
             return
-        self._drop(_PATCH)
+        if self.has(_PATCH):
+            raise TamizError("another rewrite is under way or was stopped; provision() finishes it")
         self._insert(_PATCH, _by_month(sales))
         self.spark.sql(
             f"ALTER TABLE {self.qualified(_PATCH)} "

@@ -75,7 +75,8 @@ class RunLog:
         finally:
             stage.duration_seconds = round(time.monotonic() - start, 3)
             stage.completed_at = stage.started_at + timedelta(seconds=stage.duration_seconds)
-            logger.info("run %s: %s", self.run.execution_id, stage)
+            summary = f"{stage.records_processed} records in {stage.duration_seconds} s"
+            logger.info("run %s: %s %s, %s", self.run.execution_id, name, stage.status, summary)
 
     def _store(self) -> None:
         first_id = self.warehouse.last_id(RUN_LOG) + 1

@@ -84,7 +84,7 @@ def test_purge_stopped_in_the_middle_of_a_swap_loses_nothing(spark, stocked, sto
 
 def test_archive_holds_every_expired_row_exactly_once(spark, stocked, tmp_path, stop_once):
     folder, everything = str(tmp_path / "archive"), tuples(stocked.sales())
-    stop_once("_drop", "ventas__patch")
+    stop_once("create", "ventas__patch")
     with pytest.raises(InterruptedError):
         archive_expired(stocked, folder, TODAY)
     for _ in range(2):
