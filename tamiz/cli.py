@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -104,7 +104,12 @@ def _preview(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFr
 
 
 def _cleaning(args: argparse.Namespace) -> CleaningOptions:
-    return CleaningOptions(*(getattr(args, option.name) for option in fields(CleaningOptions)))
+    return CleaningOptions(
+        null_as_text=args.null_as_text,
+        day_first=args.day_first,
+        free_form_dates=args.free_form_dates,
+        free_form_numbers=args.free_form_numbers,
+    )
 
 
 def _cleaned_feed(warehouse: Warehouse, args: argparse.Namespace) -> CleanedFeed:

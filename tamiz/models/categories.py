@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.numbers import finite
 from tamiz.functions.text import name_key
 from tamiz.operators.joins import lookup_join
-from tamiz.operators.names import fold_names, show_names
+from tamiz.operators.names import fold_names, show_frequent_names
 from tamiz.schema import NULL_WORD
 from tamiz.scratch import materialize
 
@@ -32,7 +32,7 @@ def learn_category_clues(sales: DataFrame) -> DataFrame:
             (F.max(votes) / (F.sum(votes) + 1)).alias("confidence"),
         )
     )
-    return show_names(clues, sales, "categoria")
+    return show_frequent_names(clues, sales, "categoria")
 
 
 def predict_categories(rows: DataFrame, clues: DataFrame) -> DataFrame:

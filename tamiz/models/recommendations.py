@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.operators.joins import lookup_join
-from tamiz.operators.names import fold_names, show_names
+from tamiz.operators.names import fold_names, show_frequent_names, show_names
 from tamiz.operators.ordered import running_totals
 from tamiz.reports.customers import customer_sales
 from tamiz.scratch import materialize
@@ -51,7 +51,7 @@ def recommend(sales: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
         .select("cliente_id", F.row_number().over(best_first).alias("sort_order"), "producto")
         .where(F.col("sort_order") <= places)
     )
-    return show_names(suggestions, sales, "cliente_id", "producto")
+    return show_frequent_names(show_names(suggestions, sales, "cliente_id"), sales, "producto")
 
 
 def _products(purchases: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def suggest_rules(sales: DataFrame, feed: DataFrame, min_pass_rate: float = 0.95
 
     Candidates cover completeness, ranges, formats, value sets and dependencies between fields. All
     have one form: a ``value`` read off the row must be a common one or, in a dependency, the usual
-    one for what is ``given``. A dependency judges only rows whose given value it has seen enough.
+    one for what is ``given``. A dependency checks only rows whose given value it has seen enough.
     """
     quantiles = (F.percentile_approx(name, _RANGE_QUANTILES) for name in _RANGED_FIELDS)
     rows, *bounds = sales.agg(F.count("*"), *quantiles).first()
@@ -97,7 +97,7 @@ def _allowed(stored: DataFrame, common: float) -> DataFrame:
 
 
 def _results(observations: DataFrame, allowed: DataFrame, side: str) -> DataFrame:
-    """Per rule: the rows it judges, those that fail, their pass rate and a frequent offender."""
+    """Per rule: the rows it checks, those that fail, their pass rate and a frequent offender."""
     subjects = observations.select("*", _subject())
     keys = ["description", "subject"]
     fails = ~F.coalesce(F.col("value") == F.col("expected"), F.lit(False))

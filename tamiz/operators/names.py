@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import name_key
+from tamiz.operators.joins import lookup_join
 
 
 def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
@@ -11,16 +12,21 @@ def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: name_key(column) for column in columns})
 
 
-def shown_spellings(source: DataFrame, column: str) -> DataFrame:
-    """Each name key in ``column`` with its least spelling by code point, as ``shown``."""
-    spellings = source.select(F.col(column).alias("shown")).distinct()
-    return spellings.groupBy(name_key("shown").alias(column)).agg(F.min("shown").alias("shown"))
-
-
 def show_names(report: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
-    """Undo ``fold_names`` in an aggregated report, with the spellings that ``source`` has."""
+    """Undo ``fold_names`` in a report: show each name's least spelling in ``source``."""
     named = report
     for column in columns:
-        named = named.join(shown_spellings(source, column), column, "left")
-        named = named.drop(column).withColumnRenamed("shown", column)
+        named = named.join(_spellings(source, column), column, "left")
+        named = named.drop(column).withColumnRenamed("_shown", column)
     return named.select(*report.columns)
+
+
+def show_frequent_names(rows: DataFrame, source: DataFrame, column: str) -> DataFrame:
+    """``show_names`` for rows that are not aggregated, so that one name may have most of them."""
+    named = lookup_join(rows, _spellings(source, column), [column], "left")
+    return named.withColumn(column, F.col("_shown")).drop("_shown")
+
+
+def _spellings(source: DataFrame, column: str) -> DataFrame:
+    spellings = source.select(F.col(column).alias("_shown")).distinct()
+    return spellings.groupBy(name_key("_shown").alias(column)).agg(F.min("_shown").alias("_shown"))

@@ -102,9 +102,9 @@ def clean(
     the deduplication then keeps its groups in the state store.
     """
     require_columns(raw, [ROW_ORDER, *FEED_FIELDS])
-    # The rules look only at the sale key, so judging before deduplication changes no verdict. It
-    # keeps filters on the verdict from being pushed down, where they would repeat the parsing.
-    judged = validate(normalize(raw, options), sale_rules())
+    # Each record takes its verdict along through deduplication. Were it reached afterwards, Spark
+    # would push filters on it down to the scan, and parse everything twice.
+    judged = validate(normalize(raw, options), {**sale_rules(), **options.extra_rules})
     counters = {name: F.sum(F.col(flag).cast("int")) for name, flag in _COUNTED_FLAGS.items()}
     measures = {"copies": F.count("*"), **counters, **over_copies}
     firsts = keep_first(judged, SALE_KEY, ROW_ORDER, measures)

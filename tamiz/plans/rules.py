@@ -1,4 +1,7 @@
-"""What makes a cleaned sale invalid, and what keeps a valid one out of the sales table."""
+"""What makes a cleaned sale invalid, and what keeps a valid one out of the sales table.
+
+The expressions never change and take many calls into the JVM to build, so each is built once.
+"""
 
 from functools import cache
 

@@ -1,6 +1,6 @@
 """The row-by-row steps that turn the nine text fields of a raw record into typed values."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tamiz.functions.dates import parse_sale_time
 from tamiz.functions.free_dates import parse_free_form_time
 from tamiz.functions.numbers import line_total, parse_free_form_number, parse_number
 from tamiz.functions.text import null_if_marker, strip, title_case
-from tamiz.operators.validation import require_columns
+from tamiz.operators.validation import Rules, require_columns
 from tamiz.schema import DEFAULTS, FEED_FIELDS, NULL_WORD, SALE_FIELDS, TEXT_FIELDS
 
 
@@ -20,13 +20,14 @@ class CleaningOptions:
     ``null_as_text`` turns missing text into the word ``nan``, to match tables that legacy loads
     filled. ``day_first`` reads ``03/04/2024`` as 3 April. ``free_form_dates`` also accepts month
     names, two-digit years, dots and zone offsets, and ``free_form_numbers`` decimal commas,
-    currency signs and units.
+    currency signs and units. ``extra_rules`` are checked on the cleaned values after the usual.
     """
 
     null_as_text: bool = False
     day_first: bool = False
     free_form_dates: bool = False
     free_form_numbers: bool = False
+    extra_rules: Rules = field(default_factory=dict)
 
 
 def clean_text(rows: DataFrame, null_as_text: bool = False) -> DataFrame:

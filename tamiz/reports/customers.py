@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.dates import month_number, month_of, period
 from tamiz.functions.numbers import as_revenue, ratio, sum_revenue
 from tamiz.operators.joins import lookup_join, memory_bytes
-from tamiz.operators.names import fold_names, show_names, shown_spellings
+from tamiz.operators.names import fold_names, show_frequent_names, show_names
 from tamiz.operators.ordered import running_totals
 from tamiz.schema import UNKNOWN_CUSTOMER
 from tamiz.scratch import materialize
@@ -32,9 +32,9 @@ def ledger(sales: DataFrame) -> DataFrame:
         sums={"purchase_no": F.lit(1), "running_total": F.col("total")},
         previous={"previous_fecha": "fecha"},
     )
-    return lookup_join(entries, shown_spellings(sales, "cliente_id"), ["cliente_id"]).select(
+    return show_frequent_names(entries, sales, "cliente_id").select(
         "id",
-        F.col("shown").alias("cliente_id"),
+        "cliente_id",
         "fecha",
         "purchase_no",
         as_revenue(F.col("running_total")).alias("running_total"),

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,13 @@ from tamiz.errors import TamizError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_open_scope: ContextVar[_Scope | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, or in the open ``scratch_scope`` if there is one."""
-    return f"{_open_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
+    scope = _open_scope.get()
+    return f"{scope.folder if scope else shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -48,10 +56,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather what the block materializes in a folder of its own, and remove that afterwards."""
     folder = new_folder(spark, "job")
-    token = _open_scope.set(folder)
-    try:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    with ExitStack() as cleanup:
+        cleanup.callback(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete, path, True)
+        cleanup.callback(_open_scope.reset, _open_scope.set(_Scope(folder, cleanup)))
         yield
-    finally:
-        _open_scope.reset(token)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def when_scope_ends(action: Callable[[], object]) -> None:
+    """Have the open ``scratch_scope``, if there is one, call ``action`` before it cleans up."""
+    if scope := _open_scope.get():
+        scope.cleanup.callback(action)

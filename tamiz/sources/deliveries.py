@@ -27,7 +27,7 @@ class Deliveries:
     """A set of UTF-8 CSV files, each with a header of its own and of any size.
 
     ``files`` has a row for each, with its header, ``status``, record count and any ``cause`` for
-    refusing it.
+    refusing it. Files of no bytes at all are passed over.
     """
 
     def __init__(self, tagged_lines: DataFrame, numbering: FileNumbering | None = None):
@@ -46,7 +46,7 @@ class Deliveries:
                 joined.groupBy("file_id").agg(*_outline()), allowMissingColumns=True
             )
         self._records = records.where(F.isnotnull("width"))
-        self.files = materialize(_judge_files(self.lines.files(), outlines))
+        self.files = materialize(_rate_files(self.lines.files(), outlines))
 
     @classmethod
     def read(
@@ -118,7 +118,7 @@ class Deliveries:
 
 
 def _outline() -> list[Column]:
-    """Aggregates that sum up a stretch of records well enough to judge their file."""
+    """Aggregates that sum up a stretch of records well enough to rate their file."""
     position = F.when(F.isnotnull("width"), F.col("position"))
     return [
         F.min(position).alias("first_position"),
@@ -129,7 +129,7 @@ def _outline() -> list[Column]:
     ]
 
 
-def _judge_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
+def _rate_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
     header = F.coalesce(parse_fields(F.min_by("first_text", "first_position")), F.array())
     contents = outlines.groupBy("file_id").agg(
         header.alias("header"),

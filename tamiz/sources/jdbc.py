@@ -62,8 +62,12 @@ class SalesDatabase:
 
     def _insert(self, sales: DataFrame) -> None:
         shares = sales.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
-        writer = shares.write.format("jdbc").options(**self.options, url=self.url)
-        writer.options(dbtable=self.table, batchsize=self.batch_size).mode("append").save()
+        spelled = {name.lower(): name for name in self._columns(sales.sparkSession)}
+        writer = shares.withColumnsRenamed(spelled).write.options(batchsize=self.batch_size)
+        writer.jdbc(self.url, self.table, "append", dict(self.options))
+
+    def _columns(self, spark: SparkSession) -> list[str]:
+        return self._reader(spark).option("dbtable", self.table).load().columns
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self.options, url=self.url)
@@ -74,7 +78,7 @@ class SalesDatabase:
 
     def _empty_table(self, spark: SparkSession) -> None:
         try:
-            self._reader(spark).option("dbtable", self.table).load()
+            self._columns(spark)
         except (Py4JJavaError, PySparkException):
             self._execute(spark, f"CREATE TABLE {self.table} ({_column_definitions()})")
         else:

@@ -83,7 +83,7 @@ def start_quality_monitor(
 
     A window of at least ``min_records`` with over ``max_percent`` invalid ones carries an alert.
     """
-    rules = sale_rules()
+    rules = {**sale_rules(), **cleaning.extra_rules}
     records, invalid = F.col("records"), F.col("invalid")
     windows = (
         normalize(inbox.read_parquet(warehouse.spark, RAW_COLUMNS), cleaning)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from uuid import uuid4
 
 from tamiz.operators.literals import literal_rows
@@ -41,23 +42,13 @@ class Stage:
 
 
 class RunLog:
-    """Times the stages of a run, and appends them to the log when the run ends, however it ends."""
+    """Times the stages of a run, and appends each to the log as it ends, however it ends."""
 
     def __init__(self, warehouse: Warehouse, run: Run):
         self.warehouse = warehouse
         self.run = run
         self.stages: list[Stage] = []
-
-    def __enter__(self) -> "RunLog":
-        return self
-
-    def __exit__(self, kind, error, traceback) -> None:
-        try:
-            self._store()
-        except Exception:
-            if error is None:
-                raise
-            logger.exception("run %s failed, and so did logging it", self.run.execution_id)
+        self._ids = count(warehouse.last_id(RUN_LOG) + 1)
 
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:
@@ -67,21 +58,19 @@ class RunLog:
         start = time.monotonic()
         try:
             yield stage
-            stage.status = COMPLETED
         except BaseException as error:
-            stage.status = FAILED
             stage.error_message = f"{type(error).__name__}: {error}"
+            try:
+                self._end(stage, FAILED, time.monotonic() - start)
+            except Exception:
+                logger.exception("run %s failed, and so did logging it", self.run.execution_id)
             raise
-        finally:
-            stage.duration_seconds = round(time.monotonic() - start, 3)
-            stage.completed_at = stage.started_at + timedelta(seconds=stage.duration_seconds)
-            summary = f"{stage.records_processed} records in {stage.duration_seconds} s"
-            logger.info("run %s: %s %s, %s", self.run.execution_id, name, stage.status, summary)
-
-    def _store(self) -> None:
-        first_id = self.warehouse.last_id(RUN_LOG) + 1
-        rows = [
-            {"id": row_id, "execution_id": self.run.execution_id, **asdict(stage)}
-            for row_id, stage in enumerate(self.stages, start=first_id)
-        ]
-        self.warehouse.append(RUN_LOG, literal_rows(self.warehouse.spark, rows, LOG_COLUMNS))
+        self._end(stage, COMPLETED, time.monotonic() - start)
+
+    def _end(self, stage: Stage, status: str, seconds: float) -> None:
+        stage.status = status
+        stage.duration_seconds = round(seconds, 3)
+        stage.completed_at = stage.started_at + timedelta(seconds=seconds)
+        logger.info("run %s: %s %s in %.1f s", self.run.execution_id, stage.stage, status, seconds)
+        row = {"id": next(self._ids), "execution_id": self.run.execution_id, **asdict(stage)}
+        self.warehouse.append(RUN_LOG, literal_rows(self.warehouse.spark, [row], LOG_COLUMNS))

@@ -4,15 +4,17 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tamiz.scratch import new_folder
+from tamiz.scratch import new_folder, when_scope_ends
 from tamiz.sources.snapshot import read_table
 from tamiz.warehouse.catalog import Warehouse
 
 
 def new_sandbox(spark: SparkSession) -> Warehouse:
-    """An empty, provisioned warehouse in the shared folder."""
-    warehouse = Warehouse(spark, f"sandbox_{uuid4().hex}", new_folder(spark, "sandbox"))
+    """An empty, provisioned warehouse in the shared folder. It lasts as long as its scope."""
+    database = f"sandbox_{uuid4().hex}"
+    warehouse = Warehouse(spark, database, new_folder(spark, "sandbox"))
     warehouse.provision()
+    when_scope_ends(lambda: spark.sql(f"DROP DATABASE {database} CASCADE"))
     return warehouse
 
 

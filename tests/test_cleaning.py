@@ -90,6 +90,12 @@ def test_date_options(example_feed):
     assert (dates[5], dates[7]) == (date(2024, 4, 3), date(2024, 5, 3))
 
 
+def test_extra_rules_look_at_the_record_that_is_kept(example_feed):
+    options = CleaningOptions(extra_rules={"region_cerrada": F.col("region") == "Sierra"})
+    reasons = dict(tuples(clean(example_feed, options).rows["row_order", "rejection_reason"]))
+    assert (reasons[2], reasons[7]) == ("", "fecha_nula, region_cerrada")
+
+
 def test_missing_columns_are_named(example_feed):
     with pytest.raises(FeedError, match="columns: fecha, vendedor$"):
         clean(example_feed.drop("fecha", "total", "vendedor"))

@@ -6,6 +6,7 @@ import pytest
 
 from tamiz import TamizError
 from tamiz.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from tamiz.warehouse.sandbox import new_sandbox
 
 
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
@@ -37,3 +38,10 @@ def test_a_scope_removes_only_what_it_made(spark, tmp_path, monkeypatch):
         raise InterruptedError
     assert len(list(tmp_path.iterdir())) == 1
     assert outside.count() == 3
+
+
+def test_a_sandbox_ends_with_its_scope(spark):
+    with scratch_scope(spark):
+        database = new_sandbox(spark).database
+        assert spark.catalog.databaseExists(database)
+    assert not spark.catalog.databaseExists(database)
