@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.dates import period
 from tamiz.operators.dedup import keep_first
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import broadcast_if_small, lookup_join, memory_bytes
 from tamiz.plans.changes import UPSERT, latest_changes, unusable_changes, usable_changes
 from tamiz.plans.cleaning import CleanedFeed
 from tamiz.schema import PERIOD, ROW_ORDER, SALE_FIELDS, SALE_KEY
@@ -34,15 +34,14 @@ def merge_feed(warehouse: Warehouse, feed: CleanedFeed, run: Run) -> None:
         incoming = materialize(keep_first(feed.loadable(), SALE_KEY, ROW_ORDER))
         stored = warehouse.sales(months_of(incoming, period("fecha")))
 
-        details = incoming.select(*SALE_KEY, F.struct(*_DETAILS).alias("incoming"))
+        details = incoming.select(*SALE_KEY, ROW_ORDER, F.struct(*_DETAILS).alias("incoming"))
+        matches = materialize(lookup_join(stored, details, SALE_KEY, size=memory_bytes(details)))
         updates = (
-            lookup_join(stored, details, SALE_KEY)
-            .where(F.struct(*_DETAILS) != F.col("incoming"))
+            matches.where(F.struct(*_DETAILS) != F.col("incoming"))
             .withColumns({name: F.col("incoming")[name] for name in _DETAILS})
             .withColumns({"updated_at": F.lit(run.clock), "stored_fecha": F.col("fecha")})
-            .drop("incoming")
         )
-        unmatched = incoming.join(stored.select(*SALE_KEY).distinct(), list(SALE_KEY), "anti")
+        unmatched = incoming.join(matches.select(ROW_ORDER).distinct(), ROW_ORDER, "anti")
         inserts = new_sales(materialize(unmatched), run, warehouse.last_id(SALES))
 
         rewrite = plan_edits(warehouse, updates.unionByName(inserts, allowMissingColumns=True))
@@ -71,13 +70,13 @@ def set_changes_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> Non
 def edits_for(sales: DataFrame, winners: DataFrame) -> DataFrame:
     """The edits, as ``plan_edits`` takes them, by which one change per sale alters ``sales``."""
     is_update = F.col("op") == UPSERT
-    wanted = winners.select(
+    wanted = materialize(winners).select(
         F.col("venta_id").alias("id"),
         *(F.when(is_update, F.col(name)).alias(name) for name in SALE_FIELDS),
         F.when(is_update, F.col("changed_at")).alias("updated_at"),
     )
     values = F.when(F.isnotnull("fecha"), F.struct(*SALE_FIELDS, "updated_at"))
-    concerned = lookup_join(sales, wanted.select("id"), ["id"], "semi")
+    concerned = sales.join(broadcast_if_small(wanted.select("id")), "id", "semi")
     stored = concerned.select("id", "created_at", values.alias("stored"))
     return (
         wanted.join(stored, "id", "left")

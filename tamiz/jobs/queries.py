@@ -17,10 +17,9 @@ from tamiz.jobs.publish import publish_history, publish_reports
 from tamiz.jobs.repair import repair_prices
 from tamiz.jobs.retention import archive_expired, purge_expired, read_archive
 from tamiz.jobs.screening import gate_by_day, screen
-from tamiz.operators.literals import literal_rows
 from tamiz.operators.validation import Lookup
 from tamiz.plans.cleaning import clean
-from tamiz.schema import PERIOD, REASON, REVENUE_TYPE, SALE_FIELDS
+from tamiz.schema import PERIOD, REASON, SALE_FIELDS
 from tamiz.scratch import materialize, new_folder, scratch_scope
 from tamiz.sources.jdbc import SalesDatabase
 from tamiz.sources.replay import REPLAYED_FILES, write_delivered_files, write_feed_csv
@@ -34,6 +33,8 @@ from tamiz.warehouse.sandbox import new_sandbox, sandbox_of
 FIRST_RUN = Run("run00001", SNAPSHOT_TIME)
 SECOND_RUN = Run("run00002", SNAPSHOT_TIME)
 
+_STATES = "rehearsal_states"
+
 
 def run_sales_etl(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sales table after the whole job has run on the raw feed, delivered as CSV."""
@@ -54,22 +55,18 @@ def load_sales_folder(spark: SparkSession, snapshot: str) -> DataFrame:
 def refresh_sales_tables(spark: SparkSession, snapshot: str) -> DataFrame:
     """The state of tables already in use after each of two full refreshes from the same feed."""
     warehouse = sandbox_of(spark, snapshot, SALES, QUARANTINE)
-    states = []
     with scratch_scope(spark):
         feed = clean(read_feed(spark, snapshot)).materialized()
         for run in (FIRST_RUN, SECOND_RUN):
             loaded = load(warehouse, feed, run)
-            states.append({**vars(run), **vars(loaded), **_measure(warehouse)})
-    columns = {
-        "execution_id": "string",
-        "records_inserted": "bigint",
-        "records_rejected": "bigint",
-        "table_rows": "bigint",
-        "max_id": "bigint",
-        "total_ventas": REVENUE_TYPE,
-        "quarantine_rows": "bigint",
-    }
-    return literal_rows(spark, states, columns)
+            state = _measure(warehouse).select(
+                F.lit(run.execution_id).alias("execution_id"),
+                F.lit(loaded.records_inserted).cast("bigint").alias("records_inserted"),
+                F.lit(loaded.records_rejected).cast("bigint").alias("records_rejected"),
+                "*",
+            )
+            warehouse.append(_STATES, state)
+    return warehouse.table(_STATES)
 
 
 def load_sales_database(
@@ -107,19 +104,18 @@ def restart_failed_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """A recovery drill: the tables after a load is stopped midway, restarted, and repeated."""
     warehouse = sandbox_of(spark, snapshot, SALES, QUARANTINE)
     source = _feed_as_csv(spark, snapshot)
+
+    def record(moment: str, state: DataFrame) -> None:
+        warehouse.append(_STATES, state.select(F.lit(moment).alias("moment"), "*").drop("max_id"))
+
     with suppress(InterruptedError):
         run_etl(_StopsBeforeSwap(spark, warehouse.database), source, FIRST_RUN)
-    states = [{"moment": "after_stop", **_measure(warehouse), "quarantine_rows": None}]
+    # How many rejects a stopped run has stored depends on where it stopped.
+    record("after_stop", _measure(warehouse).withColumn("quarantine_rows", F.expr("bigint(NULL)")))
     for moment in ("after_restart", "after_repeat"):
         run_etl(warehouse, source, FIRST_RUN)
-        states.append({"moment": moment, **_measure(warehouse)})
-    columns = {
-        "moment": "string",
-        "table_rows": "bigint",
-        "total_ventas": REVENUE_TYPE,
-        "quarantine_rows": "bigint",
-    }
-    return literal_rows(spark, states, columns)
+        record(moment, _measure(warehouse))
+    return warehouse.table(_STATES)
 
 
 def provision_tables(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -243,10 +239,11 @@ def _feed_as_csv(spark: SparkSession, snapshot: str) -> str:
     return write_feed_csv(read_table(spark, snapshot, "ventas_raw"), new_folder(spark, "feed"))
 
 
-def _measure(warehouse: Warehouse) -> dict:
+def _measure(warehouse: Warehouse) -> DataFrame:
     sales = warehouse.sales().agg(
         F.count("*").alias("table_rows"),
         F.coalesce(F.max("id"), F.lit(0)).alias("max_id"),
         sum_revenue().alias("total_ventas"),
     )
-    return {**sales.first().asDict(), "quarantine_rows": warehouse.table(QUARANTINE).count()}
+    rejects = warehouse.table(QUARANTINE).agg(F.count("*"))
+    return sales.withColumn("quarantine_rows", rejects.scalar())

@@ -52,6 +52,12 @@ def lookup_join(
     return _null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it measures small. Enough where no key can be hot."""
+    is_small = memory_bytes(stored) <= _setting(stored, BROADCAST_BYTES_SETTING)
+    return F.broadcast(stored) if is_small else stored
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the values of its key's latest ``history`` row on or before its ``day``.
 

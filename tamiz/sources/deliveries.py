@@ -125,6 +125,7 @@ def _outline() -> list[Column]:
         F.min_by("text", position).alias("first_text"),
         F.collect_set("width").alias("widths"),
         F.bool_or("unclosed").alias("unclosed"),
+        F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
         F.count("width").alias("records"),
     ]
 
@@ -136,12 +137,14 @@ def _rate_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
         F.min("first_position").alias("header_position"),
         F.max(F.array_max("widths")).alias("widest"),
         F.bool_or("unclosed").alias("unclosed"),
+        F.bool_and("is_utf8").alias("is_utf8"),
         (F.sum("records") - 1).alias("record_count"),
     )
     absent = F.array_except(F.lit(list(FEED_FIELDS)), "header")
     lacking = F.col("missing_columns") != ""
     cause = (
         F.when(lacking, F.concat(F.lit("missing required columns: "), "missing_columns"))
+        .when(~F.col("is_utf8"), "the text is not UTF-8")
         .when(F.col("unclosed"), "a quote is never closed")
         .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
@@ -157,7 +160,7 @@ def _rate_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
         .withColumn("cause", cause)
         .withColumn("status", status)
         .withColumn("record_count", F.when(F.isnull("cause"), F.col("record_count")))
-        .drop("widest", "unclosed")
+        .drop("widest", "unclosed", "is_utf8")
     )
 
 

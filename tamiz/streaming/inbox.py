@@ -10,9 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.schema import ddl
 from tamiz.scratch import scratch_scope
+from tamiz.sources.text_lines import TEXT_OPTIONS, tag_lines
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
 
+# By default Spark overlooks a file whose time stamp is a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,7 +32,11 @@ class Inbox:
 
     def read_parquet(self, spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
         """The folder's Parquet files as a stream with the given columns."""
-        return spark.readStream.schema(ddl(columns)).parquet(self.folder)
+        return spark.readStream.options(**_ANY_AGE).schema(ddl(columns)).parquet(self.folder)
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The folder's text files as a stream of tagged lines."""
+        return tag_lines(spark.readStream.options(**_ANY_AGE, **TEXT_OPTIONS).text(self.folder))
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, Run], None], mode: str = "append"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tamiz.operators.joins import lookup_join
 from tamiz.scratch import materialize
 from tamiz.sources.deliveries import OK, Deliveries
-from tamiz.sources.text_lines import TEXT_OPTIONS, FileNumbering, tag_lines
+from tamiz.sources.text_lines import FileNumbering
 from tamiz.streaming.inbox import Inbox, append_batch
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
@@ -46,8 +46,7 @@ def start_csv_landing(
 
     warehouse.provision()
     warehouse.create(LEDGER, _LEDGER_COLUMNS, "execution_id")
-    lines = warehouse.spark.readStream.options(**TEXT_OPTIONS).text(inbox.folder)
-    return inbox.start(tag_lines(lines), store)
+    return inbox.start(inbox.read_lines(warehouse.spark), store)
 
 
 def _ledger_entries(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> DataFrame:

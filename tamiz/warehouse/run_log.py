@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from itertools import count
 from uuid import uuid4
 
-from tamiz.operators.literals import literal_rows
+from pyspark.sql import functions as F
+
 from tamiz.schema import LOG_COLUMNS
 from tamiz.warehouse.catalog import RUN_LOG, Warehouse
 
@@ -73,4 +74,6 @@ class RunLog:
         stage.completed_at = stage.started_at + timedelta(seconds=seconds)
         logger.info("run %s: %s %s in %.1f s", self.run.execution_id, stage.stage, status, seconds)
         row = {"id": next(self._ids), "execution_id": self.run.execution_id, **asdict(stage)}
-        self.warehouse.append(RUN_LOG, literal_rows(self.warehouse.spark, [row], LOG_COLUMNS))
+        values = [F.lit(row[name]).cast(kind).alias(name) for name, kind in LOG_COLUMNS.items()]
+        one_row = self.warehouse.spark.range(1, numPartitions=1)
+        self.warehouse.append(RUN_LOG, one_row.select(values))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.dates import period
+from tamiz.operators.joins import broadcast_if_small
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import ROW_ORDER, SALES_COLUMNS
 from tamiz.scratch import materialize
@@ -36,6 +37,6 @@ def plan_edits(warehouse: Warehouse, edits: DataFrame) -> Rewrite:
     """
     edits = materialize(edits.select(*SALES_COLUMNS, "stored_fecha"))
     months = months_of(edits, period("fecha"), period("stored_fecha"))
-    untouched = warehouse.sales(months).join(edits, "id", "anti")
+    untouched = warehouse.sales(months).join(broadcast_if_small(edits.select("id")), "id", "anti")
     written = edits.where(F.isnotnull("fecha")).drop("stored_fecha")
     return Rewrite(months, untouched.unionByName(written))

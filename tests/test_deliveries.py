@@ -99,6 +99,12 @@ def test_digest_sees_bytes_and_not_parts(spark, tmp_path):
     assert len(set(digests.values())) == 4
 
 
+def test_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "ventas.csv").write_text(HEADER + "2024-01-15,Ratón", encoding="latin-1")
+    with pytest.raises(FeedError, match="not UTF-8"):
+        Deliveries.read(spark, str(tmp_path)).require_records()
+
+
 def test_missing_folder(spark, tmp_path):
     with pytest.raises(FeedError, match="not found"):
         Deliveries.read(spark, str(tmp_path / "nowhere"))

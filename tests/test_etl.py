@@ -155,10 +155,10 @@ def test_quarantined_payloads(spark, snapshot):
     ]
 
 
-def test_log_of_a_good_and_a_failed_run(spark, small_snapshot):
-    fates = Counter(row["fate"] for row in duck(small_snapshot, f"SELECT fate FROM {JUDGED_FEED}"))
-    last = duck(small_snapshot, "SELECT max(id) AS id FROM etl_log")[0]["id"]
-    rows = tuples(queries.write_run_log(spark, small_snapshot))
+def test_log_of_a_good_and_a_failed_run(spark, snapshot):
+    fates = Counter(row["fate"] for row in duck(snapshot, f"SELECT fate FROM {JUDGED_FEED}"))
+    last = duck(snapshot, "SELECT max(id) AS id FROM etl_log")[0]["id"]
+    rows = tuples(queries.write_run_log(spark, snapshot))
     assert [row[:6] for row in rows] == [
         (last + 1, "run00001", "EXTRACT", "COMPLETED", fates.total(), 0),
         (last + 2, "run00001", "TRANSFORM", "COMPLETED", fates.total(), fates["rejected"]),

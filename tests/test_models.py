@@ -182,6 +182,24 @@ def test_recommendations_beat_the_best_sellers(spark, medium_snapshot):
     assert hits(suggested) > 1.5 * hits(popular)
 
 
+def test_recommendations_equal_scoring_every_pair(spark, snapshot):
+    sales = named_sales(snapshot).query("has_customer == True")
+    sales = sales[sales.fecha <= date(2025, 6, 30)].assign(categoria=sales.producto.str.len() % 3)
+    times = pd.crosstab(sales.cliente_id, sales.producto)
+    category = sales.groupby("producto").categoria.first()
+    buyers = (times > 0).sum()
+    taste = times.T.groupby(category).transform("sum").T
+    scores = taste * buyers / buyers.groupby(category).transform("sum") + 3 * buyers / buyers.sum()
+    scores = scores.where(times == 0)
+
+    frame = spark.createDataFrame(sales[["cliente_id", "producto", "categoria", "fecha"]])
+    chosen = defaultdict(list)
+    for customer, _, product in tuples(recommend(frame, date(2025, 6, 30))):
+        chosen[customer].append(scores.at[customer, product])
+    for customer, row in scores.iterrows():
+        assert chosen[customer] == pytest.approx(list(row.dropna().nlargest(5)))
+
+
 @pytest.mark.parametrize("model", [forecast_units, repurchase_chances, recommend])
 def test_later_sales_change_no_prediction(spark, small_snapshot, model):
     cutoff = date(2025, 6, 30)

@@ -1,5 +1,6 @@
 """Streams resume after failing in the middle of a batch, and take deliveries in any order."""
 
+import os
 from collections import Counter
 from functools import partial
 
@@ -70,6 +71,22 @@ def test_sales_load(spark, warehouse, odd_snapshot, stream_with_crash):
     assert warehouse.table(QUARANTINE).count() == fates["rejected"] + fates["over_limit"]
 
 
+def test_a_backdated_delivery_loads_only_its_new_sales(spark, warehouse, odd_snapshot, tmp_path):
+    inbox = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+    early, late = cut_into_batches(read_table(spark, odd_snapshot, "ventas_raw"), "row_order", 2)
+    append_parquet(late, inbox.folder)
+    feed.start_sales_load(warehouse, inbox).awaitTermination()
+    append_parquet(early, inbox.folder)
+    for file in (tmp_path / "inbox").iterdir():
+        os.utime(file, (1e9, 1e9))
+    feed.start_sales_load(warehouse, inbox).awaitTermination()
+
+    expected = duck(odd_snapshot, SQL["judged_feed"])
+    firsts = sum(row["fate"] != "duplicate" for row in expected)
+    stored = (warehouse.table(name).count() for name in (feed.STREAMED_SALES, QUARANTINE))
+    assert sum(stored) == firsts
+
+
 def test_daily_close(spark, warehouse, odd_snapshot, stream_with_crash):
     deliveries = cut_into_batches(read_table(spark, odd_snapshot, "ventas_raw"), "row_order", 2)
     start = partial(feed.start_daily_close, warehouse)
