@@ -46,7 +46,7 @@ def parse_free_form_time(text: Column, day_first: bool = False) -> Column:
         (F.lit(day_first) | lowered.rlike(r"\A\d+\.")).alias("day_first"),
         _clock(lowered).alias("clock"),
     )
-    return within_sale_dates(let(parts, _assemble))
+    return let(let(parts, _assemble), within_sale_dates)
 
 
 def _assemble(parts: Column) -> Column:

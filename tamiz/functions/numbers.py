@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tamiz.functions.binding import let
 from tamiz.schema import REVENUE_TYPE
 
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
@@ -26,13 +27,15 @@ def parse_free_form_number(text: Column) -> Column:
 
     ``1,234`` stays null, because its comma could as well group thousands as start the decimals.
     """
-    bare = F.regexp_replace(text, _DECORATION, "")
-    plain = (
-        F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",.", "."))
-        .when(bare.rlike(_DECIMAL_POINT), F.translate(bare, ",", ""))
-        .otherwise(bare)
-    )
-    return F.coalesce(parse_number(text), parse_number(plain))
+
+    def ungrouped(bare: Column) -> Column:
+        return parse_number(
+            F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",.", "."))
+            .when(bare.rlike(_DECIMAL_POINT), F.translate(bare, ",", ""))
+            .otherwise(bare)
+        )
+
+    return F.coalesce(parse_number(text), let(F.regexp_replace(text, _DECORATION, ""), ungrouped))
 
 
 def line_total(quantity: Column, price: Column) -> Column:

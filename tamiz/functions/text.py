@@ -15,6 +15,7 @@ NULL_MARKERS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
+_IN_TITLE_CASE = r"\A(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
 _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
@@ -35,8 +36,13 @@ def null_if_marker(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of every kind; Spark's ``trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind; Spark's ``trim`` only knows the plain space.
+
+    ``btrim`` walks the whole text, so it is spared where both end bytes are visible ASCII.
+    """
+    first, last = (F.substring(text.cast("binary"), at, 1) for at in (1, -1))
+    is_bare = (F.least(first, last) > b" ") & (F.greatest(first, last) <= b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
@@ -46,7 +52,7 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     by_run = F.regexp_replace(F.initcap(spaced), r" (\p{L}+)", "$1")
-    return F.when(text.rlike(r"\A[\p{L} ]*+\z"), F.initcap(text)).otherwise(by_run)
+    return F.when(text.rlike(_IN_TITLE_CASE), text).otherwise(by_run)
 
 
 def name_key_sql(column: str) -> str:

@@ -3,6 +3,8 @@
 Only the months that really change are rewritten.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,11 +97,16 @@ def backfill(warehouse: Warehouse, feed: CleanedFeed, first: str, last: str, run
 
     New ids continue from the largest one outside the range, so a second backfill gives the same.
     """
+    months = _months_between(first, last)
     warehouse.provision()
     with scratch_scope(warehouse.spark):
-        incoming = materialize(feed.loadable().where(period("fecha").between(first, last)))
-        stored_months = [month for month in warehouse.months() if first <= month <= last]
-        months = sorted({*stored_months, *months_of(incoming, period("fecha"))})
-        others = warehouse.table(SALES).where(~F.col(PERIOD).between(first, last))
+        incoming = materialize(feed.loadable().where(period("fecha").isin(months)))
+        others = warehouse.table(SALES).where(~F.col(PERIOD).isin(months))
         last_id = others.agg(F.max("id")).first()[0] or 0
         warehouse.replace_months(months, new_sales(incoming, run, last_id))
+
+
+def _months_between(first: str, last: str) -> list[str]:
+    start, end = (datetime.strptime(month, "%Y-%m") for month in (first, last))
+    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [f"{number // 12:04}-{number % 12 + 1:02}" for number in numbers]

@@ -22,10 +22,13 @@ def keep_first(
     every comparison from one 64-bit prefix.
     """
     measures = measures or {}
-    firsts = {name: F.min_by(name, order) for name in rows.columns if name not in keys}
-    outputs = {**firsts, order: F.min(order), **measures}
+    others = [name for name in rows.columns if name not in (*keys, *measures)]
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
-        .agg(*(value.alias(name) for name, value in outputs.items()))
+        .agg(
+            F.min_by(F.struct(*others), order).alias("_first"),
+            *(value.alias(name) for name, value in measures.items()),
+        )
+        .select(*keys, "_first.*", *measures)
         .select(*dict.fromkeys([*rows.columns, *measures]))
     )

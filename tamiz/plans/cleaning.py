@@ -32,7 +32,8 @@ class CleanedFeed:
 
     ``rows`` has the first record of each distinct sale, with the number of ``copies`` it stands
     for, its ``rejection_reason`` and, if that is empty, its ``violations`` of the table's limits.
-    Further columns of the raw feed ride along, and most methods can ``keep`` them.
+    The flags of the cleaning steps are summed over the copies. Further columns of the raw feed
+    ride along, and most methods can ``keep`` them.
     """
 
     rows: DataFrame
@@ -70,7 +71,7 @@ class CleanedFeed:
         rejected, *fits = outcome_counts()
         return self.rows.agg(
             original.alias("original_count"),
-            *(sum_counts(name).alias(name) for name in _COUNTED_FLAGS),
+            *(sum_counts(flag).alias(name) for name, flag in _COUNTED_FLAGS.items()),
             (original - F.count("*")).alias("duplicates_removed"),
             rejected,
             F.count_if(_is_valid()).alias("records_out"),
@@ -105,11 +106,11 @@ def clean(
     # Each record takes its verdict along through deduplication. Were it reached afterwards, Spark
     # would push filters on it down to the scan, and parse everything twice.
     judged = validate(normalize(raw, options), {**sale_rules(), **options.extra_rules})
-    counters = {name: F.sum(F.col(flag).cast("int")) for name, flag in _COUNTED_FLAGS.items()}
-    measures = {"copies": F.count("*"), **counters, **over_copies}
+    flags = {flag: F.sum(F.col(flag).cast("int")) for flag in _COUNTED_FLAGS.values()}
+    measures = {"copies": F.count("*"), **flags, **over_copies}
     firsts = keep_first(judged, SALE_KEY, ROW_ORDER, measures)
     violations = F.when(_is_valid(), failed_codes(limit_rules()))
-    return CleanedFeed(firsts.drop(*_COUNTED_FLAGS.values()).withColumn("violations", violations))
+    return CleanedFeed(firsts.withColumn("violations", violations))
 
 
 def outcome_counts() -> list[Column]:

@@ -7,7 +7,7 @@ from tamiz.functions.dates import month_of, parse_sale_time, period, utc_date
 from tamiz.functions.numbers import finite, parse_free_form_number, parse_number
 from tamiz.functions.text import name_key
 from tamiz.operators.dedup import keep_first
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.ordered import exact_percentile, rank_histogram
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.cleaning import clean
@@ -47,27 +47,26 @@ def dropped_duplicates(raw: DataFrame) -> DataFrame:
 def ambiguous_dates(raw: DataFrame) -> DataFrame:
     """The dates with two readings, and the reading that lies nearer to the record's arrival."""
     month_first, day_first = F.col("month_first"), F.col("day_first")
+    candidates = raw.where(F.col("fecha").rlike(_YEAR_LAST))
     readings = {
         "month_first": parse_sale_time(F.col("fecha")).cast("date"),
         "day_first": parse_sale_time(F.col("fecha"), day_first=True).cast("date"),
     }
+    texts = materialize(candidates.select("fecha").distinct().withColumns(readings))
+    ambiguous = texts.where(month_first != day_first)
 
     def days_off(reading: Column) -> Column:
         return F.abs(F.datediff(reading, utc_date("received_at")))
 
     misread = days_off(day_first) < days_off(month_first)
-    return (
-        clean_text(raw.where(F.col("fecha").rlike(_YEAR_LAST)))
-        .withColumns(readings)
-        .where(month_first != day_first)
-        .select(
-            ROW_ORDER,
-            "region",
-            month_first,
-            day_first,
-            F.when(misread, day_first).otherwise(month_first).alias("likely_date"),
-            misread.alias("misread"),
-        )
+    records = lookup_join(candidates, ambiguous, ["fecha"], size=memory_bytes(ambiguous))
+    return clean_text(records).select(
+        ROW_ORDER,
+        "region",
+        month_first,
+        day_first,
+        F.when(misread, day_first).otherwise(month_first).alias("likely_date"),
+        misread.alias("misread"),
     )
 
 

@@ -113,7 +113,7 @@ def test_cleaning_shuffles_once_and_parses_once(spark, odd_snapshot, capsys):
     _, before_shuffle = plan.split("Exchange")
     assert "partial_min" in before_shuffle
     assert "+- Filter" not in before_shuffle
-    assert "received_at" not in plan
+    assert "cells_changed" not in plan
 
 
 def test_recovered_dates_lie_near_their_arrival(spark, medium_snapshot):
