@@ -78,19 +78,22 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def huge_settings() -> dict:
+    """Settings under which a few rows take the paths that terabytes do: salting and many slices."""
+    return {
+        BROADCAST_BYTES_SETTING: -1,
+        HOT_KEY_ROWS_SETTING: 5,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.openCostInBytes": 1,
+    }
+
+
 @pytest.fixture
-def as_if_huge(configure, monkeypatch) -> None:
-    """Make a few rows take the paths that terabytes do: salting, many slices and many blocks."""
+def as_if_huge(configure, huge_settings, monkeypatch) -> None:
     monkeypatch.setattr(csv_records, "BLOCK_BITS", 2)
-    configure(
-        {
-            BROADCAST_BYTES_SETTING: -1,
-            HOT_KEY_ROWS_SETTING: 5,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.files.openCostInBytes": 1,
-        }
-    )
+    configure(huge_settings)
 
 
 @pytest.fixture(params=["small", "odd"])

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -17,10 +19,33 @@ CHECKED = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module", params=["small", "odd"])
+def outcomes(request, spark, huge_settings) -> Iterator[dict[str, Future]]:
+    """Run the selected queries side by side, since each mostly waits on tiny Spark jobs.
+
+    The odd rows get the plans of huge tables.
+    """
+    snapshot = request.getfixturevalue(f"{request.param}_snapshot")
+    session = spark.newSession()
+    if request.param == "odd":
+        for setting, value in huge_settings.items():
+            session.conf.set(setting, value)
+
+    def run(name: str) -> tuple:
+        result = CHECKED[name](session, snapshot)
+        return result, records(result), duck(snapshot, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["outcomes"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_query_matches_its_sql(spark, snapshot, name, capsys):
-    result = CHECKED[name](spark, snapshot)
-    assert_same_rows(records(result), duck(snapshot, STATEMENTS[name]))
+def test_query_matches_its_sql(outcomes, name, capsys):
+    result, actual, expected = outcomes[name].result()
+    assert_same_rows(actual, expected)
 
     result.explain()
     plan = capsys.readouterr().out
