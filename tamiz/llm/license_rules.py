@@ -134,8 +134,9 @@ RULES = (
     Rule("LicenseRef-all-rights-reserved", "proprietary", "reserved"),
 )
 
-# Word stems of which every sentence about licensing holds at least one.
+# The beginnings of words, and the whole abbreviations, of which a legal sentence holds at least one.
 LEGAL_STEMS = (
-    "licen[cs]|copyright|rights|permi[st]|redistribut|warrant|liable|endorse|advertising|domain"
-    "|commons|apache|gnu|[al]?gpl|mpl|bsd|cc0|cc\\W+by|under\\W+(?:the\\W+)?mit"
+    r"licen[cs]|copyright|rights|permission|permitted|redistribut|warrant|liable|endorse"
+    r"|advertising\W+materials|public\W+domain|creative\W+commons"
+    r"|(?:apache|gnu|[al]?gpl|mpl|bsd|cc0|cc\W+by|under\W+(?:the\W+)?mit)(?:v?[0-9])?\b"
 )
