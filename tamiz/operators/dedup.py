@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.operators.joins import lookup_join
+from tamiz.operators.ordered import running_totals
+from tamiz.scratch import materialize
+
 
 def keep_first(
     rows: DataFrame,
@@ -32,3 +36,17 @@ def keep_first(
         .select(*keys, "_first.*", *measures)
         .select(*dict.fromkeys([*rows.columns, *measures]))
     )
+
+
+def subtract_earliest(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
+    """Take one row away for each of ``others`` with the same ``keys``, least ``order`` first.
+
+    Unlike ``exceptAll``, this keeps the remaining rows' other columns. The result is stored.
+    """
+    numbered = running_totals(rows, keys, [order], {"_copy": F.lit(1)})
+    taken = others.groupBy(*keys).agg(F.count("*").alias("_taken"))
+    is_left = F.col("_copy") > F.coalesce("_taken", F.lit(0))
+    matched = lookup_join(numbered, taken, keys, "left", base=rows)
+    return materialize(matched.where(is_left).select(rows.columns))

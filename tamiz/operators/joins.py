@@ -12,8 +12,6 @@ BROADCAST_BYTES_SETTING = "spark.tamiz.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tamiz.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 128 << 20, HOT_KEY_ROWS_SETTING: 2_000_000}
 
-# A key outside the hottest 10,000 holds at most one ten-thousandth of the rows; it joins unsalted.
-_MAX_HOT_KEYS = 10_000
 _FIXED_WIDTH = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -23,13 +21,16 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``, with null matching null.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once and measured;
     for one that is stored already, pass its ``memory_bytes`` as ``size``. A small lookup is
     broadcast, so that ``rows`` is not shuffled at all. With a large one, each hot key of ``rows``
-    is dealt out over several tasks, and only the lookup rows of those keys are copied.
+    is dealt out over several tasks, and only the lookup rows of those keys are copied. In a chain
+    of lookups, pass the rows it started from as ``base``: hot keys are then counted there, without
+    running the earlier joins again.
     """
     if size is None:
         lookup = materialize(lookup)
@@ -37,7 +38,7 @@ def lookup_join(
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = broadcast_if_small(materialize(_hot_keys(rows if base is None else base, keys)))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -47,7 +48,7 @@ def lookup_join(
     # Both sides must hash a key alike. The salt comes from the input partition, which a retried
     # task reproduces whatever order its rows arrive in.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    dealt = salted(rows, F.spark_partition_id() % ways)
+    dealt = salted(rows.withColumn("_salt", F.spark_partition_id()), F.col("_salt") % ways)
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return _null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -97,8 +98,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows.groupBy(F.xxhash64(*keys).alias("_hot"))
         .agg(F.ceil(F.count("*") / per_task).cast("int").alias("_ways"))
         .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"), "_hot")
-        .limit(_MAX_HOT_KEYS)
     )
 
 

@@ -23,12 +23,14 @@ def running_count(
     position: Column,
     weight: Column,
     levels: Sequence[int] = _BIGINT_LEVELS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``through``, the weight up to and including each row, and its group's ``overall``.
 
     ``position`` is an integer that is unique within a group, and no key is null. Uniqueness bounds
     the rows that share all but the last few bits of it, so the pieces are known without sampling
-    and the plan stays lazy. ``levels`` lists the bits dropped at each level of blocks.
+    and the plan stays lazy. ``levels`` lists the bits dropped at each level of blocks. Given the
+    ``sizes`` of the first level, as keys, block and weight, the rows are read only once.
     """
     if not levels:
         group = Window.partitionBy(*keys)
@@ -41,7 +43,9 @@ def running_count(
 
     block = f"_block{len(levels)}"
     blocked = rows.withColumn(block, F.shiftright(position, levels[0]))
-    sizes = blocked.groupBy(*keys, block).agg(F.sum(weight).alias("_size"))
+    if sizes is None:
+        sizes = blocked.groupBy(*keys, block).agg(F.sum(weight))
+    sizes = sizes.toDF(*keys, block, "_size")
     offsets = running_count(sizes, keys, F.col(block), F.col("_size"), levels[1:]).select(
         *keys, block, (F.col("through") - F.col("_size")).alias("_offset"), "overall"
     )
@@ -54,9 +58,19 @@ def running_count(
     )
 
 
-def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
-    """Number the rows without gaps from ``after`` + 1, by the unique integer column ``order``."""
-    counted = running_count(rows, [], F.col(order), F.lit(1))
+def block_of(order: str) -> Column:
+    """The ``block`` in which ``number_rows`` counts a row."""
+    return F.shiftright(order, _BIGINT_LEVELS[0]).alias("block")
+
+
+def number_rows(
+    rows: DataFrame, order: str, name: str, after: int = 0, blocks: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows without gaps from ``after`` + 1, by the unique integer column ``order``.
+
+    ``blocks`` may give the ``count`` of rows in each ``block_of`` them, which saves counting.
+    """
+    counted = running_count(rows, [], F.col(order), F.lit(1), sizes=blocks)
     return counted.select((F.col("through") + after).alias(name), *rows.columns)
 
 

@@ -73,7 +73,8 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
     scored, size = customers, memory_bytes(scales)
     for name, merit in merits.items():
         scale = scales.where(F.col("measure") == name).select("merit", F.col("score").alias(name))
-        scored = lookup_join(scored.withColumn("merit", merit), scale, ["merit"], size=size)
+        rows, base = (side.withColumn("merit", merit) for side in (scored, customers))
+        scored = lookup_join(rows, scale, ["merit"], size=size, base=base)
     return scored.drop("merit")
 
 

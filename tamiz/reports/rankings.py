@@ -21,8 +21,9 @@ def top_products(sales: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the limit inside every partition before it ranks, so no task sees a whole region.
     """
     market = ["region", "anio"]
-    spelled = sales.groupBy("region", F.year("fecha").alias("anio"), "producto").agg(
-        F.sum("cantidad").alias("units"), F.sum("total").alias("total")
+    spelled = materialize(
+        sales.groupBy("region", F.year("fecha").alias("anio"), "producto")
+        .agg(F.sum("cantidad").alias("units"), F.sum("total").alias("total"))
     )
     products = fold_names(spelled, "region", "producto").groupBy(*market, "producto").agg(
         F.sum("units").alias("unidades_vendidas"), sum_revenue().alias("total_ventas")
@@ -30,12 +31,12 @@ def top_products(sales: DataFrame, places: int = 10) -> DataFrame:
     markets = fold_names(spelled, "region").groupBy(*market).agg(sum_revenue().alias("overall"))
     best_first = Window.partitionBy(*market).orderBy(F.desc("total_ventas"), "producto")
     leaders = (
-        show_names(products, sales, "producto")
+        show_names(products, spelled, "producto")
         .withColumn("sort_order", F.row_number().over(best_first))
         .where(F.col("sort_order") <= places)
         .join(markets, market)
     )
-    return show_names(leaders, sales, "region").select(
+    return show_names(leaders, spelled, "region").select(
         *market,
         "sort_order",
         "producto",
@@ -76,8 +77,9 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 def seller_ranks(sales: DataFrame) -> DataFrame:
     """Each known seller's rank by revenue in each month, beside their rank the month before."""
-    spelled = sales.groupBy("vendedor", month_of("fecha").alias("month")).agg(
-        F.count("*").alias("sales"), F.sum("total").alias("total")
+    spelled = materialize(
+        sales.groupBy("vendedor", month_of("fecha").alias("month"))
+        .agg(F.count("*").alias("sales"), F.sum("total").alias("total"))
     )
     in_month = Window.partitionBy("month").orderBy(F.desc("total_ventas"))
     career = Window.partitionBy("vendedor").orderBy(month_number("month"))
@@ -92,4 +94,4 @@ def seller_ranks(sales: DataFrame) -> DataFrame:
         .select(period("month").alias(PERIOD), "*")
         .drop("month")
     )
-    return show_names(ranks, sales, "vendedor")
+    return show_names(ranks, spelled, "vendedor")

@@ -7,6 +7,7 @@ from tamiz.functions.dates import month_of, period
 from tamiz.functions.numbers import sum_revenue
 from tamiz.operators.names import fold_names, show_names
 from tamiz.schema import PERIOD
+from tamiz.scratch import materialize
 
 # 2^14 registers take at most 16 KiB per sketch and give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -19,8 +20,12 @@ def cube(sales: DataFrame) -> DataFrame:
     shuffles by customer as well, so even the grand total is spread over all tasks.
     """
     month = month_of("fecha").alias(PERIOD)
-    per_customer = sales.groupBy("categoria", "region", month, "cliente_id").agg(
-        F.count("*").alias("sales"), F.sum("cantidad").alias("units"), F.sum("total").alias("total")
+    per_customer = materialize(
+        sales.groupBy("categoria", "region", month, "cliente_id").agg(
+            F.count("*").alias("sales"),
+            F.sum("cantidad").alias("units"),
+            F.sum("total").alias("total"),
+        )
     )
     cells = (
         fold_names(per_customer, "categoria", "region", "cliente_id")
@@ -34,7 +39,7 @@ def cube(sales: DataFrame) -> DataFrame:
         )
         .withColumn(PERIOD, period(PERIOD))
     )
-    return _mark_totals(show_names(cells, sales, "categoria", "region"))
+    return _mark_totals(show_names(cells, per_customer, "categoria", "region"))
 
 
 def customer_sketches(sales: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tamiz.functions.text import name_key
 from tamiz.operators.names import fold_names, show_names
 from tamiz.plans.changes import in_force_at
 from tamiz.schema import PERIOD, REVENUE_TYPE
+from tamiz.scratch import materialize
 
 _CUSTOMER_SPAN_DAYS = 28
 
@@ -66,10 +67,12 @@ def restatements(history: DataFrame, reported_at: datetime) -> DataFrame:
 
 def rolling_by_region(sales: DataFrame) -> DataFrame:
     """Each region's daily revenue, its trailing 7 and 28 days, and its customers of those 28."""
-    daily = sales.groupBy("region", "fecha").agg(F.sum("total").alias("total"))
+    revenue = F.sum("total").alias("total")
+    visits = materialize(sales.groupBy("region", "fecha", "cliente_id").agg(revenue))
+    daily = materialize(visits.groupBy("region", "fecha").agg(revenue))
     days = (
         fold_names(daily, "region")
-        .unionByName(_customer_movements(sales), allowMissingColumns=True)
+        .unionByName(_customer_movements(visits), allowMissingColumns=True)
         .groupBy("region", "fecha")
         .agg(F.sum("total").alias("total"), F.sum("movement").alias("movement"))
     )
@@ -86,7 +89,7 @@ def rolling_by_region(sales: DataFrame) -> DataFrame:
         trailing(28).alias("ventas_28d"),
         F.coalesce(F.sum("movement").over(timeline), F.lit(0)).alias("clientes_28d"),
     )
-    return show_names(report.where(F.isnotnull("total_ventas")), sales, "region")
+    return show_names(report.where(F.isnotnull("total_ventas")), daily, "region")
 
 
 def _customer_movements(sales: DataFrame) -> DataFrame:

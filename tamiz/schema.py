@@ -5,6 +5,10 @@ Column names and reason codes are Spanish because the tables' readers depend on
 
 from collections.abc import Mapping
 
+SALES = "ventas"
+QUARANTINE = "ventas_rejected"
+RUN_LOG = "etl_log"
+
 ROW_ORDER = "row_order"
 PERIOD = "periodo"
 REASON = "rejection_reason"
@@ -83,6 +87,7 @@ LOG_COLUMNS = {
     "completed_at": "timestamp",
     "duration_seconds": "decimal(10,3)",
 }
+CORE_COLUMNS = {SALES: SALES_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS, RUN_LOG: LOG_COLUMNS}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

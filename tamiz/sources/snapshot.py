@@ -4,8 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.schema import ROW_ORDER
-
 # What queries on a snapshot take for "now" unless told otherwise, so that their results repeat.
 SNAPSHOT_TIME = datetime(2026, 1, 15, tzinfo=UTC)
 SNAPSHOT_DATE = SNAPSHOT_TIME.date()
@@ -22,20 +20,10 @@ def read_sales(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The raw feed of a snapshot, spread for cleaning."""
-    return spread(read_table(spark, snapshot, "ventas_raw"), ROW_ORDER)
+    """The raw feed of a snapshot."""
+    return read_table(spark, snapshot, "ventas_raw")
 
 
 def read_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The quarantine of a snapshot, spread for parsing its payloads."""
-    return spread(read_table(spark, snapshot, "ventas_rejected"), "id")
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by a unique key if it has so few splits that most cores would sit idle.
-
-    This pays off ahead of text parsing, which costs more per row than a shuffle. A large input
-    has splits enough and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    """The quarantine of a snapshot."""
+    return read_table(spark, snapshot, "ventas_rejected")

@@ -1,6 +1,7 @@
 """The Spark session and the snapshots that tests share."""
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz import Deliveries, Warehouse, build_session
 from tamiz.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from tamiz.schema import SALES
 from tamiz.scratch import materialize
 from tamiz.sources import csv_records
-from tamiz.warehouse.catalog import SALES
 from tamiz.warehouse.sandbox import new_sandbox, sandbox_of
 from tests.odd_data import write_odd_snapshot
+from tests.plans import watch_writes
 from tests.worked_example import EXAMPLE_CSV
 
+# The tests run thousands of tiny plans and write as many tiny files, for each of which Hadoop
+# starts a process. Compiling quickly and starting processes cheaply matters more than fast loops.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,23 +32,38 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {JVM_OPTIONS}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC and with daylight saving at midnight, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
     return build_session("tamiz tests", settings)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def watched_writes() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        watch_writes(monkeypatch)
+        yield
+
+
+@pytest.fixture(scope="session")
+def snapshots() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_snapshot() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_snapshot(snapshots) -> str:
+    return os.path.join(snapshots, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_snapshot() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_snapshot(snapshots) -> str:
+    return os.path.join(snapshots, "sf0.01")
 
 
 @pytest.fixture(scope="session")

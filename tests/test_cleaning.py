@@ -10,7 +10,7 @@ from tamiz import CleaningOptions, FeedError, LimitError, clean
 from tamiz.plans import queries
 from tamiz.quality.queries import recover_feed_numbers
 from tamiz.reports.standard import by_category, by_region
-from tamiz.sources.snapshot import read_table
+from tamiz.sources.snapshot import read_feed, read_table
 from tests.compare import records, tuples
 
 
@@ -108,7 +108,7 @@ def test_strict_mode(example_feed):
 
 
 def test_cleaning_shuffles_once_and_parses_once(spark, odd_snapshot, capsys):
-    clean(read_table(spark, odd_snapshot, "ventas_raw")).loadable().explain()
+    clean(read_feed(spark, odd_snapshot)).loadable().explain()
     plan = capsys.readouterr().out
     _, before_shuffle = plan.split("Exchange")
     assert "partial_min" in before_shuffle

@@ -7,7 +7,8 @@ from importlib import import_module
 import pytest
 
 from tamiz.sql_checks import check_sql
-from tests.compare import assert_same_rows, duck, records
+from tests.compare import assert_same_rows, duck
+from tests.plans import run_query
 
 STATEMENTS = check_sql()
 CHECKED = {
@@ -16,7 +17,6 @@ CHECKED = {
     for name, query in vars(import_module(f"tamiz.{package}.queries")).items()
     if name in STATEMENTS
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -32,8 +32,7 @@ def outcomes(request, spark, huge_settings) -> Iterator[dict[str, Future]]:
             session.conf.set(setting, value)
 
     def run(name: str) -> tuple:
-        result = CHECKED[name](session, snapshot)
-        return result, records(result), duck(snapshot, STATEMENTS[name])
+        return *run_query(CHECKED[name], session, snapshot), duck(snapshot, STATEMENTS[name])
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     names = [case["name"] for case in cases if case["outcomes"] == request.param]
@@ -43,10 +42,7 @@ def outcomes(request, spark, huge_settings) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_query_matches_its_sql(outcomes, name, capsys):
-    result, actual, expected = outcomes[name].result()
+def test_query_matches_its_sql(outcomes, name):
+    actual, unscalable_steps, expected = outcomes[name].result()
     assert_same_rows(actual, expected)
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not unscalable_steps
