@@ -1,8 +1,8 @@
 """From lines to CSV records and fields, without giving up splittable reads.
 
-Spark reads quoted line breaks only by handing a whole file to one task. Here every line says by
-itself whether it ends inside quotes, for both states it could start in, and a running scan over
-blocks of lines settles which of the two applies.
+Spark reads quoted line breaks only by handing a whole file to one task. Here every line with a
+quote says by itself whether it ends inside quotes, for both states it could start in, and a running
+scan over blocks of these answers settles which of the two applies. No text is shuffled for that.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +14,10 @@ from tamiz.scratch import materialize
 
 # A block holds at most 2^BLOCK_BITS consecutive lines of one file.
 BLOCK_BITS = 16
+# Broken records are looked up by stretches of 2^6 lines.
+_STRETCH_BITS = 6
+# A record becomes one row in one task. A file whose quote stays open for longer is refused.
+MAX_RECORD_LINES = 1_000_000
 
 # A quote is special only at the start of a field. Text after the closing quote is kept.
 _BODY = r'(?:[^"]++|"")*+'
@@ -43,13 +47,34 @@ def parse_fields(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, _unquote))
 
 
-def join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Turn the lines of whole files into records, each at the ``position`` of its first line.
+def join_broken_lines(lines: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Turn lines into records, each at the ``position`` of its first line.
 
-    Lines and records alike have ``field_count`` as ``width`` and ``ends_in_quotes`` as
-    ``unclosed``. Of a record whose quote is never closed, only the first line is kept.
+    ``suspects`` are the lines of those files in which some line is ``unclosed``. Lines and records
+    alike have ``field_count`` as ``width`` and ``ends_in_quotes`` as ``unclosed``. Only the lines
+    of broken records are gathered. Of one whose quote is never closed, just the first is kept.
     """
-    return _join_lines(materialize(_mark_records(lines)))
+    position, span = F.col("position"), F.col("span")
+    stretches = materialize(_spans_by_stretch(_mark_records(suspects)))
+    size = memory_bytes(stretches)
+
+    def in_spans(rows: DataFrame, how: str) -> DataFrame:
+        rows = rows.withColumn("stretch", F.shiftright(position, _STRETCH_BITS))
+        around = F.filter("spans", lambda one: position.between(one["start"], one["end"]))
+        found = lookup_join(rows, stretches, ["stretch"], how, size)
+        return found.withColumn("span", F.get(around, 0))
+
+    texts = F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
+    joined = (
+        in_spans(suspects, "inner")
+        .where(span.isNotNull())
+        .groupBy("file_id", span)
+        .agg(F.array_join(texts, "\n").alias("text"))
+        .select("file_id", span["start"].alias("position"), "text", "span.unclosed")
+        .withColumn("width", field_count(F.col("text")))
+    )
+    whole = in_spans(lines, "left").where(span.isNull()).select(lines.columns)
+    return whole.unionByName(materialize(joined))
 
 
 def _unquote(field: Column) -> Column:
@@ -59,13 +84,11 @@ def _unquote(field: Column) -> Column:
 
 
 def _mark_records(lines: DataFrame) -> DataFrame:
-    """Tell each line whether it starts and ends in quotes, and how many records end before it."""
-    blocked = lines.select(
+    """Tell each line with a quote whether it starts and ends in quotes, and number its record."""
+    blocked = lines.where(F.col("text").contains('"')).select(
         "file_id",
         F.shiftright("position", BLOCK_BITS).alias("block"),
         "position",
-        "text",
-        "width",
         F.col("unclosed").alias("from_outside"),
         ends_in_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
     )
@@ -91,8 +114,6 @@ def _mark_records(lines: DataFrame) -> DataFrame:
     return scanned.join(entries.hint("shuffle_hash"), ["file_id", "block"]).select(
         "file_id",
         "position",
-        "text",
-        "width",
         F.coalesce(F.lag(inside).over(in_block), entered).alias("continued"),
         inside.alias("unclosed"),
         (F.col("earlier") + _before((~inside).cast("int"), in_block)).alias("record"),
@@ -121,28 +142,17 @@ def _before(count: Column, order: WindowSpec) -> Column:
     return F.sum(count).over(order) - count
 
 
-def _join_lines(marked: DataFrame) -> DataFrame:
-    """Join the lines of the records that have several. Whole lines pass through unshuffled."""
-    record = ["file_id", "record"]
-    is_piece = F.col("continued") | F.col("unclosed")
-    pieces = marked.where(is_piece)
-
-    # An unclosed quote swallows the rest of its file, which must not be gathered in one place.
-    cut_off = materialize(
-        pieces.groupBy(*record)
-        .agg(
-            F.min("position").alias("position"),
-            F.min_by("text", "position").alias("text"),
-            F.bool_and("unclosed").alias("unclosed"),
-        )
-        .where("unclosed")
-    )
-    texts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    joined = (
-        lookup_join(pieces, cut_off.select(*record), record, "anti", memory_bytes(cut_off))
-        .groupBy(*record)
-        .agg(F.min("position").alias("position"), F.array_join(texts, "\n").alias("text"))
-        .withColumn("unclosed", F.lit(False))
+def _spans_by_stretch(marked: DataFrame) -> DataFrame:
+    """The first and last position of each broken record, listed under every stretch it touches."""
+    start, last = F.min("position"), F.max("position")
+    unclosed = F.bool_and("unclosed") | (last - start >= MAX_RECORD_LINES)
+    end = F.when(unclosed, start).otherwise(last)
+    touched = F.sequence(*(F.shiftright(edge, _STRETCH_BITS) for edge in ("start", "end")))
+    return (
+        marked.where(F.col("continued") | F.col("unclosed"))
+        .groupBy("file_id", "record")
+        .agg(start.alias("start"), end.alias("end"), unclosed.alias("unclosed"))
+        .withColumn("stretch", F.explode(touched))
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("start", "end", "unclosed")).alias("spans"))
     )
-    assembled = joined.unionByName(cut_off).withColumn("width", field_count(F.col("text")))
-    return marked.where(~is_piece).drop("continued").unionByName(assembled).drop("record")

@@ -12,7 +12,13 @@ from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.ordered import running_count
 from tamiz.schema import EXTRAS, FEED_FIELDS, ROW_ORDER, SALE_FIELDS
 from tamiz.scratch import materialize
-from tamiz.sources.csv_records import ends_in_quotes, field_count, join_broken_lines, parse_fields
+from tamiz.sources.csv_records import (
+    MAX_RECORD_LINES,
+    ends_in_quotes,
+    field_count,
+    join_broken_lines,
+    parse_fields,
+)
 from tamiz.sources.text_lines import FileNumbering, TextLines, scan_lines
 
 logger = logging.getLogger(__name__)
@@ -21,30 +27,34 @@ OK = "ok"
 EMPTY = "empty"
 MALFORMED = "malformed"
 MISSING_COLUMNS = "missing_columns"
+HIDDEN = "hidden"
 
 
 class Deliveries:
     """A set of UTF-8 CSV files, each with a header of its own and of any size.
 
     ``files`` has a row for each, with its header, ``status``, record count and any ``cause`` for
-    refusing it. Files of no bytes at all are passed over.
+    refusing it. A file of no bytes lacks all columns. One that Spark does not read because of its
+    name is refused as ``hidden``; only ``_SUCCESS`` and checksum files are ignored.
     """
 
     def __init__(self, tagged_lines: DataFrame, numbering: FileNumbering | None = None):
         text = F.col("text")
         shape = {"unclosed": ends_in_quotes(text), "width": field_count(text)}
-        self.lines = TextLines(tagged_lines.withColumns(shape), numbering, _outline())
+        self.lines = TextLines(tagged_lines, numbering, shape, _outline())
 
         # In most files every line is a record, and the outlines of the splits say all there is.
         records = self.lines.rows.drop("line_no")
         outlines = self.lines.splits.withColumn("first_position", F.expr("first_position + shift"))
-        broken = outlines.where("unclosed").select("file_id")
-        if size := memory_bytes(broken):
-            joined = join_broken_lines(lookup_join(records, broken, ["file_id"], "semi", size))
-            records = lookup_join(records, broken, ["file_id"], "anti", size).unionByName(joined)
-            outlines = lookup_join(outlines, broken, ["file_id"], "anti", size).unionByName(
-                joined.groupBy("file_id").agg(*_outline()), allowMissingColumns=True
-            )
+        irregular = outlines.where("unclosed OR restored").select("file_id")
+        if size := memory_bytes(irregular):
+
+            def of_irregular_files(rows: DataFrame, how: str = "semi") -> DataFrame:
+                return lookup_join(rows, irregular, ["file_id"], how, size)
+
+            records = join_broken_lines(records, of_irregular_files(records))
+            again = of_irregular_files(records).groupBy("file_id").agg(*_outline())
+            outlines = again.union(of_irregular_files(outlines, "anti").select(again.columns))
         self._records = records.where(F.isnotnull("width"))
         self.files = materialize(_rate_files(self.lines.files(), outlines))
 
@@ -80,11 +90,12 @@ class Deliveries:
             raise FeedError("the feed has no records")
         return records
 
-    def log_refusals(self) -> None:
-        """Log a warning for each refused file, with its cause."""
-        refused = self.files.where(F.col("cause").isNotNull()).select("path", "cause")
-        for path, cause in refused.toLocalIterator():
-            logger.warning("refused %s: %s", path, cause)
+    def report_refusals(self, folder: str) -> None:
+        """Store the refused files with their causes in a new folder, and log their count."""
+        refused = self.files.where(F.isnotnull("cause")).select("file_id", "path", "cause")
+        if count := refused.count():
+            refused.write.parquet(folder)
+            logger.warning("refused %d file(s); their causes are in %s", count, folder)
 
     def feed(self) -> DataFrame:
         """The usable files as one raw feed in ``row_order``, with other columns in ``extras``."""
@@ -142,14 +153,18 @@ def _rate_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
     )
     absent = F.array_except(F.lit(list(FEED_FIELDS)), "header")
     lacking = F.col("missing_columns") != ""
+    is_hidden = F.col("is_hidden")
     cause = (
-        F.when(lacking, F.concat(F.lit("missing required columns: "), "missing_columns"))
+        F.when(is_hidden, "its name or folder marks it as hidden or unfinished; rename it")
+        .when(lacking, F.concat(F.lit("missing required columns: "), "missing_columns"))
+        .when(F.size("unread") > 0, "one of its parts is empty")
         .when(~F.col("is_utf8"), "the text is not UTF-8")
-        .when(F.col("unclosed"), "a quote is never closed")
+        .when(F.col("unclosed"), f"a quote is not closed within {MAX_RECORD_LINES:,} lines")
         .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
     status = (
-        F.when(lacking, MISSING_COLUMNS)
+        F.when(is_hidden, HIDDEN)
+        .when(lacking, MISSING_COLUMNS)
         .when(F.isnotnull("cause"), MALFORMED)
         .when(F.col("record_count") == 0, EMPTY)
         .otherwise(OK)
@@ -160,7 +175,7 @@ def _rate_files(files: DataFrame, outlines: DataFrame) -> DataFrame:
         .withColumn("cause", cause)
         .withColumn("status", status)
         .withColumn("record_count", F.when(F.isnull("cause"), F.col("record_count")))
-        .drop("widest", "unclosed", "is_utf8")
+        .drop("widest", "unclosed", "is_utf8", "is_hidden")
     )
 
 

@@ -10,9 +10,9 @@ from tamiz.sources.snapshot import read_table
 
 
 def extract_sales_csv(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The raw records of every usable file, in file order. Refused files are logged."""
+    """The raw records of every usable file, in file order. Refused files are reported."""
     deliveries = _deliveries(spark, snapshot)
-    deliveries.log_refusals()
+    deliveries.report_refusals(new_folder(spark, "refused"))
     return deliveries.numbered_records()
 
 

@@ -1,7 +1,9 @@
 """The lines of many text files, read in splits and put back in order."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tamiz.errors import FeedError
 from tamiz.functions.text import natural_sort_key
 from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.scratch import materialize
+from tamiz.storage import Folder
 
 # Derives a file's number from its path. Paths with the same number are the consecutive parts of
 # one file, as a chunked upload leaves them.
@@ -17,6 +20,12 @@ FileNumbering = Callable[[Column], Column]
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# The names that Spark's readers pass over, and among them those that writers leave beside data.
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_MARKER_NAME = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def numbered_by(pattern: str) -> FileNumbering:
     """Number files by the first group of ``pattern`` in their path, which has to match."""
@@ -29,13 +38,14 @@ def numbered_by(pattern: str) -> FileNumbering:
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``tag_lines`` of a file, or of all files below a folder."""
+    """``tag_lines`` and ``unread_files`` of a file, or of all files below a folder."""
     try:
-        return tag_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+        lines = tag_lines(spark.read.options(**TEXT_OPTIONS).text(path))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FeedError(f"input not found: {path}") from None
+    return lines.union(unread_files(spark, path))
 
 
 def tag_lines(scan: DataFrame) -> DataFrame:
@@ -48,40 +58,70 @@ def tag_lines(scan: DataFrame) -> DataFrame:
     )
 
 
+def unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """One tagged line with a null text for each file that no scan reports: empty or hidden."""
+    rows = [
+        {"path": uri, "offset": 0, "part_bytes": size}
+        for uri, names, size in Folder(spark, path).walk()
+        if (size == 0 or any(map(_HIDDEN_NAME.fullmatch, names)))
+        and not _MARKER_NAME.fullmatch(names[-1])
+    ]
+    columns = {"path": "string", "offset": "int64", "part_bytes": "int64", "text": "string"}
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))
+
+
 class TextLines:
     """Tagged lines, stored once and put in order without being shuffled.
 
     Spark keeps the order of lines only inside a split, and may cut other splits on a second scan.
     So the files are read once, and every line's place follows from the line counts of the splits.
 
-    ``rows`` has each line with its ``file_id``, its ``line_no`` in that file and its ``position``
-    among all lines. Without a ``numbering``, files count from 1 in the natural order of their
-    paths. ``splits`` has a row for each split with the given aggregates of its lines. These see
-    positions that count only within the split, to which the split's ``shift`` must be added.
+    ``rows`` has each line's ``text`` and the columns ``derived`` from it, with its ``file_id``, its
+    ``line_no`` in that file and its ``position`` among all lines. Without a ``numbering``, files
+    count from 1 in the natural order of their paths.
+
+    ``splits`` has a row for each split with the given aggregates of its lines. These see positions
+    that count only within the split, to which the split's ``shift`` must be added. Nor do they see
+    the byte order mark that is ``restored`` where one begins a later part of a file.
     """
 
     def __init__(
         self,
         tagged: DataFrame,
-        numbering: FileNumbering | None = None,
-        aggregates: Sequence[Column] = (),
+        numbering: FileNumbering | None,
+        derived: Mapping[str, Column],
+        aggregates: Sequence[Column],
     ):
-        lines = materialize(tagged.withColumn("position", F.monotonically_increasing_id()))
+        position, text, restored = F.col("position"), F.col("text"), F.col("restored")
+        lines = materialize(
+            tagged.withColumns({**derived, "position": F.monotonically_increasing_id()})
+        )
         self.splits = materialize(_splits(lines, numbering, aggregates))
-        shifts = self.splits.select("path", "offset", "file_id", "shift", "line_shift")
-        position = F.col("position")
-        placed = lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts))
-        self.rows = placed.select(
-            "file_id",
-            (position + F.col("line_shift")).alias("line_no"),
-            (position + F.col("shift")).alias("position"),
-            *tagged.drop("path", "offset", "part_bytes").columns,
+        shifts = self.splits.select(
+            "path", "offset", "file_id", "shift", "line_shift", "first", "restored"
+        )
+        self.rows = (
+            lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts))
+            .withColumn("restored", restored & (position == F.col("first")))
+            .withColumn("text", F.concat(F.when(restored, _BYTE_ORDER_MARK).otherwise(""), text))
+            .select(
+                "file_id",
+                (position + F.col("line_shift")).alias("line_no"),
+                (position + F.col("shift")).alias("position"),
+                text,
+                *(F.when(restored, new).otherwise(F.col(n)).alias(n) for n, new in derived.items()),
+            )
         )
 
     def files(self) -> DataFrame:
-        """Each file's ``path``, or that of its first part, and its ``size_bytes``."""
+        """Each file's ``path`` (of its first part), its ``size_bytes`` and its ``unread`` parts."""
         parts = self.splits.where(F.col("offset") == 0).groupBy("file_id")
-        return parts.agg(F.min("path").alias("path"), F.sum("part_bytes").alias("size_bytes"))
+        return parts.agg(
+            F.min("path").alias("path"),
+            F.sum("part_bytes").alias("size_bytes"),
+            F.sort_array(F.collect_list(F.when(F.isnull("bytes"), F.col("path")))).alias("unread"),
+            F.bool_or(F.isnull("bytes") & (F.col("part_bytes") > 0)).alias("is_hidden"),
+        )
 
     def digests(self) -> DataFrame:
         """A ``digest`` of each file's bytes that does not depend on how the file was split.
@@ -107,10 +147,22 @@ def _splits(
     rank = F.dense_rank().over(Window.orderBy(*by_name)).cast("bigint")
     in_file = Window.partitionBy("file_id").orderBy(*by_name, "offset")
     overall = Window.orderBy("file_id", *by_name, "offset")
+
+    # Spark drops a mark at the start of every part. Its three bytes are then missing from the
+    # lines, or two of them seem to be if the last line has no line feed.
+    missing = F.col("part_bytes") - F.sum("bytes").over(Window.partitionBy("file_id", "path"))
+    starts_later_part = (F.col("offset") == 0) & (F.row_number().over(in_file) > 1)
     return (
         lines.groupBy("path", "offset", "part_bytes")
-        .agg(F.max("position").alias("last"), F.count("*").alias("lines"), *aggregates)
+        .agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("text") + 1).alias("bytes"),
+            *aggregates,
+        )
         .withColumn("file_id", numbering(F.col("path")) if numbering else rank)
         .withColumn("shift", F.sum("lines").over(overall) - F.col("last"))
         .withColumn("line_shift", F.sum("lines").over(in_file) - F.col("last"))
+        .withColumn("restored", starts_later_part & missing.isin(2, 3))
     )

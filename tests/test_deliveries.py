@@ -7,10 +7,12 @@ import pytest
 
 from tamiz import Deliveries, FeedError
 from tamiz.schema import FEED_FIELDS, SALE_FIELDS
+from tamiz.scratch import materialize
 from tamiz.sources import queries
 from tamiz.sources.text_lines import numbered_by
 from tests.brute_force import delivered_files, parse_file
 from tests.compare import assert_same_rows, records, tuples
+from tests.plans import plan_of
 
 HEADER = ",".join(SALE_FIELDS) + "\n"
 NUMBER = re.compile(r"\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*", re.A | re.I)
@@ -25,8 +27,10 @@ def test_records_of_usable_files(spark, snapshot, caplog):
         for number, sale in enumerate(file.sales, start=1)
     ]
     assert_same_rows(records(queries.extract_sales_csv(spark, snapshot)), expected)
-    refused = [file for file in files.values() if file.status not in ("ok", "empty")]
-    assert caplog.text.count("refused file:") == len(refused)
+    refused = [(key,) for key, file in files.items() if file.status not in ("ok", "empty")]
+    count, folder = re.search(r"refused (\d+) file.* in (.+)", caplog.text).groups()
+    reported = spark.read.parquet(folder).where("cause <> ''").select("file_id")
+    assert tuples(reported) == refused and int(count) == len(refused)
 
 
 def test_profile_of_every_file(spark, snapshot):
@@ -99,6 +103,57 @@ def test_digest_sees_bytes_and_not_parts(spark, tmp_path):
     assert len(set(digests.values())) == 4
 
 
+def test_no_file_is_passed_over_in_silence(spark, tmp_path):
+    sale = HEADER + "2024-01-15,Cable\n"
+    (tmp_path / ".sync").mkdir()
+    contents = {"a.csv": sale, "b.csv": "", "_c.csv": sale, ".sync/d.csv": sale, "_SUCCESS": ""}
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+
+    deliveries = Deliveries.read(spark, str(tmp_path))
+
+    rated = tuples(deliveries.files.select("path", "status"))
+    assert {path.rpartition("/")[2]: status for path, status in rated} == {
+        "a.csv": "ok",
+        "b.csv": "missing_columns",
+        "_c.csv": "hidden",
+        "d.csv": "hidden",
+    }
+    with pytest.raises(FeedError, match="3 unusable file.*rename it"):
+        deliveries.require_records()
+
+
+def test_only_the_first_part_of_a_file_loses_its_byte_order_mark(spark, tmp_path):
+    parts = [f"\ufeff{HEADER}", "\ufeffa\n\ufeffb\n", "c\n", '\ufeff"d\n', "\ufeff\n", "\ufeffe"]
+    for number, text in enumerate(parts):
+        (tmp_path / f"7-{number}").write_bytes(text.encode())
+    deliveries = Deliveries.read(spark, str(tmp_path), numbered_by(r"/(\d)-\d$"))
+    expected = parse_file("".join(parts)).sales
+    assert records(deliveries.feed().orderBy("row_order").select(*SALE_FIELDS)) == expected
+    assert deliveries.require_records() == len(expected) == 6
+
+
+def test_a_quoted_line_break_moves_only_the_lines_of_its_record(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(HEADER + "x\n" * 500 + '"y\n\nz"\n' + "x\n" * 500)
+    stored = []
+
+    def counting(rows):
+        stored.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr("tamiz.sources.csv_records.materialize", counting)
+    feed = Deliveries.read(spark, str(tmp_path)).feed()
+    assert stored == [1, 1] and "hashpartitioning" not in plan_of(feed)
+    assert tuples(feed.groupBy("fecha").count()) == [("x", 1000), ("y\n\nz", 1)]
+
+
+def test_a_record_too_long_for_one_task_refuses_its_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(HEADER + '"' + "x\n" * 9 + '"\n')
+    monkeypatch.setattr("tamiz.sources.csv_records.MAX_RECORD_LINES", 9)
+    with pytest.raises(FeedError, match="quote is not closed"):
+        Deliveries.read(spark, str(tmp_path)).require_records()
+
+
 def test_another_encoding_is_refused(spark, tmp_path):
     (tmp_path / "ventas.csv").write_text(HEADER + "2024-01-15,Ratón", encoding="latin-1")
     with pytest.raises(FeedError, match="not UTF-8"):
