@@ -1,44 +1,52 @@
 """Scoring sales by how surprising they are, given what the stored sales look like."""
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join, memory_bytes
+from tamiz.operators.joins import lookup_join
 from tamiz.operators.names import fold_names
 from tamiz.operators.ordered import running_totals
-from tamiz.schema import ROW_ORDER, TEXT_FIELDS
+from tamiz.schema import DEFAULTS, NULL_WORD, ROW_ORDER, TEXT_FIELDS
 from tamiz.scratch import materialize
 
-# Each conditional frequency starts from this many imagined sales that follow the overall one.
+# Each conditional frequency starts from this many imagined sales that follow the overall one, and
+# a product needs this many sales before its own amounts set the standard.
 _PRIOR_SALES = 5
 
-_AMOUNTS = ("cantidad", "precio_unitario")
+# Each name that is judged, with the field that it is judged against.
+_NAMES = {"producto": None, "categoria": "producto", "region": "cliente_id", "vendedor": "region"}
 _CASE = ("aspect", "given", "value")
 
+# Amounts are compared in doublings. Their spread is that of a normal distribution with the same
+# tenth and ninetieth percentile, and at least half a doubling, so that a discount is no surprise.
+_AMOUNTS = ("cantidad", "precio_unitario")
+_DECILES_APART = 2.563
+_LEAST_SPREAD = 0.5
+
 
 def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each clean feed row its ``anomaly_score``, ``main_cause`` and ``anomaly_rank``.
 
-    A sale is taken apart into aspects: its product, its price against the product's usual one, its
-    category given the product, its quantity and region given the customer, and its seller given
-    the region. The score is the sum of their surprises in bits, from smoothed frequencies among
-    ``sales``. The main cause is the aspect that most exceeds its usual surprise.
+    A sale is taken apart into aspects. Its product, its category given the product, its region
+    given the customer and its seller given the region are judged by smoothed frequencies among
+    ``sales``. Its quantity and price are judged by their distance from the product's median, which
+    counts without limit. The score sums the bits by which each aspect surprises more than usual,
+    and the main cause contributes most. A missing value is no evidence either way.
     """
     feed = materialize(feed)
-    known = materialize(fold_names(sales, *TEXT_FIELDS).select(*TEXT_FIELDS, *_AMOUNTS))
-    median_price = F.percentile_approx("precio_unitario", 0.5, 100).alias("usual")
-    usual_prices = materialize(known.groupBy("producto").agg(median_price))
-    seen = materialize(_aspects(known, usual_prices).groupBy(*_CASE).count())
-
-    observed = _aspects(fold_names(feed, *TEXT_FIELDS), usual_prices, ROW_ORDER)
-    excess = F.struct(F.col("bits") - F.col("entropy"), "aspect")
-    scores = materialize(
-        _with_surprise(observed, seen)
-        .groupBy(ROW_ORDER)
-        .agg(F.sum("bits").alias("bits"), F.max_by("aspect", excess).alias("main_cause"))
+    known, observed = materialize(_comparable(sales)), _comparable(feed, ROW_ORDER)
+    surprises = _name_surprises(observed, known).union(_amount_surprises(observed, known))
+    # Decimals, so that the sums do not depend on the order of the rows.
+    bits = F.col("bits").cast("decimal(14,4)")
+    scores = surprises.groupBy(ROW_ORDER).agg(
+        F.sum(bits).alias("bits"), F.max_by("aspect", F.struct(bits, "aspect")).alias("main_cause")
     )
+    every_row = materialize(feed.select(ROW_ORDER).join(scores, ROW_ORDER, "left").fillna(0))
     ranked = running_totals(
-        scores.withColumn("normality", -F.col("bits")),
+        every_row.withColumn("normality", -F.col("bits")),
         keys=[],
         order=["normality", ROW_ORDER],
         sums={"anomaly_rank": F.lit(1)},
@@ -47,46 +55,71 @@ def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     return feed.join(ranked.select(ROW_ORDER, score, "main_cause", "anomaly_rank"), ROW_ORDER)
 
 
-def _aspects(rows: DataFrame, usual_prices: DataFrame, *keep: str) -> DataFrame:
-    """One row per sale and aspect. A product never seen has no usual price to be judged by."""
+def _comparable(rows: DataFrame, *keep: str) -> DataFrame:
+    """Names as keys, null where they only stand for a missing one, and amounts in doublings."""
+
+    def name(field: str) -> Column:
+        is_missing = F.col(field).isin("", NULL_WORD, DEFAULTS.get(field, "").lower())
+        return F.when(~is_missing, F.col(field)).alias(field)
+
+    def doublings(field: str) -> Column:
+        amount = F.col(field).cast("double")
+        return F.when(amount > 0, F.log2(F.least(amount, F.lit(sys.float_info.max)))).alias(field)
+
+    folded = fold_names(rows, *TEXT_FIELDS)
+    return folded.select(*keep, *map(name, TEXT_FIELDS), *map(doublings, _AMOUNTS))
+
 
-    def doublings(amount: Column) -> Column:
-        return F.round(F.log2(amount)).try_cast("int").cast("string")
+def _amount_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
+    def stacked(rows: DataFrame, *keep: str) -> DataFrame:
+        amounts = rows.unpivot(["producto", *keep], list(_AMOUNTS), "aspect", "value")
+        return amounts.where(F.isnotnull("value"))
 
-    relative_price = F.try_divide(F.col("precio_unitario").cast("double"), "usual")
-    aspects = {
-        "producto": (F.lit(None), "producto"),
-        "precio_unitario": (F.lit(None), doublings(relative_price)),
-        "categoria": ("producto", "categoria"),
-        "cantidad": ("cliente_id", doublings(F.col("cantidad"))),
-        "region": ("cliente_id", "region"),
-        "vendedor": ("region", "vendedor"),
-    }
-    cases = F.array(*(F.array(F.lit(name), *pair) for name, pair in aspects.items()))
+    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
+    overall = stacked(known).groupBy("aspect").agg(deciles.alias("overall"))
+    by_product = stacked(known).groupBy("aspect", "producto").agg(
+        F.when(F.count("producto") >= _PRIOR_SALES, deciles).alias("own")
+    )
+    usual = F.coalesce("own", "overall")
+    spread = F.greatest((usual[2] - usual[0]) / _DECILES_APART, F.lit(_LEAST_SPREAD))
+    distance = (F.col("value") - usual[1]) / spread
     return (
-        lookup_join(rows, usual_prices, ["producto"], "left", memory_bytes(usual_prices))
-        .select(*keep, "usual", F.explode(cases).alias("case"))
-        .withColumns({name: F.col("case")[at] for at, name in enumerate(_CASE)})
-        .where(F.isnotnull("usual") | (F.col("aspect") != "precio_unitario"))
-        .select(*keep, *_CASE)
+        lookup_join(stacked(observed, ROW_ORDER), by_product, ["aspect", "producto"], "left")
+        .join(F.broadcast(overall), "aspect")
+        .select(ROW_ORDER, "aspect", ((distance**2 - 1) / math.log(4)).alias("bits"))
     )
 
 
-def _with_surprise(observed: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add each aspect's surprise in ``bits``, as a decimal so that sums do not depend on order."""
+def _name_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
+    seen = materialize(_cases(known).groupBy(*_CASE).count())
     conditional = seen.where(F.isnotnull("given"))
     contexts = conditional.groupBy("aspect", "given").agg(F.sum("count").alias("with_given"))
     values = seen.groupBy("aspect", "value").agg(F.sum("count").alias("with_value"))
+    counted = cases = _cases(observed, ROW_ORDER)
     for counts in (conditional, contexts, values):
         keys = [name for name in _CASE if name in counts.columns]
-        observed = lookup_join(observed, counts, keys, "left")
+        counted = lookup_join(counted, counts, keys, "left", base=cases)
 
     with_value = F.col("with_value")
     sales = F.sum(with_value)
     entropy = F.log2(sales) - F.sum(with_value * F.log2(with_value)) / sales
-    six_aspects = values.groupBy("aspect").agg(sales.alias("sales"), entropy.alias("entropy"))
-    counted = observed.join(F.broadcast(six_aspects), "aspect", "left").fillna(0)
+    aspects = values.groupBy("aspect").agg(sales.alias("sales"), entropy.alias("entropy"))
 
     overall = (with_value + 0.5) / (F.col("sales") + 1)
     chance = (F.col("count") + _PRIOR_SALES * overall) / (F.col("with_given") + _PRIOR_SALES)
-    return counted.withColumn("bits", (-F.log2(chance)).cast("decimal(8,4)"))
+    return (
+        counted.join(F.broadcast(aspects), "aspect")
+        .fillna(0)
+        .select(ROW_ORDER, "aspect", (-F.log2(chance) - F.col("entropy")).alias("bits"))
+    )
+
+
+def _cases(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per sale and name that it has."""
+
+    def case(name: str, given: str | None) -> Column:
+        parts = (F.lit(name), F.col(given) if given else F.lit(None), F.col(name))
+        return F.struct(*(part.cast("string").alias(label) for part, label in zip(parts, _CASE)))
+
+    cases = F.array(*(case(name, given) for name, given in _NAMES.items()))
+    return rows.select(*keep, F.inline(cases)).where(F.isnotnull("value"))

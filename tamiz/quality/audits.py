@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.dates import month_of, parse_sale_time, period, utc_date
-from tamiz.functions.numbers import finite, parse_free_form_number, parse_number
+from tamiz.functions.numbers import finite, parse_free_form_number, parse_number, ratio
 from tamiz.functions.text import name_key
 from tamiz.operators.dedup import keep_first
 from tamiz.operators.joins import lookup_join, memory_bytes
@@ -70,17 +70,25 @@ def ambiguous_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def date_conventions(raw: DataFrame) -> DataFrame:
+def date_conventions(raw: DataFrame, min_dates: int = 20, min_percent: int = 95) -> DataFrame:
     """Whether each region writes the day or the month first, going by its unambiguous dates.
 
     Of the dates that end in their year, those with a day above 12 show their order, and those whose
     day and month could be swapped are ``ambiguous``: they are misread if the order is taken wrong.
+    A region has a convention if ``min_percent`` of its telling dates agree, and is otherwise
+    ``mixed``. With fewer than ``min_dates`` of them it is ``unknown``.
     """
     moment, leading = F.col("moment"), F.col("leading")
     day = F.day(moment)
     day_first = F.count_if((day > 12) & (leading == day))
     month_first = F.count_if((day > 12) & (leading != day))
-    convention = F.when(day_first > month_first, "day_first").when(month_first > 0, "month_first")
+    telling = day_first + month_first
+    convention = (
+        F.when(telling < min_dates, "unknown")
+        .when(day_first * 100 >= telling * min_percent, "day_first")
+        .when(month_first * 100 >= telling * min_percent, "month_first")
+        .otherwise("mixed")
+    )
     return (
         clean_text(raw.where(F.col("fecha").rlike(_YEAR_LAST)))
         .withColumn("moment", parse_sale_time(F.col("fecha")))
@@ -92,7 +100,8 @@ def date_conventions(raw: DataFrame) -> DataFrame:
             day_first.alias("day_first_dates"),
             month_first.alias("month_first_dates"),
             F.count_if((day <= 12) & (day != F.month(moment))).alias("ambiguous_dates"),
-            convention.otherwise("unknown").alias("convention"),
+            ratio(day_first, telling).alias("day_first_share"),
+            convention.alias("convention"),
         )
         .drop("key")
     )

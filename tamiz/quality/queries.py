@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.plans.cleaning import clean
 from tamiz.quality import audits, comparison, matching, profiles, rejects, runs, stored
+from tamiz.schema import QUARANTINE, RUN_LOG
 from tamiz.sources.snapshot import SNAPSHOT_DATE, read_feed, read_rejects, read_sales, read_table
-from tamiz.warehouse.catalog import QUARANTINE, RUN_LOG
 
 
 def null_profile(spark: SparkSession, snapshot: str) -> DataFrame:

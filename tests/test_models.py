@@ -213,17 +213,29 @@ def test_later_sales_change_no_prediction(spark, small_snapshot, model):
 
 def test_planted_anomalies_rank_high_with_their_cause(spark, medium_snapshot):
     sales = read_sales(spark, medium_snapshot)
-    held_out = sales.where("id % 10 = 0").withColumnRenamed("id", "row_order")
-    # Made-up faults: every 20th held-out sale gets a price a hundred times too high.
-    planted = F.col("row_order") % 200 == 0
-    price = F.col("precio_unitario") * F.when(planted, 100).otherwise(1)
-    feed = held_out.withColumns({"precio_unitario": price, "planted": planted})
+    feed = sales.where("id % 10 = 0").withColumnRenamed("id", "row_order")
+    # Made-up faults, each in every 50th held-out sale. A missing region is no anomaly.
+    faults = {
+        "precio_unitario": F.col("precio_unitario") * 100,
+        "cantidad": F.when(F.col("row_order") < 5000, float("inf")).otherwise(1e6),
+        "vendedor": F.lit("Nadie Conocido"),
+        "region": F.lit(None),
+    }
+    planted = F.get(F.lit(list(faults)), F.expr("int(row_order div 10 % 50)"))
+    for field, value in faults.items():
+        feed = feed.withColumn(field, F.when(planted == field, value).otherwise(F.col(field)))
+    feed = feed.withColumn("planted", F.coalesce(planted, F.lit("nothing")))
 
     scored = pd.DataFrame(records(anomaly_scores(feed, sales.where("id % 10 > 0"))))
 
     assert scored.sort_values("anomaly_rank").anomaly_score.is_monotonic_decreasing
-    assert area_under_curve(scored.anomaly_score, scored.planted) > 0.85
-    assert (scored[scored.planted].main_cause == "precio_unitario").mean() > 0.8
+    kinds = dict(list(scored.groupby("planted")))
+    for field in ("precio_unitario", "cantidad", "vendedor"):
+        compared = pd.concat([kinds[field], kinds["nothing"]], ignore_index=True)
+        assert area_under_curve(compared.anomaly_score, compared.planted == field) > 0.9
+        assert (kinds[field].main_cause == field).mean() > 0.8
+    assert kinds["cantidad"].anomaly_rank.max() < kinds["region"].anomaly_rank.min()
+    assert kinds["region"].anomaly_rank.median() > len(scored) / 4
 
 
 def test_learned_rules_pass_held_out_sales_and_catch_a_broken_field(spark, medium_snapshot):
