@@ -1,8 +1,10 @@
 """The command line: one subcommand per job, on a warehouse in the cluster's metastore."""
 
 import argparse
+import csv
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime
@@ -17,17 +19,16 @@ from tamiz.jobs.retention import RETENTION_YEARS, archive_expired, purge_expired
 from tamiz.plans.cleaning import CleanedFeed, clean
 from tamiz.plans.steps import CleaningOptions
 from tamiz.reports.standard import load_preview
+from tamiz.schema import QUARANTINE, SALES
 from tamiz.scratch import scratch_scope
 from tamiz.session import build_session
 from tamiz.sources.deliveries import Deliveries
-from tamiz.sources.jdbc import SalesDatabase
+from tamiz.sources.jdbc import SalesDatabase, read_properties
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
 
 logger = logging.getLogger("tamiz")
 
-_SHOWN_ROWS = 200
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its outcome. Returns the exit status: 0, or 1 if the job failed."""
@@ -39,16 +40,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             outcome = args.job(Warehouse(spark, args.database, args.location), run, args)
+            _print(outcome if outcome is not None else f"run {run.execution_id} completed")
     except TamizError as error:
         logger.error("run %s failed: %s", run.execution_id, error)
         return 1
-    if isinstance(outcome, DataFrame):
-        outcome.show(_SHOWN_ROWS, truncate=False)
-    else:
-        print(outcome or f"run {run.execution_id} completed")
     return 0
 
 
+def _print(outcome: DataFrame | str) -> None:
+    """A message, or every row of a table with tabs between its columns."""
+    if isinstance(outcome, str):
+        print(outcome)
+        return
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(outcome.columns)
+    writer.writerows(outcome.toLocalIterator())
+
+
 def _provision(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
     """Create the missing tables and views, and list all."""
     warehouse.provision(args.reset)
@@ -65,7 +73,8 @@ def _load(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> str:
         per_file=args.per_file,
         strict=args.strict,
         allow_empty=args.allow_empty,
-        database=SalesDatabase(args.jdbc_url) if args.jdbc_url else None,
+        database=_database(args) if args.jdbc_url else None,
+        log_starts=args.log_starts,
     )
     return json.dumps(asdict(metrics), default=str, indent=2)
 
@@ -103,6 +112,16 @@ def _preview(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFr
     return load_preview(warehouse.sales())
 
 
+def _database(args: argparse.Namespace) -> SalesDatabase:
+    return SalesDatabase(
+        args.jdbc_url,
+        {SALES: args.jdbc_table, QUARANTINE: args.jdbc_rejects_table},
+        read_properties(args.jdbc_properties) if args.jdbc_properties else {},
+        args.jdbc_batch_size,
+        args.jdbc_connections,
+    )
+
+
 def _cleaning(args: argparse.Namespace) -> CleaningOptions:
     return CleaningOptions(
         null_as_text=args.null_as_text,
@@ -136,17 +155,25 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--free-form-numbers", action="store_true", help="accept 1.234,50 and $5")
     feed.add_argument("--null-as-text", action="store_true", help="store missing text as nan")
 
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--jdbc-properties", help="a file with user=, password= and other options")
+    jdbc.add_argument("--jdbc-table", default=SALES, help="the database's sales table")
+    jdbc.add_argument("--jdbc-rejects-table", default=QUARANTINE, help="its quarantine")
+    jdbc.add_argument("--jdbc-batch-size", type=int, default=1000, help="rows per transaction")
+    jdbc.add_argument("--jdbc-connections", type=int, default=8, help="connections at a time")
+
     def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.lstrip("_"), parents=parents, help=job.__doc__)
         added.set_defaults(job=job)
         return added
 
     command(_provision).add_argument("--reset", action="store_true", help="empty the tables")
-    load = command(_load, feed)
+    load = command(_load, feed, jdbc)
     load.add_argument("--per-file", action="store_true", help="set unusable files aside")
     load.add_argument("--strict", action="store_true", help="fail if a sale breaks a table limit")
     load.add_argument("--allow-empty", action="store_true", help="accept a feed without records")
-    load.add_argument("--jdbc-url", help="also reload the sales table of this database")
+    load.add_argument("--jdbc-url", help="also store the sales and rejects in this database")
+    load.add_argument("--log-starts", action="store_true", help="also log each stage as it begins")
     command(_merge, feed)
     months = command(_backfill, feed)
     months.add_argument("first", type=_month, help="the first month, as yyyy-MM")

@@ -1,21 +1,22 @@
 """Loads that keep most of the sales table: upserts, corrections and backfills.
 
-Only the months that really change are rewritten.
+Only the days that really change are rewritten.
 """
 
-from datetime import datetime
+import calendar
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.dates import period
+from tamiz.errors import TamizError
 from tamiz.operators.dedup import keep_first
 from tamiz.operators.joins import broadcast_if_small, lookup_join, memory_bytes
 from tamiz.plans.changes import UPSERT, latest_changes, unusable_changes, usable_changes
 from tamiz.plans.cleaning import CleanedFeed
-from tamiz.schema import PERIOD, ROW_ORDER, SALE_FIELDS, SALE_KEY
+from tamiz.schema import ROW_ORDER, SALE_FIELDS, SALE_KEY, SALES
 from tamiz.scratch import materialize, scratch_scope
-from tamiz.warehouse.catalog import SALES, Warehouse, months_of
+from tamiz.warehouse.catalog import Warehouse, days_of
 from tamiz.warehouse.quarantine import quarantine
 from tamiz.warehouse.run_log import Run
 from tamiz.warehouse.sales import new_sales, plan_edits
@@ -34,7 +35,7 @@ def merge_feed(warehouse: Warehouse, feed: CleanedFeed, run: Run) -> None:
     with scratch_scope(warehouse.spark):
         feed = feed.materialized()
         incoming = materialize(keep_first(feed.loadable(), SALE_KEY, ROW_ORDER))
-        stored = warehouse.sales(months_of(incoming, period("fecha")))
+        stored = warehouse.sales(days_of(incoming, "fecha"))
 
         details = incoming.select(*SALE_KEY, ROW_ORDER, F.struct(*_DETAILS).alias("incoming"))
         matches = materialize(lookup_join(stored, details, SALE_KEY, size=memory_bytes(details)))
@@ -47,8 +48,8 @@ def merge_feed(warehouse: Warehouse, feed: CleanedFeed, run: Run) -> None:
         inserts = new_sales(materialize(unmatched), run, warehouse.last_id(SALES))
 
         rewrite = plan_edits(warehouse, updates.unionByName(inserts, allowMissingColumns=True))
-        quarantine(warehouse, feed.rejects(), run)
-        warehouse.replace_months(rewrite.months, rewrite.sales)
+        quarantine(warehouse, feed.rejects(), run, feed.reject_blocks())
+        warehouse.replace_days(rewrite.days, rewrite.sales)
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
@@ -58,7 +59,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
         set_changes_aside(warehouse, changes, run)
         winners = latest_changes(usable_changes(changes))
         rewrite = plan_edits(warehouse, edits_for(warehouse.sales(), winners))
-        warehouse.replace_months(rewrite.months, rewrite.sales)
+        warehouse.replace_days(rewrite.days, rewrite.sales)
 
 
 def set_changes_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
@@ -97,16 +98,19 @@ def backfill(warehouse: Warehouse, feed: CleanedFeed, first: str, last: str, run
 
     New ids continue from the largest one outside the range, so a second backfill gives the same.
     """
-    months = _months_between(first, last)
+    start, end = _day_range(first, last)
+    in_range = F.col("fecha").between(start, end)
     warehouse.provision()
     with scratch_scope(warehouse.spark):
-        incoming = materialize(feed.loadable().where(period("fecha").isin(months)))
-        others = warehouse.table(SALES).where(~F.col(PERIOD).isin(months))
-        last_id = others.agg(F.max("id")).first()[0] or 0
-        warehouse.replace_months(months, new_sales(incoming, run, last_id))
-
-
-def _months_between(first: str, last: str) -> list[str]:
-    start, end = (datetime.strptime(month, "%Y-%m") for month in (first, last))
-    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
-    return [f"{number // 12:04}-{number % 12 + 1:02}" for number in numbers]
+        incoming = materialize(feed.loadable().where(in_range))
+        last_id = warehouse.sales().where(~in_range).agg(F.max("id")).first()[0] or 0
+        stored_days = [day for day in warehouse.days() if start <= day <= end]
+        days = {*stored_days, *days_of(incoming, "fecha")}
+        warehouse.replace_days(days, new_sales(incoming, run, last_id))
+
+
+def _day_range(first: str, last: str) -> tuple[date, date]:
+    start, end = (datetime.strptime(month, "%Y-%m").date() for month in (first, last))
+    if end < start:
+        raise TamizError(f"the range ends in {last}, before it starts in {first}")
+    return start, end.replace(day=calendar.monthrange(end.year, end.month)[1])

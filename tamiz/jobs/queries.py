@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.errors import FeedError
+from tamiz.functions.dates import period
 from tamiz.functions.numbers import not_positive, sum_revenue
 from tamiz.jobs.etl import FILE_ACCOUNTS, load, run_etl
 from tamiz.jobs.incremental import apply_changes, backfill, merge_feed
@@ -19,12 +20,12 @@ from tamiz.jobs.retention import archive_expired, purge_expired, read_archive
 from tamiz.jobs.screening import gate_by_day, screen
 from tamiz.operators.validation import Lookup
 from tamiz.plans.cleaning import clean
-from tamiz.schema import PERIOD, REASON, SALE_FIELDS
+from tamiz.schema import PERIOD, QUARANTINE, REASON, RUN_LOG, SALE_FIELDS, SALES
 from tamiz.scratch import materialize, new_folder, scratch_scope
 from tamiz.sources.jdbc import SalesDatabase
 from tamiz.sources.replay import REPLAYED_FILES, write_delivered_files, write_feed_csv
 from tamiz.sources.snapshot import SNAPSHOT_TIME, read_feed, read_sales, read_table
-from tamiz.warehouse.catalog import QUARANTINE, RUN_LOG, SALES, Warehouse
+from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.quarantine import quarantine
 from tamiz.warehouse.run_log import Run
 from tamiz.warehouse.sales import new_sales
@@ -176,7 +177,7 @@ def backfill_months(
     """Each month's figures after the months ``first`` to ``last`` are reloaded from the feed."""
     warehouse = sandbox_of(spark, snapshot, SALES)
     backfill(warehouse, clean(read_feed(spark, snapshot)), first, last, FIRST_RUN)
-    return warehouse.table(SALES).groupBy(PERIOD).agg(
+    return warehouse.sales().withColumn(PERIOD, period("fecha")).groupBy(PERIOD).agg(
         F.col(PERIOD).between(first, last).alias("reloaded"),
         F.count("*").alias("total_transacciones"),
         F.sum("cantidad").alias("unidades_vendidas"),

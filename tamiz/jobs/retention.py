@@ -35,12 +35,11 @@ def retention_cutoff(today: date, years: int = RETENTION_YEARS) -> date:
 def purge_expired(warehouse: Warehouse, today: date, years: int = RETENTION_YEARS) -> str:
     """Delete the sales dated before the cutoff, and return a message that names it.
 
-    Older months are dropped without being read; only the cutoff's own month is rewritten.
+    Their partitions are dropped; nothing is read or rewritten.
     """
     warehouse.provision()
     cutoff = retention_cutoff(today, years)
-    survivors = warehouse.sales([f"{cutoff:%Y-%m}"]).where(F.col("fecha") >= cutoff)
-    warehouse.replace_months(_months_up_to(warehouse, cutoff), survivors)
+    warehouse.drop_days(_days_before(warehouse, cutoff))
     return f"Deleted the sales dated before {cutoff}"
 
 
@@ -54,14 +53,16 @@ def archive_expired(
     warehouse.provision()
     spark = warehouse.spark
     cutoff = retention_cutoff(today, years)
-    expired = warehouse.sales(_months_up_to(warehouse, cutoff)).where(F.col("fecha") < cutoff)
+    days = _days_before(warehouse, cutoff)
+    expired = warehouse.sales(days)
+    in_their_months = F.col(PERIOD).isin(sorted({day.isoformat()[:7] for day in days}))
 
-    pending = _matching(expired, read_archive(spark, folder), "anti")
+    pending = _matching(expired, read_archive(spark, folder).where(in_their_months), "anti")
     monthly = pending.withColumn(PERIOD, period("fecha")).hint("rebalance", PERIOD)
     writer = monthly.write.options(**_ARCHIVE_CSV, maxRecordsPerFile=_ROWS_PER_ARCHIVE_FILE)
     writer.mode("append").partitionBy(PERIOD).csv(folder)
 
-    archived = _matching(read_archive(spark, folder), expired, "semi")
+    archived = _matching(read_archive(spark, folder).where(in_their_months), expired, "semi")
     found, wanted = _rows_and_revenue(archived), _rows_and_revenue(expired)
     if found != wanted:
         raise VerificationError(f"the archive has rows and revenue {found}, not {wanted}")
@@ -81,8 +82,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], schema).limit(0)
 
 
-def _months_up_to(warehouse: Warehouse, cutoff: date) -> list[str]:
-    return [month for month in warehouse.months() if month <= f"{cutoff:%Y-%m}"]
+def _days_before(warehouse: Warehouse, cutoff: date) -> list[date]:
+    return [day for day in warehouse.days() if day < cutoff]
 
 
 def _rows_and_revenue(sales: DataFrame) -> tuple:

@@ -54,7 +54,7 @@ def gate_by_day(warehouse: Warehouse, raw: DataFrame, run: Run, max_percent: int
 
         held_days = verdicts.select("received_on", "held")
         sales = lookup_join(feed.loadable("received_on"), held_days, ["received_on"])
-        quarantine(warehouse, feed.rejects(), run)
+        quarantine(warehouse, feed.rejects(), run, feed.reject_blocks())
         warehouse.replace(HELD, sales.where(F.col("held")).drop("held"))
         warehouse.replace(PUBLISHED, sales.where(~F.col("held")).drop("held"))
 

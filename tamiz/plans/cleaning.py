@@ -10,6 +10,7 @@ from tamiz.errors import LimitError
 from tamiz.functions.numbers import ratio, sum_counts
 from tamiz.functions.payload import sale_payload
 from tamiz.operators.dedup import keep_first
+from tamiz.operators.ordered import block_of
 from tamiz.operators.validation import failed_codes, require_columns, validate
 from tamiz.plans.rules import limit_rules, sale_rules, stored_value
 from tamiz.plans.steps import CleaningOptions, normalize
@@ -67,48 +68,42 @@ class CleanedFeed:
 
     def counters(self) -> DataFrame:
         """One row: the six cleaning counters, the rejection rate and the rows of each outcome."""
-        original = sum_counts("copies")
-        rejected, *fits = outcome_counts()
-        return self.rows.agg(
-            original.alias("original_count"),
-            *(sum_counts(flag).alias(name) for name, flag in _COUNTED_FLAGS.items()),
-            (original - F.count("*")).alias("duplicates_removed"),
-            rejected,
-            F.count_if(_is_valid()).alias("records_out"),
-            ratio(F.count_if(~_is_valid()) * 100, original).alias("rejection_rate"),
-            *fits,
-        )
+        return _counters(self.rows.agg(*_tallies()))
 
     @cached_property
     def totals(self) -> dict[str, float | None]:
         """The ``counters`` by name."""
-        return self.counters().first().asDict()
+        return _counters(self._blocks).first().asDict()
+
+    def loadable_blocks(self) -> DataFrame:
+        """The counts by which ``number_rows`` numbers ``loadable``."""
+        return self._blocks.select("block", F.col("loadable").alias("count"))
+
+    def reject_blocks(self) -> DataFrame:
+        """The counts by which ``number_rows`` numbers ``rejects``."""
+        return self._blocks.select("block", F.expr("rejected + over_limit").alias("count"))
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """One pass over the rows serves the totals and both numberings."""
+        return materialize(self.rows.groupBy(block_of(ROW_ORDER)).agg(*_tallies()))
 
     def require_within_limits(self) -> None:
         """Strict mode: raise ``LimitError`` if any valid sale does not fit the table."""
-        over_limit = self.rows.where(~_is_loadable())
-        count, first, codes = over_limit.agg(
-            F.count("*"), F.min(ROW_ORDER), F.min_by("violations", ROW_ORDER)
-        ).first()
-        if count:
+        if count := self.totals["over_limit"]:
+            over = self.rows.where(~_is_loadable())
+            first, codes = over.agg(F.min(ROW_ORDER), F.min_by("violations", ROW_ORDER)).first()
             raise LimitError(f"{count} row(s) break a table limit, first row {first}: {codes}")
 
 
-def clean(
-    raw: DataFrame, options: CleaningOptions = CleaningOptions(), **over_copies: Column
-) -> CleanedFeed:
-    """Clean, deduplicate and validate a raw feed whose unique ``row_order`` says what came first.
-
-    ``over_copies`` names further aggregates over all records of a sale. The feed may be a stream;
-    the deduplication then keeps its groups in the state store.
-    """
+def clean(raw: DataFrame, options: CleaningOptions = CleaningOptions()) -> CleanedFeed:
+    """Clean, deduplicate and validate a raw feed whose unique ``row_order`` says what is first."""
     require_columns(raw, [ROW_ORDER, *FEED_FIELDS])
     # Each record takes its verdict along through deduplication. Were it reached afterwards, Spark
     # would push filters on it down to the scan, and parse everything twice.
     judged = validate(normalize(raw, options), {**sale_rules(), **options.extra_rules})
     flags = {flag: F.sum(F.col(flag).cast("int")) for flag in _COUNTED_FLAGS.values()}
-    measures = {"copies": F.count("*"), **flags, **over_copies}
-    firsts = keep_first(judged, SALE_KEY, ROW_ORDER, measures)
+    firsts = keep_first(judged, SALE_KEY, ROW_ORDER, {"copies": F.count("*"), **flags})
     violations = F.when(_is_valid(), failed_codes(limit_rules()))
     return CleanedFeed(firsts.withColumn("violations", violations))
 
@@ -127,6 +122,26 @@ def loadable_total() -> Column:
     return F.when(_is_loadable(), stored_value("total"))
 
 
+def _tallies() -> list[Column]:
+    sums = ("copies", *_COUNTED_FLAGS.values())
+    return [*(F.sum(name).alias(name) for name in sums), *outcome_counts()]
+
+
+def _counters(tallies: DataFrame) -> DataFrame:
+    original, rejected = sum_counts("copies"), sum_counts("rejected")
+    over_limit, loadable = sum_counts("over_limit"), sum_counts("loadable")
+    return tallies.agg(
+        original.alias("original_count"),
+        *(sum_counts(flag).alias(name) for name, flag in _COUNTED_FLAGS.items()),
+        (original - rejected - over_limit - loadable).alias("duplicates_removed"),
+        rejected.alias("rejected"),
+        (over_limit + loadable).alias("records_out"),
+        ratio(rejected * 100, original).alias("rejection_rate"),
+        over_limit.alias("over_limit"),
+        loadable.alias("loadable"),
+    )
+
+
 def _is_valid() -> Column:
     return F.col(REASON) == ""
 

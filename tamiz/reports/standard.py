@@ -19,17 +19,16 @@ SELECT min(categoria) AS categoria,
        sum(sales) AS total_transacciones,
        sum(units) AS unidades_vendidas,
        {_AMOUNTS},
-       min(first_day) AS primera_venta,
-       max(last_day) AS ultima_venta
+       min(fecha) AS primera_venta,
+       max(fecha) AS ultima_venta
 FROM {{subtotals}}
 GROUP BY {name_key_sql("categoria")}
 """
 
 _CATEGORY_SUBTOTALS = """
-SELECT categoria, trunc(fecha, 'month') AS month, count(*) AS sales, sum(cantidad) AS units,
-       sum(total) AS revenue, min(fecha) AS first_day, max(fecha) AS last_day
+SELECT categoria, fecha, count(*) AS sales, sum(cantidad) AS units, sum(total) AS revenue
 FROM {sales}
-GROUP BY categoria, trunc(fecha, 'month')
+GROUP BY categoria, fecha
 """
 
 _BY_REGION = f"""
@@ -72,7 +71,7 @@ def by_category(sales: DataFrame) -> DataFrame:
 
 
 def category_subtotals(sales: DataFrame) -> DataFrame:
-    """The category report's figures per exact spelling and ``month``."""
+    """The category report's figures per exact spelling and day."""
     return sales.sparkSession.sql(_CATEGORY_SUBTOTALS, sales=sales)
 
 

@@ -10,9 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams remember every sale they have seen, which outgrows the executors' heap.
+    # The stream of corrections remembers each changed sale, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Even a small load fills hundreds of daily partitions: write them on all cores, and list them
+    # in a few tasks instead of one each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A job runs many small plans: keep their compiled code, and build them without call tracing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,105 +1,194 @@
-"""The sales table of a relational database."""
+"""The sales, quarantine and log tables of a relational database."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from pathlib import Path
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tamiz.errors import VerificationError
-from tamiz.schema import NOT_NULL_FIELDS, SALES_COLUMNS, TEXT_LIMITS
-from tamiz.scratch import materialize
+from tamiz.operators.dedup import subtract_earliest
+from tamiz.operators.ordered import number_rows
+from tamiz.schema import (
+    CORE_COLUMNS,
+    NOT_NULL_FIELDS,
+    QUARANTINE,
+    REASON,
+    ROW_ORDER,
+    SALES,
+    TEXT_LIMITS,
+)
+from tamiz.scratch import materialize, new_folder
+
+logger = logging.getLogger(__name__)
+
+# Session settings under this prefix, such as ``user`` and ``password``, become JDBC options.
+OPTION_SETTINGS = "spark.tamiz.jdbc."
+
+# SQLSTATE codes as Derby, MySQL, PostgreSQL and SQL Server report them.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42S02", "42P01", "S0002"}
+_DUPLICATE_KEY = {"23505", "23000"}
+# The type for text of any length, where it is not called ``text``.
+_LONG_TEXT = {"derby": "clob", "mariadb": "longtext", "mysql": "longtext"}
 
 
 @dataclass(frozen=True)
 class SalesDatabase:
-    """Where the table is, and how hard to push it.
+    """Where the tables are, and how hard to push them.
 
-    ``options`` are further Spark JDBC options, such as ``user`` and ``password``. At most
-    ``connections`` tasks talk to the database at a time.
+    ``names`` gives the database's name for a table where it differs from the warehouse's.
+    ``options`` are further Spark JDBC options, such as ``user`` and ``password``. One transaction
+    inserts at most ``batch_size`` rows, and at most ``connections`` are open at a time.
     """
 
     url: str = field(repr=False)
-    table: str = "ventas"
+    names: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
     connections: int = 8
 
     def reload(self, sales: DataFrame) -> int:
-        """Empty the table, creating it if need be, insert ``sales`` and return the checked count.
-
-        Each connection inserts its share in batches inside one transaction, so a failed batch is
-        rolled back and its error raised. An executor lost just after committing makes its retry
-        collide with the primary key; one more pass then adds whatever is still missing.
+        """Empty the sales table, creating it if need be, and ``append`` the given sales."""
+        self.create(sales.sparkSession, SALES)
+        self._execute(sales.sparkSession, f"TRUNCATE TABLE {self._name(SALES)}")
+        return self.append(SALES, sales)
+
+    def add_rejects(self, rejects: DataFrame, execution_id: str) -> int:
+        """Append a run's quarantine rows under the next free ids, less those it stored before."""
+        spark = rejects.sparkSession
+        self.create(spark, QUARANTINE)
+        stored = self.read(spark, QUARANTINE).where(F.col("execution_id") == execution_id)
+        rejects = rejects.withColumnRenamed("id", ROW_ORDER)
+        if not stored.isEmpty():
+            rejects = subtract_earliest(rejects, stored, ["raw_data", REASON], ROW_ORDER)
+        (last_id,) = self.aggregate(spark, QUARANTINE, "MAX(id)")
+        return self.append(QUARANTINE, number_rows(rejects, ROW_ORDER, "id", last_id or 0))
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Insert rows with distinct ids, check the table's count, and return how many they were.
+
+        Spark commits once per task, so each batch gets a task of its own, and the tasks run in
+        waves of ``connections``. A failed batch is rolled back and its error raised.
         """
-        spark = sales.sparkSession
-        sales = materialize(sales.select(*SALES_COLUMNS))
-        expected = sales.count()
-        self._empty_table(spark)
+        spark = rows.sparkSession
+        rows = materialize(rows.select(*CORE_COLUMNS[table]))
+        count, per_wave = rows.count(), self.batch_size * self.connections
+        (before,) = self.aggregate(spark, table, "COUNT(*)")
+
+        folder = new_folder(spark, "waves")
+        numbered = number_rows(rows, "id", "number", after=-1)
+        waves = numbered.withColumn("wave", F.expr(f"number div {per_wave}"))
+        waves.repartition("wave").write.partitionBy("wave").parquet(folder)
+        for wave in range(-(-count // per_wave)):
+            self._insert(table, spark.read.schema(numbered.schema).parquet(f"{folder}/wave={wave}"))
+
+        (after,) = self.aggregate(spark, table, "COUNT(*)")
+        if after != before + count:
+            raise VerificationError(f"{self._name(table)} holds {after} rows, not {before + count}")
+        return count
+
+    def create(self, spark: SparkSession, table: str) -> None:
+        """Create a table if it is missing. Other failures, such as a refused login, are raised."""
         try:
-            self._insert(sales)
-        except Py4JJavaError:
-            self._insert(materialize(sales.join(self.read(spark), "id", "anti")))
-        (stored,) = self._query(spark, "COUNT(*) AS stored_rows")
-        if stored != expected:
-            raise VerificationError(f"{self.table} holds {stored} rows, not {expected}")
-        return expected
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, read in ranges of ids over all connections."""
-        low, high = self._query(spark, "MIN(id) AS low_id, MAX(id) AS high_id")
+            self._execute(spark, f"SELECT 1 FROM {self._name(table)} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if _NO_SUCH_TABLE.isdisjoint(_sql_states(error)):
+                raise
+            self._execute(spark, f"CREATE TABLE {self._name(table)} ({self._definition(table)})")
+
+    def read(self, spark: SparkSession, table: str = SALES) -> DataFrame:
+        """A whole table in the warehouse's types, read in ranges of ids over all connections."""
+        low, high = self.aggregate(spark, table, "MIN(id)", "MAX(id)")
         ranges = self._reader(spark).options(
-            dbtable=self.table,
+            dbtable=self._name(table),
             partitionColumn="id",
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self.connections,
             fetchsize=self.batch_size,
         )
-        return ranges.load().select(*SALES_COLUMNS).toDF(*SALES_COLUMNS)
-
-    def _insert(self, sales: DataFrame) -> None:
-        shares = sales.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
-        spelled = {name.lower(): name for name in self._columns(sales.sparkSession)}
-        writer = shares.withColumnsRenamed(spelled).write.options(batchsize=self.batch_size)
-        writer.jdbc(self.url, self.table, "append", dict(self.options))
+        columns = CORE_COLUMNS[table].items()
+        return ranges.load().select([F.col(name).cast(kind).alias(name) for name, kind in columns])
 
-    def _columns(self, spark: SparkSession) -> list[str]:
-        return self._reader(spark).option("dbtable", self.table).load().columns
+    def aggregate(self, spark: SparkSession, table: str, *aggregates: str) -> tuple:
+        """SQL aggregates over a table, computed by the database."""
+        named = ", ".join(f"{text} AS figure{number}" for number, text in enumerate(aggregates))
+        query = f"SELECT {named} FROM {self._name(table)}"
+        return tuple(self._reader(spark).option("query", query).load().first())
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**self.options, url=self.url)
+    def _insert(self, table: str, wave: DataFrame) -> None:
+        """An executor lost just after committing makes its retry collide with the primary key."""
+        spark = wave.sparkSession
+        target = self._reader(spark).option("dbtable", self._name(table)).load()
+        spelled = {name.lower(): name for name in target.columns}
+        task = F.expr(f"int(number div {self.batch_size} % {self.connections})")
 
-    def _query(self, spark: SparkSession, aggregates: str) -> tuple:
-        query = f"SELECT {aggregates} FROM {self.table}"
-        return tuple(self._reader(spark).option("query", query).load().first())
+        def write(rows: DataFrame) -> None:
+            batches = rows.repartitionById(self.connections, task).drop("number")
+            writer = batches.withColumnsRenamed(spelled).write.options(batchsize=self.batch_size)
+            writer.jdbc(self.url, self._name(table), "append", self._options(spark))
 
-    def _empty_table(self, spark: SparkSession) -> None:
         try:
-            self._columns(spark)
-        except (Py4JJavaError, PySparkException):
-            self._execute(spark, f"CREATE TABLE {self.table} ({_column_definitions()})")
-        else:
-            self._execute(spark, f"TRUNCATE TABLE {self.table}")
+            write(wave)
+        except Py4JJavaError as error:
+            if _DUPLICATE_KEY.isdisjoint(_sql_states(error)):
+                raise
+            logger.warning("%s has some of these rows already; adding the rest", self._name(table))
+            in_wave = F.col("id").between(*wave.agg(F.min("id"), F.max("id")).first())
+            write(materialize(wave.join(target.where(in_wave).select("id"), "id", "anti")))
+
+    def _name(self, table: str) -> str:
+        return self.names.get(table, table)
+
+    def _options(self, spark: SparkSession) -> dict[str, str]:
+        from_settings = {
+            name.removeprefix(OPTION_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTION_SETTINGS)
+        }
+        return {**from_settings, **self.options}
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self._options(spark)).option("url", self.url)
 
     def _execute(self, spark: SparkSession, statement: str) -> None:
         """Run a statement over plain JDBC, since Spark's writer cannot declare a primary key."""
         properties = spark._jvm.java.util.Properties()
-        for name, value in self.options.items():
+        for name, value in self._options(spark).items():
             properties.setProperty(name, value)
         connect = spark._jvm.java.sql.DriverManager.getConnection
         with closing(connect(self.url, properties)) as connection:
             connection.createStatement().execute(statement)
 
-
-def _column_definitions() -> str:
-    """Text columns are twice their limit, as some databases count UTF-16 units."""
-    types = {**SALES_COLUMNS, **{name: f"varchar({2 * n})" for name, n in TEXT_LIMITS.items()}}
-    required = ("id", *NOT_NULL_FIELDS)
-    columns = [
-        f"{name} {kind} NOT NULL" if name in required else f"{name} {kind}"
-        for name, kind in types.items()
-    ]
-    return ", ".join([*columns, "PRIMARY KEY (id)"])
+    def _definition(self, table: str) -> str:
+        """Text columns are twice their limit, as some databases count UTF-16 units."""
+        limits = {**TEXT_LIMITS, "execution_id": 50}
+        columns = []
+        for name, kind in CORE_COLUMNS[table].items():
+            if name in limits:
+                kind = f"varchar({2 * limits[name]})"
+            elif kind == "string":
+                kind = _LONG_TEXT.get(self.url.split(":")[1], "text")
+            columns.append(f"{name} {kind}" + " NOT NULL" * (name in ("id", *NOT_NULL_FIELDS)))
+        return ", ".join([*columns, "PRIMARY KEY (id)"])
+
+
+def read_properties(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a local file, which keeps a password off the command line."""
+    lines = map(str.strip, Path(path).read_text(encoding="utf-8").splitlines())
+    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, _, value in pairs}
+
+
+def _sql_states(error: Py4JJavaError) -> Iterator[str]:
+    cause = error.java_exception
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "java.sql.SQLException"):
+            yield cause.getSQLState()
+        cause = cause.getCause()

@@ -1,31 +1,36 @@
 """Keeping the sales table and the category report current under a stream of changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tamiz.functions.dates import period
 from tamiz.jobs.incremental import edits_for, set_changes_aside
+from tamiz.operators.joins import broadcast_if_small
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.changes import change_rules, latest_changes, usable_changes
 from tamiz.reports.standard import category_subtotals, combine_category_subtotals
 from tamiz.schema import CHANGE_COLUMNS
 from tamiz.scratch import materialize
 from tamiz.streaming.inbox import Inbox
-from tamiz.warehouse.catalog import Warehouse
+from tamiz.warehouse.catalog import Warehouse, days_of, on_days
 from tamiz.warehouse.run_log import Run
 from tamiz.warehouse.sales import plan_edits
 
 LIVE_REPORT = "ventas_por_categoria_live"
 SUBTOTALS = "category_subtotals"
+SALE_DAYS = "sale_days"
+
+# One partition of ``sale_days`` covers 2^24 consecutive ids.
+ID_RANGE_BITS = 24
 
 
 def start_category_report(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Apply changes as they arrive, in any order, and keep ``ventas_por_categoria_live`` current.
 
     The state store holds each sale's latest change, deletions included, so an outdated one cannot
-    take effect. The report is added up from monthly subtotals, of which a batch recomputes only
-    those of the months it rewrites. No other job may change the sales meanwhile.
+    take effect. ``sale_days`` lists the days on which each id has been stored, so a batch reads and
+    rewrites only the days of its own sales. The report is added up from daily subtotals, of which a
+    batch recomputes those days. No other job may change the sales meanwhile.
     """
 
     def publish(subtotals: DataFrame) -> None:
@@ -35,17 +40,45 @@ def start_category_report(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def store(batch: DataFrame, run: Run) -> None:
         changes = materialize(batch.select(*CHANGE_COLUMNS), warehouse.spark)
         set_changes_aside(warehouse, changes, run)
-        rewrite = plan_edits(warehouse, edits_for(warehouse.sales(), usable_changes(changes)))
+        edits = materialize(_edits(warehouse, usable_changes(changes)))
+        moved = edits.where(F.isnotnull("fecha") & ~F.equal_null("fecha", "stored_fecha"))
+        warehouse.append(SALE_DAYS, _placements(moved, original=False), "id_range")
+
+        rewrite = plan_edits(warehouse, edits)
         # Subtotals go first: once the sales are rewritten, a replay finds nothing left to edit.
-        unaffected = warehouse.table(SUBTOTALS).where(~period("month").isin(rewrite.months))
-        publish(unaffected.unionByName(category_subtotals(rewrite.sales)))
-        warehouse.replace_months(rewrite.months, rewrite.sales)
+        with warehouse.replacing_days(rewrite.days, rewrite.sales) as written:
+            unaffected = warehouse.table(SUBTOTALS).where(~on_days("fecha", rewrite.days))
+            publish(unaffected.unionByName(category_subtotals(written)))
 
     warehouse.provision()
     if not warehouse.has(LIVE_REPORT):
+        warehouse.put_partitions(SALE_DAYS, _placements(warehouse.sales(), True), "id_range")
         publish(category_subtotals(warehouse.sales()))
     # An unusable change forms a group of its own, so it comes through without displacing any.
     unusable_id = F.when(failed_codes(change_rules()) != "", F.col("change_id"))
     arrivals = inbox.read_parquet(warehouse.spark, CHANGE_COLUMNS)
     latest = latest_changes(arrivals.withColumn("unusable", unusable_id), "unusable")
-    return inbox.start(latest, store, "update")
+    return inbox.start(warehouse, latest, store, "update")
+
+
+def _id_range() -> Column:
+    return F.shiftright("id", ID_RANGE_BITS).alias("id_range")
+
+
+def _placements(sales: DataFrame, original: bool) -> DataFrame:
+    return sales.select("id", "fecha", "created_at", F.lit(original).alias("original"), _id_range())
+
+
+def _edits(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    """A sale of the starting table keeps its ``created_at``, even across a deletion."""
+    ids = winners.select(F.col("venta_id").alias("id"))
+    ranges = [row.id_range for row in ids.select(_id_range()).distinct().collect()]
+    nearby = warehouse.table(SALE_DAYS).where(F.col("id_range").isin(ranges))
+    placements = materialize(nearby.join(broadcast_if_small(ids), "id", "semi"))
+
+    origins = placements.where("original").select("id", F.struct("created_at").alias("origin"))
+    return (
+        edits_for(warehouse.sales(days_of(placements, "fecha")), winners)
+        .join(origins, "id", "left")
+        .withColumn("created_at", F.nvl2("origin", "origin.created_at", "updated_at"))
+    )

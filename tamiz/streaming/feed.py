@@ -1,19 +1,20 @@
 """Streams over the raw feed. Of a sale's records, the first of the earliest delivery counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.functions.dates import utc_date
-from tamiz.functions.numbers import sum_counts, sum_revenue
+from tamiz.functions.numbers import sum_revenue
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.cleaning import CleanedFeed, clean
 from tamiz.plans.rules import sale_rules
 from tamiz.plans.steps import CleaningOptions, normalize
-from tamiz.schema import RAW_COLUMNS, REASON
+from tamiz.schema import RAW_COLUMNS, ROW_ORDER, SALE_KEY
 from tamiz.scratch import materialize
 from tamiz.streaming.inbox import Inbox, append_batch
-from tamiz.warehouse.catalog import Warehouse
+from tamiz.warehouse.catalog import Warehouse, days_of, on_days
 from tamiz.warehouse.quarantine import quarantine
 from tamiz.warehouse.run_log import Run
 
@@ -23,6 +24,9 @@ DAILY_POSTINGS = "daily_postings"
 ADJUSTMENTS = "ventas_adjustments"
 QUALITY_WINDOWS = "quality_windows"
 
+# Keys without a date are spread over this many partitions, named by days on which no sale can fall.
+_UNDATED_PARTITIONS = 64
+
 
 def start_sales_load(
     warehouse: Warehouse, inbox: Inbox, cleaning: CleaningOptions = CleaningOptions()
@@ -30,12 +34,12 @@ def start_sales_load(
     """Append each new, loadable sale to ``ventas_streamed`` and quarantine each new bad one."""
 
     def store(batch: DataFrame, run: Run) -> None:
-        feed = CleanedFeed(materialize(batch, warehouse.spark))
-        append_batch(warehouse, STREAMED_SALES, feed.loadable(), run)
+        feed = _first_sightings(warehouse, f"{STREAMED_SALES}_keys", clean(batch, cleaning), run)
+        append_batch(warehouse, STREAMED_SALES, feed.loadable(), run, "fecha")
         quarantine(warehouse, feed.rejects(), run)
 
     warehouse.provision()
-    return inbox.start(_first_sightings(warehouse.spark, inbox, cleaning), store, "update")
+    return inbox.start(warehouse, inbox.read_parquet(warehouse.spark, RAW_COLUMNS), store)
 
 
 def start_daily_close(
@@ -47,29 +51,32 @@ def start_daily_close(
     """Keep each day's sales and revenue in ``daily_close``, with those that came late apart.
 
     A sale is late if it arrives more than ``open_days`` after its date. Late sales are also booked
-    one by one in ``ventas_adjustments``.
+    one by one in ``ventas_adjustments``. Each batch is added to the stored figures, which name the
+    last batch they include, so a replay adds nothing.
     """
-    late = F.col("late")
+    is_late = F.datediff(utc_date("received_at"), "fecha") > open_days
+    figures = []
+    for kind, applies in {"on_time": ~is_late, "late": is_late}.items():
+        figures.append(F.count_if(applies).alias(f"{kind}_sales"))
+        figures.append(sum_revenue(F.when(applies, F.col("total"))).alias(f"{kind}_total"))
 
     def store(batch: DataFrame, run: Run) -> None:
-        is_late = F.datediff(utc_date("received_at"), "fecha") > open_days
-        loadable = CleanedFeed(batch).loadable("received_at").withColumn("late", is_late)
-        sales = materialize(loadable, warehouse.spark)
-        append_batch(warehouse, ADJUSTMENTS, sales.where(late).drop("late"), run)
-
-        postings = sales.groupBy("fecha", late).agg(
-            F.count("*").alias("sales"), sum_revenue().alias("total")
-        )
-        append_batch(warehouse, DAILY_POSTINGS, postings, run)
-        figures = []
-        for kind, applies in {"on_time": ~late, "late": late}.items():
-            figures.append(sum_counts(F.when(applies, F.col("sales"))).alias(f"{kind}_sales"))
-            figures.append(sum_revenue(F.when(applies, F.col("total"))).alias(f"{kind}_total"))
-        days = warehouse.table(DAILY_POSTINGS).groupBy("fecha")
-        warehouse.replace(DAILY_CLOSE, days.agg(*figures))
+        feed = _first_sightings(warehouse, f"{DAILY_CLOSE}_keys", clean(batch, cleaning), run)
+        sales = feed.loadable("received_at")
+        append_batch(warehouse, ADJUSTMENTS, sales.where(is_late), run, "fecha")
+
+        postings = sales.groupBy("fecha").agg(*figures)
+        warehouse.create(DAILY_POSTINGS, {**dict(postings.dtypes), "execution_id": "string"})
+        posted = warehouse.table(DAILY_POSTINGS)
+        if posted.where(F.col("execution_id") == run.execution_id).isEmpty():
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in postings.dtypes[1:]]
+            days = postings.unionByName(posted.drop("execution_id")).groupBy("fecha").agg(*sums)
+            stamp = F.lit(run.execution_id)
+            warehouse.replace(DAILY_POSTINGS, days.withColumn("execution_id", stamp))
+        warehouse.replace(DAILY_CLOSE, warehouse.table(DAILY_POSTINGS).drop("execution_id"))
 
     warehouse.provision()
-    return inbox.start(_first_sightings(warehouse.spark, inbox, cleaning), store, "update")
+    return inbox.start(warehouse, inbox.read_parquet(warehouse.spark, RAW_COLUMNS), store)
 
 
 def start_quality_monitor(
@@ -100,15 +107,24 @@ def start_quality_monitor(
         warehouse.replace(QUALITY_WINDOWS, batch)
 
     warehouse.provision()
-    return inbox.start(windows, store, "complete")
+    return inbox.start(warehouse, windows, store, "complete")
 
 
-def _first_sightings(spark: SparkSession, inbox: Inbox, cleaning: CleaningOptions) -> DataFrame:
-    """In update mode: the cleaned sales that no earlier batch has seen.
+def _first_sightings(warehouse: Warehouse, table: str, feed: CleanedFeed, run: Run) -> CleanedFeed:
+    """The sales of a batch that no earlier batch has seen. Their keys are added to ``table``.
 
-    A repeat makes Spark emit its sale's first record again. The sale is new only if all its
-    records carry the same batch time, which a replayed batch is given again.
+    That table is partitioned by the sale's day, and a batch reads only the days it has sales of.
     """
-    raw = inbox.read_parquet(spark, RAW_COLUMNS).withColumn("batch_time", F.current_timestamp())
-    feed = clean(raw, cleaning, is_new=F.min("batch_time") == F.max("batch_time"))
-    return feed.rows.where("is_new").select(*RAW_COLUMNS, REASON, "violations")
+    bucket = F.pmod(F.hash("producto", "cliente_id"), F.lit(_UNDATED_PARTITIONS))
+    day = F.coalesce(F.to_date("fecha"), F.date_add(F.expr("DATE '9999-01-01'"), bucket))
+    rows = materialize(feed.rows.withColumn("day", day), warehouse.spark)
+
+    if warehouse.has(table):
+        is_earlier = F.col("execution_id") != run.execution_id
+        known = warehouse.table(table).where(on_days("day", days_of(rows, "day")) & is_earlier)
+        arrived = rows.select(*SALE_KEY, ROW_ORDER)
+        repeats = lookup_join(known, arrived, SALE_KEY, size=memory_bytes(arrived))
+        rows = materialize(rows.join(repeats.select(ROW_ORDER), ROW_ORDER, "anti"))
+    keys = rows.select(*SALE_KEY, "day", F.lit(run.execution_id).alias("execution_id"))
+    warehouse.append(table, keys, "day")
+    return CleanedFeed(rows)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tamiz.schema import ddl
+from tamiz.schema import RUN_LOG, ddl
 from tamiz.scratch import scratch_scope
 from tamiz.sources.text_lines import TEXT_OPTIONS, tag_lines
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
 
+ARRIVAL_DAY = "arrived_on"
+
 # By default Spark overlooks a file whose time stamp is a week older than the newest it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -39,21 +41,41 @@ class Inbox:
         return tag_lines(spark.readStream.options(**_ANY_AGE, **TEXT_OPTIONS).text(self.folder))
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, Run], None], mode: str = "append"
+        self,
+        warehouse: Warehouse,
+        stream: DataFrame,
+        store: Callable[[DataFrame, Run], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``store`` with each batch, under a run id that a replay of the batch keeps."""
+        """Call ``store`` with each batch, under a run id that a replay of the batch keeps.
+
+        The warehouse notes each batch as it begins, so the run knows if it is a first attempt.
+        """
         name = sha256(self.checkpoint.encode()).hexdigest()[:8]
 
         def store_batch(batch: DataFrame, number: int) -> None:
+            is_new = warehouse.note(RUN_LOG, f"batch.{name}") == str(number - 1)
+            warehouse.set_note(RUN_LOG, f"batch.{name}", number)
             with scratch_scope(stream.sparkSession):
-                store(batch, Run(f"{name}-{number}"))
+                store(batch, Run(f"{name}-{number}", first_attempt=is_new))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(store_batch).start()
 
 
-def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, run: Run) -> None:
-    """Store a batch's rows in a partition of their own, which a replay overwrites."""
-    tagged = rows.withColumn("execution_id", F.lit(run.execution_id))
-    warehouse.put_partitions(table, tagged, "execution_id")
+def append_batch(
+    warehouse: Warehouse, table: str, rows: DataFrame, run: Run, day: str | None = None
+) -> None:
+    """Add a batch's rows to a table partitioned by their ``day``, or by that of their arrival.
+
+    Only a replay reads the table, to leave out what an earlier attempt stored.
+    """
+    if not run.first_attempt and warehouse.has(table):
+        warehouse.spark.catalog.recoverPartitions(warehouse.qualified(table))
+        stored = warehouse.table(table).where(F.col("execution_id") == run.execution_id)
+        rows = rows.exceptAll(stored.select(rows.columns))
+    if day is None:
+        day = ARRIVAL_DAY
+        rows = rows.withColumn(day, F.lit(run.clock.date()))
+    warehouse.append(table, rows.withColumn("execution_id", F.lit(run.execution_id)), day)

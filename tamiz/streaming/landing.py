@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.operators.joins import lookup_join
-from tamiz.scratch import materialize
+from tamiz.scratch import materialize, scratch_scope
 from tamiz.sources.deliveries import OK, Deliveries
-from tamiz.sources.text_lines import FileNumbering
-from tamiz.streaming.inbox import Inbox, append_batch
+from tamiz.sources.text_lines import FileNumbering, unread_files
+from tamiz.streaming.inbox import ARRIVAL_DAY, Inbox, append_batch
 from tamiz.warehouse.catalog import Warehouse
 from tamiz.warehouse.run_log import Run
 
@@ -24,7 +24,9 @@ _LEDGER_COLUMNS = {
     "path": "string",
     "cause": "string",
     "digest": "string",
+    "unread": "array<string>",
     "execution_id": "string",
+    ARRIVAL_DAY: "date",
 }
 
 
@@ -34,10 +36,20 @@ def start_csv_landing(
     """Append each new, usable file's records to ``ventas_landing``, and list it in the ledger.
 
     A file with the same bytes as one already landed is listed as a ``repeat`` and lands nothing.
+    Empty and hidden files, which the stream itself never sees, are listed as refused when it starts
+    and with every batch.
     """
 
+    def overlooked(run: Run) -> DataFrame:
+        earlier = warehouse.table(LEDGER).where(F.col("execution_id") != run.execution_id)
+        listed = earlier.select(F.explode("unread").alias("path"))
+        return unread_files(warehouse.spark, inbox.folder).join(listed, "path", "anti")
+
     def store(batch: DataFrame, run: Run) -> None:
-        deliveries = Deliveries(batch, numbering)
+        land(batch.union(overlooked(run)), run)
+
+    def land(lines: DataFrame, run: Run) -> None:
+        deliveries = Deliveries(lines, numbering)
         entries = materialize(_ledger_entries(warehouse, deliveries, run))
         landed = entries.where(F.col("status") == OK).select("file_id")
         records = lookup_join(deliveries.numbered_records(), landed, ["file_id"], "semi")
@@ -45,8 +57,12 @@ def start_csv_landing(
         append_batch(warehouse, LEDGER, entries, run)
 
     warehouse.provision()
-    warehouse.create(LEDGER, _LEDGER_COLUMNS, "execution_id")
-    return inbox.start(inbox.read_lines(warehouse.spark), store)
+    warehouse.create(LEDGER, _LEDGER_COLUMNS, ARRIVAL_DAY)
+    with scratch_scope(warehouse.spark):
+        opening = Run()
+        if not (unlisted := overlooked(opening)).isEmpty():
+            land(unlisted, opening)
+    return inbox.start(warehouse, inbox.read_lines(warehouse.spark), store)
 
 
 def _ledger_entries(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> DataFrame:
@@ -69,4 +85,5 @@ def _ledger_entries(warehouse: Warehouse, deliveries: Deliveries, run: Run) -> D
         "path",
         "cause",
         "digest",
+        "unread",
     )

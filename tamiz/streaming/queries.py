@@ -9,13 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tamiz.schema import ROW_ORDER
+from tamiz.schema import ROW_ORDER, RUN_LOG, SALES
 from tamiz.scratch import new_folder
 from tamiz.sources.replay import REPLAYED_FILES, cut_into_batches, write_delivered_files
 from tamiz.sources.snapshot import read_feed, read_table
 from tamiz.streaming import corrections, feed, landing, stalls
 from tamiz.streaming.inbox import Inbox
-from tamiz.warehouse.catalog import RUN_LOG, SALES
 from tamiz.warehouse.sandbox import new_sandbox, sandbox_of
 
 DELIVERIES = 3

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tamiz.operators.joins import lookup_join
 from tamiz.schema import LOG_COLUMNS
 from tamiz.scratch import materialize
-from tamiz.streaming.inbox import Inbox, append_batch
-from tamiz.warehouse.catalog import Warehouse
+from tamiz.streaming.inbox import Inbox
+from tamiz.warehouse.catalog import Warehouse, days_of, on_days
 from tamiz.warehouse.run_log import COMPLETED, FAILED, STARTED, Run
 
 OPEN_ALERTS = "stalled_stages"
@@ -30,19 +30,30 @@ def start_stall_alerts(
 ) -> StreamingQuery:
     """Keep in ``stalled_stages`` every start that no end of its stage follows within ``patience``.
 
-    Log rows may arrive in any order, so ends are remembered for starts that are yet to come.
+    Log rows may arrive in any order, so ends are remembered, by day, for starts that are yet to
+    come. A batch reads only the days of its own starts; an older alert can only be answered by the
+    batch's own ends.
     """
 
     def store(batch: DataFrame, run: Run) -> None:
         log = materialize(batch.drop("error_message"), warehouse.spark)
-        append_batch(warehouse, STAGE_ENDS, _ends_by_slot(log, patience), run)
+        ends = _ends_by_slot(log, patience).withColumn("day", _day(F.col("key.slot"), patience))
+        # Ends that a replay stores twice answer nothing more.
+        warehouse.append(STAGE_ENDS, ends, "day")
+
         starts = log.where(F.col("status") == STARTED).select(*_STAGE, "started_at").dropna()
+        days = days_of(starts, _day(_slot("started_at", patience), patience))
+        ends = ends.unionByName(warehouse.table(STAGE_ENDS).where(on_days("day", days)))
         waiting = starts.union(warehouse.table(OPEN_ALERTS).drop("deadline")).distinct()
-        warehouse.replace(OPEN_ALERTS, _unanswered(waiting, warehouse.table(STAGE_ENDS), patience))
+        warehouse.replace(OPEN_ALERTS, _unanswered(waiting, ends, patience))
 
     warehouse.provision()
     warehouse.create(OPEN_ALERTS, _ALERT_COLUMNS)
-    return inbox.start(inbox.read_parquet(warehouse.spark, LOG_COLUMNS), store)
+    return inbox.start(warehouse, inbox.read_parquet(warehouse.spark, LOG_COLUMNS), store)
+
+
+def _day(slot: Column, patience: timedelta) -> Column:
+    return F.date_from_unix_date(F.floor(slot * (patience / timedelta(days=1))).cast("int"))
 
 
 def _slot(moment: str, patience: timedelta) -> Column:

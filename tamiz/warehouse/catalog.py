@@ -4,32 +4,29 @@ Stored rows are only ever removed through Spark's own table commands. One job at
 to a warehouse.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.errors import TamizError, VerificationError
-from tamiz.functions.dates import period
 from tamiz.reports.standard import VIEWS
-from tamiz.schema import LOG_COLUMNS, PERIOD, QUARANTINE_COLUMNS, SALES_COLUMNS, ddl
+from tamiz.schema import CORE_COLUMNS, SALES, SALES_COLUMNS, ddl
+from tamiz.storage import Folder
 
-SALES = "ventas"
-QUARANTINE = "ventas_rejected"
-RUN_LOG = "etl_log"
+# The note in which a table may keep its largest id. Every append clears it.
+LAST_ID = "lastId"
 
-_CORE_TABLES = {
-    SALES: ({**SALES_COLUMNS, PERIOD: "string"}, PERIOD),
-    QUARANTINE: (QUARANTINE_COLUMNS, None),
-    RUN_LOG: (LOG_COLUMNS, None),
-}
 _NEXT, _OLD = "__next", "__old"
 _PATCH = f"{SALES}__patch"
-_PATCH_MONTHS = "tamiz.months"
+_COMPLETE = "complete"
+_PARTITIONED_BY = {SALES: "fecha", SALES + _NEXT: "fecha", _PATCH: "fecha"}
 
 
 class Warehouse:
-    """The tables of one catalog database. The sales are partitioned by month, as ``periodo``."""
+    """The tables of one catalog database. The sales are partitioned by their day, ``fecha``."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
@@ -45,11 +42,11 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}{place}")
         self._recover()
         if reset:
-            for name in _CORE_TABLES:
+            for name in CORE_COLUMNS:
                 self._drop(name)
         present = self._names("TABLES")
-        for name in _CORE_TABLES.keys() - present:
-            self.create(name, *_CORE_TABLES[name])
+        for name in CORE_COLUMNS.keys() - present:
+            self.create(name, CORE_COLUMNS[name], _PARTITIONED_BY.get(name))
         for name in VIEWS.keys() if reset else VIEWS.keys() - present:
             definition = VIEWS[name].format(sales=self.qualified(SALES))
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {definition}")
@@ -67,32 +64,40 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def sales(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored sales, from the partitions of ``months`` alone if they are given."""
-        rows = self.table(SALES)
-        if months is not None:
-            rows = rows.where(F.col(PERIOD).isin(list(months)))
-        return rows.select(*SALES_COLUMNS)
+    def sales(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored sales, from the partitions of ``days`` alone if they are given."""
+        rows = self.table(SALES).select(*SALES_COLUMNS)
+        return rows if days is None else rows.where(on_days("fecha", days))
 
-    def months(self) -> list[str]:
-        """The months that have sales, from the catalog."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(SALES)}").collect()
-        return [row[0].removeprefix(f"{PERIOD}=") for row in partitions]
+    def days(self, name: str = SALES) -> list[date]:
+        """The days that have sales, from the catalog."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return [date.fromisoformat(row[0].removeprefix("fecha=")) for row in partitions]
+
+    def note(self, name: str, key: str) -> str | None:
+        """What ``set_note`` left in a table's properties. Replacing a table clears its notes."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return dict(properties).get(f"tamiz.{key}") or None
+
+    def set_note(self, name: str, key: str, value: object) -> None:
+        """Keep a small fact about a table in the catalog."""
+        setting = f"{_string(f'tamiz.{key}')} = {_string(str(value))}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({setting})")
 
     def last_id(self, name: str) -> int:
         """A table's largest id, or 0 if it has no rows."""
         return self.table(name).agg(F.max("id")).first()[0] or 0
 
     def inventory(self) -> DataFrame:
-        """Each table and view with its kind, its rows and its columns other than partition keys."""
+        """Each table and view with its kind and the numbers of its columns and rows."""
         views = self._names("VIEWS")
         inventory = None
         for name in sorted(self._names("TABLES")):
-            columns = self.spark.catalog.listColumns(self.qualified(name))
-            entry = self.table(name).agg(
+            table = self.table(name)
+            entry = table.agg(
                 F.lit(name).alias("object_name"),
                 F.lit("view" if name in views else "table").alias("kind"),
-                F.lit(sum(not column.isPartition for column in columns)).alias("column_count"),
+                F.lit(len(table.columns)).alias("column_count"),
                 F.count("*").alias("row_count"),
             )
             inventory = entry if inventory is None else inventory.union(entry)
@@ -106,9 +111,11 @@ class Warehouse:
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
         )
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created if it is missing."""
-        self._insert(name, _by_month(rows) if name == SALES else rows)
+    def append(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+        """Add rows to a table, which is created, with the given partition column, if missing."""
+        if self.has(name) and self.note(name, LAST_ID):
+            self.set_note(name, LAST_ID, "")
+        self._insert(name, rows, partition)
 
     def put_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` fall into, so writing twice stores them once."""
@@ -122,10 +129,7 @@ class Warehouse:
     def prepare(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Write a table's next contents beside it, and check their count if one is expected."""
         self._drop(name + _NEXT)
-        if name == SALES:
-            self._insert(name + _NEXT, _by_month(rows), PERIOD)
-        else:
-            self._insert(name + _NEXT, rows)
+        self._insert(name + _NEXT, rows)
         if expected_rows is not None:
             stored = self.table(name + _NEXT).count()
             if stored != expected_rows:
@@ -138,47 +142,78 @@ class Warehouse:
         self._rename(name + _NEXT, name)
         self._drop(name + _OLD)
 
-    def replace_months(self, months: Collection[str], sales: DataFrame) -> None:
-        """Make ``sales`` the whole contents of ``months``, and leave all other months alone.
+    def discard_prepared(self) -> None:
+        """Drop the next contents that stopped jobs prepared for any table and never swapped in."""
+        for name in self._names("TABLES"):
+            if name.endswith(_NEXT):
+                self._drop(name)
+
+    def drop_days(self, days: Collection[date]) -> None:
+        """Delete all sales of ``days`` without reading them."""
+        self._alter_days(SALES, "DROP IF EXISTS", ", ", days)
+
+    def replace_days(self, days: Collection[date], sales: DataFrame) -> None:
+        """Make ``sales`` the whole contents of ``days``, and leave all other days alone."""
+        if days:
+            with self.replacing_days(days, sales):
+                pass
+
+    @contextmanager
+    def replacing_days(self, days: Collection[date], sales: DataFrame) -> Iterator[DataFrame]:
+        """``replace_days``, with a block that sees the written rows first and may still fail.
 
-        Spark swaps partitions by deleting and then renaming, so a crash in between would lose
-        rows. The new rows therefore go to a patch table first. Once that is marked complete, the
-        swap can be repeated from it until it has gone through.
+        The rows are written once, to a patch table. When that is marked complete, its partitions
+        are moved into the sales table, which can be resumed until it has gone through.
         """
-        if not months:
-            return
         if self.has(_PATCH):
             raise TamizError("another rewrite is under way or was stopped; provision() finishes it")
-        self._insert(_PATCH, _by_month(sales))
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(_PATCH)} "
-            f"SET TBLPROPERTIES ('{_PATCH_MONTHS}' = {_string(','.join(months))})"
-        )
+        self._insert(_PATCH, sales.select(*SALES_COLUMNS))
+        self._add_days(_PATCH, days)
+        yield self.table(_PATCH)
+        self.set_note(_PATCH, _COMPLETE, True)
         self._apply_patch()
 
     def _apply_patch(self) -> None:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(_PATCH)}").collect())
-        if _PATCH_MONTHS in properties:
-            patch = self.table(_PATCH)
-            self.put_partitions(SALES, patch, PERIOD)
-            emptied = set(properties[_PATCH_MONTHS].split(",")) - set(months_of(patch, PERIOD))
-            if emptied:
-                specs = ", ".join(f"PARTITION ({PERIOD} = {_string(month)})" for month in emptied)
-                self.spark.sql(f"ALTER TABLE {self.qualified(SALES)} DROP IF EXISTS {specs}")
+        """A day's folder in the patch is empty if the day is to go, and gone once it has moved."""
+        patch, sales, days = self._folder(_PATCH), self._folder(SALES), self.days(_PATCH)
+        waiting = {day for day in days if patch.exists(f"fecha={day}")}
+        emptied = {day for day in waiting if patch.is_empty(f"fecha={day}")}
+        self.drop_days(waiting)
+        for day in waiting - emptied:
+            patch.move(f"fecha={day}", sales)
+        self._add_days(SALES, set(days) - emptied)
         self._drop(_PATCH)
 
+    def _add_days(self, name: str, days: Collection[date]) -> None:
+        self._alter_days(name, "ADD IF NOT EXISTS", " ", days)
+
+    def _alter_days(self, name: str, action: str, separator: str, days: Collection[date]) -> None:
+        if specs := separator.join(f"PARTITION (fecha = '{day}')" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} {action} {specs}")
+
+    def _folder(self, name: str) -> Folder:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return Folder(self.spark, {row[0]: row[1] for row in details}["Location"])
+
     def _recover(self) -> None:
         present = self._names("TABLES")
         for name in (found.removesuffix(_OLD) for found in present if found.endswith(_OLD)):
             if name not in present:
                 self._rename(name + _NEXT, name)
             self._drop(name + _OLD)
-        if _PATCH in present:
+        if _PATCH in present and self.note(_PATCH, _COMPLETE):
+            # A stop may have left a day's old folder behind without its entry in the catalog.
+            self._add_days(SALES, self.days(_PATCH))
             self._apply_patch()
+        elif _PATCH in present:
+            self._drop(_PATCH)
 
     def _insert(
         self, name: str, rows: DataFrame, partition: str | None = None, overwrite: bool = False
     ) -> None:
+        if partition := partition or _PARTITIONED_BY.get(name):
+            # Gathers each partition into well-sized files, and splits one that is too large.
+            rows = rows.hint("rebalance", partition)
         self.create(name, dict(rows.dtypes), partition)
         target = self.qualified(name)
         rows.select(*self.spark.table(target).columns).write.insertInto(target, overwrite)
@@ -194,15 +229,16 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
 
-def months_of(rows: DataFrame, *periods: Column | str) -> list[str]:
-    """The distinct months in the given ``yyyy-MM`` columns, a list that the calendar bounds."""
-    months = rows.select(F.explode(F.array(*periods))).distinct().dropna()
-    return sorted(row[0] for row in months.collect())
+def days_of(rows: DataFrame, *dates: Column | str) -> list[date]:
+    """The distinct days in the given date columns, a list that the calendar bounds."""
+    days = rows.select(F.explode(F.array(*dates))).distinct().dropna()
+    return sorted(row[0] for row in days.collect())
 
 
-def _by_month(sales: DataFrame) -> DataFrame:
-    """Gather each month into well-sized files; rebalancing splits a month that is too large."""
-    return sales.select(*SALES_COLUMNS, period("fecha").alias(PERIOD)).hint("rebalance", PERIOD)
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of ``days``, as a filter that prunes partitions."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{_identifier(column)} IN ({listed})") if days else F.lit(False)
 
 
 def _identifier(name: str) -> str:

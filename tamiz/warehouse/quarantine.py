@@ -3,29 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.ordered import number_rows
-from tamiz.schema import REASON, ROW_ORDER
+from tamiz.operators.dedup import subtract_earliest
+from tamiz.operators.ordered import block_of, number_rows
+from tamiz.schema import QUARANTINE, REASON, ROW_ORDER
 from tamiz.scratch import materialize
-from tamiz.warehouse.catalog import QUARANTINE, Warehouse
+from tamiz.warehouse.catalog import LAST_ID, Warehouse
 from tamiz.warehouse.run_log import Run
 
 
-def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run) -> None:
+def quarantine(
+    warehouse: Warehouse, rejects: DataFrame, run: Run, blocks: DataFrame | None = None
+) -> None:
     """Append ``rejects`` under the next free ids, in their ``row_order`` if they have one.
 
     Rows that an earlier attempt of the same run already stored are left out, even if that attempt
-    stored only some. Nothing is written when nothing is left.
+    stored only some. A run known to be a first attempt takes the last id from the table's notes and
+    reads none of its rows. ``blocks`` are the counts that ``number_rows`` takes, if they are known.
     """
-    stored = warehouse.table(QUARANTINE)
-    of_this_run = F.col("execution_id") == run.execution_id
-    last_id, attempted = stored.agg(F.max("id"), F.bool_or(of_this_run)).first()
-    if attempted:
-        content = ["raw_data", REASON]
-        rejects = rejects.select(content).exceptAll(stored.where(of_this_run).select(content))
     if ROW_ORDER not in rejects.columns:
         rejects = materialize(rejects.withColumn(ROW_ORDER, F.monotonically_increasing_id()))
-    if rejects.isEmpty():
-        return
-    stamps = {"execution_id": F.lit(run.execution_id), "rejected_at": F.lit(run.clock)}
-    numbered = number_rows(rejects, ROW_ORDER, "id", after=last_id or 0)
-    warehouse.append(QUARANTINE, numbered.withColumns(stamps))
+
+    last_id = run.first_attempt and warehouse.note(QUARANTINE, LAST_ID)
+    if not last_id:
+        stored = warehouse.table(QUARANTINE)
+        of_this_run = F.col("execution_id") == run.execution_id
+        last_id, attempted = stored.agg(F.max("id"), F.bool_or(of_this_run)).first()
+        if attempted:
+            content = ["raw_data", REASON]
+            rejects = subtract_earliest(rejects, stored.where(of_this_run), content, ROW_ORDER)
+            blocks = None
+    last_id = int(last_id or 0)
+
+    if blocks is None:
+        blocks = materialize(rejects.groupBy(block_of(ROW_ORDER)).count())
+    added = blocks.agg(F.sum("count")).first()[0] or 0
+    if added:
+        stamps = {"execution_id": F.lit(run.execution_id), "rejected_at": F.lit(run.clock)}
+        numbered = number_rows(rejects, ROW_ORDER, "id", last_id, blocks)
+        warehouse.append(QUARANTINE, numbered.withColumns(stamps))
+    warehouse.set_note(QUARANTINE, LAST_ID, last_id + added)

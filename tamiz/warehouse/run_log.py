@@ -11,8 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tamiz.schema import LOG_COLUMNS
-from tamiz.warehouse.catalog import RUN_LOG, Warehouse
+from tamiz.schema import LOG_COLUMNS, RUN_LOG
+from tamiz.warehouse.catalog import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -22,10 +22,14 @@ STARTED, COMPLETED, FAILED = "STARTED", "COMPLETED", "FAILED"
 
 @dataclass(frozen=True)
 class Run:
-    """The id and the time stamped on all that a run stores. Reuse the id to restart a run."""
+    """The id and the time stamped on all that a run stores. Reuse the id to restart a run.
+
+    ``first_attempt`` promises that nothing is stored under the id yet, which saves looking.
+    """
 
     execution_id: str = field(default_factory=lambda: uuid4().hex[:8])
     clock: datetime = field(default_factory=lambda: datetime.now(UTC))
+    first_attempt: bool = False
 
 
 @dataclass
@@ -43,11 +47,15 @@ class Stage:
 
 
 class RunLog:
-    """Times the stages of a run, and appends each to the log as it ends, however it ends."""
+    """Times the stages of a run, and appends each to the log as it ends, however it ends.
+
+    With ``log_starts`` each is also appended as it begins, so that a killed run leaves a trace.
+    """
 
-    def __init__(self, warehouse: Warehouse, run: Run):
+    def __init__(self, warehouse: Warehouse, run: Run, log_starts: bool = False):
         self.warehouse = warehouse
         self.run = run
+        self.log_starts = log_starts
         self.stages: list[Stage] = []
         self._ids = count(warehouse.last_id(RUN_LOG) + 1)
 
@@ -57,6 +65,8 @@ class RunLog:
         stage = Stage(name, datetime.now(UTC))
         self.stages.append(stage)
         start = time.monotonic()
+        if self.log_starts:
+            self._append(stage)
         try:
             yield stage
         except BaseException as error:
@@ -73,6 +83,9 @@ class RunLog:
         stage.duration_seconds = round(seconds, 3)
         stage.completed_at = stage.started_at + timedelta(seconds=seconds)
         logger.info("run %s: %s %s in %.1f s", self.run.execution_id, stage.stage, status, seconds)
+        self._append(stage)
+
+    def _append(self, stage: Stage) -> None:
         row = {"id": next(self._ids), "execution_id": self.run.execution_id, **asdict(stage)}
         values = [F.lit(row[name]).cast(kind).alias(name) for name, kind in LOG_COLUMNS.items()]
         one_row = self.warehouse.spark.range(1, numPartitions=1)

@@ -1,42 +1,44 @@
 """New rows for the sales table, and row-level edits to it."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.dates import period
 from tamiz.operators.joins import broadcast_if_small
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import ROW_ORDER, SALES_COLUMNS
 from tamiz.scratch import materialize
-from tamiz.warehouse.catalog import Warehouse, months_of
+from tamiz.warehouse.catalog import Warehouse, days_of
 from tamiz.warehouse.run_log import Run
 
 
-def new_sales(loadable: DataFrame, run: Run, after_id: int = 0) -> DataFrame:
+def new_sales(
+    loadable: DataFrame, run: Run, after_id: int = 0, blocks: DataFrame | None = None
+) -> DataFrame:
     """Give loadable rows their ids, without gaps in ``row_order``, and the run's time stamps."""
     stamps = dict.fromkeys(("created_at", "updated_at"), F.lit(run.clock))
-    numbered = number_rows(loadable, ROW_ORDER, "id", after_id)
+    numbered = number_rows(loadable, ROW_ORDER, "id", after_id, blocks)
     return numbered.withColumns(stamps).select(*SALES_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new contents of some months, ready for ``Warehouse.replace_months``."""
+    """The whole new contents of some days, ready for ``Warehouse.replace_days``."""
 
-    months: list[str]
+    days: list[date]
     sales: DataFrame
 
 
 def plan_edits(warehouse: Warehouse, edits: DataFrame) -> Rewrite:
-    """Turn row-level edits into a rewrite of just the months they touch.
+    """Turn row-level edits into a rewrite of just the days they touch.
 
     ``edits`` has one row per id: the twelve new values, with a null ``fecha`` for a deletion, and
     ``stored_fecha``, the date of the row it replaces, which is null for an insertion.
     """
     edits = materialize(edits.select(*SALES_COLUMNS, "stored_fecha"))
-    months = months_of(edits, period("fecha"), period("stored_fecha"))
-    untouched = warehouse.sales(months).join(broadcast_if_small(edits.select("id")), "id", "anti")
+    days = days_of(edits, "fecha", "stored_fecha")
+    untouched = warehouse.sales(days).join(broadcast_if_small(edits.select("id")), "id", "anti")
     written = edits.where(F.isnotnull("fecha")).drop("stored_fecha")
-    return Rewrite(months, untouched.unionByName(written))
+    return Rewrite(days, untouched.unionByName(written))

@@ -1,10 +1,15 @@
 """The command line drives the jobs and reports their outcome in its exit status."""
 
 import json
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
+from tamiz import SalesDatabase
 from tamiz.cli import main
+from tamiz.schema import SALES
+from tamiz.sources.snapshot import read_sales
 
 
 @pytest.fixture
@@ -25,13 +30,29 @@ def test_load_purge_and_report(tamiz, warehouse, example_file, tmp_path):
 
     _, message = tamiz("purge", "--today", "2026-01-15", "--archive", str(tmp_path / "archive"))
     assert "2024-01-15" in message
-    assert warehouse.months() == ["2024-01", "2024-02", "2024-03", "2024-04"]
+    assert {(day.year, day.month) for day in warehouse.days()} == {(2024, n) for n in (1, 2, 3, 4)}
     assert "Costa Norte" in tamiz("report")[1]
 
     tamiz("backfill", example_file, "2023-1", "2023-12")
     assert "Pantalla" in tamiz("preview")[1]
 
 
+def test_report_prints_every_line(tamiz, spark, warehouse, odd_snapshot):
+    changes = {"region": F.concat(F.lit("Zona "), "id"), "fecha": F.expr("DATE '2024-01-01'")}
+    warehouse.append(SALES, read_sales(spark, odd_snapshot).withColumns(changes))
+    assert tamiz("report")[1].count("region\tZona ") == 400
+
+
+def test_database_options_come_from_a_file(tamiz, spark, example_file, tmp_path):
+    # A made-up login. Derby keeps each user's tables in a schema of their own.
+    (tmp_path / "login").write_text("# for the test\nuser = clerk\npassword=made=up\n")
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    target = ["--jdbc-url", url, "--jdbc-table", "copia", "--jdbc-properties", f"{tmp_path}/login"]
+    status, output = tamiz("load", example_file, *target)
+    assert status == 0 and "made=up" not in output
+    assert SalesDatabase(url, {SALES: "clerk.copia"}).read(spark).count() == 7
+
+
 @pytest.mark.parametrize("command", ["load", "merge"])
 def test_a_missing_file_gives_status_1(tamiz, tmp_path, command):
     assert tamiz(command, str(tmp_path / "ventas.csv")) == (1, "")

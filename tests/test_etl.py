@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from uuid import uuid4
 
 import pytest
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from tamiz import FeedError, LimitError, SalesDatabase, clean, run_etl
 from tamiz.jobs import queries
 from tamiz.jobs.etl import FILE_ACCOUNTS, load
-from tamiz.schema import RAW_COLUMNS, SALE_FIELDS
+from tamiz.schema import QUARANTINE, RAW_COLUMNS, RUN_LOG, SALE_FIELDS, SALES
+from tamiz.scratch import materialize
 from tamiz.sql_checks import check_sql
-from tamiz.warehouse.catalog import QUARANTINE, RUN_LOG, SALES
+from tamiz.warehouse.quarantine import quarantine
 from tamiz.warehouse.sales import new_sales
 from tests.brute_force import delivered_files
 from tests.compare import duck, records, tuples
 from tests.odd_data import write_table
+from tests.plans import scans_of, written_plans
 from tests.worked_example import EXAMPLE_CSV, RUN
 
 HEADER = EXAMPLE_CSV.splitlines()[0]
@@ -41,9 +44,11 @@ def test_a_run_replaces_the_sales_and_accounts_for_itself(stocked, example_file,
 
     assert len(metrics.execution_id) == 8
     assert (metrics.load.records_inserted, metrics.load.records_rejected) == (7, 6)
-    assert stocked.months() == ["2023-12", "2024-01", "2024-02", "2024-03"]
+    months = {f"{day:%Y-%m}" for day in stocked.days()}
+    assert months == {"2023-12", "2024-01", "2024-02", "2024-03"}
     assert [row[0] for row in tuples(stocked.sales())] == list(range(1, 8))
     assert tuples(database.read(stocked.spark)) == tuples(stocked.sales())
+    assert tuples(database.read(stocked.spark, QUARANTINE)) == tuples(stocked.table(QUARANTINE))
     assert records(stocked.table("v_ventas_por_categoria"))[0]["categoria"] == "Equipos"
     assert logged(stocked) == [
         (1, "EXTRACT", "COMPLETED", 15, 0),
@@ -56,7 +61,7 @@ def test_a_run_replaces_the_sales_and_accounts_for_itself(stocked, example_file,
     "content, message",
     [
         (None, "not found"),
-        ("", "no records"),
+        ("", "missing required columns: fecha"),
         (HEADER, "no records"),
         (EXAMPLE_CSV.replace("vendedor", "agente"), "missing required columns: vendedor"),
         (EXAMPLE_CSV + "," * 9, "more fields than the header"),
@@ -77,6 +82,13 @@ def test_unusable_input_changes_only_the_log(stocked, tmp_path, content, message
     assert message in stocked.table(RUN_LOG).first().error_message
 
 
+def test_a_load_reads_the_cleaned_feed_three_times(warehouse, example_feed):
+    feed = clean(example_feed).materialized()
+    with written_plans() as plans:
+        load(warehouse, feed, RUN)
+    assert len(scans_of(plans, feed.rows.inputFiles()[0].split("/")[-2])) == 3
+
+
 def test_strict_run_writes_nothing(warehouse, example_file):
     with pytest.raises(LimitError):
         run_etl(warehouse, example_file, RUN, strict=True)
@@ -169,11 +181,56 @@ def test_log_of_a_good_and_a_failed_run(spark, snapshot):
     assert all(start <= end and seconds >= 0 for *_, start, end, seconds in rows)
 
 
-def test_database_reload_replaces_and_rolls_back(spark, example_feed, database):
-    sales = new_sales(clean(example_feed).materialized().loadable(), RUN)
-    assert database.reload(sales) == database.reload(sales) == database.read(spark).count() == 7
+@pytest.fixture(scope="module")
+def example_sales(example_feed):
+    return materialize(new_sales(clean(example_feed).materialized().loadable(), RUN))
 
-    last_too_long = F.when(F.col("id") == 7, "x" * 500).otherwise(F.col("region"))
+
+def test_a_failed_batch_alone_is_rolled_back_and_raised(spark, example_sales, database, caplog):
+    assert database.reload(example_sales) == database.read(spark).count() == 7
+    too_long = F.when(F.col("id") == 4, "x" * 500).otherwise(F.col("region"))
     with pytest.raises(Py4JJavaError, match="truncation"):
-        database.reload(sales.withColumn("region", last_too_long))
-    assert database.read(spark).isEmpty()
+        database.reload(example_sales.withColumn("region", too_long))
+    assert tuples(database.read(spark).select("id")) == [(1,), (2,)]
+    assert "adding the rest" not in caplog.text
+
+
+def test_a_batch_that_was_committed_before_its_retry_is_stored_once(
+    spark, example_sales, database, monkeypatch
+):
+    insert = SalesDatabase._insert
+
+    def with_lost_executor(self, table, wave):
+        insert(self, table, wave.where("number < 2"))
+        insert(self, table, wave)
+
+    monkeypatch.setattr(SalesDatabase, "_insert", with_lost_executor)
+    assert replace(database, connections=4).reload(example_sales) == 7
+    assert tuples(database.read(spark)) == tuples(example_sales)
+
+
+def test_only_a_missing_table_is_created(spark, monkeypatch):
+    statements, execute = [], SalesDatabase._execute
+
+    def recording(self, spark, statement):
+        statements.append(statement.split()[0])
+        execute(self, spark, statement)
+
+    monkeypatch.setattr(SalesDatabase, "_execute", recording)
+    with pytest.raises(Py4JJavaError, match="not found"):
+        SalesDatabase("jdbc:derby:memory:nowhere").create(spark, SALES)
+    assert statements == ["SELECT"]
+
+
+def test_the_login_may_come_from_session_settings(spark, database, configure):
+    # A made-up user. Derby keeps each user's tables in a schema of their own.
+    configure({"spark.tamiz.jdbc.user": "clerk"})
+    database.create(spark, SALES)
+    assert replace(database, names={SALES: "clerk.ventas"}).read(spark).isEmpty()
+
+
+def test_a_restart_adds_no_reject_to_the_database_twice(spark, warehouse, example_feed, database):
+    quarantine(warehouse, clean(example_feed).materialized().rejects(), RUN)
+    rejects, database = warehouse.table(QUARANTINE), replace(database, batch_size=10)
+    added = [database.add_rejects(rejects.where(f"id <= {n}"), RUN.execution_id) for n in (2, 6)]
+    assert added == [2, 4] and tuples(database.read(spark, QUARANTINE)) == tuples(rejects)

@@ -2,33 +2,56 @@
 
 import pytest
 
+from tamiz.jobs.publish import publish_reports
 from tamiz.models.queries import recommend_products
+from tamiz.operators.joins import lookup_join
 from tamiz.reports import queries as reports
+from tamiz.schema import SALES
+from tamiz.sources.snapshot import read_sales
+from tests.plans import ALL_PAIRS_STEPS, plan_of, run_query, scans_of, written_plans
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_a_report_reads_only_its_columns(spark, odd_snapshot, plan_of):
+def test_a_report_reads_only_its_columns(spark, odd_snapshot):
     plan = plan_of(reports.sales_monthly(spark, odd_snapshot))
     assert "ReadSchema: struct<fecha:date,total:decimal(12,2)>" in plan
 
 
-def test_the_preview_does_not_sort_the_table(spark, odd_snapshot, plan_of):
+def test_the_preview_does_not_sort_the_table(spark, odd_snapshot):
     assert "TakeOrderedAndProject" in plan_of(reports.verify_load(spark, odd_snapshot))
 
 
 @pytest.mark.parametrize("query", [reports.top_products_by_region, recommend_products])
-def test_top_lists_are_cut_before_the_shuffle(spark, odd_snapshot, plan_of, query):
+def test_top_lists_are_cut_before_the_shuffle(spark, odd_snapshot, query):
     assert ", Partial" in plan_of(query(spark, odd_snapshot))
 
 
-def test_chosen_months_prune_partitions(stocked, plan_of):
-    _, filters = plan_of(stocked.sales(["2024-01"])).split("PartitionFilters")
-    assert "= 2024-01" in filters
+@pytest.mark.parametrize(
+    "query", [reports.top_products_by_region, reports.sales_cube, reports.rolling_region_sales]
+)
+def test_the_sales_are_scanned_once(spark, odd_snapshot, query):
+    with written_plans() as plans:
+        plans.append(plan_of(query(spark, odd_snapshot)))
+    assert len(scans_of(plans, "ventas.parquet")) == 1
+
+
+def test_chained_salted_lookups_add_one_scan_each(spark, odd_snapshot, as_if_huge):
+    rows = sales = read_sales(spark, odd_snapshot)
+    keys = ["producto", "region", "vendedor"]
+    with written_plans() as plans:
+        for key in keys:
+            rows = lookup_join(rows, spark.sql(f"SELECT 'x' AS {key}"), [key], "anti", base=sales)
+    assert len(scans_of([*plans, plan_of(rows)], "ventas.parquet")) == 1 + len(keys)
+
+
+def test_a_users_date_filter_prunes_partitions(spark, stocked):
+    query = spark.sql(f"SELECT * FROM {stocked.qualified(SALES)} WHERE fecha >= '2024-01-15'")
+    _, filters = plan_of(query).split("PartitionFilters")
+    assert ">= 2024-01-15" in filters.partition("PushedFilters")[0]
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, warehouse, odd_snapshot):
+    def planted(spark, snapshot):
+        return publish_reports(warehouse, read_sales(spark, snapshot).crossJoin(spark.range(2)))
+
+    _, unscalable_steps = run_query(planted, spark, odd_snapshot)
+    assert unscalable_steps & set(ALL_PAIRS_STEPS)

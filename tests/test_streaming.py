@@ -2,22 +2,28 @@
 
 import os
 from collections import Counter
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tamiz.jobs.incremental import UNUSABLE_CHANGES
-from tamiz.schema import SALE_FIELDS
+from tamiz.schema import QUARANTINE, RAW_COLUMNS, RUN_LOG, SALE_FIELDS, SALE_KEY, SALES
+from tamiz.scratch import materialize
 from tamiz.sources.replay import REPLAYED_FILES, cut_into_batches, write_delivered_files
 from tamiz.sources.snapshot import read_table
+from tamiz.sources.text_lines import numbered_by
 from tamiz.sql_checks import check_sql
 from tamiz.streaming import corrections, feed, landing, queries, stalls
 from tamiz.streaming.inbox import Inbox
-from tamiz.warehouse.catalog import QUARANTINE, SALES
+from tamiz.warehouse.run_log import RunLog
 from tests.brute_force import delivered_files
 from tests.compare import assert_same_rows, duck, records, tuples
+from tests.stored import touching_only
+from tests.worked_example import EXAMPLE_CSV, RUN
 
 SQL = check_sql()
 
@@ -44,9 +50,13 @@ def expected_ledger(snapshot) -> list[tuple]:
 
 
 @pytest.fixture
-def stream_with_crash(tmp_path, stop_once):
+def inbox(tmp_path) -> Inbox:
+    return Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def stream_with_crash(inbox, stop_once):
     """Stream two deliveries; the second fails at the given warehouse call and is resumed."""
-    inbox = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
 
     def run(start, deliveries, crash_at, deliver=append_parquet):
         first, second = deliveries
@@ -87,6 +97,27 @@ def test_a_backdated_delivery_loads_only_its_new_sales(spark, warehouse, odd_sna
     assert sum(stored) == firsts
 
 
+def test_a_small_delivery_reads_only_the_keys_of_its_days(warehouse, example_feed, inbox):
+    raw = example_feed.withColumn("received_at", F.lit(RUN.clock)).select(*RAW_COLUMNS)
+    append_parquet(raw, inbox.folder)
+    query = feed.start_sales_load(warehouse, inbox)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    keys = f"{feed.STREAMED_SALES}_keys"
+    assert set(warehouse.table(keys).columns) == {*SALE_KEY, "day", "execution_id"}
+
+    again = raw.where("fecha = '2024-01-15'").orderBy("row_order").limit(1)
+    another = again.withColumns({"producto": F.lit("Otro"), "row_order": F.lit(99).cast("bigint")})
+    append_parquet(again.union(another), inbox.folder)
+    with (
+        touching_only(warehouse, keys, ["day=2024-01-15"]),
+        touching_only(warehouse, feed.STREAMED_SALES, []),
+        touching_only(warehouse, QUARANTINE, []),
+    ):
+        feed.start_sales_load(warehouse, inbox).awaitTermination()
+    assert warehouse.table(feed.STREAMED_SALES).count() == 7 + 1
+
+
 def test_daily_close(spark, warehouse, odd_snapshot, stream_with_crash):
     deliveries = cut_into_batches(read_table(spark, odd_snapshot, "ventas_raw"), "row_order", 2)
     start = partial(feed.start_daily_close, warehouse)
@@ -109,16 +140,48 @@ def test_quality_monitor(spark, warehouse, odd_snapshot, stream_with_crash):
 def test_category_report(spark, stocked, odd_snapshot, stream_with_crash):
     deliveries = overlapping_halves(read_table(spark, odd_snapshot, "ventas_changes"), "change_id")
     start = partial(corrections.start_category_report, stocked)
-    stream_with_crash(start, deliveries, ("put_partitions", SALES))
+    stream_with_crash(start, deliveries, ("_add_days", SALES))
 
     expected = duck(odd_snapshot, SQL["stream_category_report"])
     assert_same_rows(records(stocked.table(corrections.LIVE_REPORT)), expected)
-    sales = duck(odd_snapshot, f"SELECT * EXCLUDE (created_at) FROM ({SQL['apply_sale_changes']})")
-    assert_same_rows(records(stocked.sales().drop("created_at")), sales)
+    assert_same_rows(records(stocked.sales()), duck(odd_snapshot, SQL["apply_sale_changes"]))
     set_aside = tuples(stocked.table(UNUSABLE_CHANGES).select("change_id"))
     assert len(set_aside) == len(set(set_aside)) > 0
 
 
+def test_a_sale_deleted_and_restored_touches_only_its_day_and_keeps_its_creation(stocked, inbox):
+    sale = materialize(stocked.sales().where("created_at IS NOT NULL").orderBy("id").limit(1))
+    (stored,) = records(sale)
+
+    def deliver(number: int, op: str) -> None:
+        change = sale.selectExpr(
+            f"bigint({number}) AS change_id",
+            "id AS venta_id",
+            f"'{op}' AS op",
+            f"timestamp_seconds({number}) AS changed_at",
+            *SALE_FIELDS,
+        )
+        append_parquet(change, inbox.folder)
+        corrections.start_category_report(stocked, inbox).awaitTermination()
+
+    deliver(1, "D")
+    with touching_only(stocked, SALES, [f"fecha={stored['fecha']}"]):
+        deliver(2, "U")
+    (restored,) = records(stocked.sales().where(F.col("id") == stored["id"]))
+    assert restored == stored | {"updated_at": datetime(1970, 1, 1, 0, 0, 2)}
+
+
+def test_a_stage_that_starts_and_does_not_end_raises_an_alert(warehouse, inbox):
+    def alerts() -> list[tuple]:
+        append_parquet(warehouse.table(RUN_LOG), inbox.folder)
+        stalls.start_stall_alerts(warehouse, inbox).awaitTermination()
+        return tuples(warehouse.table(stalls.OPEN_ALERTS).select("execution_id", "stage"))
+
+    with RunLog(warehouse, RUN, log_starts=True).stage("LOAD"):
+        assert alerts() == [(RUN.execution_id, "LOAD")]
+    assert alerts() == []
+
+
 def test_stall_alerts(spark, warehouse, odd_snapshot, stream_with_crash):
     deliveries = overlapping_halves(read_table(spark, odd_snapshot, "etl_log"), "id")
     start = partial(stalls.start_stall_alerts, warehouse)
@@ -131,7 +194,7 @@ def test_stall_alerts(spark, warehouse, odd_snapshot, stream_with_crash):
 def test_csv_landing(spark, warehouse, odd_snapshot, stream_with_crash):
     deliveries = cut_into_batches(read_table(spark, odd_snapshot, "ventas_csv"), "file_id", 2)
     start = partial(landing.start_csv_landing, warehouse, numbering=REPLAYED_FILES)
-    stream_with_crash(start, deliveries, ("put_partitions", landing.LEDGER), write_delivered_files)
+    stream_with_crash(start, deliveries, ("append", landing.LEDGER), write_delivered_files)
 
     ledger, files = expected_ledger(odd_snapshot), delivered_files(odd_snapshot)
     assert [row[:4] for row in tuples(warehouse.table(landing.LEDGER))] == ledger
@@ -144,6 +207,16 @@ def test_csv_landing(spark, warehouse, odd_snapshot, stream_with_crash):
     ]
 
 
+def test_landing_lists_empty_and_hidden_files_once(warehouse, inbox):
+    Path(inbox.folder).mkdir()
+    for delivery in ({"1.csv": EXAMPLE_CSV, "2.csv": ""}, {"_3.csv": EXAMPLE_CSV}, {}):
+        for name, text in delivery.items():
+            Path(inbox.folder, name).write_text(text, encoding="utf-8")
+        landing.start_csv_landing(warehouse, inbox, numbered_by(r"(\d)\.csv")).awaitTermination()
+    ledger = tuples(warehouse.table(landing.LEDGER).select("file_id", "status", "records_landed"))
+    assert ledger == [(1, "ok", 15), (2, "missing_columns", 0), (3, "hidden", 0)]
+
+
 def test_landing_rehearsal(spark, small_snapshot):
     ledger = queries.stream_csv_landing(spark, small_snapshot)
     assert tuples(ledger) == expected_ledger(small_snapshot)

@@ -1,32 +1,29 @@
 """Tables survive a job that stops at the worst moment, and jobs can be repeated."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tamiz import VerificationError, clean
+from tamiz import TamizError, VerificationError, clean
 from tamiz.jobs.incremental import UNUSABLE_CHANGES, apply_changes, backfill, merge_feed
 from tamiz.jobs.repair import REPAIRED, repair_prices
 from tamiz.jobs.retention import archive_expired, purge_expired, read_archive, retention_cutoff
 from tamiz.jobs.screening import HELD, PUBLISHED, gate_by_day
-from tamiz.schema import STORED_TYPES
+from tamiz.schema import QUARANTINE, SALES, SALES_COLUMNS, STORED_TYPES
 from tamiz.sources.snapshot import read_sales, read_table
 from tamiz.sql_checks import check_sql
-from tamiz.warehouse.catalog import QUARANTINE, SALES
+from tamiz.storage import Folder
 from tamiz.warehouse.quarantine import quarantine
 from tests.compare import duck, tuples
+from tests.plans import scans_of, written_plans
+from tests.stored import stored_files
 from tests.worked_example import RUN
 
 TODAY = RUN.clock.date()
 IS_KEPT = "fecha >= '2024-01-15'"
 
 
-def stored_files(warehouse) -> set[Path]:
-    return set(Path(warehouse.location.removeprefix("file:"), SALES).rglob("*.parquet"))
-
-
 def test_only_a_reset_empties_the_tables(stocked):
     stocked.provision()
     assert stocked.sales().count() == 400
@@ -34,6 +31,11 @@ def test_only_a_reset_empties_the_tables(stocked):
     assert stocked.table("v_ventas_mensuales").isEmpty()
 
 
+def test_the_sales_table_has_just_its_twelve_columns(warehouse):
+    assert dict(warehouse.table(SALES).dtypes) == SALES_COLUMNS
+    assert (SALES, "table", 12, 0) in tuples(warehouse.inventory())
+
+
 def test_contents_with_the_wrong_count_are_refused(stocked):
     with pytest.raises(VerificationError):
         stocked.prepare(SALES, stocked.sales().limit(3), expected_rows=4)
@@ -48,16 +50,16 @@ def test_a_swap_stopped_between_its_renames_is_finished(stocked, stop_once):
     assert stocked.inventory().count() == 6
 
 
-def test_quarantine_completes_a_partly_stored_run(spark, warehouse):
-    rejects = spark.range(6).selectExpr(
-        "id AS row_order", "string(id % 2) AS raw_data", "'why' AS rejection_reason"
+def test_quarantine_completes_a_partly_stored_run_in_order(spark, warehouse):
+    rejects = spark.range(20).selectExpr(
+        "id AS row_order", "string(id % 7) AS raw_data", "'why' AS rejection_reason"
     )
     quarantine(warehouse, rejects.limit(0), RUN)
     assert not warehouse.table(QUARANTINE).inputFiles()
     for attempt in (rejects.where("row_order < 3"), rejects, rejects):
         quarantine(warehouse, attempt, RUN)
-    ids, payloads = zip(*tuples(warehouse.table(QUARANTINE).select("id", "raw_data")))
-    assert (ids, sorted(payloads)) == ((1, 2, 3, 4, 5, 6), list("000111"))
+    stored = tuples(warehouse.table(QUARANTINE).select("id", "raw_data"))
+    assert stored == [(number + 1, str(number % 7)) for number in range(20)]
 
 
 def test_cutoff_of_a_leap_day():
@@ -65,30 +67,43 @@ def test_cutoff_of_a_leap_day():
     assert retention_cutoff(date(2024, 2, 29), years=4) == date(2020, 2, 29)
 
 
-def test_purge_frees_storage_and_leaves_later_months_alone(stocked):
-    later = {file for file in stored_files(stocked) if file.parent.name > "periodo=2024-01"}
+def test_purge_frees_storage_and_rewrites_nothing(stocked):
+    before = stored_files(stocked, SALES)
+    later = {file for file in before if file.parent.name >= "fecha=2024-01-15"}
     assert "2024-01-15" in purge_expired(stocked, TODAY)
-    assert later < stored_files(stocked)
-    assert {file.parent.name for file in stored_files(stocked) - later} == {"periodo=2024-01"}
+    assert stored_files(stocked, SALES) == later < before
 
 
-def test_purge_stopped_in_the_middle_of_a_swap_loses_nothing(spark, stocked, stop_once):
-    expected = tuples(stocked.sales().where(IS_KEPT))
-    stop_once("put_partitions", SALES)
-    with pytest.raises(InterruptedError):
-        purge_expired(stocked, TODAY)
-    spark.sql(f"ALTER TABLE {stocked.qualified(SALES)} DROP PARTITION (periodo = '2024-01')")
-    purge_expired(stocked, TODAY)
-    assert tuples(stocked.sales()) == expected
+def test_a_rewrite_stopped_in_the_middle_of_its_swap_is_finished(stocked, monkeypatch):
+    emptied, *others = days = stocked.days()[:9]
+    is_kept = (F.col("fecha") != emptied) & (~F.col("fecha").isin(others) | (F.col("id") % 2 == 0))
+    expected = tuples(stocked.sales().where(is_kept))
+    move = Folder.move
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        monkeypatch.setattr(Folder, "move", move)
+        raise InterruptedError
+
+    monkeypatch.setattr(Folder, "move", move_one_and_stop)
+    with pytest.raises(InterruptedError), written_plans() as plans:
+        stocked.replace_days(days, stocked.sales(days).where(is_kept))
+    stocked.provision()
+    assert tuples(stocked.sales()) == expected and emptied not in stocked.days()
+    assert len(plans) == 1
 
 
 def test_archive_holds_every_expired_row_exactly_once(spark, stocked, tmp_path, stop_once):
     folder, everything = str(tmp_path / "archive"), tuples(stocked.sales())
-    stop_once("create", "ventas__patch")
+    stop_once("_alter_days", SALES)
     with pytest.raises(InterruptedError):
         archive_expired(stocked, folder, TODAY)
-    for _ in range(2):
+    with written_plans() as plans:
         archive_expired(stocked, folder, TODAY)
+    (scan,) = scans_of(plans, "FileScan csv")
+    assert "PartitionFilters: [periodo" in scan
+
+    archive_expired(stocked, folder, TODAY)
     assert stocked.sales().where(f"NOT {IS_KEPT}").isEmpty()
     assert tuples(read_archive(spark, folder).drop("periodo").union(stocked.sales())) == everything
 
@@ -104,13 +119,13 @@ def test_nothing_is_purged_if_the_archive_falls_short(stocked, tmp_path, monkeyp
 
 
 def test_merge_can_be_stopped_and_repeated(stocked, example_feed, stop_once):
-    stop_once("put_partitions", SALES)
+    stop_once("_add_days", SALES)
     with pytest.raises(InterruptedError):
         merge_feed(stocked, clean(example_feed), RUN)
     stocked.provision()
-    files = stored_files(stocked)
+    files = stored_files(stocked, SALES)
     merge_feed(stocked, clean(example_feed), RUN)
-    assert stored_files(stocked) == files
+    assert stored_files(stocked, SALES) == files
     # Two of the seven loadable sales differ only in their time of day, so they share a stored key.
     assert (stocked.sales().count(), stocked.table(QUARANTINE).count()) == (400 + 6, 6)
 
@@ -118,9 +133,9 @@ def test_merge_can_be_stopped_and_repeated(stocked, example_feed, stop_once):
 def test_changes_applied_again_rewrite_nothing(spark, stocked, odd_snapshot):
     changes = read_table(spark, odd_snapshot, "ventas_changes")
     apply_changes(stocked, changes, RUN)
-    files = stored_files(stocked)
+    files = stored_files(stocked, SALES)
     apply_changes(stocked, changes, RUN)
-    assert stored_files(stocked) == files
+    assert stored_files(stocked, SALES) == files
 
     unusable = duck(odd_snapshot, f"FROM ventas_changes EXCEPT ({check_sql()['usable_changes']})")
     ids, causes = zip(*tuples(stocked.table(UNUSABLE_CHANGES)["change_id", "rejection_reason"]))
@@ -130,18 +145,23 @@ def test_changes_applied_again_rewrite_nothing(spark, stocked, odd_snapshot):
 
 def test_backfill_touches_only_its_months(stocked, example_feed):
     def outside(files):
-        return {file for file in files if not "2023-01" <= file.parent.name[-7:] <= "2024-02"}
+        return {file for file in files if not "2023-01" <= file.parent.name[6:13] <= "2024-02"}
 
-    before = stored_files(stocked)
+    before = stored_files(stocked, SALES)
     backfill(stocked, clean(example_feed), "2023-01", "2024-02", RUN)
     once = tuples(stocked.sales())
     backfill(stocked, clean(example_feed), "2023-01", "2024-02", RUN)
 
     assert tuples(stocked.sales()) == once
     assert len({row[0] for row in once}) == len(once)
-    assert outside(stored_files(stocked)) == outside(before)
-    assert "2023-01" not in stocked.months()
-    assert stocked.sales(["2023-12", "2024-01", "2024-02"]).count() == 4
+    assert outside(stored_files(stocked, SALES)) == outside(before)
+    assert not [day for day in stocked.days() if (day.year, day.month) == (2023, 1)]
+    assert stocked.sales().where("fecha BETWEEN '2023-01-01' AND '2024-02-29'").count() == 4
+
+
+def test_backfill_refuses_swapped_months(warehouse, example_feed):
+    with pytest.raises(TamizError, match="before it starts"):
+        backfill(warehouse, clean(example_feed), "2024-02", "2023-01", RUN)
 
 
 def test_gate_routes_every_row(warehouse, example_feed):
