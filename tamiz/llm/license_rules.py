@@ -134,7 +134,7 @@ RULES = (
     Rule("LicenseRef-all-rights-reserved", "proprietary", "reserved"),
 )
 
-# The beginnings of words, and the whole abbreviations, of which a legal sentence holds at least one.
+# Word stems and whole abbreviations, of which a legal sentence holds at least one.
 LEGAL_STEMS = (
     r"licen[cs]|copyright|rights|permission|permitted|redistribut|warrant|liable|endorse"
     r"|advertising\W+materials|public\W+domain|creative\W+commons"
