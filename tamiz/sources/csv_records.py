@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import WHITE_SPACE_CLASS
-from tamiz.operators.joins import lookup_join, memory_bytes
+from tamiz.operators.joins import broadcast_if_small
 from tamiz.scratch import materialize
 
 # A block holds at most 2^BLOCK_BITS consecutive lines of one file.
@@ -47,30 +47,29 @@ def parse_fields(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, _unquote))
 
 
-def join_broken_lines(lines: DataFrame, suspects: DataFrame) -> DataFrame:
+def join_broken_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into records, each at the ``position`` of its first line.
 
-    ``suspects`` are the lines of those files in which some line is ``unclosed``. Lines and records
-    alike have ``field_count`` as ``width`` and ``ends_in_quotes`` as ``unclosed``. Only the lines
-    of broken records are gathered. Of one whose quote is never closed, just the first is kept.
+    Lines and records alike have ``field_count`` as ``width`` and ``ends_in_quotes`` as
+    ``unclosed``. Broken records are sought among the ``irregular`` files, and only their own lines
+    are gathered. Of one whose quote is never closed, just the first line is kept.
     """
     position, span = F.col("position"), F.col("span")
-    stretches = materialize(_spans_by_stretch(_mark_records(suspects)))
-    size = memory_bytes(stretches)
+    suspects = lines.where("irregular")
+    stretches = broadcast_if_small(materialize(_spans_by_stretch(_mark_records(suspects))))
 
     def in_spans(rows: DataFrame, how: str) -> DataFrame:
         rows = rows.withColumn("stretch", F.shiftright(position, _STRETCH_BITS))
         around = F.filter("spans", lambda one: position.between(one["start"], one["end"]))
-        found = lookup_join(rows, stretches, ["stretch"], how, size)
-        return found.withColumn("span", F.get(around, 0))
+        return rows.join(stretches, "stretch", how).withColumn("span", F.get(around, 0))
 
     texts = F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
     joined = (
         in_spans(suspects, "inner")
         .where(span.isNotNull())
-        .groupBy("file_id", span)
+        .groupBy("file_id", "irregular", span)
         .agg(F.array_join(texts, "\n").alias("text"))
-        .select("file_id", span["start"].alias("position"), "text", "span.unclosed")
+        .select("file_id", "irregular", span["start"].alias("position"), "text", "span.unclosed")
         .withColumn("width", field_count(F.col("text")))
     )
     whole = in_spans(lines, "left").where(span.isNull()).select(lines.columns)

@@ -41,20 +41,15 @@ class Deliveries:
     def __init__(self, tagged_lines: DataFrame, numbering: FileNumbering | None = None):
         text = F.col("text")
         shape = {"unclosed": ends_in_quotes(text), "width": field_count(text)}
-        self.lines = TextLines(tagged_lines, numbering, shape, _outline())
+        self.lines = TextLines(tagged_lines, numbering, shape, _outline(), F.col("unclosed"))
 
         # In most files every line is a record, and the outlines of the splits say all there is.
         records = self.lines.rows.drop("line_no")
         outlines = self.lines.splits.withColumn("first_position", F.expr("first_position + shift"))
-        irregular = outlines.where("unclosed OR restored").select("file_id")
-        if size := memory_bytes(irregular):
-
-            def of_irregular_files(rows: DataFrame, how: str = "semi") -> DataFrame:
-                return lookup_join(rows, irregular, ["file_id"], how, size)
-
-            records = join_broken_lines(records, of_irregular_files(records))
-            again = of_irregular_files(records).groupBy("file_id").agg(*_outline())
-            outlines = again.union(of_irregular_files(outlines, "anti").select(again.columns))
+        if not outlines.where("irregular").isEmpty():
+            records = join_broken_lines(records)
+            again = records.where("irregular").groupBy("file_id").agg(*_outline())
+            outlines = again.union(outlines.where("NOT irregular").select(again.columns))
         self._records = records.where(F.isnotnull("width"))
         self.files = materialize(_rate_files(self.lines.files(), outlines))
 

@@ -82,7 +82,8 @@ class TextLines:
 
     ``splits`` has a row for each split with the given aggregates of its lines. These see positions
     that count only within the split, to which the split's ``shift`` must be added. Nor do they see
-    the byte order mark that is ``restored`` where one begins a later part of a file.
+    the byte order mark that is restored where one begins a later part of a file. The lines and
+    splits of such a file are ``irregular``, as are those of a file with any split that ``is_odd``.
     """
 
     def __init__(
@@ -91,14 +92,17 @@ class TextLines:
         numbering: FileNumbering | None,
         derived: Mapping[str, Column],
         aggregates: Sequence[Column],
+        is_odd: Column,
     ):
         position, text, restored = F.col("position"), F.col("text"), F.col("restored")
         lines = materialize(
             tagged.withColumns({**derived, "position": F.monotonically_increasing_id()})
         )
-        self.splits = materialize(_splits(lines, numbering, aggregates))
+        odd_splits = F.count_if(is_odd | restored).over(Window.partitionBy("file_id"))
+        splits = _splits(lines, numbering, aggregates)
+        self.splits = materialize(splits.withColumn("irregular", odd_splits > 0))
         shifts = self.splits.select(
-            "path", "offset", "file_id", "shift", "line_shift", "first", "restored"
+            "path", "offset", "file_id", "shift", "line_shift", "first", "restored", "irregular"
         )
         self.rows = (
             lookup_join(lines, shifts, ["path", "offset"], size=memory_bytes(shifts))
@@ -106,6 +110,7 @@ class TextLines:
             .withColumn("text", F.concat(F.when(restored, _BYTE_ORDER_MARK).otherwise(""), text))
             .select(
                 "file_id",
+                "irregular",
                 (position + F.col("line_shift")).alias("line_no"),
                 (position + F.col("shift")).alias("position"),
                 text,

@@ -36,6 +36,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.sql.maxMetadataStringLength": "1000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Far from UTC and with daylight saving at midnight, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

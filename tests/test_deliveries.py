@@ -106,7 +106,8 @@ def test_digest_sees_bytes_and_not_parts(spark, tmp_path):
 def test_no_file_is_passed_over_in_silence(spark, tmp_path):
     sale = HEADER + "2024-01-15,Cable\n"
     (tmp_path / ".sync").mkdir()
-    contents = {"a.csv": sale, "b.csv": "", "_c.csv": sale, ".sync/d.csv": sale, "_SUCCESS": ""}
+    contents = {"a.csv": sale, "b.csv": "", "_c.csv": sale, ".sync/d.csv": sale}
+    contents |= {"_SUCCESS": "", "._SUCCESS.crc": "crc"}
     for name, text in contents.items():
         (tmp_path / name).write_text(text)
 
@@ -128,7 +129,7 @@ def test_only_the_first_part_of_a_file_loses_its_byte_order_mark(spark, tmp_path
     for number, text in enumerate(parts):
         (tmp_path / f"7-{number}").write_bytes(text.encode())
     deliveries = Deliveries.read(spark, str(tmp_path), numbered_by(r"/(\d)-\d$"))
-    expected = parse_file("".join(parts)).sales
+    expected = parse_file("".join(parts) + "\n").sales
     assert records(deliveries.feed().orderBy("row_order").select(*SALE_FIELDS)) == expected
     assert deliveries.require_records() == len(expected) == 6
 
