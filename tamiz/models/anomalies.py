@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.joins import lookup_join
-from tamiz.operators.names import fold_names
+from tamiz.operators.names import known_name
 from tamiz.operators.ordered import running_totals
-from tamiz.schema import DEFAULTS, NULL_WORD, ROW_ORDER, TEXT_FIELDS
+from tamiz.schema import ROW_ORDER, TEXT_FIELDS
 from tamiz.scratch import materialize
 
 # Each conditional frequency starts from this many imagined sales that follow the overall one, and
@@ -58,16 +58,11 @@ def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
 def _comparable(rows: DataFrame, *keep: str) -> DataFrame:
     """Names as keys, null where they only stand for a missing one, and amounts in doublings."""
 
-    def name(field: str) -> Column:
-        is_missing = F.col(field).isin("", NULL_WORD, DEFAULTS.get(field, "").lower())
-        return F.when(~is_missing, F.col(field)).alias(field)
-
     def doublings(field: str) -> Column:
         amount = F.col(field).cast("double")
         return F.when(amount > 0, F.log2(F.least(amount, F.lit(sys.float_info.max)))).alias(field)
 
-    folded = fold_names(rows, *TEXT_FIELDS)
-    return folded.select(*keep, *map(name, TEXT_FIELDS), *map(doublings, _AMOUNTS))
+    return rows.select(*keep, *map(known_name, TEXT_FIELDS), *map(doublings, _AMOUNTS))
 
 
 def _amount_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
@@ -100,17 +95,27 @@ def _name_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
         keys = [name for name in _CASE if name in counts.columns]
         counted = lookup_join(counted, counts, keys, "left", base=cases)
 
-    with_value = F.col("with_value")
-    sales = F.sum(with_value)
-    entropy = F.log2(sales) - F.sum(with_value * F.log2(with_value)) / sales
-    aspects = values.groupBy("aspect").agg(sales.alias("sales"), entropy.alias("entropy"))
+    def concentration(counts: DataFrame, count: str) -> DataFrame:
+        """The mean logarithm of a sale's group size. Entropies are differences of two of these."""
+        mean = F.sum(F.col(count) * F.log2(count)) / F.sum(count)
+        return counts.groupBy("aspect").agg(mean.alias(f"log_{count}"))
 
-    overall = (with_value + 0.5) / (F.col("sales") + 1)
-    chance = (F.col("count") + _PRIOR_SALES * overall) / (F.col("with_given") + _PRIOR_SALES)
+    aspects = values.groupBy("aspect").agg(F.sum("with_value").alias("sales"))
+    for counts in (conditional, contexts, values):
+        aspects = aspects.join(concentration(counts, counts.columns[-1]), "aspect", "left")
+
+    sales, with_given = F.col("sales"), F.col("with_given")
+    overall = (F.col("with_value") + 0.5) / (sales + 1)
+    chance = (F.col("count") + _PRIOR_SALES * overall) / (with_given + _PRIOR_SALES)
+    # The usual surprise falls from the plain entropy to the conditional as the context gains sales.
+    usual = (
+        with_given * (F.col("log_with_given") - F.col("log_count"))
+        + _PRIOR_SALES * (F.log2(sales) - F.col("log_with_value"))
+    ) / (with_given + _PRIOR_SALES)
     return (
         counted.join(F.broadcast(aspects), "aspect")
         .fillna(0)
-        .select(ROW_ORDER, "aspect", (-F.log2(chance) - F.col("entropy")).alias("bits"))
+        .select(ROW_ORDER, "aspect", (-F.log2(chance) - usual).alias("bits"))
     )
 
 
