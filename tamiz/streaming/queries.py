@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tamiz.schema import ROW_ORDER, RUN_LOG, SALES
+from tamiz.schema import ROW_ORDER, RUN_LOG, SALE_FIELDS, SALES
 from tamiz.scratch import new_folder
 from tamiz.sources.replay import REPLAYED_FILES, cut_into_batches, write_delivered_files
 from tamiz.sources.snapshot import read_feed, read_table
@@ -24,7 +24,7 @@ def stream_sales_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sales that continuous cleaning, deduplication and validation load from the feed."""
     warehouse = new_sandbox(spark)
     _replay(read_feed(spark, snapshot), ROW_ORDER, partial(feed.start_sales_load, warehouse))
-    return warehouse.table(feed.STREAMED_SALES).drop("execution_id")
+    return warehouse.table(feed.STREAMED_SALES).select(ROW_ORDER, *SALE_FIELDS)
 
 
 def stream_daily_close(spark: SparkSession, snapshot: str) -> DataFrame:

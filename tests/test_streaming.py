@@ -75,7 +75,7 @@ def test_sales_load(spark, warehouse, odd_snapshot, stream_with_crash):
     deliveries = cut_into_batches(read_table(spark, odd_snapshot, "ventas_raw"), "row_order", 2)
     stream_with_crash(partial(feed.start_sales_load, warehouse), deliveries, ("append", QUARANTINE))
 
-    loaded = records(warehouse.table(feed.STREAMED_SALES).drop("execution_id"))
+    loaded = records(warehouse.table(feed.STREAMED_SALES).select("row_order", *SALE_FIELDS))
     assert_same_rows(loaded, duck(odd_snapshot, SQL["stream_sales_load"]))
     fates = Counter(row["fate"] for row in duck(odd_snapshot, SQL["judged_feed"]))
     assert warehouse.table(QUARANTINE).count() == fates["rejected"] + fates["over_limit"]
