@@ -12,14 +12,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tamiz.errors import TamizError
+from tamiz.jobs.erasure import erase
 from tamiz.jobs.etl import run_etl
 from tamiz.jobs.incremental import apply_changes, backfill, merge_feed
+from tamiz.jobs.maintenance import close_abandoned, compact_sales
+from tamiz.jobs.migration import import_database, monthly_contents
 from tamiz.jobs.publish import publish_reports
 from tamiz.jobs.retention import RETENTION_YEARS, archive_expired, purge_expired
+from tamiz.jobs.star import publish_star
 from tamiz.plans.cleaning import CleanedFeed, clean
 from tamiz.plans.steps import CleaningOptions
 from tamiz.reports.standard import load_preview
-from tamiz.schema import QUARANTINE, SALES
+from tamiz.schema import PERIOD, QUARANTINE, SALES
 from tamiz.scratch import scratch_scope
 from tamiz.session import build_session
 from tamiz.sources.deliveries import Deliveries
@@ -102,6 +106,32 @@ def _purge(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> str:
     return purge_expired(warehouse, today, args.years)
 
 
+def _compact(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Merge the small files of the sales table."""
+    compact_sales(warehouse, args.file_mib << 20)
+
+
+def _close(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Log a failure for every stage that started and never ended."""
+    close_abandoned(warehouse, args.alive)
+
+
+def _erase(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Remove the customer codes that a Parquet table lists as cliente_id."""
+    erase(warehouse, warehouse.spark.read.parquet(args.customers))
+
+
+def _import(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
+    """Replace the sales, quarantine and log with those of a relational database."""
+    import_database(warehouse, _database(args))
+    return monthly_contents(warehouse).orderBy("table_name", PERIOD)
+
+
+def _star(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Publish the sales as a fact table and five dimensions."""
+    publish_star(warehouse, warehouse.sales())
+
+
 def _report(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
     """Publish the reports by category, region and month as tables."""
     return publish_reports(warehouse, warehouse.sales()).orderBy("report", "sort_order")
@@ -183,6 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--today", type=date.fromisoformat, help="the day to count back from")
     purge.add_argument("--years", type=int, default=RETENTION_YEARS, help="how long sales stay")
     purge.add_argument("--archive", help="first move them to monthly CSV files in this folder")
+    command(_compact).add_argument("--file-mib", type=int, default=128, help="the size to aim at")
+    command(_close).add_argument("--alive", nargs="*", default=[], help="runs to leave open")
+    command(_erase).add_argument("customers", help="the table's path")
+    command(_import, jdbc).add_argument("jdbc_url", help="the database to read")
+    command(_star)
     command(_report)
     command(_preview)
     return parser

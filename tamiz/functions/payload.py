@@ -1,5 +1,6 @@
 """The JSON payload in which the quarantine keeps a refused row."""
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
@@ -62,5 +63,23 @@ def payload_field(payload: Column, name: str) -> Column:
     return F.when((kind == "BIGINT") & millis.between(first, end - 1), F.timestamp_millis(millis))
 
 
+def with_payload_text(text: Column, name: str, value: str) -> Column:
+    """A readable payload in which every text under the key ``name`` is ``value``.
+
+    The JSON is cut into its strings and what lies between them, so all else keeps its spelling, and
+    a key is recognised however it is escaped.
+    """
+
+    def replaced(tokens: Column) -> Column:
+        def token(current: Column, at: Column) -> Column:
+            key = F.try_parse_json(F.get(tokens, at - 2)).try_cast("string")
+            follows_key = F.get(tokens, at - 1).rlike(r"\A\s*:\s*\z") & (key == name)
+            return F.when(follows_key, json.dumps(value)).otherwise(current)
+
+        return F.array_join(F.transform(tokens, token), "")
+
+    return let(F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[^"]++'), 0), replaced)
+
+
 def _year_start(year: int) -> int:
     return int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000

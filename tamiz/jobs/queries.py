@@ -4,6 +4,8 @@ The run id and the clock are pinned, so that two rehearsals on the same snapshot
 """
 
 from contextlib import suppress
+from datetime import date
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +14,27 @@ from pyspark.sql import functions as F
 from tamiz.errors import FeedError
 from tamiz.functions.dates import period
 from tamiz.functions.numbers import not_positive, sum_revenue
+from tamiz.jobs.erasure import CHANGES, erase, lapsed_customers, with_customer
 from tamiz.jobs.etl import FILE_ACCOUNTS, load, run_etl
 from tamiz.jobs.incremental import apply_changes, backfill, merge_feed
+from tamiz.jobs.maintenance import close_abandoned, compact_sales
+from tamiz.jobs.migration import import_database, monthly_contents
 from tamiz.jobs.publish import publish_history, publish_reports
-from tamiz.jobs.repair import repair_prices
+from tamiz.jobs.repair import repair_prices, with_repaired_prices
+from tamiz.jobs.replay import OUTCOMES, replay_rejects
 from tamiz.jobs.retention import archive_expired, purge_expired, read_archive
 from tamiz.jobs.screening import gate_by_day, screen
+from tamiz.jobs.star import publish_star, read_star
 from tamiz.operators.validation import Lookup
 from tamiz.plans.cleaning import clean
+from tamiz.quality.rejects import unpack
 from tamiz.schema import PERIOD, QUARANTINE, REASON, RUN_LOG, SALE_FIELDS, SALES
 from tamiz.scratch import materialize, new_folder, scratch_scope
 from tamiz.sources.jdbc import SalesDatabase
 from tamiz.sources.replay import REPLAYED_FILES, write_delivered_files, write_feed_csv
-from tamiz.sources.snapshot import SNAPSHOT_TIME, read_feed, read_sales, read_table
+from tamiz.sources.snapshot import SNAPSHOT_TIME, read_feed, read_rejects, read_sales, read_table
 from tamiz.warehouse.catalog import Warehouse
+from tamiz.warehouse.lookups import sales_between, sales_named
 from tamiz.warehouse.quarantine import quarantine
 from tamiz.warehouse.run_log import Run
 from tamiz.warehouse.sales import new_sales
@@ -74,13 +83,38 @@ def load_sales_database(
     spark: SparkSession, snapshot: str, database: SalesDatabase | None = None
 ) -> DataFrame:
     """The cleaned feed after a round trip through a database, by default Derby in this process."""
-    database = database or SalesDatabase(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    database = database or _in_process_database()
     with scratch_scope(spark):
         loadable = materialize(clean(read_feed(spark, snapshot)).loadable())
         database.reload(new_sales(loadable, FIRST_RUN))
     return database.read(spark).select(*SALE_FIELDS)
 
 
+def quarantine_in_database(
+    spark: SparkSession, snapshot: str, database: SalesDatabase | None = None
+) -> DataFrame:
+    """A database's whole quarantine, unpacked, and its number of sales after a load added to it."""
+    database = database or _in_process_database()
+    with scratch_scope(spark):
+        _stock(database, spark, snapshot, QUARANTINE)
+        feed = clean(read_feed(spark, snapshot)).materialized()
+        load(new_sandbox(spark), feed, FIRST_RUN, database)
+    (sales_rows,) = database.aggregate(spark, SALES, "COUNT(*)")
+    rejects = unpack(database.read(spark, QUARANTINE), "execution_id", REASON)
+    return rejects.drop("id", "extra_keys").withColumn("sales_rows", F.lit(sales_rows).cast("long"))
+
+
+def import_sales_database(
+    spark: SparkSession, snapshot: str, database: SalesDatabase | None = None
+) -> DataFrame:
+    """What each table holds per month after a move out of a database that held the snapshot."""
+    database, warehouse = database or _in_process_database(), new_sandbox(spark)
+    with scratch_scope(spark):
+        _stock(database, spark, snapshot, SALES, QUARANTINE, RUN_LOG)
+    import_database(warehouse, database)
+    return monthly_contents(warehouse)
+
+
 def quarantine_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that the feed's invalid and over-limit sales add to the quarantine."""
     warehouse = sandbox_of(spark, snapshot, QUARANTINE)
@@ -119,6 +153,71 @@ def restart_failed_run(spark: SparkSession, snapshot: str) -> DataFrame:
     return warehouse.table(_STATES)
 
 
+def close_abandoned_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The log rows of a run that is killed while loading, and those that close all open stages."""
+    warehouse = sandbox_of(spark, snapshot, RUN_LOG)
+    last_id = warehouse.last_id(RUN_LOG)
+    doomed = _DiesBeforeSwap(spark, warehouse.database)
+    with suppress(InterruptedError, FeedError):
+        run_etl(doomed, _feed_as_csv(spark, snapshot), FIRST_RUN, log_starts=True)
+    close_abandoned(warehouse)
+    added = warehouse.table(RUN_LOG).where(F.col("id") > last_id)
+    return added.drop("started_at", "completed_at", "duration_seconds")
+
+
+def compact_sales_table(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The sales, stored by three appends and compacted, with their files before and after."""
+    warehouse, sales = new_sandbox(spark), read_sales(spark, snapshot)
+    for remainder in range(3):
+        warehouse.append(SALES, sales.where(F.pmod("id", F.lit(3)) == remainder))
+    files = {"files_before": warehouse.sales_files().count()}
+    compact_sales(warehouse)
+    files["files_after"] = warehouse.sales_files().count()
+    return warehouse.sales().withColumns({name: F.lit(n).cast("long") for name, n in files.items()})
+
+
+def lookup_sales(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The sales of six weeks, a customer, a category, and the first sale's product and region."""
+    warehouse = sandbox_of(spark, snapshot, SALES)
+    first = warehouse.sales().agg(F.min_by("producto", "id"), F.min_by("region", "id")).first()
+    names = {"cliente_id": "cli-00417", "categoria": "telefonia"}
+    named = sales_named(warehouse, **names, producto=first[0], region=first[1])
+    dated = sales_between(warehouse, date(2025, 3, 10), date(2025, 4, 20))
+    return named.union(dated.select(F.lit("fecha"), "*"))
+
+
+def build_star_schema(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Every sale from a stored star schema, with the keys and names of its five dimensions."""
+    warehouse = new_sandbox(spark)
+    publish_star(warehouse, read_sales(spark, snapshot))
+    return read_star(warehouse)
+
+
+def erase_customers(
+    spark: SparkSession, snapshot: str, before: date = date(2025, 1, 15)
+) -> DataFrame:
+    """Each record's customer code after those who last bought ``before`` a day are erased."""
+    ids = {SALES: "id", CHANGES: "change_id", QUARANTINE: "id"}
+    warehouse = sandbox_of(spark, snapshot, *ids)
+    erase(warehouse, lapsed_customers(read_sales(spark, snapshot), before))
+
+    def codes(rows: DataFrame, table: str) -> DataFrame:
+        record = F.col(ids[table]).alias("record_id")
+        return with_customer(rows).groupBy(record, "cliente_id").count()
+
+    def compared(table: str) -> DataFrame:
+        given = codes(read_table(spark, snapshot, table), table).toDF("record_id", "given", "_")
+        return codes(warehouse.table(table), table).join(given, "record_id").select(
+            F.lit(table).alias("table_name"),
+            "record_id",
+            "cliente_id",
+            (~F.equal_null("cliente_id", "given")).alias("erased"),
+            F.col("count").alias("copies"),
+        )
+
+    return reduce(DataFrame.union, map(compared, ids))
+
+
 def provision_tables(spark: SparkSession, snapshot: str) -> DataFrame:
     """The tables and views of a warehouse that was provisioned, filled and provisioned again."""
     warehouse = sandbox_of(spark, snapshot, SALES, QUARANTINE, RUN_LOG)
@@ -200,6 +299,17 @@ def repair_rejected_prices(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+def replay_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What becomes of each reject when those with a repairable price are loaded after all."""
+    warehouse = sandbox_of(spark, snapshot, SALES, QUARANTINE)
+    given = {"rejects": read_rejects(spark, snapshot), "sales": read_sales(spark, snapshot)}
+    replay_rejects(warehouse, partial(with_repaired_prices, **given), FIRST_RUN)
+    totals = warehouse.sales().select(F.col("id").alias("sale_id"), "total")
+    outcomes, was_loaded = warehouse.table(OUTCOMES), F.isnotnull("sale_id")
+    loaded = outcomes.where(was_loaded).join(totals, "sale_id")
+    return outcomes.where(~was_loaded).unionByName(loaded, allowMissingColumns=True)
+
+
 def feed_quality_gate(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day of arrival with its rejection rate, and whether it was published or held back."""
     return gate_by_day(new_sandbox(spark), read_feed(spark, snapshot), FIRST_RUN)
@@ -236,6 +346,30 @@ class _StopsBeforeSwap(Warehouse):
         raise InterruptedError(f"stopped before replacing {name}")
 
 
+class _DiesBeforeSwap(_StopsBeforeSwap):
+    """Like a killed process, it stores nothing from that moment on, not even its own failure."""
+
+    is_dead = False
+
+    def promote(self, name: str) -> None:
+        self.is_dead = True
+        super().promote(name)
+
+    def append(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+        if not self.is_dead:
+            super().append(name, rows, partition)
+
+
+def _in_process_database() -> SalesDatabase:
+    return SalesDatabase(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
+def _stock(database: SalesDatabase, spark: SparkSession, snapshot: str, *tables: str) -> None:
+    for table in tables:
+        database.create(spark, table)
+        database.append(table, read_table(spark, snapshot, table))
+
+
 def _feed_as_csv(spark: SparkSession, snapshot: str) -> str:
     return write_feed_csv(read_table(spark, snapshot, "ventas_raw"), new_folder(spark, "feed"))
 

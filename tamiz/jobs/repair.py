@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.dates import utc_date
 from tamiz.functions.numbers import line_total
 from tamiz.functions.text import name_key
-from tamiz.operators.joins import as_of_join
+from tamiz.operators.joins import as_of_join, lookup_join
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.rules import limit_rules, stored_value
 from tamiz.plans.steps import fill_defaults
@@ -18,6 +18,8 @@ from tamiz.warehouse.catalog import Warehouse
 REPAIR_ATTEMPTS = "price_repairs"
 REPAIRED = "ventas_repaired"
 
+_REPAIRED_FIELDS = ("precio_unitario", "total")
+
 
 def price_repairs(rejects: DataFrame, sales: DataFrame) -> DataFrame:
     """Each distinct such reject with its product's last price up to the sale date, if any."""
@@ -61,3 +63,13 @@ def repair_prices(warehouse: Warehouse, rejects: DataFrame, sales: DataFrame) ->
     )
     warehouse.replace(REPAIRED, repaired)
     return attempts
+
+
+def with_repaired_prices(unpacked: DataFrame, rejects: DataFrame, sales: DataFrame) -> DataFrame:
+    """A fix for a replay: each copy of a payload that can be repaired takes its price and total."""
+    found = price_repairs(rejects, sales).where("repaired")
+    repairs = found.join(rejects.select("id", "raw_data"), "id").select(
+        "raw_data", F.struct(*_REPAIRED_FIELDS).alias("repair")
+    )
+    values = {name: F.nvl2("repair", f"repair.{name}", name) for name in _REPAIRED_FIELDS}
+    return lookup_join(unpacked, repairs, ["raw_data"], "left").withColumns(values).drop("repair")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tamiz.errors import VerificationError
 from tamiz.functions.dates import period
-from tamiz.functions.numbers import sum_revenue
 from tamiz.schema import PERIOD, SALES_COLUMNS, ddl
 from tamiz.sources.replay import LOSSLESS_CSV
 from tamiz.warehouse.catalog import Warehouse
+from tamiz.warehouse.sales import rows_and_revenue
 
 RETENTION_YEARS = 2
 
@@ -63,7 +63,7 @@ def archive_expired(
     writer.mode("append").partitionBy(PERIOD).csv(folder)
 
     archived = _matching(read_archive(spark, folder).where(in_their_months), expired, "semi")
-    found, wanted = _rows_and_revenue(archived), _rows_and_revenue(expired)
+    found, wanted = rows_and_revenue(archived), rows_and_revenue(expired)
     if found != wanted:
         raise VerificationError(f"the archive has rows and revenue {found}, not {wanted}")
     return purge_expired(warehouse, today, years)
@@ -86,10 +86,6 @@ def _days_before(warehouse: Warehouse, cutoff: date) -> list[date]:
     return [day for day in warehouse.days() if day < cutoff]
 
 
-def _rows_and_revenue(sales: DataFrame) -> tuple:
-    return tuple(sales.agg(F.count("*"), sum_revenue()).first())
-
-
 def _matching(sales: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """Compare all twelve columns, because ids start again from 1 at every full refresh."""
     return sales.join(others, [sales[name].eqNullSafe(others[name]) for name in SALES_COLUMNS], how)

@@ -1,10 +1,11 @@
 """Grouping by names that match loosely, and showing one spelling for each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import name_key
 from tamiz.operators.joins import lookup_join
+from tamiz.schema import DEFAULTS, NULL_WORD
 
 
 def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
@@ -12,6 +13,12 @@ def fold_names(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: name_key(column) for column in columns})
 
 
+def known_name(field: str) -> Column:
+    """A text field's key, or null if it is empty or only stands for a missing value."""
+    missing = ("", NULL_WORD, DEFAULTS.get(field, "").lower())
+    return F.when(~name_key(field).isin(*missing), name_key(field)).alias(field)
+
+
 def show_names(report: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
     """Undo ``fold_names`` in a report: show each name's least spelling in ``source``."""
     named = report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.numbers import not_positive
 from tamiz.operators.validation import Rules
-from tamiz.schema import SALE_FIELDS, STORED_TYPES, TEXT_LIMITS
+from tamiz.schema import NOT_NULL_FIELDS, SALE_FIELDS, STORED_TYPES, TEXT_LIMITS
 
 
 @cache
@@ -40,7 +40,7 @@ def limit_rules() -> Rules:
     rules = {}
     for name in SALE_FIELDS[1:]:
         if name in TEXT_LIMITS:
-            breaks = F.isnull(name) | (F.length(name) > TEXT_LIMITS[name])
+            breaks = F.coalesce(F.length(name) > TEXT_LIMITS[name], F.lit(name in NOT_NULL_FIELDS))
         else:
             breaks = stored_value(name).isNull()
         rules[f"contrato:{name}"] = breaks

@@ -9,12 +9,13 @@ from tamiz.functions.payload import payload_field, read_payload
 from tamiz.schema import PERIOD, REASON, SALE_FIELDS
 
 
-def unpack(rejects: DataFrame) -> DataFrame:
+def unpack(rejects: DataFrame, *keep: str) -> DataFrame:
     """Each reject's payload as typed columns, all null if it is not one whole JSON object."""
     payload = F.col("payload")
     extra_keys = F.array_except(F.json_object_keys("raw_data"), F.lit(list(SALE_FIELDS)))
     return rejects.withColumn("payload", read_payload(F.col("raw_data"))).select(
         "id",
+        *keep,
         payload.isNotNull().alias("readable"),
         *(payload_field(payload, name).alias(name) for name in SALE_FIELDS),
         F.when(payload.isNotNull(), F.size(extra_keys)).alias("extra_keys"),

@@ -17,6 +17,7 @@ from tamiz.operators.dedup import subtract_earliest
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import (
     CORE_COLUMNS,
+    DEFAULTS,
     NOT_NULL_FIELDS,
     QUARANTINE,
     REASON,
@@ -168,13 +169,15 @@ class SalesDatabase:
 
     def _definition(self, table: str) -> str:
         """Text columns are twice their limit, as some databases count UTF-16 units."""
+        product = self.url.split(":")[1]
         limits = {**TEXT_LIMITS, "execution_id": 50}
         columns = []
         for name, kind in CORE_COLUMNS[table].items():
-            if name in limits:
+            # Derby takes Spark's null text only into a column of the long type.
+            if name in limits and not (product == "derby" and name in DEFAULTS):
                 kind = f"varchar({2 * limits[name]})"
             elif kind == "string":
-                kind = _LONG_TEXT.get(self.url.split(":")[1], "text")
+                kind = _LONG_TEXT.get(product, "text")
             columns.append(f"{name} {kind}" + " NOT NULL" * (name in ("id", *NOT_NULL_FIELDS)))
         return ", ".join([*columns, "PRIMARY KEY (id)"])
 

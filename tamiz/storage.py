@@ -13,6 +13,9 @@ class Folder:
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(self._new_path(path))
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self, name: str = ".") -> bool:
         """Whether it, or its entry ``name``, exists."""
         return self._files.exists(self._entry(name))
@@ -37,7 +40,7 @@ class Folder:
     def move(self, name: str, target: "Folder") -> None:
         """Move its entry ``name`` into ``target``, which must not have one of that name."""
         if target.exists(name) or not self._files.rename(self._entry(name), target._entry(name)):
-            raise OSError(f"cannot move {name} from {self._path} to {target._path}")
+            raise OSError(f"cannot move {name} from {self} to {target}")
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)

@@ -74,6 +74,13 @@ class Warehouse:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         return [date.fromisoformat(row[0].removeprefix("fecha=")) for row in partitions]
 
+    def sales_files(self) -> DataFrame:
+        """The ``fecha`` and ``bytes`` of each data file of the sales; no file is opened."""
+        if not self.days():
+            return self.spark.sql("SELECT current_date() AS fecha, bigint(0) AS bytes LIMIT 0")
+        files = self.spark.read.format("binaryFile").load(str(self._folder(SALES)))
+        return files.select(F.col("fecha").cast("date"), F.col("length").alias("bytes"))
+
     def note(self, name: str, key: str) -> str | None:
         """What ``set_note`` left in a table's properties. Replacing a table clears its notes."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
@@ -126,14 +133,14 @@ class Warehouse:
         self.prepare(name, rows)
         self.promote(name)
 
-    def prepare(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> None:
-        """Write a table's next contents beside it, and check their count if one is expected."""
+    def prepare(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+        """Write a table's next contents beside it and return them, counted if that is asked."""
         self._drop(name + _NEXT)
         self._insert(name + _NEXT, rows)
-        if expected_rows is not None:
-            stored = self.table(name + _NEXT).count()
-            if stored != expected_rows:
-                raise VerificationError(f"{name} would hold {stored} rows, not {expected_rows}")
+        written = self.table(name + _NEXT)
+        if expected_rows is not None and (stored := written.count()) != expected_rows:
+            raise VerificationError(f"{name} would hold {stored} rows, not {expected_rows}")
+        return written
 
     def promote(self, name: str) -> None:
         """Swap the prepared contents in by two renames, so old and new rows never mix."""
@@ -159,15 +166,18 @@ class Warehouse:
                 pass
 
     @contextmanager
-    def replacing_days(self, days: Collection[date], sales: DataFrame) -> Iterator[DataFrame]:
+    def replacing_days(
+        self, days: Collection[date], sales: DataFrame, as_dealt: bool = False
+    ) -> Iterator[DataFrame]:
         """``replace_days``, with a block that sees the written rows first and may still fail.
 
         The rows are written once, to a patch table. When that is marked complete, its partitions
-        are moved into the sales table, which can be resumed until it has gone through.
+        are moved into the sales table, which can be resumed until it has gone through. With
+        ``as_dealt``, the caller's partitioning of ``sales`` decides the files.
         """
         if self.has(_PATCH):
             raise TamizError("another rewrite is under way or was stopped; provision() finishes it")
-        self._insert(_PATCH, sales.select(*SALES_COLUMNS))
+        self._insert(_PATCH, sales.select(*SALES_COLUMNS), as_dealt=as_dealt)
         self._add_days(_PATCH, days)
         yield self.table(_PATCH)
         self.set_note(_PATCH, _COMPLETE, True)
@@ -209,9 +219,15 @@ class Warehouse:
             self._drop(_PATCH)
 
     def _insert(
-        self, name: str, rows: DataFrame, partition: str | None = None, overwrite: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: str | None = None,
+        overwrite: bool = False,
+        as_dealt: bool = False,
     ) -> None:
-        if partition := partition or _PARTITIONED_BY.get(name):
+        partition = partition or _PARTITIONED_BY.get(name)
+        if partition and not as_dealt:
             # Gathers each partition into well-sized files, and splits one that is too large.
             rows = rows.hint("rebalance", partition)
         self.create(name, dict(rows.dtypes), partition)

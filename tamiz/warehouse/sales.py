@@ -1,11 +1,13 @@
 """New rows for the sales table, and row-level edits to it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions.numbers import sum_revenue
 from tamiz.operators.joins import broadcast_if_small
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import ROW_ORDER, SALES_COLUMNS
@@ -15,12 +17,21 @@ from tamiz.warehouse.run_log import Run
 
 
 def new_sales(
-    loadable: DataFrame, run: Run, after_id: int = 0, blocks: DataFrame | None = None
+    loadable: DataFrame,
+    run: Run,
+    after_id: int = 0,
+    blocks: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give loadable rows their ids, without gaps in ``row_order``, and the run's time stamps."""
     stamps = dict.fromkeys(("created_at", "updated_at"), F.lit(run.clock))
     numbered = number_rows(loadable, ROW_ORDER, "id", after_id, blocks)
-    return numbered.withColumns(stamps).select(*SALES_COLUMNS)
+    return numbered.withColumns(stamps).select(*SALES_COLUMNS, *keep)
+
+
+def rows_and_revenue(sales: DataFrame) -> tuple:
+    """The two figures by which a copy of some sales is checked."""
+    return tuple(sales.agg(F.count("*"), sum_revenue()).first())
 
 
 @dataclass(frozen=True)
