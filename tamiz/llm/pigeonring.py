@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.workers import slices
@@ -31,8 +31,8 @@ _BUCKET = ["ring", "start", "free", "shared"]
 def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the same fingerprints as all pairs within ``max_distance``.
 
-    ``fingerprints`` is a stored table of distinct values of ``fingerprint``. A bucket gives fewer
-    links than it has members, and no more than ``bucket_limit`` members are ever compared.
+    Equal values of ``fingerprint`` count once. A bucket gives fewer links than it has members, and
+    no more than ``bucket_limit`` members are ever compared.
     """
     if not 0 <= max_distance < _BITS or bucket_limit < 2 ** (max_distance + 1):
         raise ValueError("bucket_limit must be at least 2 ** (max_distance + 1)")
@@ -44,9 +44,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) ->
 
     found = []
     rings = [(1 << _BITS) - 1]
-    waiting = fingerprints.select("fingerprint", _long(rings[0]).alias("ring"))
+    waiting = fingerprints.select("fingerprint", F.lit(-1).cast("bigint").alias("ring"))
     while rings:
-        entries = _bucket_entries(waiting, rings, max_distance + 1)
+        entries = _bucket_entries(materialize(waiting.distinct()), rings, max_distance + 1)
         sizes = entries.groupBy(*_BUCKET).count()
         overfull = materialize(sizes.where(F.col("count") > bucket_limit).drop("count"))
         size = memory_bytes(overfull)
@@ -60,10 +60,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) ->
 
         # The number of different rings depends on the depth alone, not on the rows.
         rings = [row.free % (1 << _BITS) for row in overfull.select("free").distinct().collect()]
-        if rings:
-            crowded = lookup_join(entries, overfull, _BUCKET, "semi", size)
-            narrowed = crowded.select("fingerprint", F.col("free").alias("ring"))
-            waiting = materialize(narrowed.distinct())
+        crowded = lookup_join(entries, overfull, _BUCKET, "semi", size)
+        waiting = crowded.select("fingerprint", F.col("free").alias("ring"))
     return reduce(DataFrame.union, found)
 
 
@@ -77,10 +75,6 @@ def _signed(mask: int) -> int:
     return mask - (mask >> (_BITS - 1) << _BITS)
 
 
-def _long(mask: int) -> Column:
-    return F.lit(_signed(mask)).cast("bigint")
-
-
 def _bucket_entries(waiting: DataFrame, rings: list[int], count: int) -> DataFrame:
     """Each fingerprint once for every segment of its ring at which a chain may start."""
     starts = [

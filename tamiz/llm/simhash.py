@@ -62,8 +62,7 @@ def _grouped(rows: DataFrame, options: SimHashOptions) -> DataFrame:
     are plain shuffles, which adaptive execution splits where one group is large.
     """
     prints = materialize(_fingerprints(rows, options.shingle_words, options.seed))
-    distinct = materialize(prints.select("fingerprint").distinct())
-    labels = connected_components(near_links(distinct, options.max_distance, options.bucket_limit))
+    labels = connected_components(near_links(prints, options.max_distance, options.bucket_limit))
     members = materialize(
         prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     ).withColumn("component", F.coalesce("component", "fingerprint"))
