@@ -21,6 +21,7 @@ from tamiz.scratch import materialize
 WHOLE_GROUP_SHARE = 0.1
 
 _GROUP = ["point", "content"]
+_SPLIT = ("axis", "pivot")
 
 
 def stored_bytes(text: Column) -> Column:
@@ -66,7 +67,7 @@ class ShardTree:
             points = materialize(points.where(F.col("leaves") > 1))
             splits = materialize(_splits(points, full))
             levels.append((splits, memory_bytes(splits)))
-            points = _descend(points, *levels[-1])
+            points = _descend(_at_split(points, *levels[-1]))
         return cls(dimensions, shards, levels)
 
     def assign(self, docs: DataFrame) -> DataFrame:
@@ -77,8 +78,10 @@ class ShardTree:
         shard, and a shard may be empty. A null text weighs one byte, and no rows give no rows.
         """
         rows = _at_root(_placed(docs, self.dimensions), self.shards)
-        for level in self.levels:
-            rows = _descend(rows, *level)
+        for root, _ in self.levels[:1]:
+            rows = _descend(rows.withColumns({name: root.select(name).scalar() for name in _SPLIT}))
+        for level in self.levels[1:]:
+            rows = _descend(_at_split(rows, *level))
         return unwrapped(rows, {"shard": F.col("shard")})
 
     def write(self, docs: DataFrame, folder: str) -> None:
@@ -173,12 +176,15 @@ def _splits(points: DataFrame, full_extents: Sequence[float]) -> DataFrame:
     )
 
 
-def _descend(rows: DataFrame, splits: DataFrame, size: int) -> DataFrame:
+def _at_split(rows: DataFrame, splits: DataFrame, size: int) -> DataFrame:
+    return lookup_join(rows, splits, ["shard"], "left", size)
+
+
+def _descend(rows: DataFrame) -> DataFrame:
     goes_right = _position() >= F.col("pivot")
     left = _left_leaves()
     moves = {
         "shard": F.when(goes_right, F.col("shard") + left).otherwise(F.col("shard")),
         "leaves": F.when(goes_right, F.col("leaves") - left).otherwise(left),
     }
-    at_split = lookup_join(rows, splits, ["shard"], "left", size)
-    return at_split.withColumns(moves).select(rows.columns)
+    return rows.withColumns(moves).drop(*_SPLIT)
