@@ -48,6 +48,8 @@ def fit_centroids(vectors: DataFrame, dimension: int, cell_size: int, max_cells:
     for _ in range(_PASSES):
         cells = _in_cells(vectors, centroids)
         sizes = dict(cells.groupBy("cell").count().collect())
+        if not sizes:
+            break
         ways, room = {}, max_cells - len(sizes)
         for cell in sorted(sizes, key=lambda cell: (-sizes[cell], cell)):
             if sizes[cell] >= 2 * cell_size and room > 0:
