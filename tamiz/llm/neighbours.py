@@ -110,7 +110,8 @@ class PostingIndex:
         whole index finds their neighbours. Clustered vectors so get a ratio that prunes hard, and
         shapeless ones the wide ratio that they need.
         """
-        lot = F.xxhash64("vec_id", "vector")
+        # Not the hash that picked the clustering's seeds, which lie unusually near their centroids.
+        lot = F.xxhash64(F.lit("calibration"), "vec_id", "vector")
         sample = self.postings.orderBy(lot).limit(self.options.calibration_queries).toArrow()
         shared = self.postings.sparkSession.sparkContext.broadcast(sample)
 
