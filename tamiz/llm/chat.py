@@ -48,7 +48,8 @@ def format_conversations(
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come last;
     ties are ordered by role and text, and repeated rows are repeated turns. A null ``conv_id`` is
-    one conversation. No rows give no rows, and other columns are ignored.
+    one conversation. Invalid UTF-8 reads as U+FFFD, no rows give no rows, and other columns are
+    ignored.
     """
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
@@ -74,8 +75,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         sortable_id(F.col("turn")).alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
     sizes = rows.groupBy("conv_id").count()
     lengthy = materialize(sizes.where(F.col("count") > part_turns).select("conv_id"))

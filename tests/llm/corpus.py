@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,14 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def fingerprint(text: str | None) -> int:
+    """SimHash by its definition."""
+    words = words_of("".join(c.lower() if c.isascii() else c for c in text or ""))
+    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def odd_documents() -> list[dict]:
     """Nulls in each column, blank and very long texts, a shared id and repeated rows."""
     long_text = "\n".join(prose(f"long {line}", 50) for line in range(800))

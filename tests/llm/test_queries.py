@@ -16,7 +16,7 @@ from tamiz.llm.digests import conversation_digests
 from tamiz.llm.tokenization import pack, tokenizer_file
 from tamiz.sources.snapshot import read_table
 from tests.compare import duck, records
-from tests.llm.test_simhash import fingerprint
+from tests.llm.corpus import fingerprint
 from tests.plans import PYTHON_STEPS, run_query
 
 NATIVE = [queries.license_scan, queries.balanced_shards, queries.quality_verdicts]
@@ -43,7 +43,7 @@ def empty_snapshot(small_snapshot, tmp_path_factory) -> str:
 def outcomes(spark, small_snapshot, empty_snapshot) -> Iterator[dict[tuple, Future]]:
     """What ``run_query`` gives. They run side by side, since each waits on tiny Spark jobs."""
     snapshots = {"small": small_snapshot, "empty": empty_snapshot}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (query, name): pool.submit(run_query, query, spark, folder)
             for name, folder in snapshots.items()

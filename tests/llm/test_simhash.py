@@ -7,13 +7,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from tamiz.llm import pigeonring
 from tamiz.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tamiz.scratch import materialize
 from tests.compare import assert_same_rows, records, tuples
-from tests.llm.corpus import document, frame, odd_documents, prose, words_of
+from tests.llm.corpus import document, fingerprint, frame, odd_documents, prose
 
 BASE = prose("base", 1500)
 DOCS = [
@@ -28,13 +27,6 @@ DOCS = [
 ]
 
 
-def fingerprint(text: str | None) -> int:
-    words = words_of("".join(c.lower() if c.isascii() else c for c in text or ""))
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 def signed(value: int) -> int:
     return int.from_bytes(value.to_bytes(8), signed=True)
 
