@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,7 @@ RECOMMENDED_SETTINGS = {
     # The stream of corrections remembers each changed sale, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Even a small load fills hundreds of daily partitions: write them on all cores, and list them
-    # in a few tasks instead of one each.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # List a table's daily partitions in a few tasks instead of one each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A job runs many small plans: keep their compiled code, and build them without call tracing.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,3 +27,16 @@ def build_session(name: str = "tamiz", settings: Mapping[str, str] | None = None
     """Start or reuse a session. No result depends on these settings, only speed does."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def defaulting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of the block, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

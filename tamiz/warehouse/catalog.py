@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tamiz.errors import TamizError, VerificationError
 from tamiz.reports.standard import VIEWS
 from tamiz.schema import CORE_COLUMNS, SALES, SALES_COLUMNS, ddl
+from tamiz.session import defaulting
 from tamiz.storage import Folder
 
 # The note in which a table may keep its largest id. Every append clears it.
@@ -22,6 +23,7 @@ LAST_ID = "lastId"
 _NEXT, _OLD = "__next", "__old"
 _PATCH = f"{SALES}__patch"
 _COMPLETE = "complete"
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PARTITIONED_BY = {SALES: "fecha", SALES + _NEXT: "fecha", _PATCH: "fecha"}
 
 
@@ -232,7 +234,10 @@ class Warehouse:
             rows = rows.hint("rebalance", partition)
         self.create(name, dict(rows.dtypes), partition)
         target = self.qualified(name)
-        rows.select(*self.spark.table(target).columns).write.insertInto(target, overwrite)
+        # A few rows can fill hundreds of files, so a task's bytes understate its work.
+        least_bytes = "16k" if partition else "1m"
+        with defaulting(rows.sparkSession, _LEAST_TASK_BYTES, least_bytes):
+            rows.select(*self.spark.table(target).columns).write.insertInto(target, overwrite)
 
     def _names(self, kind: str) -> set[str]:
         listing = self.spark.sql(f"SHOW {kind} IN {_identifier(self.database)}").collect()
