@@ -39,8 +39,10 @@ def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     feed = materialize(feed)
     known, observed = materialize(_comparable(sales)), _comparable(feed, ROW_ORDER)
     surprises = _name_surprises(observed, known).union(_amount_surprises(observed, known))
-    # Decimals, so that the sums do not depend on the order of the rows.
-    bits = F.col("bits").cast("decimal(14,4)")
+    # A smooth floor at zero keeps ordinary aspects from cancelling an odd one. Decimals keep the
+    # sums from depending on the order of the rows.
+    floored = F.greatest("bits", F.lit(0)) + F.log2(1 + F.pow(2, -F.abs("bits")))
+    bits = floored.cast("decimal(14,4)")
     scores = surprises.groupBy(ROW_ORDER).agg(
         F.sum(bits).alias("bits"), F.max_by("aspect", F.struct(bits, "aspect")).alias("main_cause")
     )
