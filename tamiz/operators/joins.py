@@ -22,6 +22,7 @@ def lookup_join(
     how: str = "inner",
     size: int | None = None,
     base: DataFrame | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``, with null matching null.
 
@@ -30,7 +31,8 @@ def lookup_join(
     broadcast, so that ``rows`` is not shuffled at all. With a large one, each hot key of ``rows``
     is dealt out over several tasks, and only the lookup rows of those keys are copied. In a chain
     of lookups, pass the rows it started from as ``base``: hot keys are then counted there, without
-    running the earlier joins again.
+    running the earlier joins again. A lookup that was aggregated from ``rows`` can name its column
+    of row counts as ``counted``, which spares that pass altogether.
     """
     if size is None:
         lookup = materialize(lookup)
@@ -38,16 +40,18 @@ def lookup_join(
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
-    hot = broadcast_if_small(materialize(_hot_keys(rows if base is None else base, keys)))
+    # Both sides must hash a key alike.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    tallied = lookup if counted else rows if base is None else base
+    hot = broadcast_if_small(materialize(_hot_keys(tallied, keys, counted)))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         tagged = side.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
         return tagged.withColumn("_salt", salt).drop("_hot", "_ways")
 
-    # Both sides must hash a key alike. The salt comes from the input partition, which a retried
-    # task reproduces whatever order its rows arrive in.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    # The salt comes from the input partition, which a retried task reproduces whatever order its
+    # rows arrive in.
     dealt = salted(rows.withColumn("_salt", F.spark_partition_id()), F.col("_salt") % ways)
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return _null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
@@ -91,12 +95,14 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], counted: str | None) -> DataFrame:
     """The hashes of the keys too frequent for one task, with the number of tasks each needs."""
     per_task = _setting(rows, HOT_KEY_ROWS_SETTING)
+    if counted:
+        rows = rows.where(F.col(counted) > per_task)
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot"))
-        .agg(F.ceil(F.count("*") / per_task).cast("int").alias("_ways"))
+        .agg(F.ceil(F.sum(counted or F.lit(1)) / per_task).cast("int").alias("_ways"))
         .where(F.col("_ways") > 1)
     )
 

@@ -52,9 +52,11 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_hot_key_is_joined_by_several_tasks(skewed):
-    joined = lookup_join(skewed, skewed.select("key").distinct(), ["key"])
+@pytest.mark.parametrize("counted", [None, "count"])
+def test_hot_key_is_joined_by_several_tasks(skewed, counted):
+    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], counted=counted)
     placed = tuples(joined.select("key", F.spark_partition_id()))
+    assert len(placed) == skewed.count()
     assert len({task for key, task in placed if key == "hot"}) > 1
 
 
