@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tamiz.llm.documents import KEY, attach, keyed, unwrapped
 from tamiz.llm.pigeonring import near_links
 from tamiz.operators.components import connected_components
+from tamiz.operators.joins import lookup_join
 from tamiz.scratch import materialize
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -40,7 +41,16 @@ def near_duplicate_groups(docs: DataFrame, options: SimHashOptions = SimHashOpti
     other. A null id takes part but names no component; one of null ids alone is null. Repeated
     rows are repeated in the result, no rows give no rows, and other columns are ignored.
     """
-    return _grouped(keyed(docs), options).select("doc_id", "fingerprint", "component_id")
+    members = _members(keyed(docs), options)
+    # Most documents are alone in their component and need no row here.
+    groups = (
+        members.groupBy("component")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    return lookup_join(members, groups, ["component"], "left", counted="count").select(
+        "doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, options: SimHashOptions = SimHashOptions()) -> DataFrame:
@@ -49,27 +59,24 @@ def drop_near_duplicates(docs: DataFrame, options: SimHashOptions = SimHashOptio
     The smallest id stays and null ids come last. Ties and repeated rows are settled by a hash.
     """
     rows = keyed(docs)
-    keepers = _grouped(rows, options).where(F.struct(*KEY) == F.col("keeper")).select(*KEY)
+    firsts = _members(rows, options).groupBy("component").agg(F.min(F.struct(*KEY)).alias("key"))
     any_copy = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
     once = rows.groupBy(*KEY).agg(any_copy.alias("row"))
-    return unwrapped(attach(once, keepers.distinct(), "semi"), {})
+    return unwrapped(attach(once, firsts.select("key.*"), "semi"), {})
 
 
-def _grouped(rows: DataFrame, options: SimHashOptions) -> DataFrame:
-    """Each document's fingerprint, its component, and the key of that component's first document.
+def _members(rows: DataFrame, options: SimHashOptions) -> DataFrame:
+    """Each document's fingerprint, and the fingerprint that stands for its ``component``.
 
-    Equal fingerprints collapse before any search. Both sides of the joins back to the documents
-    are plain shuffles, which adaptive execution splits where one group is large.
+    Equal fingerprints collapse before any search, and a frequent one is salted on the way back.
     """
     prints = materialize(_fingerprints(rows, options.shingle_words, options.seed))
-    labels = connected_components(near_links(prints, options.max_distance, options.bucket_limit))
-    members = materialize(
-        prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = members.groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("keeper")
+    components = connected_components(
+        near_links(prints, options.max_distance, options.bucket_limit)
     )
-    return members.join(materialize(firsts), "component")
+    labels = components.withColumnRenamed("node", "fingerprint")
+    members = materialize(lookup_join(prints, labels, ["fingerprint"], "left"))
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprints(rows: DataFrame, shingle_words: int, seed: int) -> DataFrame:
