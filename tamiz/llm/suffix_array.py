@@ -5,7 +5,7 @@ consecutive positions and share its ``length`` and its ``end``, the position aft
 A suffix runs from a cell to the end of its sequence.
 
 Many suffixes may begin alike. They meet only in aggregations, in range sorts on a unique order, and
-in joins that adaptive execution can split; no task holds more than one sequence or one block.
+in joins that salt their hot keys; no task holds more than one sequence or one block.
 """
 
 from functools import reduce
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamiz.operators.joins import lookup_join
 from tamiz.operators.ordered import running_totals
 from tamiz.scratch import materialize
 
@@ -84,9 +85,9 @@ def _doubled_names(cells: DataFrame) -> DataFrame:
         paired = materialize(suffixes.withColumns({"left": left, "right": right}))
         finished.append(paired.where(F.col("length") <= span).select(*_SUFFIX))
         longer = paired.where(F.col("length") > span)
-        pairs = named_in_order(longer.select("left", "right").distinct())
+        pairs = named_in_order(longer.groupBy("left", "right").count())
         suffixes = (
-            longer.join(pairs, ["left", "right"])
+            lookup_join(longer, pairs, ["left", "right"], counted="count")
             .withColumn("names", F.array_append("names", F.col("name")))
             .select(*_SUFFIX)
         )
