@@ -44,7 +44,8 @@ def format_conversations(
     then ends with its text.
 
     A conversation of more than ``part_turns`` turns is cut into ``part`` 0, 1, ..., each rendered
-    by itself in whichever task. No turn is dropped, and the work grows linearly with the length.
+    by itself in whichever task and marked ``is_cut``. No turn is dropped, and the work grows
+    linearly with the length. A filter on ``is_cut`` skips the rendering of the other kind.
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come last;
     ties are ordered by role and text, and repeated rows are repeated turns. A null ``conv_id`` is
@@ -65,12 +66,16 @@ def format_conversations(
     def said(span: Column) -> Column:
         return F.struct(span["text_start"].alias("start"), span["text_end"].alias("end"))
 
+    def rendered(parts: DataFrame, is_cut: bool) -> DataFrame:
+        return parts.mapInArrow(render, _FORMATTED).withColumn("is_cut", F.lit(is_cut))
+
+    whole, cut = _parts(turns, part_turns)
     mask = F.transform(F.filter("spans", lambda span: span["role"].isin(*loss_roles)), said)
-    return _parts(turns, part_turns).mapInArrow(render, _FORMATTED).withColumn("loss_mask", mask)
+    return rendered(whole, False).union(rendered(cut, True)).withColumn("loss_mask", mask)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The ordered turns of each part. Only conversations that need cutting are numbered for it."""
+def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The ordered turns of the whole conversations, and of the parts of those that are cut."""
     order = ["turn", "role", "text"]
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -85,11 +90,8 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     to_cut = lookup_join(rows, lengthy, ["conv_id"], "semi", size)
     numbered = running_totals(to_cut, ["conv_id"], order, {"part": F.lit(1)})
     cut = numbered.withColumn("part", F.floor((F.col("part") - 1) / part_turns))
-    return (
-        whole.unionByName(cut)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    return tuple(kind.groupBy("conv_id", "part").agg(in_order) for kind in (whole, cut))
 
 
 def _render_incrementally(template: Template, turns: list[Turn]) -> dict:

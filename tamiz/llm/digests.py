@@ -26,6 +26,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask. A SHA-256 cannot be combined
     from pieces, so the parts of a conversation stream past it in order and are never held together.
+    A conversation that was not cut is read where it lies, without a shuffle.
     """
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATION))
 
@@ -35,12 +36,11 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return (
-        formatted.select("conv_id", "part", "text", "loss_mask", "rewritten_at")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(digest, _CONVERSATION)
-    )
+    needed = ["conv_id", "part", "text", "loss_mask", "rewritten_at"]
+    whole = formatted.where(~F.col("is_cut")).select(needed)
+    cut = formatted.where("is_cut").select(needed)
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(digest, _CONVERSATION).union(in_order.mapInArrow(digest, _CONVERSATION))
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tamiz.llm.digests import conversation_digests
 from tamiz.scratch import materialize
 from tests.compare import records
 from tests.llm.corpus import frame, prose
+from tests.plans import plan_of
 
 TURN = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -80,6 +81,14 @@ def test_round_trip_of_odd_and_long_conversations(spark, as_if_huge):
         }
 
 
+def test_each_kind_is_rendered_once_and_only_cut_conversations_move_again(spark):
+    parts = format_conversations(turns_frame(spark, CONVERSATIONS), part_turns=8)
+    assert {row["conv_id"] for row in records(parts) if row["is_cut"]} == {5}
+    plan = plan_of(conversation_digests(parts))
+    assert plan.count("MapInArrow render") == plan.count("MapInArrow digest") == 2
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_spans_of_a_template_that_changes_its_texts(spark):
     def shouting(turns):
         return "BEGIN\n" + "".join(f"{turn.role}: {turn.text.strip().upper()}\n" for turn in turns)
