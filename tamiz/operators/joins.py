@@ -22,24 +22,37 @@ def lookup_join(
     how: str = "inner",
     size: int | None = None,
     base: DataFrame | None = None,
-    counted: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``, with null matching null.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once and measured;
     for one that is stored already, pass its ``memory_bytes`` as ``size``. A small lookup is
-    broadcast, so that ``rows`` is not shuffled at all. With a large one, each hot key of ``rows``
-    is dealt out over several tasks, and only the lookup rows of those keys are copied. In a chain
-    of lookups, pass the rows it started from as ``base``: hot keys are then counted there, without
-    running the earlier joins again. A lookup that was aggregated from ``rows`` can name its column
-    of row counts as ``counted``, which spares that pass altogether.
+    broadcast, so that ``rows`` is not shuffled at all. A large one goes to ``salted_join``, as
+    does ``base``.
     """
     if size is None:
         lookup = materialize(lookup)
         size = memory_bytes(lookup)
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, base)
+
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    base: DataFrame | None = None,
+    counted: str | None = None,
+) -> DataFrame:
+    """``lookup_join`` by a shuffle, for a lookup that is known to grow with the rows.
+
+    Each hot key of ``rows`` is dealt out over several tasks, and only the lookup rows of those keys
+    are copied. In a chain of lookups, pass the rows it started from as ``base``: hot keys are then
+    counted there, without running the earlier joins again. A stored lookup that was aggregated from
+    ``rows`` can name its column of row counts as ``counted``, which spares that pass altogether.
+    """
     # Both sides must hash a key alike.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     tallied = lookup if counted else rows if base is None else base

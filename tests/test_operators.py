@@ -1,6 +1,7 @@
 """The skew-safe operators give what a plain window, join or search gives."""
 
 from decimal import Decimal
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tamiz.operators.components import connected_components
 from tamiz.operators.dedup import keep_first
 from tamiz.operators.edit_distance import nearest_within_two_edits, one_edit_links
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, salted_join
 from tamiz.operators.ordered import (
     exact_median,
     exact_percentile,
@@ -52,9 +53,9 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("counted", [None, "count"])
-def test_hot_key_is_joined_by_several_tasks(skewed, counted):
-    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], counted=counted)
+@pytest.mark.parametrize("join", [lookup_join, partial(salted_join, counted="count")])
+def test_hot_key_is_joined_by_several_tasks(skewed, join):
+    joined = join(skewed, skewed.groupBy("key").count(), ["key"])
     placed = tuples(joined.select("key", F.spark_partition_id()))
     assert len(placed) == skewed.count()
     assert len({task for key, task in placed if key == "hot"}) > 1
