@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.documents import KEY, WHITESPACE, attach, keyed, lines, unwrapped, without_lines
 from tamiz.llm.suffix_array import longest_earlier_matches, named_in_order, suffix_array
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import salted_join
 from tamiz.scratch import materialize
 
 # Two hashes and the length identify a line; one 64-bit hash would collide in a large corpus.
@@ -54,13 +54,14 @@ def _cells(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     can a sequence too small to count as a run hold one that does.
     """
     hashed = materialize(_hashed_lines(rows))
-    symbols = named_in_order(hashed.groupBy(*_LINE).count().where(F.col("count") > 1))
+    recurring = hashed.groupBy(*_LINE).count().where(F.col("count") > 1)
+    symbols = materialize(named_in_order(recurring))
 
     place = F.col("place")
     in_document = Window.partitionBy(*KEY).orderBy("place")
     sequence = Window.partitionBy(*KEY, "sequence")
     return (
-        lookup_join(hashed, symbols, _LINE, counted="count")
+        salted_join(hashed, symbols, _LINE, counted="count")
         .select(*KEY, "place", "number", "chars", F.col("name").alias("symbol"))
         .distinct()
         .repartitionByRange(*KEY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tamiz.llm.documents import KEY, attach, keyed, unwrapped
 from tamiz.llm.pigeonring import near_links
 from tamiz.operators.components import connected_components
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import salted_join
 from tamiz.scratch import materialize
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -43,12 +43,12 @@ def near_duplicate_groups(docs: DataFrame, options: SimHashOptions = SimHashOpti
     """
     members = _members(keyed(docs), options)
     # Most documents are alone in their component and need no row here.
-    groups = (
+    groups = materialize(
         members.groupBy("component")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    return lookup_join(members, groups, ["component"], "left", counted="count").select(
+    return salted_join(members, groups, ["component"], "left", counted="count").select(
         "doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id")
     )
 
@@ -75,7 +75,7 @@ def _members(rows: DataFrame, options: SimHashOptions) -> DataFrame:
         near_links(prints, options.max_distance, options.bucket_limit)
     )
     labels = components.withColumnRenamed("node", "fingerprint")
-    members = materialize(lookup_join(prints, labels, ["fingerprint"], "left"))
+    members = materialize(salted_join(prints, labels, ["fingerprint"], "left"))
     return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 

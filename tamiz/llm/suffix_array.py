@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import salted_join
 from tamiz.operators.ordered import running_totals
 from tamiz.scratch import materialize
 
@@ -85,9 +85,9 @@ def _doubled_names(cells: DataFrame) -> DataFrame:
         paired = materialize(suffixes.withColumns({"left": left, "right": right}))
         finished.append(paired.where(F.col("length") <= span).select(*_SUFFIX))
         longer = paired.where(F.col("length") > span)
-        pairs = named_in_order(longer.groupBy("left", "right").count())
+        pairs = materialize(named_in_order(longer.groupBy("left", "right").count()))
         suffixes = (
-            lookup_join(longer, pairs, ["left", "right"], counted="count")
+            salted_join(longer, pairs, ["left", "right"], counted="count")
             .withColumn("names", F.array_append("names", F.col("name")))
             .select(*_SUFFIX)
         )
