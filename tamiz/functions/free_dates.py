@@ -40,7 +40,7 @@ def parse_free_form_time(text: Column, day_first: bool = False) -> Column:
     applied, because a sale belongs to the day that the shop's own clock showed.
     """
     lowered = F.lower(strip(text))
-    date_text = strip(F.regexp_replace(lowered, f"{_CLOCK}|{_WEEKDAY}|{_FILLER}", ""))
+    date_text = let(F.regexp_replace(lowered, f"{_CLOCK}|{_WEEKDAY}|{_FILLER}", ""), strip)
     parts = F.struct(
         *(F.regexp_extract(date_text, _THREE_PARTS, at).alias(f"p{at}") for at in (1, 2, 3)),
         (F.lit(day_first) | lowered.rlike(r"\A\d+\.")).alias("day_first"),

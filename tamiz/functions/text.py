@@ -36,8 +36,12 @@ def null_if_marker(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of every kind; Spark's ``trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind; Spark's ``trim`` only knows the plain space.
+
+    Trimming by a set of characters is slow, so a text with visible ASCII at both ends skips it.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:

@@ -24,6 +24,12 @@ def test_strip_and_title_case_agree_with_python(spark):
     assert evaluate(spark, title_case, texts) == {text: text.title() for text in texts}
 
 
+def test_strip_finds_every_space_at_either_end(spark):
+    edges = [*filter(str.isspace, map(chr, range(0x10000))), "", "!", "~", "\x00", "\x7f", "é"]
+    texts = {text for edge in edges for text in (edge, f"{edge}a", f"a{edge}", f"~{edge}")}
+    assert evaluate(spark, strip, texts) == {text: text.strip() for text in texts}
+
+
 def test_name_key_ignores_case_accents_and_trailing_spaces(spark):
     expected = {
         "DISEÑO  ": "diseno",
