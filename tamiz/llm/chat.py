@@ -34,6 +34,7 @@ def format_conversations(
     template: Template = render_marked,
     loss_roles: Sequence[str] = ("assistant",),
     part_turns: int = 64,
+    context_turns: int = 2,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one ``text`` per conversation.
 
@@ -43,9 +44,12 @@ def format_conversations(
     output, or null. Such a template's spans are located in its final output instead, and each turn
     then ends with its text.
 
-    A conversation of more than ``part_turns`` turns is cut into ``part`` 0, 1, ..., each rendered
-    by itself in whichever task and marked ``is_cut``. No turn is dropped, and the work grows
-    linearly with the length. A filter on ``is_cut`` skips the rendering of the other kind.
+    A conversation of more than ``part_turns`` turns comes as ``part`` 0, 1, ..., marked ``is_cut``,
+    so that many tasks share it and the work grows linearly with its length. Each part is rendered
+    between the ``context_turns`` on either side and cut out again. The parts therefore add up to
+    the text of the whole, and a rewrite across a cut is seen, unless the template looks further
+    than that from a turn. Spans count from the start of their part, and ``rewritten_at`` is the
+    first rewrite that the part saw. A filter on ``is_cut`` skips the rendering of the other kind.
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come last;
     ties are ordered by role and text, and repeated rows are repeated turns. A null ``conv_id`` is
@@ -60,7 +64,10 @@ def format_conversations(
                 parts = batch[some].to_pylist()
                 for part in parts:
                     ordered = [Turn(turn["role"], turn["text"]) for turn in part.pop("turns")]
-                    part.update(_render_incrementally(template, ordered))
+                    first = part["part"] * part_turns
+                    lead = min(first, context_turns)
+                    in_context = _render_incrementally(template, ordered, first - lead)
+                    part.update(_cut_out(in_context, slice(lead, lead + part_turns)))
                 yield pa.RecordBatch.from_pylist(parts, schema)
 
     def said(span: Column) -> Column:
@@ -69,13 +76,13 @@ def format_conversations(
     def rendered(parts: DataFrame, is_cut: bool) -> DataFrame:
         return parts.mapInArrow(render, _FORMATTED).withColumn("is_cut", F.lit(is_cut))
 
-    whole, cut = _parts(turns, part_turns)
+    whole, cut = _parts(turns, part_turns, context_turns)
     mask = F.transform(F.filter("spans", lambda span: span["role"].isin(*loss_roles)), said)
     return rendered(whole, False).union(rendered(cut, True)).withColumn("loss_mask", mask)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The ordered turns of the whole conversations, and of the parts of those that are cut."""
+def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The ordered turns of the whole conversations, and of the others' parts in context."""
     order = ["turn", "role", "text"]
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -88,19 +95,35 @@ def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
 
     whole = lookup_join(rows, lengthy, ["conv_id"], "anti", size).withColumn("part", F.lit(0))
     to_cut = lookup_join(rows, lengthy, ["conv_id"], "semi", size)
-    numbered = running_totals(to_cut, ["conv_id"], order, {"part": F.lit(1)})
-    cut = numbered.withColumn("part", F.floor((F.col("part") - 1) / part_turns))
+    numbered = running_totals(to_cut, ["conv_id"], order, {"through": F.lit(1)})
+    first, last = (
+        F.floor(F.greatest(F.col("through") - 1 + reach, F.lit(0)) / part_turns)
+        for reach in (-context_turns, context_turns)
+    )
+    cut = numbered.withColumn("part", F.explode(F.sequence(first, last)))
+
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    return tuple(kind.groupBy("conv_id", "part").agg(in_order) for kind in (whole, cut))
+    whole, cut = (kind.groupBy("conv_id", "part").agg(in_order) for kind in (whole, cut))
+    # The last turns may have been offered as context to a part that does not exist.
+    has_own_turns = F.size("turns") > F.least(F.col("part") * part_turns, F.lit(context_turns))
+    return whole, cut.where(has_own_turns)
+
+
+def _cut_out(rendered: dict, own: slice) -> dict:
+    """Narrow a rendering to some of its turns."""
+    spans = rendered["spans"][own]
+    (_, start, *_), (_, _, end, *_) = spans[0], spans[-1]
+    shifted = [(role, *(offset - start for offset in offsets)) for role, *offsets in spans]
+    return rendered | {"text": rendered["text"][start:end], "spans": shifted}
 
 
-def _render_incrementally(template: Template, turns: list[Turn]) -> dict:
+def _render_incrementally(template: Template, turns: list[Turn], first_number: int) -> dict:
     text, spans = "", []
     for number, turn in enumerate(turns):
         prefix = turns[: number + 1]
         longer = template(prefix)
         if not longer.startswith(text):
-            return _render_at_once(template, turns) | {"rewritten_at": number}
+            return _render_at_once(template, turns) | {"rewritten_at": first_number + number}
         said = _locate_text(template, prefix, number, longer) or (len(longer), len(longer))
         spans.append((turn.role, len(text), len(longer), *said))
         text = longer

@@ -4,6 +4,7 @@ import re
 from hashlib import sha256
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,6 +33,19 @@ CONVERSATIONS = {
 }
 
 
+def shouting(turns):
+    return "BEGIN\n" + "".join(f"{turn.role}: {turn.text.strip().upper()}\n" for turn in turns)
+
+
+def forgetful(turns):
+    texts = [re.sub(r"\(.*\) ", "", turn.text) for turn in turns[:-1]] + [turns[-1].text]
+    return "".join(f"<{turn.role}>{text}" for turn, text in zip(turns, texts))
+
+
+def signing_off(turns):
+    return f"{render_marked(turns)}END"
+
+
 def turns_frame(spark, conversations: dict):
     rows = [(key, *turn) for key, turns in conversations.items() for turn in turns]
     return frame(spark, (dict(zip(TURN.names, row)) for row in reversed(rows)), TURN)
@@ -90,9 +104,6 @@ def test_each_kind_is_rendered_once_and_only_cut_conversations_move_again(spark)
 
 
 def test_spans_of_a_template_that_changes_its_texts(spark):
-    def shouting(turns):
-        return "BEGIN\n" + "".join(f"{turn.role}: {turn.text.strip().upper()}\n" for turn in turns)
-
     row = formatted(spark, shouting, "hello", " a straße b ")
     assert row["rewritten_at"] is None
     assert cut(row, "spans") == ["BEGIN\nuser: HELLO\n", "assistant: A STRASSE B\n"]
@@ -100,11 +111,27 @@ def test_spans_of_a_template_that_changes_its_texts(spark):
 
 
 def test_a_template_that_rewrites_history_is_detected(spark):
-    def forgetful(turns):
-        texts = [re.sub(r"\(.*\) ", "", turn.text) for turn in turns[:-1]] + [turns[-1].text]
-        return "".join(f"<{turn.role}>{text}" for turn, text in zip(turns, texts))
-
     row = formatted(spark, forgetful, "sum?", "(adding) four", "sure?", "(checking) yes")
     assert row["rewritten_at"] == 2
     assert cut(row, "loss_mask") == ["four", "(checking) yes"]
     assert "".join(cut(row, "spans")) == row["text"]
+
+
+@pytest.mark.parametrize(
+    ("template", "part_turns", "rewritten_at"),
+    [(shouting, 4, None), (shouting, 1, None), (forgetful, 4, 8), (signing_off, 5, 1)],
+)
+def test_the_parts_add_up_to_the_whole_conversation(spark, template, part_turns, rewritten_at):
+    turns = [Turn(("user", "assistant")[n % 2], prose(n, 3)) for n in range(12)]
+    # The only aside to forget ends a part of four turns.
+    turns[7] = Turn("assistant", "(adding) four")
+    rows = turns_frame(spark, {1: [(n, *turn) for n, turn in enumerate(turns)]})
+    parts = records(format_conversations(rows, template, part_turns=part_turns))
+    parts.sort(key=lambda part: part["part"])
+    (whole,) = records(format_conversations(rows, template))
+
+    assert "".join(part["text"] for part in parts) == whole["text"] == template(turns)
+    for column in ("spans", "loss_mask"):
+        assert [piece for part in parts for piece in cut(part, column)] == cut(whole, column)
+    rewrites = {part["rewritten_at"] for part in parts} - {None}
+    assert min(rewrites, default=None) == whole["rewritten_at"] == rewritten_at
