@@ -86,7 +86,8 @@ class ShardTree:
 
     def write(self, docs: DataFrame, folder: str) -> None:
         """Write one Parquet file per shard under a new ``folder``, in the order of the ids."""
-        ordered = self.assign(docs).repartition(self.shards, "shard")
+        # Hashing the numbers would give some tasks several shards and a third of them none.
+        ordered = self.assign(docs).repartitionById(self.shards, "shard")
         ordered = ordered.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"))
         ordered.write.partitionBy("shard").parquet(folder)
 
