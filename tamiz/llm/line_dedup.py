@@ -12,13 +12,14 @@ from tamiz.scratch import materialize
 _LINE = ["hash", "checksum", "chars"]
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 200) -> DataFrame:
     """Every document, with the later copies of repeated runs of lines deleted from ``text``.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so one short line that
-    recurs by chance stays. A copy is later if the same run starts earlier in its document or in
-    one with a smaller id. Each line therefore survives where it first occurs. Lines are compared
-    without their outer white space; blank lines are skipped, and go only from inside a run.
+    A single line is a run too, however short. With a larger ``min_lines``, a run counts only if it
+    has that many lines or ``min_chars`` characters. A copy is later if the same run starts earlier
+    in its document or in one with a smaller id. Each line therefore survives where it first occurs.
+    Lines are compared without their outer white space; blank lines are skipped, and go only from
+    inside a run.
 
     Adds ``removed_runs``, the maximal runs as ``first_line`` and ``last_line`` of the original text
     counted from 0, which may overlap, and ``n_removed_lines``.

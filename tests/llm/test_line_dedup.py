@@ -4,9 +4,11 @@ import random
 from os.path import commonprefix
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tamiz.llm import suffix_array
+import corpus_pipeline
+from tamiz.llm import queries, suffix_array
 from tamiz.llm.line_dedup import remove_repeated_runs
 from tamiz.scratch import materialize
 from tests.compare import records, tuples
@@ -92,9 +94,27 @@ def test_runs_are_maximal_and_odd_rows_stay(spark):
     rows = records(remove_repeated_runs(frame(spark, docs + odd_documents())))
 
     changed = {row["doc_id"]: row for row in rows if row["removed_runs"]}
-    assert {key: row["text"] for key, row in changed.items()} == {2: "new\nalso new", None: ""}
+    texts = {key: row["text"] for key, row in changed.items()}
+    assert texts == {2: "new\nalso new", 3: "by chance", None: ""}
+    assert [tuple(run.values()) for run in changed[3]["removed_runs"]] == [(0, 0)]
     assert [tuple(run.values()) for run in changed[2]["removed_runs"]] == [(1, 4), (6, 6)]
     assert changed[2]["n_removed_lines"] == 5 and changed[2]["line"] == "mine"
     untouched = [row["text"] for row in rows if row["n_removed_lines"] == 0]
-    expected = [row["text"] for row in (docs[1], docs[3], *odd_documents())]
+    expected = [row["text"] for row in (docs[1], *odd_documents())]
     assert sorted(untouched, key=str) == sorted(expected, key=str)
+
+
+def test_a_short_line_between_unique_ones_survives_only_once(spark, tmp_path):
+    # Both notices are made up for the test.
+    notices = ["Subscribe to our weekly newsletter"] * 25 + ["Back to top"] * 2
+    docs, expected = [], []
+    for number, notice in enumerate(notices):
+        lines = [prose(f"before {number}", 4), notice, prose(f"after {number}", 4)]
+        docs.append(document(number, "\n".join(lines)))
+        expected.append((number, "\n".join(lines[::2] if notice in notices[:number] else lines)))
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+
+    queried = queries.deduplicated_lines(spark, str(tmp_path))
+    staged = corpus_pipeline.deduplicate_lines(spark, frame(spark, docs), "unused")
+    for result in (queried, staged):
+        assert tuples(result.select("doc_id", "text")) == expected
