@@ -27,6 +27,7 @@ _FORMATTED = """
     spans array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>
 """
 _TURNS_AT_ONCE = 2048
+_ORDER = ["turn", "role", "text"]
 
 
 def format_conversations(
@@ -34,7 +35,7 @@ def format_conversations(
     template: Template = render_marked,
     loss_roles: Sequence[str] = ("assistant",),
     part_turns: int = 64,
-    context_turns: int = 2,
+    context_turns: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one ``text`` per conversation.
 
@@ -44,30 +45,41 @@ def format_conversations(
     output, or null. Such a template's spans are located in its final output instead, and each turn
     then ends with its text.
 
-    A conversation of more than ``part_turns`` turns comes as ``part`` 0, 1, ..., marked ``is_cut``,
-    so that many tasks share it and the work grows linearly with its length. Each part is rendered
-    between the ``context_turns`` on either side and cut out again. The parts therefore add up to
-    the text of the whole, and a rewrite across a cut is seen, unless the template looks further
-    than that from a turn. Spans count from the start of their part, and ``rewritten_at`` is the
-    first rewrite that the part saw. A filter on ``is_cut`` skips the rendering of the other kind.
+    A template may number its turns or move text between them, so a conversation of any length is
+    rendered from its true prefixes, as ``part`` 0. That takes one task, and work that grows with
+    the square of its length.
+
+    Giving ``context_turns`` declares that the template looks no further than that from a turn;
+    ``render_marked`` is known to look at no other turn. Only then does a conversation of more than
+    ``part_turns`` turns come as ``part`` 0, 1, ..., marked ``is_cut``, so that many tasks share it
+    and the work grows linearly. Each part is rendered between the ``context_turns`` on either side
+    and cut out again, so the parts add up to the text of the whole and a rewrite across a cut is
+    seen. Spans count from the start of their part, and ``rewritten_at`` is the first rewrite that
+    the part saw. A filter on ``is_cut`` skips the rendering of the other kind.
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come last;
     ties are ordered by role and text, and repeated rows are repeated turns. A null ``conv_id`` is
     one conversation. Invalid UTF-8 reads as U+FFFD, no rows give no rows, and other columns are
     ignored.
     """
+    if context_turns is None and template is render_marked:
+        context_turns = 0
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
+    def render_part(ordered: list[Turn], first: int) -> dict:
+        if context_turns is None:
+            return _render_incrementally(template, ordered, first)
+        lead = min(first, context_turns)
+        in_context = _render_incrementally(template, ordered, first - lead)
+        return _cut_out(in_context, slice(lead, lead + part_turns))
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch["turns"].value_lengths().to_numpy(), _TURNS_AT_ONCE):
                 parts = batch[some].to_pylist()
                 for part in parts:
                     ordered = [Turn(turn["role"], turn["text"]) for turn in part.pop("turns")]
-                    first = part["part"] * part_turns
-                    lead = min(first, context_turns)
-                    in_context = _render_incrementally(template, ordered, first - lead)
-                    part.update(_cut_out(in_context, slice(lead, lead + part_turns)))
+                    part.update(render_part(ordered, part["part"] * part_turns))
                 yield pa.RecordBatch.from_pylist(parts, schema)
 
     def said(span: Column) -> Column:
@@ -76,37 +88,43 @@ def format_conversations(
     def rendered(parts: DataFrame, is_cut: bool) -> DataFrame:
         return parts.mapInArrow(render, _FORMATTED).withColumn("is_cut", F.lit(is_cut))
 
-    whole, cut = _parts(turns, part_turns, context_turns)
-    mask = F.transform(F.filter("spans", lambda span: span["role"].isin(*loss_roles)), said)
-    return rendered(whole, False).union(rendered(cut, True)).withColumn("loss_mask", mask)
-
-
-def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The ordered turns of the whole conversations, and of the others' parts in context."""
-    order = ["turn", "role", "text"]
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         sortable_id(F.col("turn")).alias("turn"),
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
+    if context_turns is None:
+        formatted = rendered(_gathered(rows.withColumn("part", F.lit(0))), False)
+    else:
+        whole, cut = _parts(rows, part_turns, context_turns)
+        formatted = rendered(whole, False).union(rendered(cut, True))
+    mask = F.transform(F.filter("spans", lambda span: span["role"].isin(*loss_roles)), said)
+    return formatted.withColumn("loss_mask", mask)
+
+
+def _parts(rows: DataFrame, part_turns: int, context_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The ordered turns of the whole conversations, and of the others' parts in context."""
     sizes = rows.groupBy("conv_id").count()
     lengthy = materialize(sizes.where(F.col("count") > part_turns).select("conv_id"))
     size = memory_bytes(lengthy)
 
     whole = lookup_join(rows, lengthy, ["conv_id"], "anti", size).withColumn("part", F.lit(0))
     to_cut = lookup_join(rows, lengthy, ["conv_id"], "semi", size)
-    numbered = running_totals(to_cut, ["conv_id"], order, {"through": F.lit(1)})
+    numbered = running_totals(to_cut, ["conv_id"], _ORDER, {"through": F.lit(1)})
     first, last = (
         F.floor(F.greatest(F.col("through") - 1 + reach, F.lit(0)) / part_turns)
         for reach in (-context_turns, context_turns)
     )
     cut = numbered.withColumn("part", F.explode(F.sequence(first, last)))
 
-    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    whole, cut = (kind.groupBy("conv_id", "part").agg(in_order) for kind in (whole, cut))
     # The last turns may have been offered as context to a part that does not exist.
     has_own_turns = F.size("turns") > F.least(F.col("part") * part_turns, F.lit(context_turns))
-    return whole, cut.where(has_own_turns)
+    return _gathered(whole), _gathered(cut).where(has_own_turns)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+    return rows.groupBy("conv_id", "part").agg(in_order)
 
 
 def _cut_out(rendered: dict, own: slice) -> dict:

@@ -46,6 +46,17 @@ def signing_off(turns):
     return f"{render_marked(turns)}END"
 
 
+def numbering(turns):
+    return "".join(f"{number}. {turn.role}: {turn.text}\n" for number, turn in enumerate(turns))
+
+
+def reminding(turns):
+    system, *rest = turns
+    last = max((n for n, turn in enumerate(rest) if turn.role == "user"), default=None)
+    texts = [f"{system.text} " * (n == last) + turn.text for n, turn in enumerate(rest)]
+    return "".join(f"<{turn.role}>{text}" for turn, text in zip(rest, texts))
+
+
 def turns_frame(spark, conversations: dict):
     rows = [(key, *turn) for key, turns in conversations.items() for turn in turns]
     return frame(spark, (dict(zip(TURN.names, row)) for row in reversed(rows)), TURN)
@@ -126,12 +137,29 @@ def test_the_parts_add_up_to_the_whole_conversation(spark, template, part_turns,
     # The only aside to forget ends a part of four turns.
     turns[7] = Turn("assistant", "(adding) four")
     rows = turns_frame(spark, {1: [(n, *turn) for n, turn in enumerate(turns)]})
-    parts = records(format_conversations(rows, template, part_turns=part_turns))
+    parts = records(format_conversations(rows, template, part_turns=part_turns, context_turns=2))
     parts.sort(key=lambda part: part["part"])
     (whole,) = records(format_conversations(rows, template))
 
+    assert len(parts) == len(turns[::part_turns])
     assert "".join(part["text"] for part in parts) == whole["text"] == template(turns)
     for column in ("spans", "loss_mask"):
         assert [piece for part in parts for piece in cut(part, column)] == cut(whole, column)
     rewrites = {part["rewritten_at"] for part in parts} - {None}
     assert min(rewrites, default=None) == whole["rewritten_at"] == rewritten_at
+
+
+@pytest.mark.parametrize(("template", "rewritten_at"), [(numbering, None), (reminding, 3)])
+def test_a_template_may_look_across_a_long_conversation(spark, template, rewritten_at):
+    # The turns are made up for the test.
+    turns = [Turn("system", "Be brief.")]
+    turns += [Turn(("user", "assistant")[n % 2], prose(n, 3)) for n in range(140)]
+    given_turns = turns_frame(spark, {1: [(n, *turn) for n, turn in enumerate(turns)]})
+    rows = sorted(records(format_conversations(given_turns, template)), key=lambda row: row["part"])
+
+    assert "".join(row["text"] for row in rows) == template(turns)
+    (row,) = rows
+    said = [row["text"][span["text_start"] : span["text_end"]] for span in row["spans"]]
+    assert said == [turn.text for turn in turns]
+    assert cut(row, "loss_mask") == [turn.text for turn in turns if turn.role == "assistant"]
+    assert row["rewritten_at"] == rewritten_at
