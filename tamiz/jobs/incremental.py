@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.errors import TamizError
-from tamiz.operators.dedup import keep_first
+from tamiz.operators.bitmaps import blocks_of, possible_matches, without_values
+from tamiz.operators.dedup import keep_first_stored
 from tamiz.operators.joins import broadcast_if_small, lookup_join, memory_bytes
 from tamiz.plans.changes import UPSERT, latest_changes, unusable_changes, usable_changes
 from tamiz.plans.cleaning import CleanedFeed
@@ -34,18 +35,24 @@ def merge_feed(warehouse: Warehouse, feed: CleanedFeed, run: Run) -> None:
     warehouse.provision()
     with scratch_scope(warehouse.spark):
         feed = feed.materialized()
-        incoming = materialize(keep_first(feed.loadable(), SALE_KEY, ROW_ORDER))
-        stored = warehouse.sales(days_of(incoming, "fecha"))
-
-        details = incoming.select(*SALE_KEY, ROW_ORDER, F.struct(*_DETAILS).alias("incoming"))
-        matches = materialize(lookup_join(stored, details, SALE_KEY, size=memory_bytes(details)))
+        loadable = materialize(feed.loadable(), compact=True)
+        incoming = keep_first_stored(loadable, SALE_KEY, ROW_ORDER)
+        of_its_days = warehouse.sales(days_of(loadable, "fecha"))
+        stored, candidates = possible_matches(of_its_days, incoming, SALE_KEY)
+
+        details = candidates.select(*SALE_KEY, ROW_ORDER, F.struct(*_DETAILS).alias("incoming"))
+        pairs = lookup_join(stored, details, SALE_KEY, size=memory_bytes(details))
+        differs = F.struct(*_DETAILS) != F.col("incoming")
+        update = F.when(differs, F.struct("id", *SALE_KEY, "incoming.*", "created_at"))
+        matches = materialize(pairs.select(ROW_ORDER, update.alias("updated")), compact=True)
         updates = (
-            matches.where(F.struct(*_DETAILS) != F.col("incoming"))
-            .withColumns({name: F.col("incoming")[name] for name in _DETAILS})
+            matches.where(F.isnotnull("updated"))
+            .select("updated.*")
             .withColumns({"updated_at": F.lit(run.clock), "stored_fecha": F.col("fecha")})
         )
-        unmatched = incoming.join(matches.select(ROW_ORDER).distinct(), ROW_ORDER, "anti")
-        inserts = new_sales(materialize(unmatched), run, warehouse.last_id(SALES))
+        unmatched = without_values(incoming, matches, ROW_ORDER)
+        blocks = materialize(blocks_of(unmatched, ROW_ORDER))
+        inserts = new_sales(unmatched, run, warehouse.last_id(SALES), blocks)
 
         rewrite = plan_edits(warehouse, updates.unionByName(inserts, allowMissingColumns=True))
         quarantine(warehouse, feed.rejects(), run, feed.reject_blocks())

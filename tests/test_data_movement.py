@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz import clean
+from tamiz.jobs import incremental
 from tamiz.operators import bitmaps, dedup
 from tamiz.operators.joins import BROADCAST_BYTES_SETTING
 from tamiz.operators.ordered import number_rows
+from tamiz.schema import SALES
 from tamiz.scratch import materialize
 from tamiz.warehouse.sales import new_sales
 from tests.compare import tuples
@@ -87,3 +89,22 @@ def test_rows_that_share_an_order_still_get_ids_of_their_own(spark):
     feed = clean(raw).materialized()
     sales = new_sales(feed.loadable(), RUN, blocks=feed.loadable_blocks())
     assert tuples(sales.select("id")) == [(number,) for number in range(1, 7)]
+
+
+def test_a_merge_joins_only_the_sales_that_both_sides_have(spark, warehouse, monkeypatch):
+    warehouse.append(SALES, new_sales(materialize(clean(raw_sales(spark, 0, 100)).loadable()), RUN))
+    joined = rows_passed_to(monkeypatch, incremental, "lookup_join")
+    feed = clean(raw_sales(spark, 95, 200).withColumn("vendedor", F.lit("Luis")))
+    incremental.merge_feed(warehouse, feed, RUN)
+    assert joined == [5, 5]
+    expected = [(n + 1, f"C{n}", "Ana" if n < 95 else "Luis") for n in range(200)]
+    assert tuples(warehouse.sales().select("id", "cliente_id", "vendedor")) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_removing_values_equals_an_anti_join(spark, configure, broadcast_bytes):
+    configure({BROADCAST_BYTES_SETTING: broadcast_bytes})
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 7) AS id")
+    others = rows.where("id IS NULL OR id % 131 = 0 OR id BETWEEN -70 AND 70")
+    left = bitmaps.without_values(rows, others, "id")
+    assert tuples(left) == tuples(rows.join(others, "id", "anti"))
