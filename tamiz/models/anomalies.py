@@ -6,7 +6,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, memory_bytes
 from tamiz.operators.names import known_name
 from tamiz.operators.ordered import running_totals
 from tamiz.schema import ROW_ORDER, TEXT_FIELDS
@@ -19,6 +19,7 @@ _PRIOR_SALES = 5
 # Each name that is judged, with the field that it is judged against.
 _NAMES = {"producto": None, "categoria": "producto", "region": "cliente_id", "vendedor": "region"}
 _CASE = ("aspect", "given", "value")
+_ARTICLE = ("producto", "categoria")
 
 # Amounts are compared in doublings. Their spread is that of a normal distribution with the same
 # tenth and ninetieth percentile, and at least half a doubling, so that a discount is no surprise.
@@ -36,17 +37,21 @@ def anomaly_scores(feed: DataFrame, sales: DataFrame) -> DataFrame:
     counts without limit. The score sums the bits by which each aspect surprises more than usual,
     and the main cause contributes most. A missing value is no evidence either way.
     """
-    feed = materialize(feed)
-    known, observed = materialize(_comparable(sales)), _comparable(feed, ROW_ORDER)
-    surprises = _name_surprises(observed, known).union(_amount_surprises(observed, known))
-    # A smooth floor at zero keeps ordinary aspects from cancelling an odd one. Decimals keep the
-    # sums from depending on the order of the rows.
-    floored = F.greatest("bits", F.lit(0)) + F.log2(1 + F.pow(2, -F.abs("bits")))
-    bits = floored.cast("decimal(14,4)")
-    scores = surprises.groupBy(ROW_ORDER).agg(
-        F.sum(bits).alias("bits"), F.max_by("aspect", F.struct(bits, "aspect")).alias("main_cause")
+    feed = materialize(feed, compact=True)
+    known = materialize(_comparable(sales))
+    observed = materialize(_comparable(feed, ROW_ORDER), compact=True)
+    parts = {aspect: F.col(f"{aspect}_bits") for aspect in (*_NAMES, *_AMOUNTS)}
+    causes = [
+        F.when(bits.isNotNull(), F.struct(bits.alias("bits"), F.lit(aspect).alias("aspect")))
+        for aspect, bits in parts.items()
+    ]
+    total = sum(F.coalesce(bits, F.lit(0)) for bits in parts.values())
+    scores = _surprises(observed, known).select(
+        ROW_ORDER,
+        total.cast("decimal(18,4)").alias("bits"),
+        F.greatest(*causes)["aspect"].alias("main_cause"),
     )
-    every_row = materialize(feed.select(ROW_ORDER).join(scores, ROW_ORDER, "left").fillna(0))
+    every_row = materialize(scores, compact=True)
     ranked = running_totals(
         every_row.withColumn("normality", -F.col("bits")),
         keys=[],
@@ -67,32 +72,72 @@ def _comparable(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, *map(known_name, TEXT_FIELDS), *map(doublings, _AMOUNTS))
 
 
-def _amount_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
-    def stacked(rows: DataFrame, *keep: str) -> DataFrame:
-        amounts = rows.unpivot(["producto", *keep], list(_AMOUNTS), "aspect", "value")
-        return amounts.where(F.isnotnull("value"))
+def _surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
+    """Each row's ``<aspect>_bits``, null where there is no evidence.
 
+    Each distinct case is rated once. A row then takes three lookups, and sheds the names it no
+    longer needs, so it stays one narrow row even where the lookups are too large to broadcast.
+    """
+    cases = materialize(_cases(observed).distinct(), compact=True)
+    by_case = materialize(_name_surprises(cases, known), compact=True)
+
+    def with_names(rows: DataFrame, base: DataFrame, *names: str) -> DataFrame:
+        for name in names:
+            keys = {name: "value", _NAMES[name]: "given"} if _NAMES[name] else {name: "value"}
+            lookup = by_case.where(F.col("aspect") == name).select(
+                *(F.col(part).alias(key) for key, part in keys.items()),
+                F.col("bits").alias(f"{name}_bits"),
+            )
+            rows = lookup_join(rows, lookup, list(keys), "left", memory_bytes(lookup), base)
+        return rows
+
+    articles = materialize(observed.select(*_ARTICLE).distinct())
+    rated = _with_usual_amounts(with_names(articles, articles, *_ARTICLE), articles, known)
+    rows = lookup_join(observed, rated, _ARTICLE, "left")
+    for amount in _AMOUNTS:
+        usual = F.col(f"usual_{amount}")
+        spread = F.greatest((usual[2] - usual[0]) / _DECILES_APART, F.lit(_LEAST_SPREAD))
+        distance = (F.col(amount) - usual[1]) / spread
+        rows = rows.withColumn(f"{amount}_bits", _floored((distance**2 - 1) / math.log(4)))
+    return with_names(rows, observed, "vendedor", "region")
+
+
+def _floored(bits: Column) -> Column:
+    """A smooth floor at zero keeps ordinary aspects from cancelling an odd one.
+
+    Decimals keep the sums from depending on the order of their terms.
+    """
+    return (F.greatest(bits, F.lit(0)) + F.log2(1 + F.pow(2, -F.abs(bits)))).cast("decimal(14,4)")
+
+
+def _with_usual_amounts(rows: DataFrame, base: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``usual_<amount>``: three deciles of the product's sales, or else of all sales."""
+    stacked = known.unpivot("producto", list(_AMOUNTS), "aspect", "value")
+    amounts = stacked.where(F.isnotnull("value"))
     deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
-    overall = stacked(known).groupBy("aspect").agg(deciles.alias("overall"))
-    by_product = stacked(known).groupBy("aspect", "producto").agg(
+    overall = dict(amounts.groupBy("aspect").agg(deciles).collect())
+    own = amounts.groupBy("aspect", "producto").agg(
         F.when(F.count("producto") >= _PRIOR_SALES, deciles).alias("own")
     )
-    usual = F.coalesce("own", "overall")
-    spread = F.greatest((usual[2] - usual[0]) / _DECILES_APART, F.lit(_LEAST_SPREAD))
-    distance = (F.col("value") - usual[1]) / spread
-    return (
-        lookup_join(stacked(observed, ROW_ORDER), by_product, ["aspect", "producto"], "left")
-        .join(F.broadcast(overall), "aspect")
-        .select(ROW_ORDER, "aspect", ((distance**2 - 1) / math.log(4)).alias("bits"))
+    by_product = own.groupBy("producto").agg(
+        *(
+            F.max(F.when(F.col("aspect") == amount, F.col("own"))).alias(f"usual_{amount}")
+            for amount in _AMOUNTS
+        )
     )
+    rows = lookup_join(rows, by_product, ["producto"], "left", base=base)
+    for amount in _AMOUNTS:
+        fallback = F.lit(overall.get(amount)).cast("array<double>")
+        rows = rows.withColumn(f"usual_{amount}", F.coalesce(f"usual_{amount}", fallback))
+    return rows
 
 
-def _name_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
+def _name_surprises(cases: DataFrame, known: DataFrame) -> DataFrame:
     seen = materialize(_cases(known).groupBy(*_CASE).count())
     conditional = seen.where(F.isnotnull("given"))
     contexts = conditional.groupBy("aspect", "given").agg(F.sum("count").alias("with_given"))
     values = seen.groupBy("aspect", "value").agg(F.sum("count").alias("with_value"))
-    counted = cases = _cases(observed, ROW_ORDER)
+    counted = cases
     for counts in (conditional, contexts, values):
         keys = [name for name in _CASE if name in counts.columns]
         counted = lookup_join(counted, counts, keys, "left", base=cases)
@@ -117,11 +162,11 @@ def _name_surprises(observed: DataFrame, known: DataFrame) -> DataFrame:
     return (
         counted.join(F.broadcast(aspects), "aspect")
         .fillna(0)
-        .select(ROW_ORDER, "aspect", (-F.log2(chance) - usual).alias("bits"))
+        .select(*_CASE, _floored(-F.log2(chance) - usual).alias("bits"))
     )
 
 
-def _cases(rows: DataFrame, *keep: str) -> DataFrame:
+def _cases(rows: DataFrame) -> DataFrame:
     """One row per sale and name that it has."""
 
     def case(name: str, given: str | None) -> Column:
@@ -129,4 +174,4 @@ def _cases(rows: DataFrame, *keep: str) -> DataFrame:
         return F.struct(*(part.cast("string").alias(label) for part, label in zip(parts, _CASE)))
 
     cases = F.array(*(case(name, given) for name, given in _NAMES.items()))
-    return rows.select(*keep, F.inline(cases)).where(F.isnotnull("value"))
+    return rows.select(F.inline(cases)).where(F.isnotnull("value"))

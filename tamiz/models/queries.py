@@ -66,7 +66,8 @@ def recommend_products(
 
 def score_sale_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every valid feed row, ranked by how unusual it is, with the field most to blame."""
-    return anomaly_scores(clean(read_feed(spark, snapshot)).valid(), read_sales(spark, snapshot))
+    feed = clean(read_feed(spark, snapshot)).materialized()
+    return anomaly_scores(feed.valid(), read_sales(spark, snapshot))
 
 
 def suggest_validation_rules(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tamiz import clean
 from tamiz.jobs import incremental
+from tamiz.models import anomalies
 from tamiz.operators import bitmaps, dedup
 from tamiz.operators.joins import BROADCAST_BYTES_SETTING
 from tamiz.operators.ordered import number_rows
@@ -108,3 +109,12 @@ def test_removing_values_equals_an_anti_join(spark, configure, broadcast_bytes):
     others = rows.where("id IS NULL OR id % 131 = 0 OR id BETWEEN -70 AND 70")
     left = bitmaps.without_values(rows, others, "id")
     assert tuples(left) == tuples(rows.join(others, "id", "anti"))
+
+
+def test_scoring_rates_each_case_once_and_keeps_a_sale_in_one_row(spark, monkeypatch):
+    raw = raw_sales(spark, 0, 200).withColumn("cantidad", F.col("row_order") + 1)
+    sales = materialize(clean(raw.withColumn("cliente_id", F.lit("C1"))).valid())
+    joined = rows_passed_to(monkeypatch, anomalies, "lookup_join")
+    ranks = anomalies.anomaly_scores(sales, sales).select("anomaly_rank")
+    assert tuples(ranks) == [(rank,) for rank in range(1, 201)]
+    assert max(joined) == 200
