@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.functions.dates import utc_date
 from tamiz.functions.numbers import sum_revenue
-from tamiz.operators.joins import lookup_join, memory_bytes
+from tamiz.operators.bitmaps import possible_matches, without_values
+from tamiz.operators.joins import lookup_join
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.cleaning import CleanedFeed, clean
 from tamiz.plans.rules import sale_rules
 from tamiz.plans.steps import CleaningOptions, normalize
 from tamiz.schema import RAW_COLUMNS, ROW_ORDER, SALE_KEY
-from tamiz.scratch import materialize
 from tamiz.streaming.inbox import Inbox, append_batch
 from tamiz.warehouse.catalog import Warehouse, days_of, on_days
 from tamiz.warehouse.quarantine import quarantine
@@ -114,17 +114,17 @@ def _first_sightings(warehouse: Warehouse, table: str, feed: CleanedFeed, run: R
     """The sales of a batch that no earlier batch has seen. Their keys are added to ``table``.
 
     That table is partitioned by the sale's day, and a batch reads only the days it has sales of.
+    Whole keys are compared only where their hashes meet.
     """
     bucket = F.pmod(F.hash("producto", "cliente_id"), F.lit(_UNDATED_PARTITIONS))
     day = F.coalesce(F.to_date("fecha"), F.date_add(F.expr("DATE '9999-01-01'"), bucket))
-    rows = materialize(feed.rows.withColumn("day", day), warehouse.spark)
+    rows = feed.materialized(warehouse.spark).rows.withColumn("day", day)
 
     if warehouse.has(table):
         is_earlier = F.col("execution_id") != run.execution_id
         known = warehouse.table(table).where(on_days("day", days_of(rows, "day")) & is_earlier)
-        arrived = rows.select(*SALE_KEY, ROW_ORDER)
-        repeats = lookup_join(known, arrived, SALE_KEY, size=memory_bytes(arrived))
-        rows = materialize(rows.join(repeats.select(ROW_ORDER), ROW_ORDER, "anti"))
+        known, arrived = possible_matches(known, rows.select(*SALE_KEY, ROW_ORDER), SALE_KEY)
+        rows = without_values(rows, lookup_join(known, arrived, SALE_KEY), ROW_ORDER)
     keys = rows.select(*SALE_KEY, "day", F.lit(run.execution_id).alias("execution_id"))
     warehouse.append(table, keys, "day")
     return CleanedFeed(rows)

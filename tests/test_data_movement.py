@@ -12,6 +12,8 @@ from tamiz.operators.joins import BROADCAST_BYTES_SETTING
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import SALES
 from tamiz.scratch import materialize
+from tamiz.streaming import feed as streamed
+from tamiz.streaming.inbox import Inbox
 from tamiz.warehouse.sales import new_sales
 from tests.compare import tuples
 from tests.plans import plan_of
@@ -118,3 +120,15 @@ def test_scoring_rates_each_case_once_and_keeps_a_sale_in_one_row(spark, monkeyp
     ranks = anomalies.anomaly_scores(sales, sales).select("anomaly_rank")
     assert tuples(ranks) == [(rank,) for rank in range(1, 201)]
     assert max(joined) == 200
+
+
+def test_a_stream_joins_only_the_keys_that_come_again(spark, warehouse, tmp_path, monkeypatch):
+    inbox = Inbox(str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
+    joined = rows_passed_to(monkeypatch, streamed, "lookup_join")
+    later = raw_sales(spark, 95, 200).withColumn("row_order", F.col("row_order") + 5)
+    for delivery in (raw_sales(spark, 0, 100), later):
+        delivery.write.mode("append").parquet(inbox.folder)
+        streamed.start_sales_load(warehouse, inbox).awaitTermination()
+    assert joined == [5, 5]
+    loaded = tuples(warehouse.table(streamed.STREAMED_SALES).select("row_order"))
+    assert loaded == [(order,) for order in (*range(100), *range(105, 205))]
