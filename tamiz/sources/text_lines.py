@@ -95,9 +95,8 @@ class TextLines:
         is_odd: Column,
     ):
         position, text, restored = F.col("position"), F.col("text"), F.col("restored")
-        lines = materialize(
-            tagged.withColumns({**derived, "position": F.monotonically_increasing_id()})
-        )
+        placed = tagged.withColumns({**derived, "position": F.monotonically_increasing_id()})
+        lines = materialize(placed, compact=True)
         odd_splits = F.count_if(is_odd | restored).over(Window.partitionBy("file_id"))
         splits = _splits(lines, numbering, aggregates)
         self.splits = materialize(splits.withColumn("irregular", odd_splits > 0))

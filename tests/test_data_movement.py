@@ -1,5 +1,8 @@
 """Jobs shuffle and store no more than they must. All sales here are made up for the tests."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from tamiz.operators.joins import BROADCAST_BYTES_SETTING
 from tamiz.operators.ordered import number_rows
 from tamiz.schema import SALES
 from tamiz.scratch import materialize
+from tamiz.sources.deliveries import Deliveries
 from tamiz.streaming import feed as streamed
 from tamiz.streaming.inbox import Inbox
 from tamiz.warehouse.sales import new_sales
@@ -132,3 +136,14 @@ def test_a_stream_joins_only_the_keys_that_come_again(spark, warehouse, tmp_path
     assert joined == [5, 5]
     loaded = tuples(warehouse.table(streamed.STREAMED_SALES).select("row_order"))
     assert loaded == [(order,) for order in (*range(100), *range(105, 205))]
+
+
+def codecs_of(rows: DataFrame, column: str) -> set[str]:
+    """How the files that ``rows`` reads compress a column."""
+    files = (pq.read_metadata(urlparse(uri).path).to_dict() for uri in rows.inputFiles())
+    chunks = (chunk for file in files for group in file["row_groups"] for chunk in group["columns"])
+    return {chunk["compression"] for chunk in chunks if chunk["path_in_schema"] == column}
+
+
+def test_delivered_lines_are_staged_compactly(spark, example_file):
+    assert codecs_of(Deliveries.read(spark, example_file).lines.rows, "text") == {"ZSTD"}
