@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tamiz import clean
 from tamiz.jobs import incremental
+from tamiz.jobs.queries import close_abandoned_runs
 from tamiz.models import anomalies
 from tamiz.operators import bitmaps, dedup
 from tamiz.operators.joins import BROADCAST_BYTES_SETTING
@@ -20,7 +21,7 @@ from tamiz.streaming import feed as streamed
 from tamiz.streaming.inbox import Inbox
 from tamiz.warehouse.sales import new_sales
 from tests.compare import tuples
-from tests.plans import plan_of
+from tests.plans import plan_of, written_plans
 from tests.worked_example import RUN
 
 
@@ -140,10 +141,17 @@ def test_a_stream_joins_only_the_keys_that_come_again(spark, warehouse, tmp_path
 
 def codecs_of(rows: DataFrame, column: str) -> set[str]:
     """How the files that ``rows`` reads compress a column."""
-    files = (pq.read_metadata(urlparse(uri).path).to_dict() for uri in rows.inputFiles())
-    chunks = (chunk for file in files for group in file["row_groups"] for chunk in group["columns"])
-    return {chunk["compression"] for chunk in chunks if chunk["path_in_schema"] == column}
+    files = (pq.read_metadata(urlparse(uri).path) for uri in rows.inputFiles())
+    groups = (file.row_group(n) for file in files for n in range(file.num_row_groups))
+    chunks = (group.column(n) for group in groups for n in range(group.num_columns))
+    return {chunk.compression for chunk in chunks if chunk.path_in_schema == column}
 
 
 def test_delivered_lines_are_staged_compactly(spark, example_file):
     assert codecs_of(Deliveries.read(spark, example_file).lines.rows, "text") == {"ZSTD"}
+
+
+def test_a_run_that_is_killed_has_numbered_its_rows_in_place(spark, odd_snapshot):
+    with written_plans() as plans:
+        close_abandoned_runs(spark, odd_snapshot)
+    assert any("raw_data" in plan for plan in plans) and not windows_over_rows(*plans)
