@@ -155,3 +155,7 @@ def test_a_run_that_is_killed_has_numbered_its_rows_in_place(spark, odd_snapshot
     with written_plans() as plans:
         close_abandoned_runs(spark, odd_snapshot)
     assert any("raw_data" in plan for plan in plans) and not windows_over_rows(*plans)
+
+
+def test_sales_are_stored_compactly(stocked):
+    assert codecs_of(stocked.sales(), "producto") == {"ZSTD"}
