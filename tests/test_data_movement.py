@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tamiz import clean
 from tamiz.jobs import incremental
-from tamiz.jobs.queries import close_abandoned_runs
+from tamiz.jobs.queries import close_abandoned_runs, write_run_log
 from tamiz.models import anomalies
 from tamiz.operators import bitmaps, dedup
 from tamiz.operators.joins import BROADCAST_BYTES_SETTING
@@ -159,3 +159,9 @@ def test_a_run_that_is_killed_has_numbered_its_rows_in_place(spark, odd_snapshot
 
 def test_sales_are_stored_compactly(stocked):
     assert codecs_of(stocked.sales(), "producto") == {"ZSTD"}
+
+
+def test_a_logged_run_numbers_its_rows_in_place(spark, odd_snapshot):
+    with written_plans() as plans:
+        write_run_log(spark, odd_snapshot)
+    assert any("raw_data" in plan for plan in plans) and not windows_over_rows(*plans)
