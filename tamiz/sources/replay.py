@@ -36,9 +36,13 @@ def write_delivered_files(lines: DataFrame, folder: str) -> str:
 
 
 def cut_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
-    """Cut all rows into about equal batches of rising ``order``, which is never null."""
+    """Cut all rows into about equal batches of rising ``order``, which is never null.
+
+    Each batch is a plain range of ``order``, so a scan can skip the row groups of the others.
+    """
     shares = [index / batches for index in range(1, batches)]
     cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
     cuts = sorted(set(cuts or []))
-    batch = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-    return [rows.where(batch == index) for index in range(len(cuts) + 1)]
+    starts = [F.lit(True), *(F.col(order) > cut for cut in cuts)]
+    ends = [*(F.col(order) <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends, strict=True)]

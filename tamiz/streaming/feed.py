@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.functions.dates import utc_date
 from tamiz.functions.numbers import sum_revenue
-from tamiz.operators.bitmaps import possible_matches, without_values
+from tamiz.operators.bitmaps import split_repeated
+from tamiz.operators.dedup import keep_first, keep_first_stored, with_firsts
 from tamiz.operators.joins import lookup_join
 from tamiz.operators.validation import failed_codes
 from tamiz.plans.cleaning import CleanedFeed, clean
 from tamiz.plans.rules import sale_rules
 from tamiz.plans.steps import CleaningOptions, normalize
 from tamiz.schema import RAW_COLUMNS, ROW_ORDER, SALE_KEY
+from tamiz.scratch import materialize
 from tamiz.streaming.inbox import Inbox, append_batch
 from tamiz.warehouse.catalog import Warehouse, days_of, on_days
 from tamiz.warehouse.quarantine import quarantine
@@ -34,7 +36,8 @@ def start_sales_load(
     """Append each new, loadable sale to ``ventas_streamed`` and quarantine each new bad one."""
 
     def store(batch: DataFrame, run: Run) -> None:
-        feed = _first_sightings(warehouse, f"{STREAMED_SALES}_keys", clean(batch, cleaning), run)
+        cleaned = clean(batch.drop("received_at"), cleaning)
+        feed = _first_sightings(warehouse, f"{STREAMED_SALES}_keys", cleaned, run)
         append_batch(warehouse, STREAMED_SALES, feed.loadable(), run, "fecha")
         quarantine(warehouse, feed.rejects(), run)
 
@@ -114,17 +117,21 @@ def _first_sightings(warehouse: Warehouse, table: str, feed: CleanedFeed, run: R
     """The sales of a batch that no earlier batch has seen. Their keys are added to ``table``.
 
     That table is partitioned by the sale's day, and a batch reads only the days it has sales of.
-    Whole keys are compared only where their hashes meet.
+    One count of hashes finds the repeats both within the batch and of earlier ones, and whole keys
+    are compared only where their hashes meet.
     """
     bucket = F.pmod(F.hash("producto", "cliente_id"), F.lit(_UNDATED_PARTITIONS))
     day = F.coalesce(F.to_date("fecha"), F.date_add(F.expr("DATE '9999-01-01'"), bucket))
-    rows = feed.materialized(warehouse.spark).rows.withColumn("day", day)
+    records = materialize(feed.uncounted_records(), warehouse.spark, compact=True)
 
     if warehouse.has(table):
         is_earlier = F.col("execution_id") != run.execution_id
-        known = warehouse.table(table).where(on_days("day", days_of(rows, "day")) & is_earlier)
-        known, arrived = possible_matches(known, rows.select(*SALE_KEY, ROW_ORDER), SALE_KEY)
-        rows = without_values(rows, lookup_join(known, arrived, SALE_KEY), ROW_ORDER)
-    keys = rows.select(*SALE_KEY, "day", F.lit(run.execution_id).alias("execution_id"))
+        known = warehouse.table(table).where(on_days("day", days_of(records, day)) & is_earlier)
+        repeated, single, known = split_repeated(records, SALE_KEY, known.select(*SALE_KEY))
+        firsts = materialize(keep_first(repeated, SALE_KEY, ROW_ORDER), compact=True)
+        rows = with_firsts(single, lookup_join(firsts, known, SALE_KEY, "anti"), SALE_KEY)
+    else:
+        rows = keep_first_stored(records, SALE_KEY, ROW_ORDER)
+    keys = rows.select(*SALE_KEY, day.alias("day"), F.lit(run.execution_id).alias("execution_id"))
     warehouse.append(table, keys, "day")
     return CleanedFeed(rows)

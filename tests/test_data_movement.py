@@ -1,5 +1,6 @@
 """Jobs shuffle and store no more than they must. All sales here are made up for the tests."""
 
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -17,7 +18,9 @@ from tamiz.operators.ordered import number_rows
 from tamiz.schema import SALES
 from tamiz.scratch import materialize
 from tamiz.sources.deliveries import Deliveries
+from tamiz.sources.replay import cut_into_batches
 from tamiz.streaming import feed as streamed
+from tamiz.streaming import queries as rehearsals
 from tamiz.streaming.inbox import Inbox
 from tamiz.warehouse.sales import new_sales
 from tests.compare import tuples
@@ -165,3 +168,30 @@ def test_a_logged_run_numbers_its_rows_in_place(spark, odd_snapshot):
     with written_plans() as plans:
         write_run_log(spark, odd_snapshot)
     assert any("raw_data" in plan for plan in plans) and not windows_over_rows(*plans)
+
+
+def busy_tasks(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_a_feed_staged_by_one_task_is_read_by_several(spark, configure):
+    configure({"spark.sql.files.openCostInBytes": 1})
+    staged = materialize(raw_sales(spark, 0, 400_000).coalesce(1), compact=True)
+    assert staged.count() == 400_000
+    assert busy_tasks(staged) >= 3
+
+
+def test_each_delivery_is_written_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = materialize(spark.range(600_000, numPartitions=cores * rehearsals.DELIVERIES))
+    tasks = []
+    rehearsals._replay(table, "id", Mock(), lambda rows, _: tasks.append(busy_tasks(rows)))
+    assert len(tasks) == rehearsals.DELIVERIES and min(tasks) >= cores
+
+
+def test_batches_are_ranges_that_the_scan_can_skip_to(spark):
+    table = materialize(spark.range(-50, 250))
+    batches = cut_into_batches(table, "id", 3)
+    assert [row for batch in batches for row in tuples(batch)] == tuples(table)
+    pushed = plan_of(batches[1]).partition("PushedFilters")[2]
+    assert "GreaterThan(id," in pushed and "LessThanOrEqual(id," in pushed
