@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.operators.packing import shuffle_packed
 from tamiz.schema import ROW_ORDER, SALE_FIELDS
 from tamiz.sources.text_lines import numbered_by
 
@@ -21,7 +22,9 @@ REPLAYED_FILES = numbered_by(r"/file_id=(-?\d+)/[^/]+\z")
 
 def write_feed_csv(raw: DataFrame, folder: str) -> str:
     """Write a raw feed into a new folder, as CSV files whose names and lines follow its order."""
-    raw.orderBy(ROW_ORDER).select(*SALE_FIELDS).write.options(**LOSSLESS_CSV).csv(folder)
+    records = raw.select(ROW_ORDER, *SALE_FIELDS)
+    in_order = shuffle_packed(records, [ROW_ORDER], lambda rows: rows.orderBy(ROW_ORDER))
+    in_order.drop(ROW_ORDER).write.options(**LOSSLESS_CSV).csv(folder)
     return folder
 
 
