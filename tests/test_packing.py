@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.packing import shuffle_packed
-from tamiz.schema import SALE_FIELDS
+from tamiz.schema import SALE_FIELDS, SALES
 from tamiz.scratch import materialize
 from tamiz.sources.replay import LOSSLESS_CSV, write_feed_csv
 from tests.compare import tuples
@@ -54,3 +54,12 @@ def test_a_feed_is_sorted_packed_into_the_same_csv(odd_feed, tmp_path):
         write_feed_csv(odd_feed, str(tmp_path / "packed"))
     assert packs_its_shuffle(*plans, "row_order")
     assert contents("packed") == contents("plain") != []
+
+
+def test_a_whole_sales_table_is_dealt_out_packed_into_one_file_a_day(stocked):
+    before = tuples(stocked.sales())
+    with written_plans() as plans:
+        stocked.replace(SALES, stocked.sales())
+    assert packs_its_shuffle(*plans, "fecha")
+    assert tuples(stocked.sales()) == before
+    assert stocked.sales_files().count() == len(stocked.days())
